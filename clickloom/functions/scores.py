@@ -1,0 +1,46 @@
+"""Per-row terms of the evaluation metrics."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Probabilities are kept this far from 0 and 1 before a logarithm is taken.
+EPSILON = 1e-7
+
+
+def sigmoid(logit: Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-logit))
+
+
+def clipped_logit(probability: Column) -> Column:
+    clipped = _clip(probability)
+    return F.log(clipped / (1.0 - clipped))
+
+
+def cross_entropy(label: Column, probability: Column) -> Column:
+    clipped = _clip(probability)
+    return -F.log(F.when(label == 1, clipped).otherwise(1.0 - clipped))
+
+
+def highest_threshold_reached(probability: Column, thresholds: int) -> Column:
+    """The largest k with ``k / (thresholds - 1) <= probability``."""
+    nearest, threshold = _nearest_threshold(probability, thresholds)
+    return nearest - (threshold > probability).cast("int")
+
+
+def inner_thresholds_passed(probability: Column, thresholds: int) -> Column:
+    """How many of the thresholds ``k / (thresholds - 1)`` inside (0, 1) lie strictly below the probability."""
+    nearest, threshold = _nearest_threshold(probability, thresholds)
+    return F.greatest(nearest - (threshold >= probability).cast("int"), F.lit(0))
+
+
+def _nearest_threshold(probability: Column, thresholds: int) -> tuple[Column, Column]:
+    # Multiplying alone can land on the wrong side of a threshold, so callers compare with the threshold itself.
+    steps = float(thresholds - 1)
+    nearest = F.rint(probability * steps)
+    return nearest.cast("int"), nearest / steps
+
+
+def _clip(probability: Column) -> Column:
+    return F.least(F.greatest(probability, F.lit(EPSILON)), F.lit(1.0 - EPSILON))

@@ -1,0 +1,291 @@
+"""``Example`` protocol buffers to and from Arrow columns, a whole batch per array operation.
+
+An Example holds its features in field 1, as a map (field 1) from name (1) to feature (2). A feature is a list of
+bytes (1), floats (2) or integers (3), with the values in field 1.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+UNPARSABLE = "the record does not parse"
+
+# Protocol buffer wire types.
+_VARINT, _FIXED64, _DELIMITED, _FIXED32 = 0, 1, 2, 5
+# The field of a feature that holds each kind of list, and the kind's Arrow type.
+_BYTES_LIST, _FLOAT_LIST, _INT_LIST = 1, 2, 3
+_KINDS = {
+    "bytes": (_BYTES_LIST, pa.binary()),
+    "text": (_BYTES_LIST, pa.string()),
+    "float": (_FLOAT_LIST, pa.float32()),
+    "int": (_INT_LIST, pa.int64()),
+}
+_MAX_VARINT_BYTES = 10
+_BEYOND_ANY_END = 1 << 40
+
+
+@dataclass(frozen=True)
+class Feature:
+    """A declared feature: one value of a ``kind`` (int, float, text, bytes), or a list of exactly ``length``."""
+
+    name: str
+    kind: str
+    length: int | None = None
+    required: bool = True
+
+    def __post_init__(self) -> None:
+        if self.kind not in _KINDS:
+            raise ValueError(f"{self.name} has the kind {self.kind!r}, which is none of {sorted(_KINDS)}")
+
+    @property
+    def arrow_type(self) -> pa.DataType:
+        value_type = _KINDS[self.kind][1]
+        return value_type if self.length is None else pa.list_(value_type)
+
+
+def encode_examples(batch: pa.RecordBatch) -> pa.Array:
+    """One Example per row of int64, float32, text or binary columns or lists of them. A null is an absent feature."""
+    entries = [
+        _delimited(1, _join(_delimited(1, pa.array([name.encode()]))[0], _delimited(2, _encode_list(column))))
+        for name, column in zip(batch.schema.names, batch.columns)
+    ]
+    return _delimited(1, _join(*[entry.fill_null(b"") for entry in entries]))
+
+
+def decode_examples(payloads: pa.Array, features: Sequence[Feature]) -> tuple[list[pa.Array], pa.Array]:
+    """One column per feature, and per record the first way in which it departs from the declaration, or null."""
+    batch = _ParsedBatch(payloads)
+    problems = np.full(len(payloads), None, object)
+    columns = []
+    for feature in reversed(features):
+        column, absent, misshapen = batch.column(feature)
+        problems[misshapen] = f"{feature.name} has the wrong kind or length"
+        problems[absent & feature.required] = f"{feature.name} is absent"
+        columns.insert(0, column)
+    problems[batch.broken] = UNPARSABLE
+    return columns, pa.array(problems, pa.string())
+
+
+def _encode_list(column: pa.Array) -> pa.Array:
+    if pa.types.is_list(column.type):
+        values, counts = column.flatten(), column.value_lengths().fill_null(0).to_numpy()
+    else:
+        values, counts = column.drop_null(), column.is_valid().to_numpy(zero_copy_only=False)
+    if values.null_count:
+        raise ValueError("a list with a null entry cannot be stored in a record")
+
+    if pa.types.is_integer(values.type):
+        field, pieces = _INT_LIST, _encode_varints(values.to_numpy())
+    elif pa.types.is_floating(values.type):
+        field, pieces = _FLOAT_LIST, _binary_array(values.to_numpy().astype("<f4"), 4 * np.arange(len(values) + 1))
+    else:
+        field, pieces = _BYTES_LIST, _delimited(1, values)
+    nulls = column.is_null() if column.null_count else None
+    lists = pc.binary_join(pa.LargeListArray.from_arrays(_offsets(counts), pieces, mask=nulls), _bytes(b""))
+    return _delimited(field, lists if field == _BYTES_LIST else _delimited(1, lists))
+
+
+def _encode_varints(numbers: np.ndarray) -> pa.Array:
+    numbers = numbers.astype(np.int64).view(np.uint64)
+    sizes = 1 + np.searchsorted(1 << np.arange(7, 64, 7, dtype=np.uint64), numbers, side="right")
+    offsets = _offsets(sizes)
+    shifts = (7 * _places_within(sizes)).astype(np.uint64)
+    data = (np.repeat(numbers, sizes) >> shifts).astype(np.uint8) | 0x80
+    data[offsets[1:] - 1] &= 0x7F
+    return _binary_array(data, offsets)
+
+
+def _delimited(field: int, bodies: pa.Array) -> pa.Array:
+    bodies = bodies.cast(pa.large_binary())
+    lengths = _encode_varints(pc.binary_length(bodies).fill_null(0).to_numpy())
+    return _join(_bytes(bytes([field << 3 | _DELIMITED])), lengths, bodies)
+
+
+def _join(*parts: pa.Array | pa.Scalar) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, _bytes(b""))
+
+
+def _bytes(value: bytes) -> pa.Scalar:
+    return pa.scalar(value, pa.large_binary())
+
+
+def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _places_within(sizes: np.ndarray) -> np.ndarray:
+    """0..size-1 for each size, run together."""
+    offsets = _offsets(sizes)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+
+
+def _as_text(values: pa.Array) -> pa.Array:
+    try:
+        return values.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([value.decode(errors="replace") for value in values.to_pylist()], pa.string())
+
+
+class _Spans(NamedTuple):
+    """Fields of many messages in file order: their record, the span they lie in, their tag and their bytes."""
+
+    record: np.ndarray
+    parent: np.ndarray
+    tag: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Spans:
+        return _Spans(*(column[chosen] for column in self))
+
+    def messages(self, *fields: int) -> _Spans:
+        return self.take(np.isin(self.tag, [field << 3 | _DELIMITED for field in fields]))
+
+
+class _ParsedBatch:
+    """The map entries of a batch of records, found one nesting level at a time for all records in step."""
+
+    def __init__(self, payloads: pa.Array) -> None:
+        lengths = pc.binary_length(payloads).fill_null(0).to_numpy()
+        bounds, records = _offsets(lengths), np.arange(len(payloads))
+        # The padding lets a varint be read at any position; whether it overran its message is checked afterwards.
+        content = b"".join([*payloads.drop_null().to_pylist(), bytes(2 * _MAX_VARINT_BYTES + 1)])
+        self._data = np.frombuffer(content, np.uint8)
+        self.broken = np.zeros(len(payloads), bool)
+
+        maps = self._fields(_Spans(records, records, records, bounds[:-1], bounds[1:])).messages(1)
+        entries = self._fields(maps).messages(1)
+        parts = self._fields(entries)
+        self._entry_records = entries.record
+        self._read_names(parts.messages(1))
+        self._read_lists(parts.messages(2))
+
+    def column(self, feature: Feature) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The feature's values, which records lack it, and which hold it in another kind or length."""
+        field, value_type = _KINDS[feature.kind]
+        length = 1 if feature.length is None else feature.length
+        named = np.flatnonzero(self._name_codes == self._codes_by_name.get(feature.name.encode(), -2))
+        # Of two entries with one name, the later counts.
+        named = named[np.diff(self._entry_records[named], append=-1) != 0]
+        fitting = named[(self._kinds[named] == field) & (self._counts[named] == length)]
+        present, fits = np.zeros((2, len(self.broken)), bool)
+        present[self._entry_records[named]] = True
+        fits[self._entry_records[fitting]] = True
+
+        values = self._values[field].take((self._firsts[fitting, None] + np.arange(length)).ravel())
+        values = _as_text(values) if feature.kind == "text" else values.cast(value_type)
+        offsets = _offsets(fits * length)
+        if feature.length is None:
+            column = values.take(pa.array(offsets[:-1], mask=~fits))
+        else:
+            column = pa.ListArray.from_arrays(offsets.astype(np.int32), values, mask=pa.array(~fits))
+        return column, ~present, present & ~fits
+
+    def _read_names(self, keys: _Spans) -> None:
+        names = self._slices(keys).dictionary_encode()
+        codes = names.indices.to_numpy()
+        self._codes_by_name = {name: code for code, name in enumerate(names.dictionary.to_pylist())}
+        self._name_codes = np.full(len(self._entry_records), -1)
+        self._name_codes[keys.parent] = codes
+        not_text = [code for name, code in self._codes_by_name.items() if name.decode(errors="ignore").encode() != name]
+        self.broken[keys.record[np.isin(codes, not_text)]] = True
+
+    def _read_lists(self, features: _Spans) -> None:
+        lists = self._fields(features).messages(_BYTES_LIST, _FLOAT_LIST, _INT_LIST)
+        owners, kinds = features.parent[lists.parent], lists.tag >> 3
+        self._kinds, self._counts, self._firsts, last_runs = np.zeros((4, len(self._entry_records)), np.int64)
+        # Consecutive lists of one kind add up, and a list of another kind replaces them.
+        runs = np.cumsum((np.diff(owners, prepend=-1) != 0) | (np.diff(kinds, prepend=0) != 0))
+        self._kinds[owners], last_runs[owners] = kinds, runs
+
+        pieces = self._fields(lists)
+        readers = (
+            (_BYTES_LIST, _DELIMITED, self._read_bytes),
+            (_FLOAT_LIST, _FIXED32, self._read_floats),
+            (_INT_LIST, _VARINT, self._read_integers),
+        )
+        self._values = {}
+        for kind, unpacked, read in readers:
+            own = pieces.take((kinds[pieces.parent] == kind) & np.isin(pieces.tag, [8 | _DELIMITED, 8 | unpacked]))
+            self._values[kind], counts = read(own)
+            kept = np.flatnonzero((runs == last_runs[owners])[own.parent])
+            entries = owners[own.parent[kept]]
+            self._counts += np.bincount(entries, counts[kept], len(self._counts)).astype(np.int64)
+            opens_entry = np.diff(entries, prepend=-1) != 0
+            self._firsts[entries[opens_entry]] = _offsets(counts)[kept[opens_entry]]
+
+    def _read_bytes(self, pieces: _Spans) -> tuple[pa.Array, np.ndarray]:
+        return self._slices(pieces), np.ones(len(pieces.start), np.int64)
+
+    def _read_floats(self, pieces: _Spans) -> tuple[pa.Array, np.ndarray]:
+        counts, left_over = np.divmod(pieces.end - pieces.start, 4)
+        self.broken[pieces.record[left_over != 0]] = True
+        data = self._run_together(pieces._replace(end=pieces.end - left_over))
+        return pa.array(data.view("<f4")), counts
+
+    def _read_integers(self, pieces: _Spans) -> tuple[pa.Array, np.ndarray]:
+        unfinished = (pieces.end > pieces.start) & (self._data[pieces.end - 1] >= 0x80)
+        self.broken[pieces.record[unfinished]] = True
+        pieces = pieces._replace(end=np.where(unfinished, pieces.start, pieces.end))
+        data = self._run_together(pieces)
+        bounds = np.concatenate([[0], np.flatnonzero(data < 0x80) + 1])
+        counts = np.diff(np.searchsorted(bounds, _offsets(pieces.end - pieces.start)))
+        numbers, _, overlong = _read_varints(data, bounds[:-1])
+        self.broken[np.repeat(pieces.record, counts)[overlong]] = True
+        return pa.array(numbers), counts
+
+    def _fields(self, messages: _Spans) -> _Spans:
+        """The fields of every message. Each turn of the loop reads the next field of all unfinished messages."""
+        parent = np.flatnonzero(messages.start < messages.end)
+        at, found = messages.start[parent], [messages.take(parent[:0])]
+        while parent.size:
+            tag, body, overlong_tag = _read_varints(self._data, at)
+            length, after, overlong = _read_varints(self._data, body)
+            after[overlong] = _BEYOND_ANY_END
+            wire = tag & 7
+            end = np.select(
+                [(wire == _DELIMITED) & (length >> 32 == 0), wire == _VARINT, wire == _FIXED64, wire == _FIXED32],
+                [after + length, after, body + 8, body + 4],
+                _BEYOND_ANY_END,
+            )
+            end[overlong_tag] = _BEYOND_ANY_END
+            record, limit = messages.record[parent], messages.end[parent]
+            sound = (end <= limit) & (tag >= 8) & (tag >> 32 == 0)
+            self.broken[record[~sound]] = True
+            found.append(_Spans(record, parent, tag, np.where(wire == _DELIMITED, after, body), end).take(sound))
+            unfinished = sound & (end < limit)
+            parent, at = parent[unfinished], end[unfinished]
+        fields = _Spans(*map(np.concatenate, zip(*found)))
+        return fields.take(np.argsort(fields.parent, kind="stable")) if len(found) > 2 else fields
+
+    def _slices(self, spans: _Spans) -> pa.Array:
+        bounds = np.append(np.stack([spans.start, spans.end], axis=1).ravel(), len(self._data))
+        return _binary_array(self._data, bounds).take(2 * np.arange(len(spans.start)))
+
+    def _run_together(self, spans: _Spans) -> np.ndarray:
+        return np.frombuffer(self._slices(spans).buffers()[2], np.uint8, (spans.end - spans.start).sum())
+
+
+def _read_varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The varint at each position, the position after it, and the indexes of those that are too long."""
+    first, after = data[at], at + 1
+    numbers = (first & 0x7F).astype(np.int64)
+    unfinished = np.flatnonzero(first >= 0x80)
+    for place in range(1, _MAX_VARINT_BYTES):
+        if not unfinished.size:
+            break
+        following = data[after[unfinished]]
+        numbers[unfinished] |= (following & 0x7F).astype(np.int64) << 7 * place
+        after[unfinished] += 1
+        unfinished = unfinished[following >= 0x80]
+    return numbers, after, unfinished

@@ -1,0 +1,71 @@
+"""Single files on the cluster's storage: through Hadoop for job metadata, through Arrow inside tasks."""
+
+from __future__ import annotations
+
+from urllib.parse import quote
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import SparkSession
+
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, uri: str) -> int:
+    """Length in bytes of a file given as ``DataFrame.inputFiles`` names it."""
+    system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    return system.getFileStatus(location).getLen()
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in ``folder``; none if it does not exist."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a new file that readers see either whole or not at all."""
+    system, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not publish {path}")
+
+
+def arrow_location(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system for a path from :func:`qualify`, and the path within it."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def _resolve(spark: SparkSession, path):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

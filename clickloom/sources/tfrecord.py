@@ -1,0 +1,201 @@
+"""Reading, counting and writing TFRecord shards of ``Example`` records.
+
+The readers take *shards*: a table of ``file_path`` with either ``file_bytes``, the whole file, or the ``location``
+that :func:`shards_in` supplies, from which tasks stream files of any size.
+"""
+
+from __future__ import annotations
+
+import io
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import BinaryIO
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from clickloom.operators.quarantine import PROBLEM, Checked
+from clickloom.runtime import checkpoint, map_batches, task_count
+from clickloom.sources import storage
+from clickloom.sources.example import Feature, decode_examples, encode_examples
+from clickloom.sources.framing import DamagedFile, frame, read_frames
+from clickloom.sources.listing import is_data_file, list_files
+
+Batches = Iterator[pa.RecordBatch]
+
+_RECORDS = pa.schema({"file_path": pa.string(), "record_no": pa.int64(), "payload": pa.binary(), PROBLEM: pa.string()})
+_COUNTS = pa.schema({"file_path": pa.string(), "record_count": pa.int64(), "is_intact": pa.bool_()})
+_STORED_TYPES = {"int": "bigint", "float": "float", "text": "string", "bytes": "binary"}
+_BATCH_BYTES = 1 << 20
+# Spark's commit protocol discards this subfolder of an output folder when the write ends.
+_STAGING = "_temporary"
+
+
+def shards_in(spark: SparkSession, folder: str, patterns: Sequence[str] = ()) -> DataFrame:
+    """The shards at any depth of a folder, optionally only paths in which one of ``patterns`` finds a match."""
+    files = list_files(spark, folder, patterns).where(~F.col("file_path").rlike(rf"(\A|/){_STAGING}/"))
+    location = F.concat(F.lit(storage.qualify(spark, folder) + "/"), "file_path")
+    return files.select("file_path", location.alias("location")).repartition(task_count(spark))
+
+
+def count_records(shards: DataFrame) -> DataFrame:
+    """Per shard, the number of records before any damage, and whether they make up the whole file."""
+    return map_batches(shards.where(is_data_file()), _count_frames, from_arrow_schema(_COUNTS))
+
+
+def read_records(shards: DataFrame) -> DataFrame:
+    """Raw payloads, numbered from 1 in each file. A damaged file ends with one row that has only a ``problem``."""
+    return map_batches(shards.where(is_data_file()), _split_frames, from_arrow_schema(_RECORDS))
+
+
+def read_examples(shards: DataFrame, features: Sequence[Feature]) -> Checked:
+    """The declared features of every well-formed record. Malformed records and damaged files are the rejects.
+
+    A file can only be cut into frames from its start, but parsing is the larger part of the work. So the records are
+    dealt out again in between, which keeps one huge shard from holding up the job. The result is checkpointed, so
+    that rows and rejects come from a single parse.
+    """
+    runs = [F.col("file_path"), F.shiftright("record_no", 6)]
+    records = read_records(shards).repartition(task_count(shards.sparkSession), *runs)
+    parsed = checkpoint(map_batches(records, partial(_parse, features), _parsed_schema(features)))
+    place = ["file_path", "record_no"]
+    return Checked.split(parsed, [*place, *(feature.name for feature in features)], [*place, "payload"])
+
+
+def read_export(spark: SparkSession, folder: str, features: Sequence[Feature]) -> DataFrame:
+    """The rows in a folder from :func:`write_examples`, without a shuffle. Any damage is an error."""
+
+    def read(batches: Batches) -> Batches:
+        for batch in _parse(features, _split_frames(batches)):
+            if batch[PROBLEM].null_count < len(batch):
+                first = batch.filter(batch[PROBLEM].is_valid()).slice(0, 1).to_pylist()[0]
+                raise ValueError(f"{folder}/{first['file_path']}, record {first['record_no']}: {first[PROBLEM]}")
+            yield batch.drop_columns(_RECORDS.names)
+
+    return map_batches(shards_in(spark, folder), read, T.StructType(_parsed_schema(features).fields[len(_RECORDS) :]))
+
+
+def features_of(schema: T.StructType, lengths: Mapping[str, int] | None = None) -> list[Feature]:
+    """The declaration that reads back what :func:`write_examples` stores. ``lengths`` covers the list columns."""
+    lengths = lengths or {}
+    return [
+        Feature(field.name, _kind(field), lengths[field.name] if _is_list(field) else None, required=False)
+        for field in schema
+    ]
+
+
+def write_examples(rows: DataFrame, folder: str, shards: int | None = 100) -> None:
+    """Overwrite ``folder`` with one Example per row: integers as int64, other numbers as float32, null as absent.
+
+    Rows are dealt evenly over ``shards`` files. With None, each partition becomes a file and nothing is shuffled.
+
+    The shards are written from within an ordinary Spark file write that has no rows of its own. Spark therefore
+    replaces the folder's earlier content, discards what failed attempts have staged, and adds the ``_SUCCESS`` marker
+    only when every task has finished.
+    """
+    stored = rows.select(*map(_as_stored, rows.schema))
+    if shards is not None:
+        stored = stored.repartition(shards)
+    write = partial(_write_shard, storage.qualify(rows.sparkSession, folder))
+    nothing = map_batches(stored, write, "value string, shard int")
+    nothing.write.mode("overwrite").partitionBy("shard").text(folder)
+
+
+def _is_list(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.ArrayType)
+
+
+def _kind(field: T.StructField) -> str:
+    value_type = field.dataType.elementType if _is_list(field) else field.dataType
+    kinds = {"int": (T.IntegralType, T.BooleanType), "float": T.NumericType, "text": T.StringType, "bytes": T.BinaryType}
+    for kind, types in kinds.items():
+        if isinstance(value_type, types):
+            return kind
+    raise TypeError(f"{field.name} has the type {field.dataType.simpleString()}, which a record cannot hold")
+
+
+def _as_stored(field: T.StructField) -> Column:
+    stored = _STORED_TYPES[_kind(field)]
+    return F.col(field.name).cast(f"array<{stored}>" if _is_list(field) else stored)
+
+
+def _parsed_schema(features: Sequence[Feature]) -> T.StructType:
+    return from_arrow_schema(pa.schema([*_RECORDS, *((feature.name, feature.arrow_type) for feature in features)]))
+
+
+def _open_shards(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
+    paths = batch["file_path"].to_pylist()
+    if "file_bytes" in batch.schema.names:
+        yield from zip(paths, (io.BytesIO(content.as_py()) for content in batch["file_bytes"]))
+        return
+    for path, location in zip(paths, batch["location"].to_pylist()):
+        system, inner = storage.arrow_location(location)
+        with system.open_input_stream(inner, compression=None) as stream:
+            yield path, stream
+
+
+def _count_frames(batches: Batches) -> Batches:
+    for batch in batches:
+        counts = []
+        for path, stream in _open_shards(batch):
+            count, intact = 0, True
+            try:
+                for payloads in read_frames(stream):
+                    count += len(payloads)
+            except DamagedFile:
+                intact = False
+            counts.append({"file_path": path, "record_count": count, "is_intact": intact})
+        yield pa.RecordBatch.from_pylist(counts, _COUNTS)
+
+
+def _numbered_frames(path: str, stream: BinaryIO) -> Iterator[tuple]:
+    record_no = 0
+    try:
+        for payloads in read_frames(stream):
+            for record_no, payload in enumerate(payloads, record_no + 1):
+                yield path, record_no, payload, None
+    except DamagedFile as damage:
+        yield path, record_no + 1, None, str(damage)
+
+
+def _split_frames(batches: Batches) -> Batches:
+    records, size = [], 0
+    for path, stream in (shard for batch in batches for shard in _open_shards(batch)):
+        for record in _numbered_frames(path, stream):
+            records.append(record)
+            size += len(path) + len(record[2] or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*records)), schema=_RECORDS)
+                records, size = [], 0
+    if records:
+        yield pa.record_batch(list(zip(*records)), schema=_RECORDS)
+
+
+def _parse(features: Sequence[Feature], batches: Batches) -> Batches:
+    for batch in batches:
+        columns, malformed = decode_examples(batch["payload"], features)
+        problem = pc.coalesce(batch[PROBLEM], malformed)
+        evidence = pc.if_else(problem.is_valid(), batch["payload"], None)
+        yield pa.record_batch(
+            [batch["file_path"], batch["record_no"], evidence, problem, *columns],
+            names=[*_RECORDS.names, *(feature.name for feature in features)],
+        )
+
+
+def _write_shard(folder: str, batches: Batches) -> Batches:
+    """Stage this partition's shard and move it into place. Every attempt uses the same final name."""
+    system, base = storage.arrow_location(folder)
+    name = f"part-{TaskContext.get().partitionId():05d}.tfrecord"
+    staged = f"{base}/{_STAGING}/{name}.{uuid.uuid4().hex}"
+    system.create_dir(f"{base}/{_STAGING}")
+    with system.open_output_stream(staged, compression=None) as stream:
+        for batch in batches:
+            stream.write(frame(encode_examples(batch).to_pylist()))
+    system.move(staged, f"{base}/{name}")
+    return iter(())
