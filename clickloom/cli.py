@@ -1,0 +1,225 @@
+"""Command line for the preparation, training, prediction and file jobs.
+
+Each command's columns, model and training options default to those of the ride-offer data. ``--show-config`` prints
+them as JSON, and ``--config`` takes a file with the entries that are to be replaced.
+"""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickloom.models import Model
+from clickloom.models.wide_deep import MODEL_TYPES
+from clickloom.operators.metrics import binary_report
+from clickloom.plans import predict, prepare, train
+from clickloom.queries import rides
+from clickloom.settings import from_plain, to_plain
+from clickloom.sources import libsvm, tfrecord, tsv
+from clickloom.sources.bundle import is_complete
+from clickloom.sources.example import Feature
+from clickloom.sources.lines import read_lines
+from clickloom.sources.listing import list_files
+from clickloom.sources.samples import scan_samples
+from clickloom.sources.state import FeatureState
+from clickloom.spec import Days
+from clickloom.training import options
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    if args.config:
+        replacements = from_plain(json.loads(Path(args.config).read_text()))
+        if unknown := replacements.keys() - args.settings.keys():
+            raise SystemExit(f"{args.command} has no settings {sorted(unknown)}, only {sorted(args.settings)}")
+        args.settings = args.settings | replacements
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    result = args.run(SparkSession.builder.appName(f"clickloom {args.command}").getOrCreate(), args)
+    if result is not None and args.output:
+        result.write.mode("overwrite").parquet(args.output)
+    elif result is not None:
+        result.show(truncate=False)
+
+
+def _prepare_wide_deep(spark: SparkSession, args: Arguments) -> None:
+    """Write scaled TSV samples for the wide-and-deep trainer."""
+    days, settings = Days(args.start, args.end), args.settings
+    samples = _samples(spark, args, days)
+    prepare.prepare_wide_deep(samples, settings["spec"], args.mode, days, args.folder, settings["vocabularies"])
+
+
+def _prepare_deepfm(spark: SparkSession, args: Arguments) -> None:
+    """Write index/value TFRecord samples for DeepFM."""
+    days = Days(args.start, args.end)
+    layout = {"bucketed": args.bucketed, "shards": args.shards, "float_ids": args.float_ids}
+    prepare.prepare_deepfm(_samples(spark, args, days), args.settings["spec"], args.mode, days, args.folder, **layout)
+
+
+def _prepare_din(spark: SparkSession, args: Arguments) -> None:
+    """Write train and test TFRecord samples for the wide interest network."""
+    bounds = [*args.train_days, *args.test_days]
+    samples, spec = _samples(spark, args, Days(min(bounds), max(bounds))), args.settings["spec"]
+    prepare.prepare_din(samples, spec, Days(*args.train_days), Days(*args.test_days), args.folder, args.shards)
+
+
+def _train_wide_deep(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train the wide, deep or combined model on a folder's TSV files, and score its test files."""
+    architecture, chosen = args.settings["architecture"].form(args.model_type), args.settings["options"]
+    if args.unquoted:
+        lines = read_lines(spark, args.folder)
+        return train.train_from_lines(lines, args.settings["layout"], architecture, args.model_folder, chosen)
+    sets = [tsv.read_tsv(spark, f"{args.folder}/{mode}") for mode in prepare.MODES]
+    learn, test = (rows.withColumn("label", F.col("label").cast("double")) for rows in sets)
+    return train.train_wide_deep(learn, test, architecture, args.model_folder, chosen, keep=args.settings["keep"])
+
+
+def _train_deepfm(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train DeepFM on a folder's index/value shards, and score its test shards."""
+    architecture = args.settings["architecture"]
+    if is_complete(spark, f"{args.folder}/state"):
+        dictionary = FeatureState.load(spark, f"{args.folder}/state").dictionary
+        architecture = replace(architecture, field_count=len(dictionary.fields), id_count=dictionary.id_count)
+    record = [
+        Feature("feature_index", "float" if args.float_ids else "int", architecture.field_count),
+        Feature("feature_value", "float", architecture.field_count),
+        Feature("label", "int"),
+    ]
+    shards = tfrecord.shards_in(spark, args.folder)
+    return train.train_from_records(shards, record, architecture, args.model_folder, args.settings["options"])
+
+
+def _train_wide_din(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train the wide interest network on a folder's shards, and score its test shards."""
+    settings, shards = args.settings, tfrecord.shards_in(spark, args.folder)
+    fresh = settings["architecture"].without_attention() if args.without_attention else settings["architecture"]
+    start = Model.load(spark, args.warm_start) if args.warm_start else fresh
+    return train.train_from_records(shards, settings["record"], start, args.model_folder, settings["options"])
+
+
+def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score a folder's TFRecord shards with a saved model."""
+    return predict.predict_folder(spark, args.model, args.folder, args.settings["record"], args.quarantine)
+
+
+def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report the metrics of a Parquet folder of labels and probabilities."""
+    return binary_report(spark.read.parquet(args.folder), args.by)
+
+
+def _count_tfrecords(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the records of each shard in a folder and find damaged ones."""
+    return tfrecord.count_records(tfrecord.shards_in(spark, args.folder))
+
+
+def _count_libsvm(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the samples and bad lines of each LIBSVM file in a folder."""
+    return libsvm.count_folder(spark, args.folder, args.width)
+
+
+def _list_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List a folder's data files at any depth."""
+    return list_files(spark, args.folder, args.pattern)
+
+
+def _samples(spark: SparkSession, args: Arguments, days: Days) -> DataFrame:
+    if args.parquet:
+        return spark.read.parquet(args.parquet)
+    return scan_samples(spark, args.query, [days.column, *args.settings["spec"].columns], days)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clickloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Command, returns_table: bool = True, **settings: Any) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run, settings=settings, config=None)
+        sub.add_argument("folder", help="the folder of sample files")
+        if settings:
+            sub.add_argument("--config", help="a JSON file with settings to replace")
+            sub.add_argument("--show-config", action=_ShowConfig, nargs=0, help="print the default settings and exit")
+        if returns_table:
+            sub.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+        return sub
+
+    def preparation(name: str, run: Command, one_set: bool = True, **settings: Any) -> argparse.ArgumentParser:
+        sub = command(name, run, returns_table=False, **settings)
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--parquet", help="the path of the sample table")
+        source.add_argument("--query", help="SQL for the samples, which may use :start_date and :end_date")
+        if one_set:
+            sub.add_argument("--mode", choices=prepare.MODES, default="train")
+            sub.add_argument("--start", required=True, metavar="yyyyMMdd")
+            sub.add_argument("--end", required=True, metavar="yyyyMMdd")
+        return sub
+
+    def training(name: str, run: Command, **settings: Any) -> argparse.ArgumentParser:
+        sub = command(name, run, **settings)
+        sub.add_argument("--model-folder", required=True, help="for checkpoints and models; a stopped run resumes")
+        return sub
+
+    preparation("prepare-wide-deep", _prepare_wide_deep, spec=rides.WIDE_DEEP_SPEC, vocabularies=("poi",))
+
+    sub = preparation("prepare-deepfm", _prepare_deepfm, spec=rides.DEEPFM_SPEC)
+    sub.add_argument("--bucketed", action="store_true", help="cut continuous fields into buckets instead of scaling")
+    sub.add_argument("--float-ids", action="store_true", help="store feature ids as floats")
+    sub.add_argument("--shards", type=int, help="the number of files; by default one per partition")
+
+    sub = preparation("prepare-din", _prepare_din, one_set=False, spec=rides.WIDE_DIN_SPEC)
+    sub.add_argument("--train-days", nargs=2, required=True, metavar=("START", "END"))
+    sub.add_argument("--test-days", nargs=2, required=True, metavar=("START", "END"))
+    sub.add_argument("--shards", type=int, help="the number of files per set; by default one per partition")
+
+    sub = training(
+        "train-wide-deep",
+        _train_wide_deep,
+        architecture=rides.WIDE_DEEP,
+        options=options.WIDE_DEEP,
+        layout=rides.TSV_LAYOUT,
+        keep=("trace_id",),
+    )
+    sub.add_argument("--model-type", choices=MODEL_TYPES, default="wide_deep")
+    sub.add_argument("--unquoted", action="store_true", help="files from elsewhere, in which every tab separates")
+
+    sub = training("train-deepfm", _train_deepfm, architecture=rides.DEEPFM, options=options.DEEPFM)
+    sub.add_argument("--float-ids", action="store_true", help="feature ids are stored as floats")
+
+    sub = training(
+        "train-wide-din",
+        _train_wide_din,
+        architecture=rides.WIDE_DIN,
+        options=options.WIDE_DIN,
+        record=rides.WIDE_DIN_RECORD,
+    )
+    start = sub.add_mutually_exclusive_group()
+    start.add_argument("--without-attention", action="store_true", help="train the history-free form")
+    start.add_argument("--warm-start", metavar="MODEL", help="continue from this saved model")
+
+    sub = command("predict", _predict, record=rides.WIDE_DIN_SERVING_RECORD)
+    sub.add_argument("--model", required=True, help="the folder of a saved model")
+    sub.add_argument("--quarantine", required=True, help="the folder for damaged and unusable records")
+
+    command("evaluate", _evaluate).add_argument("--by", nargs="*", default=[], help="columns to group by")
+    command("count-tfrecords", _count_tfrecords)
+    command("count-libsvm", _count_libsvm).add_argument("--width", type=int, required=True)
+    command("list-files", _list_files).add_argument("--pattern", nargs="*", default=[], help="regular expressions")
+    return parser
+
+
+class _ShowConfig(argparse.Action):
+    def __call__(self, parser: argparse.ArgumentParser, *_: Any) -> None:
+        print(json.dumps(to_plain(parser.get_default("settings")), indent=2))
+        parser.exit()

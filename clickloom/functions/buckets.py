@@ -8,29 +8,15 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.functions.missing import observed
 
-
-def edges_reached(name: str, edges: Sequence[float]) -> Column:
-    """How many of the ascending ``edges`` are not above the value, for a column without null or NaN.
-
-    The expression is a binary search unrolled into conditionals, so it stays in generated code and costs about
-    ``log2(len(edges))`` comparisons.
-    """
+def edges_reached(value: Column, edges: Sequence[float]) -> Column:
+    """How many of the ascending ``edges`` are not above the value, by binary search; 0 for null."""
     if not all(low <= high for low, high in pairwise(edges)):
-        raise ValueError(f"the edges of {name} do not ascend: {list(edges)}")
-    value = "CAST(`" + name.replace("`", "``") + "` AS DOUBLE)"
-
-    def search(fewest: int, most: int) -> str:
-        if fewest == most:
-            return str(fewest)
-        middle = (fewest + most) // 2
-        edge = f"CAST('{float(edges[middle])!r}' AS DOUBLE)"
-        return f"IF({value} < {edge}, {search(fewest, middle)}, {search(middle + 1, most)})"
-
-    return F.expr(search(0, len(edges)))
+        raise ValueError(f"the edges do not ascend: {list(edges)}")
+    listed = F.lit([float(edge) for edge in edges]).cast("array<double>")
+    strides = F.lit([1 << bit for bit in reversed(range(len(edges).bit_length()))]).cast("array<int>")
 
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, reached + stride - 1) <= value, reached + stride).otherwise(reached)
 
-def bucket_or_missing(name: str, edges: Sequence[float]) -> Column:
-    """:func:`edges_reached`, except that a missing value gets bucket 0 even when real values lie below the mark."""
-    return F.when(observed(name).isNull(), 0).otherwise(edges_reached(name, edges))
+    return F.aggregate(strides, F.lit(0), advance)

@@ -15,7 +15,7 @@ from clickloom.settings import storable
 @storable
 @dataclass(frozen=True)
 class Listed:
-    """The value's place in a short list; -1 if it is not on it."""
+    """The value's place in a short list; -1 if it is not on it. A list of numbers also matches their text."""
 
     column: str
     values: tuple
@@ -29,7 +29,8 @@ class Listed:
         return len(self.values)
 
     def slot(self) -> Column:
-        return list_index(F.col(self.column), self.values)
+        value = F.col(self.column)
+        return list_index(value if isinstance(self.values[0], str) else value.try_cast("double"), self.values)
 
 
 @storable

@@ -75,7 +75,10 @@ class Din(Architecture):
         return {
             "din_attention": (*stack(4 * width, self.attention, "sigmoid"), Layer(self.attention[-1], 1, "linear")),
             "din_side": (Layer(side_inputs, width, "sigmoid", "after"),),
-            "din_head": (*stack(3 * width, self.hidden, "sigmoid", "after"), Layer(self.hidden[-1], 1, "linear", "after")),
+            "din_head": (
+                *stack(3 * width, self.hidden, "sigmoid", "after"),
+                Layer(self.hidden[-1], 1, "linear", "after"),
+            ),
         }
 
     def start(self, tensors: dict[str, Tensor], base_logit: float) -> None:

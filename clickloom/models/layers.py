@@ -154,7 +154,7 @@ class Pass:
             self._record(f"{prefix}.bias", None, gradient.sum(axis=0, keepdims=True))
             return gradient @ kernel.T
 
-        # BLAS rounds a matrix-vector product differently from row to row, which would let equal samples differ.
+        # BLAS sums a matrix-vector product in an order that varies by row, which would let equal samples differ.
         product = (x * kernel.T).sum(axis=1, keepdims=True) if kernel.shape[1] == 1 else x @ kernel
         product += self._weights(f"{prefix}.bias")
         return product, backward
@@ -181,8 +181,6 @@ class TrainingPass(Pass):
     The moving statistics keep the share ``norm_momentum`` of their value; at 1 they are frozen and used as they are.
     """
 
-    dtype = np.float32
-
     def __init__(
         self,
         networks: Networks,
@@ -191,8 +189,10 @@ class TrainingPass(Pass):
         random: np.random.Generator | None = None,
         dropout: float = 0.0,
         norm_momentum: float = 1.0,
+        dtype: type = np.float32,
     ) -> None:
         super().__init__(networks, tensors, inputs)
+        self.dtype = dtype
         self._random, self._dropout, self._norm_momentum = random, dropout, norm_momentum
         self._recorded = defaultdict(list)
 

@@ -20,7 +20,9 @@ class Model:
     architecture: Architecture
     weights: Weights
 
-    def transform(self, samples: DataFrame, keep: Sequence[str] | None = None, output: str = "probability") -> DataFrame:
+    def transform(
+        self, samples: DataFrame, keep: Sequence[str] | None = None, output: str = "probability"
+    ) -> DataFrame:
         """The ``keep`` columns (all by default) and each sample's click probability. No label is needed."""
         kept = samples.columns if keep is None else keep
         return predict(samples, kept, self.weights, {output: self.architecture})

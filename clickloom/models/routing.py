@@ -23,6 +23,7 @@ from clickloom.runtime import checkpoint, map_batches, ship_package
 BLOCK = "_block_no"
 _BLOCK_BITS = 15
 
+Schema = StructType | str
 # The sample columns whose ids each tensor has to serve.
 Needs = Mapping[str, Sequence[str]]
 # Turns some samples, and at least the tensor rows that they need, into result rows.
@@ -35,13 +36,12 @@ class IdTables:
     def __init__(self, table: DataFrame) -> None:
         self.table = table
 
-    def map_samples(
-        self, samples: DataFrame, needs: Needs, function: BlockFunction, schema: StructType | str
-    ) -> DataFrame:
-        """Apply ``function`` to the samples in portions of any convenient size."""
+    def map_samples(self, samples: DataFrame, needs: Needs, function: BlockFunction, schema: Schema) -> DataFrame:
+        """Apply ``function`` to the samples in portions of any size. Pass :func:`in_blocks` to do so repeatedly."""
         shared = self._broadcast
         if shared is None:
-            return self.map_blocks(samples if BLOCK in samples.columns else in_blocks(samples), needs, function, schema)
+            blocks = samples if BLOCK in samples.columns else in_blocks(samples)
+            return _serve_by_join(self.table.drop("moments"), blocks, needs, function, schema)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -49,15 +49,13 @@ class IdTables:
 
         return map_batches(samples, apply, schema)
 
-    def map_blocks(self, blocks: DataFrame, needs: Needs, function: BlockFunction, schema: StructType | str) -> DataFrame:
+    def map_blocks(self, blocks: DataFrame, needs: Needs, function: BlockFunction, schema: Schema) -> DataFrame:
         """Apply ``function`` once per value of the BLOCK column, which has to be the same on every evaluation."""
-        ship_package(blocks.sparkSession)
         shared = self._broadcast
-        if shared is not None:
-            return blocks.groupBy(BLOCK).applyInArrow(lambda block: function(block, shared.value), schema)
-        served = _requests(blocks, needs).join(self.table.hint("merge"), ["tensor", "row_id"])
-        paired = blocks.groupBy(BLOCK).cogroup(served.groupBy("requester"))
-        return paired.applyInArrow(lambda block, rows: function(block, tensors_from_table(rows)), schema)
+        if shared is None:
+            return _serve_by_join(self.table, blocks, needs, function, schema)
+        ship_package(blocks.sparkSession)
+        return blocks.groupBy(BLOCK).applyInArrow(lambda block: function(block, shared.value), schema)
 
     def release(self) -> None:
         """Free the broadcast copy. Results that were planned with it can no longer be computed."""
@@ -78,6 +76,15 @@ def in_blocks(samples: DataFrame) -> DataFrame:
     return checkpoint(samples.withColumn(BLOCK, F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
 
 
+def _serve_by_join(
+    table: DataFrame, blocks: DataFrame, needs: Needs, function: BlockFunction, schema: Schema
+) -> DataFrame:
+    ship_package(blocks.sparkSession)
+    served = _requests(blocks, needs).join(table.hint("merge"), ["tensor", "row_id"])
+    paired = blocks.groupBy(BLOCK).cogroup(served.groupBy("requester"))
+    return paired.applyInArrow(lambda block, rows: function(block, tensors_from_table(rows)), schema)
+
+
 def _requests(blocks: DataFrame, needs: Needs) -> DataFrame:
     def ids_in(name: str) -> Column:
         return F.col(name) if isinstance(blocks.schema[name].dataType, ArrayType) else F.array(name)

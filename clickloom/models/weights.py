@@ -76,7 +76,7 @@ class Weights:
             for part in layer.parts
         ]
         vectors = self.vectors.table.select(_COLUMNS)
-        return vectors.union(small_table(vectors.sparkSession, rows, "tensor string, row_id bigint, weights array<float>"))
+        return vectors.union(small_table(vectors.sparkSession, rows, vectors.schema.toDDL()))
 
 
 def id_vectors(table: DataFrame, id_column: str, tensors: Mapping[str, Column]) -> DataFrame:

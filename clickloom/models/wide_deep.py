@@ -19,8 +19,8 @@ from clickloom.settings import storable
 BIAS_TENSOR = "wide_bias"
 MODEL_TYPES = ("wide", "deep", "wide_deep")
 
-_BIAS_ID = "bias_id"
-_BIAS = Embedded(BIAS_TENSOR, Indexed(_BIAS_ID))
+# The bias is the weight of a category that has the slot 0 in every sample.
+_BIAS = Embedded(BIAS_TENSOR, Indexed("bias"))
 
 
 @storable
@@ -85,8 +85,9 @@ class WideDeep(Architecture):
 
     def score_wide(self, rows: DataFrame, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of the wide part alone, which needs nothing but joins."""
-        terms = embed_categories(rows.withColumn(_BIAS_ID, F.lit(0)), self._linear_terms, vectors, "terms")
-        logit = sum(F.col("terms")[place].cast("double") for place in range(len(self._linear_terms)))
+        bias = vectors.where((F.col("tensor") == BIAS_TENSOR) & (F.col("row_id") == 0)).first()
+        terms = embed_categories(rows, self.wide, vectors, "terms")
+        logit = sum((F.col("terms")[place] for place in range(len(self.wide))), F.lit(bias.weights[0] if bias else 0.0))
         return terms.select(*rows.columns, sigmoid(logit).alias("probability"))
 
     @property

@@ -63,19 +63,19 @@ class FeatureDictionary:
         A sparse field's values are numbered in UTF-8 byte order, in parallel however many there are; only one count
         per field is collected. ``bucketed`` gives the number of bucket ids of each such field.
         """
-        layout = [(name, BUCKETED, count + 1, 0) for name, count in (bucketed or {}).items()]
         values = number_rows(vocabulary(rows, sparse), ["field"], ["field_value"], "entry_no") if sparse else None
-        if sparse:
-            entry_bytes = row_bytes(values.select("field_value", "entry_no").schema)
-            sizes = {row[0]: row[1:] for row in values.groupBy("field").agg(F.count("*") + 1, F.sum(entry_bytes)).collect()}
-            layout += [(name, SPARSE, *sizes.get(name, (1, 0))) for name in sparse]
-        layout += [(name, CONTINUOUS, 1, 0) for name in continuous]
-
-        fields: list[Field] = []
-        for name, kind, id_count, size_bytes in layout:
-            fields.append(Field(name, kind, fields[-1].last_id + 1 if fields else 0, id_count, size_bytes))
+        sizes = _sizes_by_field(values) if sparse else {}
+        layout = [
+            *((name, BUCKETED, count, 0) for name, count in (bucketed or {}).items()),
+            *((name, SPARSE, *sizes.get(name, (0, 0))) for name in sparse),
+            *((name, CONTINUOUS, 0, 0) for name in continuous),
+        ]
+        fields, next_id = [], 0
+        for name, kind, value_count, size_bytes in layout:
+            fields.append(Field(name, kind, next_id, value_count + 1, size_bytes))
+            next_id += value_count + 1
         if fields:
-            log.info("the dictionary has %d ids in %d fields", fields[-1].last_id + 1, len(fields))
+            log.info("the dictionary has %d ids in %d fields", next_id, len(fields))
         entries = small_table(rows.sparkSession, _entries_without_data(fields), _ENTRY_SCHEMA)
         return cls(tuple(fields), entries.unionByName(_value_entries(values, fields)) if sparse else entries)
 
@@ -115,6 +115,13 @@ class FeatureDictionary:
         return Keyed(table, [key], field.size_bytes)
 
 
+def _sizes_by_field(values: DataFrame) -> dict[str, tuple[int, int]]:
+    """The number of values of each field, and the bytes that its lookup table takes."""
+    entry_bytes = row_bytes(values.select("field_value", "entry_no").schema)
+    sizes = values.groupBy("field").agg(F.count("*"), F.sum(entry_bytes))
+    return {field: (value_count, size_bytes) for field, value_count, size_bytes in sizes.collect()}
+
+
 def _id_of(field: Field) -> Column:
     if field.kind == SPARSE:
         return F.coalesce(f"_{field.name}_id", F.lit(field.last_id))

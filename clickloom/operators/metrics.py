@@ -1,4 +1,4 @@
-"""Evaluation of scored samples: tables with ``label`` and ``probability``, judged per group of ``by`` columns.
+"""Evaluation of scored samples: tables with ``label`` and ``probability``, measured per group of ``by`` columns.
 
 Threshold metrics first shrink each group to a histogram of fixed size with a map-side aggregate, so their windows
 never see more than one row per threshold, however large the group is. A ratio without a denominator is null.
@@ -98,7 +98,11 @@ def mean_losses(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         usable(scores)
         .groupBy(*by)
-        .agg(F.count("*").alias("row_count"), F.avg(_log_loss()).alias("log_loss"), F.avg(_squared_error()).alias("mse"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(_log_loss()).alias("log_loss"),
+            F.avg(_squared_error()).alias("mse"),
+        )
     )
 
 

@@ -48,11 +48,10 @@ def running_totals(
         )
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.join(offsets, "_range").select(
-        *columns,
-        *[(F.col(f"_{name}_offset") + F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in amounts],
-        *[f"{name}_total" for name in amounts],
-    )
+    before = [
+        (F.col(f"_{name}_offset") + F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in amounts
+    ]
+    return rows.join(offsets, "_range", "left").select(*columns, *before, *[f"{name}_total" for name in amounts])
 
 
 def number_rows(

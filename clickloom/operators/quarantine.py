@@ -22,11 +22,11 @@ class Checked:
     rejects: DataFrame
 
     @classmethod
-    def split(cls, judged: DataFrame, rows: Sequence, rejects: Sequence) -> Checked:
+    def split(cls, marked: DataFrame, rows: Sequence, rejects: Sequence) -> Checked:
         """Part a table by whether its ``problem`` is null, selecting the given columns for either side."""
         problem = F.col(PROBLEM)
         return cls(
-            judged.where(problem.isNull()).select(*rows), judged.where(problem.isNotNull()).select(*rejects, problem)
+            marked.where(problem.isNull()).select(*rows), marked.where(problem.isNotNull()).select(*rejects, problem)
         )
 
     def quarantine(self, folder: str) -> DataFrame:

@@ -63,7 +63,8 @@ def scaled(name: str, deviation: float | None) -> Column:
 
 def scale(rows: DataFrame, deviations: Statistic) -> DataFrame:
     """Replace each field by its scaled value, and keep the input as ``<field>_original``."""
-    renamed = rows.withColumnsRenamed({name: f"{name}_original" for name in deviations})
+    doubles = rows.withColumns({name: F.col(name).cast("double") for name in deviations})
+    renamed = doubles.withColumnsRenamed({name: f"{name}_original" for name in deviations})
     return renamed.withColumns({name: scaled(f"{name}_original", value) for name, value in deviations.items()})
 
 

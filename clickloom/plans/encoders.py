@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.buckets import bucket_or_missing, edges_reached
-from clickloom.functions.missing import fill_missing, fill_text
+from clickloom.functions.buckets import edges_reached
+from clickloom.functions.missing import fill_missing, fill_text, observed
 from clickloom.operators.dictionary import CONTINUOUS, FeatureDictionary
 from clickloom.operators.encoding import hash_crosses, hash_features, pad_histories
 from clickloom.operators.splits import equal_width_splits, inner_edges, quantile_splits
 from clickloom.operators.statistics import fit_deviations, scale, scaled
+from clickloom.runtime import concurrently
 from clickloom.settings import storable
 from clickloom.sources.state import FeatureState
 from clickloom.spec import FeatureSpec
@@ -43,6 +45,16 @@ class Encoder(ABC):
     def quarantine(self, rows: DataFrame, folder: str) -> None:
         """Write the rows that :meth:`encode` leaves out to ``folder``. Most encoders leave none out."""
 
+    def _fit_ids_and_deviations(
+        self, train: DataFrame, sparse: Sequence[str], continuous: Sequence[str] = ()
+    ) -> FeatureState:
+        dictionary, deviations = concurrently(
+            train.sparkSession,
+            lambda: FeatureDictionary.fit(train, sparse, continuous),
+            lambda: fit_deviations(train, self.spec.continuous),
+        )
+        return FeatureState(dictionary, deviations=deviations)
+
 
 @storable
 @dataclass(frozen=True)
@@ -52,8 +64,7 @@ class WideDeepEncoder(Encoder):
     embedded: tuple[str, ...] = ()
 
     def fit(self, train: DataFrame) -> FeatureState:
-        dictionary = FeatureDictionary.fit(fill_text(train, self.embedded), self.embedded)
-        return FeatureState(dictionary, deviations=fit_deviations(train, self.spec.continuous))
+        return self._fit_ids_and_deviations(fill_text(train, self.embedded), self.embedded)
 
     def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
         filled = fill_missing(fill_text(rows, self.spec.categorical), [*self.spec.categorical, *self.spec.continuous])
@@ -66,8 +77,7 @@ class ScaledIndexEncoder(Encoder):
     """``feature_index`` and ``feature_value``: an id per category value, and one id with a scaled value per number."""
 
     def fit(self, train: DataFrame) -> FeatureState:
-        dictionary = FeatureDictionary.fit(train, self.spec.categorical, self.spec.continuous)
-        return FeatureState(dictionary, deviations=fit_deviations(train, self.spec.continuous))
+        return self._fit_ids_and_deviations(train, self.spec.categorical, self.spec.continuous)
 
     def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
         values = [
@@ -92,7 +102,7 @@ class BucketedIndexEncoder(Encoder):
         return FeatureState(FeatureDictionary.fit(train, self.spec.categorical, bucketed=bucketed), edges=edges)
 
     def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
-        buckets = {f"bucket_{name}": bucket_or_missing(name, edges) for name, edges in state.edges.items()}
+        buckets = {f"bucket_{name}": edges_reached(observed(name), edges) for name, edges in state.edges.items()}
         indexed = state.dictionary.with_feature_index(rows.withColumns(buckets)).drop(*buckets)
         return indexed.withColumn("feature_value", F.array_repeat(F.lit(1.0), len(state.dictionary.fields)))
 
@@ -123,7 +133,7 @@ class InterestEncoder(HistoryEncoder):
         return FeatureState.of_numbers(train.sparkSession, edges={name: edges.get(name, ()) for name in fields})
 
     def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
-        buckets = {name: edges_reached(name, edges) for name, edges in state.edges.items()}
+        buckets = {name: edges_reached(F.col(name), edges) for name, edges in state.edges.items()}
         bucketed = self._filled_and_padded(rows).withColumns(buckets)
         return hash_crosses(hash_features(bucketed, self.spec.hashed), self.spec.crosses)
 
@@ -143,8 +153,7 @@ class SoftmaxInterestEncoder(HistoryEncoder):
     side_columns: ClassVar[tuple[str, str, str]] = ("deep_feat_index", "deep_feat_value", "continuous_feature_value")
 
     def fit(self, train: DataFrame) -> FeatureState:
-        dictionary = FeatureDictionary.fit(train, self.spec.categorical)
-        return FeatureState(dictionary, deviations=fit_deviations(train, self.spec.continuous))
+        return self._fit_ids_and_deviations(train, self.spec.categorical)
 
     def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
         numbers = [scaled(name, deviation) for name, deviation in state.deviations.items()]

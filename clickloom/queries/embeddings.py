@@ -32,7 +32,8 @@ def assemble_wide_din_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every impression with the stored vectors of its goods and category, and the goods' bias."""
     rows = read_table(spark, sf_dir, "impressions").select("trace_id", "goods_id", "cate_id")
-    return _with_din_vectors(rows, sf_dir, "goods_bias").select(*rows.columns, "goods_vector", "cate_vector", "goods_bias")
+    found = _with_din_vectors(rows, sf_dir, "goods_bias")
+    return found.select(*rows.columns, "goods_vector", "cate_vector", "goods_bias")
 
 
 def sequence_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def masked_sum_pool(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fm_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored factorization machine's linear and pairwise term for every sample."""
     stored = read_table(spark, sf_dir, "feature_vectors").select("feature_id", "fm_weight", "fm_vector")
-    return embeddings.fm_terms(_samples(spark, sf_dir), "sample_id", stored.toDF("id", "weight", "vector"), DEEPFM.width)
+    vectors = stored.toDF("id", "weight", "vector")
+    return embeddings.fm_terms(_samples(spark, sf_dir), "sample_id", vectors, DEEPFM.width)
 
 
 def weighted_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def _with_din_vectors(rows: DataFrame, sf_dir: str, *also: str) -> DataFrame:
         "goods_id": goods.select("goods_id", "goods_vector", *also),
         "cate_id": cates.select("cate_id", F.col("din_vector").alias("cate_vector")),
     }
-    return embeddings.embedding_lookup(rows, tables, {"goods_vector": DIN.item.width, "cate_vector": DIN.category.width})
+    widths = {"goods_vector": DIN.item.width, "cate_vector": DIN.category.width}
+    return embeddings.embedding_lookup(rows, tables, widths)
 
 
 def _gated_interests(spark: SparkSession, sf_dir: str, model: WideDin, with_gates: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from clickloom.operators.statistics import fit_statistics
 from clickloom.operators.vocabulary import numbered_values
 from clickloom.queries import rides
 from clickloom.queries.stored import stored_model
-from clickloom.runtime import spread, work_folder
+from clickloom.runtime import concurrently, spread, work_folder
 from clickloom.sources import libsvm, tfrecord, tsv
 from clickloom.sources.state import FeatureState
 from clickloom.sources.tables import read_table
@@ -71,9 +71,12 @@ def vocabulary_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def state_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Means, deviations, quantile edges, vocabularies and field order as a fresh load finds them after saving."""
     train, folder = rides.training_impressions(spark, sf_dir), work_folder(spark, "state")
-    means, deviations = fit_statistics(train, rides.VARYING, "mean_value", "std_value")
-    edges = inner_edges(exact_quantile_splits(train, rides.VARYING))
-    dictionary = FeatureDictionary.fit(train, ("day_of_week", "poi"), rides.VARYING)
+    (means, deviations), edges, dictionary = concurrently(
+        spark,
+        lambda: fit_statistics(train, rides.VARYING, "mean_value", "std_value"),
+        lambda: inner_edges(exact_quantile_splits(train, rides.VARYING)),
+        lambda: FeatureDictionary.fit(train, ("day_of_week", "poi"), rides.VARYING),
+    )
     FeatureState(dictionary, means, deviations, edges).save(folder)
     return FeatureState.load(spark, folder).artifacts()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.plans import prepare
 from clickloom.queries import rides
-from clickloom.runtime import spread, work_folder
+from clickloom.runtime import work_folder
 from clickloom.sources.samples import stack_sets
 from clickloom.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def prepare_din_softmax(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "impressions"))
+    return read_table(spark, sf_dir, "impressions")
 
 
 def _prepare_deepfm(spark: SparkSession, sf_dir: str, bucketed: bool) -> DataFrame:

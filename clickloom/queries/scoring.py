@@ -1,4 +1,4 @@
-"""Scoring with the stored models, and judging those scores."""
+"""Scoring with the stored models, and evaluating those scores."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ from clickloom.plans.predict import predict_shards
 from clickloom.queries.rides import DEEPFM, DIN, WIDE_DEEP, WIDE_DIN, WIDE_DIN_SERVING_RECORD, shards_under
 from clickloom.queries.stored import WideDeepFeatures, stored_model, stored_vectors, weights_for, with_wide_defaults
 from clickloom.runtime import spread, work_folder
+from clickloom.sources.samples import labelled
 from clickloom.sources.tables import read_table
-from clickloom.training.trainer import labelled
 
 
 def score_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def score_wide_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evaluate_wide_deep_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored wide-and-deep model's quality and calibration, day by day."""
-    scores = _score_impressions(labelled(read_table(spark, sf_dir, "impressions")), sf_dir, "wide_deep", ["dt", "label"])
+    impressions = labelled(read_table(spark, sf_dir, "impressions"))
+    scores = _score_impressions(impressions, sf_dir, "wide_deep", ["dt", "label"])
     report = binary_report(scores, ["dt"]).withColumnRenamed("auc_roc", "auc")
     return report.select("dt", "row_count", "label_mean", "prediction_mean", "log_loss", "auc")
 

@@ -29,7 +29,7 @@ def stored_vectors(spark: SparkSession, folder: str, tensors: Sequence[str]) ->
             remaining -= wanted.keys()
     if remaining:
         slots = read_table(spark, folder, "slot_vectors").where(F.col("tensor").isin(sorted(remaining)))
-        parts.append(slots.select("tensor", F.col("slot_no").cast("bigint"), "embedding").toDF("tensor", "row_id", "weights"))
+        parts.append(slots.selectExpr("tensor", "CAST(slot_no AS BIGINT) AS row_id", "embedding AS weights"))
     return reduce(DataFrame.union, parts)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from clickloom.models.architecture import Architecture
 from clickloom.models.deepfm import DeepFM
 from clickloom.models.model import Model
-from clickloom.plans.encoders import Encoder, InterestEncoder, ScaledIndexEncoder, SoftmaxInterestEncoder, WideDeepEncoder
-from clickloom.plans.train import ArchitectureFor, train_from_raw, train_from_records, train_from_tsv
+from clickloom.plans.encoders import (
+    Encoder,
+    InterestEncoder,
+    ScaledIndexEncoder,
+    SoftmaxInterestEncoder,
+    WideDeepEncoder,
+)
+from clickloom.plans.train import ArchitectureFor, train_from_lines, train_from_raw, train_from_records
 from clickloom.queries import rides
 from clickloom.queries.stored import stored_model, with_wide_defaults
-from clickloom.runtime import spread, work_folder
+from clickloom.runtime import concurrently, spread, work_folder
 from clickloom.sources.state import FeatureState
 from clickloom.sources.tables import read_table
 from clickloom.training import options
@@ -48,7 +54,9 @@ def train_wide_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_deepfm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """DeepFM trained on the index/value shards, and its best epoch's scores for the test shards."""
     shards, folder = spread(read_table(spark, sf_dir, "record_files")), work_folder(spark, "deepfm")
-    return train_from_records(shards, rides.DEEPFM_RECORD, rides.DEEPFM, folder, options.DEEPFM, ["trace_id"], "deepfm/")
+    return train_from_records(
+        shards, rides.DEEPFM_RECORD, rides.DEEPFM, folder, options.DEEPFM, keep=["trace_id"], prefix="deepfm/"
+    )
 
 
 def train_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +86,7 @@ def train_deepfm_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
         trained = _fit_on_samples(spark, sf_dir, rides.DEEPFM, replace(options.DEEPFM, loss=loss))
         return _test_scores(spark, sf_dir, trained).select(F.lit(loss).alias("loss_name"), "*")
 
-    return reduce(DataFrame.union, map(scores, LOSSES))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(scores, loss) for loss in LOSSES)))
 
 
 def train_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +101,7 @@ def warm_start_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
     # Without spread, an id that has no row starts from the zeros that the stored model scores it with.
     stored_model(spark, sf_dir, replace(rides.WIDE_DIN, spread=0.0)).save(folder)
     before = Model.load(spark, folder)
-    after = _fit_on_samples(spark, sf_dir, before, replace(WIDE_DIN_OPTIONS, watch=None, export_every_epoch=False)).model
+    after = _fit_on_samples(spark, sf_dir, before, WIDE_DIN_OPTIONS.unwatched()).model
 
     inputs = [feature.name for feature in rides.WIDE_DIN_SERVING_RECORD]
     scores = before.transform(_samples(spark, sf_dir, "test"), ["sample_id", "label", *inputs], "probability_before")
@@ -104,8 +112,11 @@ def fit_wide_regularized(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wide model's weights at convergence under an L2 penalty, with and without a sparsifying L1 penalty."""
     wide = rides.WIDE_DEEP.wide
     patterns = count_patterns(with_wide_defaults(spread(rides.training_impressions(spark, sf_dir))), wide)
-    fits = [fit_wide(patterns, wide, l2=0.001, l1=l1).select(F.lit(l1 > 0).alias("with_l1"), "*") for l1 in (0.0, 0.001)]
-    return reduce(DataFrame.union, fits)
+
+    def weights(l1: float) -> DataFrame:
+        return fit_wide(patterns, wide, l2=0.001, l1=l1).select(F.lit(l1 > 0).alias("with_l1"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, partial(weights, 0.0), partial(weights, 0.001)))
 
 
 def refresh_fm_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,7 +156,10 @@ def din_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw impressions to a saved softmax-attention interest network and its scores for the test days."""
     encoder, spec = SoftmaxInterestEncoder(rides.DIN_SPEC), rides.DIN_SPEC
     architecture = replace(
-        rides.DIN, field_count=len(spec.categorical), continuous_count=len(spec.continuous), side_columns=encoder.side_columns
+        rides.DIN,
+        field_count=len(spec.categorical),
+        continuous_count=len(spec.continuous),
+        side_columns=encoder.side_columns,
     )
     return _train_on_impressions(spark, sf_dir, encoder, lambda state: architecture, options.DIN)
 
@@ -165,7 +179,8 @@ def _test_scores(spark: SparkSession, sf_dir: str, trained: Fit) -> DataFrame:
 
 def _train_on_lines(spark: SparkSession, sf_dir: str, model_type: str) -> DataFrame:
     lines, folder = spread(read_table(spark, sf_dir, "tsv_lines")), work_folder(spark, "wide-deep")
-    return train_from_tsv(lines, rides.TSV_LAYOUT, rides.WIDE_DEEP_ON_TEXT, model_type, folder, options.WIDE_DEEP, ["trace_id"])
+    architecture = rides.WIDE_DEEP_ON_TEXT.form(model_type)
+    return train_from_lines(lines, rides.TSV_LAYOUT, architecture, folder, options.WIDE_DEEP, ["trace_id"])
 
 
 def _train_on_history_records(spark: SparkSession, sf_dir: str, architecture: Architecture) -> DataFrame:
@@ -176,6 +191,5 @@ def _train_on_history_records(spark: SparkSession, sf_dir: str, architecture: Ar
 def _train_on_impressions(
     spark: SparkSession, sf_dir: str, encoder: Encoder, architecture_for: ArchitectureFor, chosen: TrainingOptions
 ) -> DataFrame:
-    impressions, folder = spread(read_table(spark, sf_dir, "impressions")), work_folder(spark, "predictor")
-    unwatched = replace(chosen, watch=None, export_every_epoch=False)
-    return train_from_raw(impressions, encoder, architecture_for, rides.TRAIN_DAYS, rides.TEST_DAYS, folder, unwatched)
+    impressions, folder = read_table(spark, sf_dir, "impressions"), work_folder(spark, "predictor")
+    return train_from_raw(impressions, encoder, architecture_for, rides.TRAIN_DAYS, rides.TEST_DAYS, folder, chosen)

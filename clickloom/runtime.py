@@ -6,15 +6,18 @@ import atexit
 import io
 import shutil
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,9 +25,9 @@ from pyspark.sql.types import StructType
 from clickloom.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_BYTES_PER_SCAN_TASK = 128 << 20
 
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_setting_up = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +36,15 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name one. Only a local session without the setting gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="clickloom-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _setting_up:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="clickloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -61,16 +65,24 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
-    """Deal a scan of a few small files over all cores before heavy per-row work. Larger scans are left alone.
+    """Deal out a scan that would leave most cores idle, before heavy per-row work. Larger scans are left alone.
 
     A stream does not know its ``files``, so it has to be given them.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles() if files is None else files
-    if 0 < len(files) < cores and sum(storage.size(spark, file) for file in files) < cores * _BYTES_PER_SCAN_TASK:
-        return rows.repartition(cores)
-    return rows
+    cores, pieces = spark.sparkContext.defaultParallelism, 0
+    for file in rows.inputFiles() if files is None else files:
+        pieces += storage.scan_pieces(spark, file)
+        if 2 * pieces > cores:
+            return rows
+    return rows.repartition(cores) if pieces else rows
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of independent jobs, run side by side so that one's small stages do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -92,16 +104,17 @@ def map_batches(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
-    if spark.sparkContext in _shipped:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(resources.files(__package__), __package__):
-            archive.writestr(name, module.read_bytes())
-    path = storage.qualify(spark, work_folder(spark, __package__) + ".zip")
-    storage.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped.add(spark.sparkContext)
+    with _setting_up:
+        if spark.sparkContext in _shipped:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, module in _modules(resources.files(__package__), __package__):
+                archive.writestr(name, module.read_bytes())
+        path = storage.qualify(spark, work_folder(spark, __package__) + ".zip")
+        storage.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped.add(spark.sparkContext)
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from clickloom.settings import storable
+
 UNPARSABLE = "the record does not parse"
 
 # Protocol buffer wire types.
@@ -30,6 +32,7 @@ _MAX_VARINT_BYTES = 10
 _BEYOND_ANY_END = 1 << 40
 
 
+@storable
 @dataclass(frozen=True)
 class Feature:
     """A declared feature: one value of a ``kind`` (int, float, text, bytes), or a list of exactly ``length``."""
@@ -145,11 +148,14 @@ class _Spans(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> _Spans:
-        return _Spans(*(column[chosen] for column in self))
+    def where(self, chosen: np.ndarray) -> _Spans:
+        return self if chosen.all() else _Spans(*(column[chosen] for column in self))
 
     def messages(self, *fields: int) -> _Spans:
-        return self.take(np.isin(self.tag, [field << 3 | _DELIMITED for field in fields]))
+        return self.where(self.tagged(*(field << 3 | _DELIMITED for field in fields)))
+
+    def tagged(self, *tags: int) -> np.ndarray:
+        return np.any([self.tag == tag for tag in tags], axis=0)
 
 
 class _ParsedBatch:
@@ -159,7 +165,7 @@ class _ParsedBatch:
         lengths = pc.binary_length(payloads).fill_null(0).to_numpy()
         bounds, records = _offsets(lengths), np.arange(len(payloads))
         # The padding lets a varint be read at any position; whether it overran its message is checked afterwards.
-        content = b"".join([*payloads.drop_null().to_pylist(), bytes(2 * _MAX_VARINT_BYTES + 1)])
+        content = b"".join([*payloads.drop_null().to_numpy(zero_copy_only=False), bytes(2 * _MAX_VARINT_BYTES + 1)])
         self._data = np.frombuffer(content, np.uint8)
         self.broken = np.zeros(len(payloads), bool)
 
@@ -216,7 +222,7 @@ class _ParsedBatch:
         )
         self._values = {}
         for kind, unpacked, read in readers:
-            own = pieces.take((kinds[pieces.parent] == kind) & np.isin(pieces.tag, [8 | _DELIMITED, 8 | unpacked]))
+            own = pieces.where((kinds[pieces.parent] == kind) & pieces.tagged(1 << 3 | _DELIMITED, 1 << 3 | unpacked))
             self._values[kind], counts = read(own)
             kept = np.flatnonzero((runs == last_runs[owners])[own.parent])
             entries = owners[own.parent[kept]]
@@ -247,7 +253,7 @@ class _ParsedBatch:
     def _fields(self, messages: _Spans) -> _Spans:
         """The fields of every message. Each turn of the loop reads the next field of all unfinished messages."""
         parent = np.flatnonzero(messages.start < messages.end)
-        at, found = messages.start[parent], [messages.take(parent[:0])]
+        at, found = messages.start[parent], [_Spans(*(column[:0] for column in messages))]
         while parent.size:
             tag, body, overlong_tag = _read_varints(self._data, at)
             length, after, overlong = _read_varints(self._data, body)
@@ -262,11 +268,13 @@ class _ParsedBatch:
             record, limit = messages.record[parent], messages.end[parent]
             sound = (end <= limit) & (tag >= 8) & (tag >> 32 == 0)
             self.broken[record[~sound]] = True
-            found.append(_Spans(record, parent, tag, np.where(wire == _DELIMITED, after, body), end).take(sound))
+            found.append(_Spans(record, parent, tag, np.where(wire == _DELIMITED, after, body), end).where(sound))
             unfinished = sound & (end < limit)
             parent, at = parent[unfinished], end[unfinished]
-        fields = _Spans(*map(np.concatenate, zip(*found)))
-        return fields.take(np.argsort(fields.parent, kind="stable")) if len(found) > 2 else fields
+        if len(found) <= 2:
+            return found[-1]
+        in_file_order = np.argsort(np.concatenate([turn.parent for turn in found]), kind="stable")
+        return _Spans(*(np.concatenate(turns)[in_file_order] for turns in zip(*found)))
 
     def _slices(self, spans: _Spans) -> pa.Array:
         bounds = np.append(np.stack([spans.start, spans.end], axis=1).ravel(), len(self._data))

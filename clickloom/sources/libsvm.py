@@ -1,6 +1,6 @@
 """LIBSVM text: a label and then ``index:value`` pairs with indexes that rise from 1.
 
-Spark's own reader stops at the first bad line. These functions judge every line against the declared width instead.
+Spark's own reader stops at the first bad line. These functions check every line against the declared width instead.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ def parse_samples(lines: DataFrame, width: int) -> Checked:
     text = F.trim("line_text")
     label = F.substring_index(text, " ", 1).try_cast("double").alias("label")
     values = F.regexp_extract_all(text, F.lit(":([^ ]++)")).try_cast("array<double>").alias("values")
-    judged = _judge(lines.where(~_is_ignored()), width)
-    return Checked.split(judged, ["file_path", "line_no", label, "indexes", values], lines.columns)
+    marked = _with_problem(lines.where(~_is_ignored()), width)
+    return Checked.split(marked, ["file_path", "line_no", label, "indexes", values], lines.columns)
 
 
 def count_samples(lines: DataFrame, width: int) -> DataFrame:
     """Per file: its samples, their pairs, and the lines that are neither samples, blank nor comments."""
-    verdicts = _judge(lines, width).select(
+    verdicts = _with_problem(lines, width).select(
         "file_path", _is_ignored().alias("ignored"), F.when(F.col(PROBLEM).isNull(), F.size("indexes")).alias("pairs")
     )
     return verdicts.groupBy("file_path").agg(
@@ -46,11 +46,14 @@ def _is_ignored() -> Column:
     return F.col("line_text").rlike(r"\A *+(?:#|\z)")
 
 
-def _judge(lines: DataFrame, width: int) -> DataFrame:
+def _with_problem(lines: DataFrame, width: int) -> DataFrame:
     text, indexes = F.trim("line_text"), F.col("indexes")
     # An index too long for a bigint becomes null and fails the comparison like any other out of range.
     rises = F.zip_with(F.array_prepend(indexes, 0), F.array_append(indexes, width + 1), lambda low, high: low < high)
-    problem = F.when(~text.rlike(_SAMPLE), "the line is no label followed by index:value pairs")
-    problem = problem.when(F.forall(rises, lambda rise: rise), None).otherwise(f"the indexes do not rise within 1..{width}")
+    problem = (
+        F.when(~text.rlike(_SAMPLE), "the line is no label followed by index:value pairs")
+        .when(F.forall(rises, lambda rise: rise), None)
+        .otherwise(f"the indexes do not rise within 1..{width}")
+    )
     found = F.regexp_extract_all(text, F.lit(" ([0-9]++):")).try_cast("array<bigint>")
     return lines.withColumn("indexes", found).withColumn(PROBLEM, problem)

@@ -27,6 +27,11 @@ def select_samples(rows: DataFrame, columns: Sequence[str], days: Days) -> DataF
     return fill_missing(rows.where(days.condition()).select(*columns))
 
 
+def labelled(samples: DataFrame) -> DataFrame:
+    """The samples that can be learned from or evaluated on: those with label 0 or 1."""
+    return samples.where(F.col("label").isin(0, 1))
+
+
 def split_by_days(rows: DataFrame, sets: Mapping[str, Days]) -> DataFrame:
     """The rows of the given ranges in one scan, with the name of their range as ``sample_set``."""
     name = F.coalesce(*[F.when(days.condition(), name) for name, days in sets.items()])

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -22,10 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """Length in bytes of a file given as ``DataFrame.inputFiles`` names it."""
+def scan_pieces(spark: SparkSession, uri: str) -> int:
+    """About how many tasks can share the scan of a file, given as ``DataFrame.inputFiles`` names it."""
     system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(location).getLen()
+    pieces = 1 + system.getFileStatus(location).getLen() // _SMALLEST_SPLIT_BYTES
+    if pieces == 1 or not uri.endswith(".parquet"):
+        return pieces
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return min(pieces, reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size())
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -58,6 +63,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself created in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def arrow_location(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system for a path from :func:`qualify`, and the path within it."""
     scheme, _, rest = qualified.partition(":")

@@ -31,6 +31,12 @@ Batches = Iterator[pa.RecordBatch]
 
 _RECORDS = pa.schema({"file_path": pa.string(), "record_no": pa.int64(), "payload": pa.binary(), PROBLEM: pa.string()})
 _COUNTS = pa.schema({"file_path": pa.string(), "record_count": pa.int64(), "is_intact": pa.bool_()})
+_SOURCE_TYPES = {
+    "int": (T.IntegralType, T.BooleanType),
+    "float": T.FractionalType,
+    "text": T.StringType,
+    "bytes": T.BinaryType,
+}
 _STORED_TYPES = {"int": "bigint", "float": "float", "text": "string", "bytes": "binary"}
 _BATCH_BYTES = 1 << 20
 # Spark's commit protocol discards this subfolder of an output folder when the write ends.
@@ -113,8 +119,7 @@ def _is_list(field: T.StructField) -> bool:
 
 def _kind(field: T.StructField) -> str:
     value_type = field.dataType.elementType if _is_list(field) else field.dataType
-    kinds = {"int": (T.IntegralType, T.BooleanType), "float": T.NumericType, "text": T.StringType, "bytes": T.BinaryType}
-    for kind, types in kinds.items():
+    for kind, types in _SOURCE_TYPES.items():
         if isinstance(value_type, types):
             return kind
     raise TypeError(f"{field.name} has the type {field.dataType.simpleString()}, which a record cannot hold")
@@ -196,6 +201,6 @@ def _write_shard(folder: str, batches: Batches) -> Batches:
     system.create_dir(f"{base}/{_STAGING}")
     with system.open_output_stream(staged, compression=None) as stream:
         for batch in batches:
-            stream.write(frame(encode_examples(batch).to_pylist()))
+            stream.write(frame(encode_examples(batch).to_numpy(zero_copy_only=False)))
     system.move(staged, f"{base}/{name}")
     return iter(())

@@ -32,7 +32,7 @@ def append_batches(
 def keep_current(
     aggregate: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table equal to ``finish`` of a small streaming aggregate. There is no watermark, so no row is too late."""
+    """Keep the table equal to ``finish`` of a small streaming aggregate. Without a watermark no row is too late."""
 
     def write(current: DataFrame, batch_no: int) -> None:
         (finish(current) if finish else current).write.mode("overwrite").parquet(f"{folder}/table")

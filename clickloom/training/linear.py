@@ -14,7 +14,7 @@ from clickloom.functions.categories import Embedded
 from clickloom.models.wide_deep import BIAS_TENSOR
 from clickloom.operators.embeddings import wide_ids
 from clickloom.runtime import checkpoint, small_table
-from clickloom.training.trainer import labelled
+from clickloom.sources.samples import labelled
 
 
 def count_patterns(samples: DataFrame, wide: Sequence[Embedded]) -> DataFrame:
@@ -47,7 +47,7 @@ def fit_wide(patterns: DataFrame, wide: Sequence[Embedded], l2: float, l1: float
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
             standardization=False,
-            tol=1e-9,
+            tol=1e-8,
             maxIter=2000,
         )
         model = solver.fit(patterns)

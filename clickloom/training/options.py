@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from clickloom.settings import storable
 from clickloom.training.losses import LOSSES
@@ -16,17 +17,32 @@ class Watch:
 
     Attributes:
         metric: a column of the binary report, or one of the extra metrics given to the trainer.
-        patience: training stops after this many epochs in a row without improvement; None never stops early.
+        patience: training stops after this many epochs in a row without a gain; None never stops early.
+        min_gain: smaller gains still make an epoch the best, but do not keep training going.
     """
 
     metric: str = "log_loss"
     maximize: bool = False
     patience: int | None = 2
+    min_gain: float = 0.0
 
     def __post_init__(self) -> None:
         if self.patience is not None and self.patience < 1:
             raise ValueError(f"patience must be at least 1, not {self.patience}")
 
+    def beats(self, value: float | None, earlier: Sequence[float | None], margin: float = 0.0) -> bool:
+        """Whether a value is the first or better than all earlier ones. An undefined value is worse than any."""
+        if value is None:
+            return not earlier
+        sign = 1 if self.maximize else -1
+        return all(other is None or sign * (value - other) > margin for other in earlier)
+
+    def has_stalled(self, values: Sequence[float | None]) -> bool:
+        if self.patience is None or len(values) < self.patience:
+            return False
+        latest = range(len(values) - self.patience, len(values))
+        return not any(self.beats(values[place], values[:place], self.min_gain) for place in latest)
+
 
 @storable
 @dataclass(frozen=True)
@@ -74,10 +90,18 @@ class TrainingOptions:
         if self.epochs < 0 or min(sizes) < 1:
             raise ValueError("epochs must not be negative, and sizes and counts must be positive")
 
+    def unwatched(self) -> TrainingOptions:
+        """These options for a run without validation samples, of which only the last epoch matters."""
+        return replace(self, watch=None, export_every_epoch=False)
+
 
 WIDE_DEEP = TrainingOptions(watch=Watch("log_loss"))
 DEEPFM = TrainingOptions(
-    Adam(rate=0.01, decay=0.1), epochs=100, dropout=0.1, table_l2=0.01, watch=Watch("auc_roc", maximize=True)
+    Adam(rate=0.01, decay=0.1),
+    epochs=100,
+    dropout=0.1,
+    table_l2=0.01,
+    watch=Watch("auc_roc", maximize=True, min_gain=0.002),
 )
 DIN = TrainingOptions(GradientDescent(rate=1.0, decay=0.01), dropout=0.2, table_l2=0.01, kernel_l2=0.01)
 WIDE_DIN = TrainingOptions(Adam(rate=0.0003), dropout=0.25, watch=Watch("log_loss"), export_every_epoch=True)

@@ -19,16 +19,12 @@ from clickloom.models.routing import IdTables, in_blocks
 from clickloom.models.scoring import input_arrays, input_columns, input_needs
 from clickloom.models.tensors import Tensor, to_arrow, to_numpy
 from clickloom.runtime import checkpoint
+from clickloom.sources.samples import labelled
 from clickloom.training.optimizers import Adam
-from clickloom.training.trainer import labelled
 
 _PASS_ROWS = 1024
 
 
-class _DoublePass(TrainingPass):
-    dtype = np.float64
-
-
 def refresh_id_table(model: Model, samples: DataFrame, steps: int, optimizer: Adam, l2: float) -> DataFrame:
     """``row_id`` and new ``weights`` of every row of the model's id table. Networks stay fixed; no rows are added.
 
@@ -47,7 +43,8 @@ def refresh_id_table(model: Model, samples: DataFrame, steps: int, optimizer: Ad
         vectors = IdTables(state.select(F.lit(table.name).alias("tensor"), "row_id", "weights"))
         sums = _loss_gradient_sums(replace(model, weights=replace(model.weights, vectors=vectors)), blocks)
         gradient = F.zip_with(F.coalesce("sums", zeros), "weights", lambda total, w: total / sample_count + 2 * l2 * w)
-        state = checkpoint(_adam_step(state.join(sums, "row_id", "left").withColumn("gradient", gradient), optimizer, step_no))
+        with_gradient = state.join(sums, "row_id", "left").withColumn("gradient", gradient)
+        state = checkpoint(_adam_step(with_gradient, optimizer, step_no))
         vectors.release()
     return state.select("row_id", "weights")
 
@@ -59,7 +56,7 @@ def _loss_gradient_sums(model: Model, blocks: DataFrame) -> DataFrame:
     def block_sums(block: pa.Table, vectors: Mapping[str, Tensor]) -> pa.Table:
         ids, gradients = [np.empty(0, np.int64)], [np.empty((0, table.width))]
         for batch in block.to_batches(_PASS_ROWS):
-            run = _DoublePass(networks, {**dense, **vectors}, input_arrays(batch))
+            run = TrainingPass(networks, {**dense, **vectors}, input_arrays(batch), dtype=np.float64)
             logits, backward = architecture.logits(run)
             backward(sigmoid(logits) - to_numpy(batch["label"])[:, None])
             for name, rows, gradient in run.gradients():
@@ -67,10 +64,13 @@ def _loss_gradient_sums(model: Model, blocks: DataFrame) -> DataFrame:
                     ids.append(vectors[name].ids[rows])
                     gradients.append(gradient)
         distinct, groups = np.unique(np.concatenate(ids), return_inverse=True)
-        return pa.table({"row_id": distinct, "sums": to_arrow(sum_by(groups, np.concatenate(gradients), len(distinct)))})
+        sums = sum_by(groups, np.concatenate(gradients), len(distinct))
+        return pa.table({"row_id": distinct, "sums": to_arrow(sums)})
 
-    partial = model.weights.vectors.map_samples(blocks, input_needs([table]), block_sums, "row_id bigint, sums array<double>")
-    return partial.groupBy("row_id").agg(F.array(*[F.sum(F.col("sums")[place]) for place in range(table.width)]).alias("sums"))
+    schema = "row_id bigint, sums array<double>"
+    per_block = model.weights.vectors.map_samples(blocks, input_needs([table]), block_sums, schema)
+    totals = F.array(*[F.sum(F.col("sums")[place]) for place in range(table.width)])
+    return per_block.groupBy("row_id").agg(totals.alias("sums"))
 
 
 def _adam_step(state: DataFrame, adam: Adam, step_no: int) -> DataFrame:

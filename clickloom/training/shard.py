@@ -90,7 +90,8 @@ class ShardTrainer:
 
 def starting_rows(table: IdTable, ids: np.ndarray, seed: int) -> np.ndarray:
     """Uniform numbers that depend only on seed, table and id, so all shards start a new id from the same row."""
-    keys = np.random.default_rng([seed, zlib.crc32(table.name.encode())]).integers(1 << 64, size=table.width, dtype=np.uint64)
+    random = np.random.default_rng([seed, zlib.crc32(table.name.encode())])
+    keys = random.integers(1 << 64, size=table.width, dtype=np.uint64)
     # The increment and the mixing steps of SplitMix64 (Steele et al. 2014).
     mixed = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + keys
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):

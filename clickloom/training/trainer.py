@@ -14,8 +14,7 @@ import logging
 import math
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,82 +32,32 @@ from clickloom.operators.metrics import binary_report
 from clickloom.runtime import checkpoint, small_table, work_folder
 from clickloom.settings import to_plain
 from clickloom.sources import storage
-from clickloom.sources.bundle import is_complete, load_bundle, save_bundle
-from clickloom.training.options import TrainingOptions, Watch
+from clickloom.sources.samples import labelled
+from clickloom.training.checkpoints import LOSS_TENSOR, Checkpoints
+from clickloom.training.options import TrainingOptions
+from clickloom.training.progress import Layout, Progress
 from clickloom.training.shard import ShardTrainer
 
-# A shard reports its mean log loss as a tensor of this name, so that the merge averages it like any other.
-_LOSS_TENSOR = "training_loss"
-_MIN_WORKERS = 8
+_CURVE_SCHEMA = "epoch_no int, train_loss double, test_loss double, test_auc double, is_best boolean"
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Epoch:
-    """The running training loss of an epoch, and the validation metrics after it."""
-
-    epoch_no: int
-    train_loss: float
-    metrics: dict[str, float | None]
-    improved: bool
-
-
 @dataclass(frozen=True)
 class Fit:
-    """The resulting model, as loaded from its export in ``folder``, and the epochs that led to it."""
+    """The resulting model, as loaded from its export in ``folder``, and the run that led to it."""
 
     model: Model
     folder: str
-    history: Sequence[Epoch]
+    progress: Progress
 
     def learning_curve(self, spark: SparkSession) -> DataFrame:
-        best = _best_epoch_no(self.history)
+        best = self.progress.best_epoch_no
         rows = [
             (e.epoch_no, e.train_loss, e.metrics.get("log_loss"), e.metrics.get("auc_roc"), e.epoch_no == best)
-            for e in self.history
+            for e in self.progress.history
         ]
-        return small_table(spark, rows, "epoch_no int, train_loss double, test_loss double, test_auc double, is_best boolean")
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How the training samples are cut: slices per epoch, shards per slice and steps per shard."""
-
-    sample_count: int
-    slices: int
-    shards: int
-    steps: int
-
-    @classmethod
-    def choose(cls, sample_count: int, options: TrainingOptions, cores: int) -> Layout:
-        workers = options.workers or max(cores, _MIN_WORKERS)
-        slices = max(1, math.ceil(sample_count / (workers * options.shard_rows)))
-        shards = min(workers, max(2, sample_count // (slices * options.min_shard_rows)))
-        rows = sample_count / (slices * shards)
-        return cls(sample_count, slices, shards, max(math.ceil(rows / options.batch_size), options.min_steps))
-
-
-@dataclass
-class _Progress:
-    """How far a run has come. It is saved with every merge."""
-
-    layout: Layout
-    history: list[Epoch] = field(default_factory=list)
-    slice_losses: list[float] = field(default_factory=list)
-
-    @property
-    def merges(self) -> int:
-        return len(self.history) * self.layout.slices + len(self.slice_losses)
-
-    @classmethod
-    def from_plain(cls, saved: Mapping[str, Any]) -> _Progress:
-        return cls(Layout(**saved["layout"]), [Epoch(**epoch) for epoch in saved["history"]], saved["slice_losses"])
-
-
-def labelled(samples: DataFrame) -> DataFrame:
-    """The samples that can be learned from: those with label 0 or 1."""
-    return samples.where(F.col("label").isin(0, 1))
+        return small_table(spark, rows, _CURVE_SCHEMA)
 
 
 def fit(
@@ -129,41 +78,79 @@ def fit(
     """
     if options.watch and validation is None:
         raise ValueError("watching a metric needs validation samples")
-    spark = train.sparkSession
     architecture = start.architecture if isinstance(start, Model) else start
-    identity = [F.col(name) for name in key] or [F.monotonically_increasing_id()]
-    draw = F.xxhash64(F.lit(options.seed), *identity).alias("draw")
-    samples = checkpoint(labelled(train).select(*input_columns(architecture.inputs()), F.col("label").cast("bigint"), draw))
-    sample_count, clicks = samples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
-    resumed = _resume(spark, model_folder, architecture, sample_count)
-    if resumed:
-        model, progress = resumed
-    else:
-        base_logit = math.log((clicks + 1) / (sample_count - clicks + 1))
-        model = start if isinstance(start, Model) else Model(start, Weights.fresh(spark, start, options.seed, base_logit))
-        progress = _Progress(Layout.choose(sample_count, options, spark.sparkContext.defaultParallelism))
+    draw = F.xxhash64(F.lit(options.seed), *(key or [F.monotonically_increasing_id()])).alias("draw")
+    samples = checkpoint(labelled(train).select(*input_columns(architecture.inputs()), "label", draw))
+    checkpoints = Checkpoints(train.sparkSession, model_folder)
+    model, progress = _starting_point(start, architecture, samples, checkpoints, options)
     slices = _cut_slices(samples, progress.layout.slices)
-    checkpoints = _Checkpoints(spark, model_folder)
 
-    while sample_count and not _is_finished(progress.history, options):
-        epoch_no = len(progress.history) + 1
-        order = random.Random(f"{options.seed}/{epoch_no}").sample(slices, len(slices))
+    while not progress.is_finished(options):
+        order = random.Random(f"{options.seed}/{progress.epoch_no}").sample(slices, len(slices))
         for part in order[len(progress.slice_losses) :]:
-            merged = _train_slice(model, part, epoch_no, progress, options)
-            model, earlier = checkpoints.save(merged, model, progress), model
-            if earlier is not start:
-                earlier.weights.vectors.release()
-        epoch = _evaluate(model, validation, progress, options.watch, extra_metrics)
-        is_candidate = epoch.improved if options.watch else epoch_no == options.epochs
-        if is_candidate or options.export_every_epoch:
-            model.export(model_folder, epoch_no)
-        progress = replace(progress, history=[*progress.history, epoch], slice_losses=[])
+            outgrown = model
+            model, progress = checkpoints.save(_train_slice(model, part, progress, options), model, progress)
+            if outgrown is not start:
+                outgrown.weights.vectors.release()
+        progress = progress.after_epoch(_validate(model, validation, extra_metrics), options.watch)
+        epoch = progress.history[-1]
+        log.info("epoch %d: training loss %.5f, validation %s", epoch.epoch_no, epoch.train_loss, epoch.metrics)
+        if options.export_every_epoch or (epoch.improved if options.watch else progress.is_finished(options)):
+            model.export(model_folder, epoch.epoch_no)
 
     if not progress.history:
         model.export(model_folder, 0)
-    folder = epoch_folder(model_folder, _best_epoch_no(progress.history))
-    return Fit(Model.load(spark, folder), folder, progress.history)
+    folder = epoch_folder(model_folder, progress.best_epoch_no)
+    return Fit(Model.load(train.sparkSession, folder), folder, progress)
+
+
+def merge_rows(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each row as the mean of the shards' versions of it, or as it was if no shard changed it.
+
+    A shard emits a row at most once, so however frequent an id is, its group is no larger than the worker count.
+    """
+    versions = changed.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    numbers = F.concat("weights", F.coalesce("moments", F.array().cast("array<float>")))
+    grouped = versions.groupBy("tensor", "row_id").agg(
+        F.collect_list(F.when(F.col("is_new"), numbers)).alias("new"),
+        F.first(numbers).alias("any"),
+        F.first(F.size("weights")).alias("width"),
+    )
+    new, count, width = F.col("new"), F.size("new"), F.col("width")
+    total = F.aggregate(F.slice(new, 2, count - 1), new[0].cast("array<double>"), _add_entries)
+    mean = F.transform(total, lambda value: (value / count).cast("float"))
+    merged = F.when(count == 0, F.col("any")).when(count == 1, new[0]).otherwise(mean)
+    return grouped.select("tensor", "row_id", width, merged.alias("merged")).select(
+        "tensor",
+        "row_id",
+        F.slice("merged", 1, width).alias("weights"),
+        F.slice("merged", width + 1, F.size("merged") - width).alias("moments"),
+    )
+
+
+def _add_entries(sums: Column, numbers: Column) -> Column:
+    return F.zip_with(sums, numbers, lambda total, number: total + number)
+
+
+def _starting_point(
+    start: Architecture | Model,
+    architecture: Architecture,
+    samples: DataFrame,
+    checkpoints: Checkpoints,
+    options: TrainingOptions,
+) -> tuple[Model, Progress]:
+    spark = samples.sparkSession
+    sample_count, clicks = samples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if resumed := checkpoints.latest():
+        model, progress = resumed
+        if to_plain(model.architecture) != to_plain(architecture) or progress.layout.sample_count != sample_count:
+            raise ValueError("the model folder holds a run with another model or other samples; use a new folder")
+        return resumed
+    progress = Progress(Layout.choose(sample_count, options, spark.sparkContext.defaultParallelism))
+    if isinstance(start, Model):
+        return start, progress
+    base_logit = math.log((clicks + 1) / (sample_count - clicks + 1))
+    return Model(architecture, Weights.fresh(spark, architecture, options.seed, base_logit)), progress
 
 
 def _cut_slices(samples: DataFrame, count: int) -> list[DataFrame]:
@@ -174,26 +161,23 @@ def _cut_slices(samples: DataFrame, count: int) -> list[DataFrame]:
     folder = work_folder(spark, "slices")
     numbered = samples.withColumn("slice_no", F.pmod("draw", F.lit(count)))
     numbered.hint("rebalance", "slice_no").write.partitionBy("slice_no").parquet(folder)
-    stored = spark.read.schema(numbered.schema).parquet(folder)
-    return [stored.where(F.col("slice_no") == slice_no).drop("slice_no") for slice_no in range(count)]
+    names = [name for name in storage.children(spark, folder) if name.startswith("slice_no=")]
+    return [spark.read.schema(samples.schema).parquet(f"{folder}/{name}") for name in names]
 
 
-def _train_slice(
-    model: Model, samples: DataFrame, epoch_no: int, progress: _Progress, options: TrainingOptions
-) -> DataFrame:
+def _train_slice(model: Model, samples: DataFrame, progress: Progress, options: TrainingOptions) -> DataFrame:
     """The weight table after all shards of a slice have trained from ``model``."""
     layout, weights = progress.layout, model.weights
-    trainer = ShardTrainer(
-        model.architecture, weights.networks, weights.dense, options, progress.merges * layout.steps, layout.steps
-    )
+    steps_before = progress.merges * layout.steps
+    trainer = ShardTrainer(model.architecture, weights.networks, weights.dense, options, steps_before, layout.steps)
 
     def train_shard(shard: pa.Table, vectors: Mapping[str, Tensor]) -> pa.Table:
         shard = shard.take(np.argsort(to_numpy(shard["draw"])))
         changed, loss = trainer.train(shard[BLOCK][0].as_py(), input_arrays(shard), to_numpy(shard["label"]), vectors)
-        return table_from_tensors(changed | {_LOSS_TENSOR: Tensor.of([loss])})
+        return table_from_tensors(changed | {LOSS_TENSOR: Tensor.of([loss])})
 
     shards = (
-        samples.withColumn("draw", F.xxhash64("draw", F.lit(str(epoch_no))))
+        samples.withColumn("draw", F.xxhash64("draw", F.lit(f"epoch {progress.epoch_no}")))
         .withColumn(BLOCK, F.pmod("draw", F.lit(layout.shards)).cast("int"))
         .repartitionById(layout.shards, BLOCK)
     )
@@ -202,104 +186,9 @@ def _train_slice(
     return merge_rows(weights.vectors.table, changed)
 
 
-def merge_rows(earlier: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each row as the mean of the shards' versions of it, or as it was if no shard changed it.
-
-    A shard emits a row at most once, so however frequent an id is, its group is no larger than the worker count.
-    """
-    versions = changed.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-    grouped = versions.groupBy("tensor", "row_id").agg(
-        F.collect_list(F.when(F.col("is_new"), F.concat("weights", "moments"))).alias("new"),
-        F.first("weights").alias("weights"),
-        F.first("moments").alias("moments"),
-    )
-    new, width = F.col("new"), F.size("weights")
-    count = F.size(new)
-    total = F.aggregate(F.slice(new, 2, count - 1), new[0], lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b))
-    numbers = (
-        F.when(count == 0, F.concat("weights", F.coalesce("moments", F.array().cast("array<float>"))))
-        .when(count == 1, new[0])
-        .otherwise(F.transform(total, lambda value: (value / count).cast("float")))
-    )
-    return grouped.select("tensor", "row_id", width.alias("width"), numbers.alias("numbers")).select(
-        "tensor",
-        "row_id",
-        F.slice("numbers", 1, "width").alias("weights"),
-        F.slice("numbers", F.col("width") + 1, F.size("numbers") - F.col("width")).alias("moments"),
-    )
-
-
-class _Checkpoints:
-    """Writes each merge into the model folder, and removes the merges that this run has written and outgrown."""
-
-    def __init__(self, spark: SparkSession, model_folder: str) -> None:
-        self._spark, self._root = spark, _checkpoint_root(model_folder)
-
-    def save(self, merged: DataFrame, model: Model, progress: _Progress) -> Model:
-        folder = f"{self._root}/merge-{progress.merges + 1:06d}"
-        save_bundle(folder, merged, model.describe() | {"progress": asdict(progress)})
-        return _load_merge(self._spark, folder, progress)
-
-
-def _checkpoint_root(model_folder: str) -> str:
-    return f"{model_folder}/checkpoints"
-
-
-def _load_merge(spark: SparkSession, folder: str, progress: _Progress) -> Model:
-    """Load a merge and count its slice as done in ``progress``."""
-    table, settings = load_bundle(spark, folder)
-    loss = table.where(F.col("tensor") == _LOSS_TENSOR).select(F.col("weights")[0]).first()
-    if loss and not math.isfinite(loss[0]):
-        raise FloatingPointError("training diverged; check the samples for huge values, or lower the rate")
-    progress.slice_losses.append(loss[0] if loss else math.nan)
-    return Model.from_bundle(table, settings)
-
-
-def _resume(
-    spark: SparkSession, model_folder: str, architecture: Architecture, sample_count: int
-) -> tuple[Model, _Progress] | None:
-    root = _checkpoint_root(model_folder)
-    for name in reversed(storage.children(spark, root)):
-        if not is_complete(spark, f"{root}/{name}"):
-            continue
-        settings = load_bundle(spark, f"{root}/{name}")[1]
-        progress = _Progress.from_plain(settings["progress"])
-        if settings["architecture"] != to_plain(architecture) or progress.layout.sample_count != sample_count:
-            raise ValueError(f"{model_folder} holds a run with another model or other samples; use a new folder")
-        log.info("resuming from %s/%s", root, name)
-        return _load_merge(spark, f"{root}/{name}", progress), progress
-    return None
-
-
-def _evaluate(
-    model: Model,
-    validation: DataFrame | None,
-    progress: _Progress,
-    watch: Watch | None,
-    extra_metrics: Mapping[str, Column] | None,
-) -> Epoch:
-    metrics = {}
-    if validation is not None:
-        scores = model.transform(labelled(validation), ["label"])
-        metrics = binary_report(scores, extra=extra_metrics).first().asDict()
-    epoch_no, train_loss = len(progress.history) + 1, float(np.nanmean(progress.slice_losses))
-    log.info("epoch %d: training loss %.5f, validation %s", epoch_no, train_loss, metrics)
-    return Epoch(epoch_no, train_loss, metrics, watch is None or _improves(metrics, progress.history, watch))
-
-
-def _improves(metrics: Mapping[str, float | None], history: Sequence[Epoch], watch: Watch) -> bool:
-    if watch.metric not in metrics:
-        raise ValueError(f"cannot watch {watch.metric!r}; the metrics are {sorted(metrics)}")
-    sign, value = 1 if watch.maximize else -1, metrics[watch.metric]
-    earlier = [epoch.metrics[watch.metric] for epoch in history]
-    return not history or (value is not None and all(other is None or sign * value > sign * other for other in earlier))
-
-
-def _best_epoch_no(history: Sequence[Epoch]) -> int:
-    return max((epoch.epoch_no for epoch in history if epoch.improved), default=0)
-
-
-def _is_finished(history: Sequence[Epoch], options: TrainingOptions) -> bool:
-    patience = options.watch.patience if options.watch else None
-    stalled = patience is not None and len(history) - _best_epoch_no(history) >= patience
-    return stalled or len(history) >= options.epochs
+def _validate(
+    model: Model, validation: DataFrame | None, extra_metrics: Mapping[str, Column] | None
+) -> dict[str, float | None]:
+    if validation is None:
+        return {}
+    return binary_report(model.transform(labelled(validation), ["label"]), extra=extra_metrics).first().asDict()
