@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.missing import fill_missing
 from clickloom.operators.lookup import Keyed, lookup
 from clickloom.operators.ordering import number_rows
+from clickloom.runtime import MAX_SKETCH_TASKS
 
 ABSENT_ID = -1
 
@@ -52,7 +53,7 @@ def estimate_id_counts(rows: DataFrame, fields: Sequence[str], relative_error: f
     # A valueless row per field keeps the field in the report when there are no rows at all.
     every_field = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(fields))).alias("field"))
     return (
-        field_values(rows, fields)
+        field_values(rows.coalesce(MAX_SKETCH_TASKS), fields)
         .unionByName(every_field, allowMissingColumns=True)
         .groupBy("field")
         .agg(F.count("field_value").alias("row_count"), (sketch + 1).alias("id_count"))

@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 from clickloom.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# One task merges the sketches of all scan tasks, so a scan that feeds sketches is coalesced to at most this many.
+MAX_SKETCH_TASKS = 10_000
 
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _setting_up = threading.RLock()

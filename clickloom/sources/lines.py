@@ -17,16 +17,17 @@ _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` (relative to ``folder``), ``line_no`` (from 1) and ``line_text`` of the files at any depth.
 
-    Large files stay split over many tasks: a first scan counts the lines of each split, and the counts of the earlier
-    splits become the offset of the next.
+    Large files stay split over many tasks, and the line counts of the earlier splits become the offset of the next.
+    Spark may split differently when executors come or go, so a checkpoint pins the splits for both steps.
     """
     root = re.sub(_SCHEME_AND_HOST, "", storage.qualify(spark, folder)).rstrip("/") + "/"
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         "value",
     )
+    lines = checkpoint(scan)
     earlier_splits = Window.partitionBy("uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("line_count").over(earlier_splits), F.lit(0))
     path = F.url_decode(F.replace(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))

@@ -43,9 +43,9 @@ _BATCH_BYTES = 1 << 20
 _STAGING = "_temporary"
 
 
-def shards_in(spark: SparkSession, folder: str, patterns: Sequence[str] = ()) -> DataFrame:
-    """The shards at any depth of a folder, optionally only paths in which one of ``patterns`` finds a match."""
-    files = list_files(spark, folder, patterns).where(~F.col("file_path").rlike(rf"(\A|/){_STAGING}/"))
+def shards_in(spark: SparkSession, folder: str, patterns: Sequence[str] = (), parallel_depth: int = 3) -> DataFrame:
+    """The shards at any depth of a folder, as :func:`~clickloom.sources.listing.list_files` finds them."""
+    files = list_files(spark, folder, patterns, parallel_depth).where(~F.col("file_path").rlike(rf"(\A|/){_STAGING}/"))
     location = F.concat(F.lit(storage.qualify(spark, folder) + "/"), "file_path")
     return files.select("file_path", location.alias("location")).repartition(task_count(spark))
 
@@ -84,7 +84,8 @@ def read_export(spark: SparkSession, folder: str, features: Sequence[Feature]) -
                 raise ValueError(f"{folder}/{first['file_path']}, record {first['record_no']}: {first[PROBLEM]}")
             yield batch.drop_columns(_RECORDS.names)
 
-    return map_batches(shards_in(spark, folder), read, T.StructType(_parsed_schema(features).fields[len(_RECORDS) :]))
+    schema = T.StructType(_parsed_schema(features).fields[len(_RECORDS) :])
+    return map_batches(shards_in(spark, folder, parallel_depth=0), read, schema)
 
 
 def features_of(schema: T.StructType, lengths: Mapping[str, int] | None = None) -> list[Feature]:

@@ -67,14 +67,14 @@ def test_clean_libsvm_reads_as_with_sparks_own_source(spark, tmp_path):
     assert_same_rows(dense, [(row.label, row.features.toArray().tolist()) for row in theirs])
 
 
-@pytest.mark.parametrize("parallel_from", [1, 2, 64])
-def test_listing(parallel_from, spark, tmp_path):
+@pytest.mark.parametrize("parallel_depth", [0, 1, 5])
+def test_listing(parallel_depth, spark, tmp_path):
     files = {"top": "1", "a/empty.rec": "", "a/_SUCCESS": "", "a/.empty.rec.crc": "x", "b/c/d/deep.rec": "123"}
     root = write_files(tmp_path, files)
     (tmp_path / "no files").mkdir()
     everything = [("top", 1), ("a/empty.rec", 0), ("b/c/d/deep.rec", 3)]
-    assert_same_rows(list_files(spark, root + "/", parallel_from=parallel_from), everything)
-    assert_same_rows(list_files(spark, root, ["^a/", r"\.rec$", "TOP"], parallel_from), everything[1:])
+    assert_same_rows(list_files(spark, root + "/", parallel_depth=parallel_depth), everything)
+    assert_same_rows(list_files(spark, root, ["^a/", r"\.rec$", "TOP"], parallel_depth), everything[1:])
 
 
 def test_listing_a_missing_root_is_an_error(spark, tmp_path):
