@@ -1,4 +1,8 @@
-"""Behaviour histories: comma-separated ids, oldest first, as fixed-length lists."""
+"""Behaviour histories: comma-separated ids, oldest first, as fixed-length lists.
+
+Parsing goes from :func:`latest_text` through :func:`tokens_of` to :func:`left_padded`. Giving each step its own column
+makes Spark compute it once, however often the next step refers to it.
+"""
 
 from __future__ import annotations
 
@@ -11,33 +15,22 @@ PADDING_ID = 0
 _ID_LIST = r"\A[0-9]{1,18}+(?:,[0-9]{1,18}+)*+\z"
 
 
-def history_length(history: Column, length: int) -> Column:
-    """How many tokens :func:`pad_history` keeps."""
-    kept = _latest(history, length)
-    commas = F.octet_length(kept) - F.octet_length(F.replace(kept, F.lit(",")))
-    return F.when(_is_empty(history), 0).otherwise(commas + 1)
-
-
-def is_readable(history: Column, length: int) -> Column:
-    """Whether every kept token is an id. Older tokens are never used, so they do not matter."""
-    return _is_empty(history) | _latest(history, length).rlike(_ID_LIST)
-
-
-def pad_history(history: Column, length: int) -> Column:
-    """The latest ``length`` ids, left-padded with 0; null if one of them is unreadable."""
-    return F.when(is_readable(history, length), pad_readable_history(history, length))
+def latest_text(history: Column, length: int) -> Column:
+    """The text of the last ``length`` tokens; null for null, '' and '0', which all mean that there is no history."""
+    return F.when(~history.isin("", "0"), F.substring_index(history, ",", -length))
 
 
-def pad_readable_history(history: Column, length: int) -> Column:
-    """:func:`pad_history` for rows that have already passed :func:`is_readable`."""
-    ids = F.split(F.when(_is_empty(history), "0").otherwise(_latest(history, length)), ",").cast("array<bigint>")
-    padding = F.array_repeat(F.lit(PADDING_ID).cast("bigint"), length)
-    return F.slice(F.concat(padding, ids), -length, length)
+def has_bad_token(latest: Column) -> Column:
+    """Whether one of the latest tokens is not an id. Older tokens are never used, so they do not matter."""
+    return F.coalesce(~latest.rlike(_ID_LIST), F.lit(False))
 
 
-def _is_empty(history: Column) -> Column:
-    return F.coalesce(history, F.lit("")).isin("", "0")
+def tokens_of(latest: Column) -> Column:
+    """The latest tokens as a list, empty ones included."""
+    return F.coalesce(F.split(latest, ","), F.array())
 
 
-def _latest(history: Column, length: int) -> Column:
-    return F.substring_index(history, ",", -length)
+def left_padded(tokens: Column, length: int) -> Column:
+    """Tokens that are all ids as ``length`` bigints, with the padding in front."""
+    padding = F.array_repeat(F.lit(PADDING_ID), length - F.size(tokens))
+    return F.concat(padding, tokens.cast("array<bigint>"))

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom.functions.quoting import identifier
+
 MISSING = -999
 MISSING_TEXT = "0"
 
 
 def observed(name: str) -> Column:
     """A number as a double, or null where it is null, NaN or the missing mark."""
-    value = F.col(name).cast("double")
-    return F.when(~F.isnan(value) & (value != MISSING), value)
+    value = f"double({identifier(name)})"
+    return F.expr(f"if(isnan({value}) OR {value} = {MISSING}, NULL, {value})")
 
 
 def missing_as(name: str, replacement: float) -> Column:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickloom.models.layers import Networks, Pass, Step
 from clickloom.models.tensors import Tensor
+from clickloom.operators.dictionary import FeatureDictionary
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ class Architecture(ABC):
     def logits(self, run: Pass) -> Step:
         """A column of one logit per sample, and the way back for its gradient."""
 
+    def sized_for(self, dictionary: FeatureDictionary) -> Self:
+        """This architecture with the numbers of ids and fields of a fitted dictionary, if it depends on them."""
+        return self
+
 
 def id_inputs(scalars: Iterable[str] = (), lists: Iterable[str] = ()) -> dict[str, Column]:
     """Inputs for columns that already hold ids."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column
@@ -12,6 +12,7 @@ from clickloom.functions.history import PADDING_ID
 from clickloom.models.architecture import Architecture, IdTable, id_inputs
 from clickloom.models.layers import Layer, Networks, Pass, Step, stack, sum_by
 from clickloom.models.tensors import Tensor
+from clickloom.operators.dictionary import FeatureDictionary
 from clickloom.settings import storable
 
 
@@ -56,6 +57,9 @@ class Din(Architecture):
     side_tensor: str = "side_features"
     bias_tensor: str = "item_bias"
 
+    def sized_for(self, dictionary: FeatureDictionary) -> Din:
+        return replace(self, field_count=len(dictionary.fields))
+
     def inputs(self) -> dict[str, Column]:
         side_ids, *side_numbers = self.side_columns
         numbers = {name: F.col(name) for name in side_numbers}

@@ -1,13 +1,14 @@
 """Bringing the rows of id tables to the tasks that work on samples.
 
-Id tables grow with the data. Within the broadcast limit every task gets all of them and the samples never move.
-Beyond it, samples are cut into blocks of bounded size, each block asks for its distinct ids, a join serves those
-rows, and a cogroup hands a block and its rows to one task. However frequent an id is, it travels once per block.
+Id tables grow with the data, so each is measured. Those that fit the broadcast limit together go to every task, and
+if that is all of them, the samples never move. For the others, the samples are cut into blocks of bounded size, each
+block asks for its distinct ids, a join serves those rows, and a cogroup hands a block and its rows to one task.
+However frequent an id is, it travels once per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from clickloom.models.tensors import Tensor, tensors_from_table
-from clickloom.operators.lookup import broadcast_limit, measure_bytes
-from clickloom.runtime import checkpoint, map_batches, ship_package
+from clickloom.operators.lookup import fit_for_broadcast, measure_bytes_by
+from clickloom.runtime import Batches, map_batches, ship_package, store
 
 BLOCK = "_block_no"
 _BLOCK_BITS = 15
@@ -31,31 +32,44 @@ BlockFunction = Callable[[pa.Table, Mapping[str, Tensor]], pa.Table]
 
 
 class IdTables:
-    """A distributed table of ``(tensor, row_id, weights)``, optionally with ``moments``."""
+    """A distributed table of ``(tensor, row_id, weights)``, optionally with ``moments``.
 
-    def __init__(self, table: DataFrame) -> None:
-        self.table = table
+    Give the ``sizes`` of its tensors in bytes if they are known, to save measuring them.
+    """
+
+    def __init__(self, table: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
+        self.table, self._given_sizes = table, sizes
+
+    @cached_property
+    def sizes(self) -> Mapping[str, int]:
+        return measure_bytes_by(self.table, "tensor") if self._given_sizes is None else self._given_sizes
 
     def map_samples(self, samples: DataFrame, needs: Needs, function: BlockFunction, schema: Schema) -> DataFrame:
         """Apply ``function`` to the samples in portions of any size. Pass :func:`in_blocks` to do so repeatedly."""
-        shared = self._broadcast
-        if shared is None:
+        if unmet := self._unmet(needs):
             blocks = samples if BLOCK in samples.columns else in_blocks(samples)
-            return _serve_by_join(self.table.drop("moments"), blocks, needs, function, schema)
+            return self._map_pairs(blocks, _serve(self.table.drop("moments"), blocks, unmet), function, schema)
+        shared = self._broadcast
 
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def apply(batches: Batches) -> Batches:
             for batch in batches:
                 yield from function(pa.Table.from_batches([batch]), shared.value).to_batches()
 
         return map_batches(samples, apply, schema)
 
-    def map_blocks(self, blocks: DataFrame, needs: Needs, function: BlockFunction, schema: Schema) -> DataFrame:
-        """Apply ``function`` once per value of the BLOCK column, which has to be the same on every evaluation."""
+    def map_shards(
+        self, samples: DataFrame, shard_count: int, needs: Needs, function: BlockFunction, schema: Schema
+    ) -> DataFrame:
+        """Apply ``function`` once per shard, each in a task of its own.
+
+        The BLOCK column numbers the shards from 0, and has to come out the same on every evaluation.
+        """
+        shards = samples.repartitionById(shard_count, BLOCK)
+        if unmet := self._unmet(needs):
+            served = _serve(self.table, shards, unmet).repartitionById(shard_count, "requester")
+            return self._map_pairs(shards, served, function, schema)
         shared = self._broadcast
-        if shared is None:
-            return _serve_by_join(self.table, blocks, needs, function, schema)
-        ship_package(blocks.sparkSession)
-        return blocks.groupBy(BLOCK).applyInArrow(lambda block: function(block, shared.value), schema)
+        return shards.groupBy(BLOCK).applyInArrow(lambda shard: function(shard, shared.value), schema)
 
     def release(self) -> None:
         """Free the broadcast copy. Results that were planned with it can no longer be computed."""
@@ -64,34 +78,41 @@ class IdTables:
             shared.destroy()
 
     @cached_property
-    def _broadcast(self) -> Broadcast | None:
-        spark = self.table.sparkSession
-        if measure_bytes(self.table) > broadcast_limit(spark):
-            return None
-        return spark.sparkContext.broadcast(tensors_from_table(self.table.toArrow()))
+    def _small_tensors(self) -> list[str]:
+        return fit_for_broadcast(self.table.sparkSession, self.sizes)
 
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        spark, names = self.table.sparkSession, self._small_tensors
+        ship_package(spark)
+        tensors = tensors_from_table(self.table.where(F.col("tensor").isin(names)).toArrow()) if names else {}
+        return spark.sparkContext.broadcast(tensors)
 
-def in_blocks(samples: DataFrame) -> DataFrame:
-    """Number runs of neighbouring rows, so that even copies of one row spread out. A checkpoint pins the numbers."""
-    return checkpoint(samples.withColumn(BLOCK, F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
+    def _unmet(self, needs: Needs) -> Needs:
+        """The needs for tensors that have rows, but too many to broadcast."""
+        return {name: needs[name] for name in needs if name in self.sizes and name not in self._small_tensors}
+
+    def _map_pairs(self, blocks: DataFrame, served: DataFrame, function: BlockFunction, schema: Schema) -> DataFrame:
+        shared = self._broadcast
+        paired = blocks.groupBy(BLOCK).cogroup(served.groupBy("requester"))
+        return paired.applyInArrow(lambda block, rows: function(block, shared.value | tensors_from_table(rows)), schema)
 
 
-def _serve_by_join(
-    table: DataFrame, blocks: DataFrame, needs: Needs, function: BlockFunction, schema: Schema
-) -> DataFrame:
-    ship_package(blocks.sparkSession)
-    served = _requests(blocks, needs).join(table.hint("merge"), ["tensor", "row_id"])
-    paired = blocks.groupBy(BLOCK).cogroup(served.groupBy("requester"))
-    return paired.applyInArrow(lambda block, rows: function(block, tensors_from_table(rows)), schema)
+def in_blocks(samples: DataFrame) -> DataFrame:
+    """Number runs of neighbouring rows, so that even copies of one row spread out. Storing them pins the numbers."""
+    return store(samples.withColumn(BLOCK, F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)), "blocks")
+
 
+def _serve(table: DataFrame, blocks: DataFrame, needs: Needs) -> DataFrame:
+    """The rows of ``table`` that each block needs, with that block as their ``requester``."""
 
-def _requests(blocks: DataFrame, needs: Needs) -> DataFrame:
     def ids_in(name: str) -> Column:
         return F.col(name) if isinstance(blocks.schema[name].dataType, ArrayType) else F.array(name)
 
     wanted = [F.struct(F.lit(tensor), F.concat(*map(ids_in, columns))) for tensor, columns in needs.items()]
-    return (
+    requests = (
         blocks.select(F.col(BLOCK).alias("requester"), F.inline(F.array(*wanted)).alias("tensor", "ids"))
         .select("requester", "tensor", F.explode("ids").alias("row_id"))
         .distinct()
     )
+    return requests.join(table.where(F.col("tensor").isin(list(needs))).hint("merge"), ["tensor", "row_id"])

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from clickloom.functions.quoting import identifier
 from clickloom.models.architecture import Architecture, IdTable
 from clickloom.models.deepfm import DeepFM
 from clickloom.models.din import Din, interest_inputs
@@ -42,17 +43,18 @@ def input_arrays(block: pa.Table) -> dict[str, np.ndarray]:
 
 
 def compute(
-    samples: DataFrame,
+    selected: DataFrame,
     keep: Sequence[str],
     weights: Weights,
-    inputs: Mapping[str, Column],
     tables: Iterable[IdTable],
     outputs: str,
     function: Callable[[Pass], Sequence[np.ndarray]],
 ) -> DataFrame:
-    """The ``keep`` columns of each sample, then what ``function`` computes, with the DDL schema ``outputs``."""
-    selected = samples.select(*keep, *input_columns(inputs))
-    schema = StructType([*selected.schema.fields[: len(keep)], *StructType.fromDDL(outputs).fields])
+    """The ``keep`` columns of each sample, then what ``function`` computes, with the DDL schema ``outputs``.
+
+    ``selected`` holds nothing but those columns and the :func:`input_columns`, since all of it is sent to Python.
+    """
+    schema = StructType([*(selected.schema[name] for name in keep), *StructType.fromDDL(outputs).fields])
     networks, dense = weights.networks, weights.dense
 
     def apply(block: pa.Table, vectors: Mapping[str, Tensor]) -> pa.Table:
@@ -70,13 +72,20 @@ def compute(
 def predict(samples: DataFrame, keep: Sequence[str], weights: Weights, models: Mapping[str, Architecture]) -> DataFrame:
     """One named probability column per architecture, all from a single pass over the samples."""
     inputs = {name: column for model in models.values() for name, column in model.inputs().items()}
+    return predict_inputs(samples.select(*keep, *input_columns(inputs)), keep, weights, models)
+
+
+def predict_inputs(
+    selected: DataFrame, keep: Sequence[str], weights: Weights, models: Mapping[str, Architecture]
+) -> DataFrame:
+    """:func:`predict` for samples whose :func:`input_columns` have been computed already."""
     tables = [table for model in models.values() for table in model.tables()]
-    outputs = ", ".join(f"`{name}` double" for name in models)
+    outputs = ", ".join(f"{identifier(name)} double" for name in models)
 
     def probabilities(run: Pass) -> list[np.ndarray]:
         return [sigmoid(model.logits(run)[0][:, 0]) for model in models.values()]
 
-    return compute(samples, keep, weights, inputs, tables, outputs, probabilities)
+    return compute(selected, keep, weights, tables, outputs, probabilities)
 
 
 def predict_deepfm_forms(
@@ -88,8 +97,9 @@ def predict_deepfm_forms(
         terms = replace(model, form="both").terms(run)[0]
         return [sigmoid(replace(model, form=form).mix(run, terms)[0][:, 0]) for form in forms.values()]
 
-    outputs = ", ".join(f"`{name}` double" for name in forms)
-    return compute(samples, keep, weights, model.inputs(), model.tables(), outputs, probabilities)
+    selected = samples.select(*keep, *input_columns(model.inputs()))
+    outputs = ", ".join(f"{identifier(name)} double" for name in forms)
+    return compute(selected, keep, weights, model.tables(), outputs, probabilities)
 
 
 def weighted_embedding(samples: DataFrame, keep: Sequence[str], weights: Weights, model: DeepFM) -> DataFrame:
@@ -98,7 +108,8 @@ def weighted_embedding(samples: DataFrame, keep: Sequence[str], weights: Weights
     def embedded(run: Pass) -> list[np.ndarray]:
         return [model.field_vectors(run)[0][:, :, 1:].reshape(len(run), -1)]
 
-    return compute(samples, keep, weights, model.inputs(), model.tables(), "embedded array<double>", embedded)
+    selected = samples.select(*keep, *input_columns(model.inputs()))
+    return compute(selected, keep, weights, model.tables(), "embedded array<double>", embedded)
 
 
 def softmax_attention(samples: DataFrame, keep: Sequence[str], weights: Weights, model: Din) -> DataFrame:
@@ -110,8 +121,8 @@ def softmax_attention(samples: DataFrame, keep: Sequence[str], weights: Weights,
 
     parts = (model.item, model.category)
     tables = [part.table(model.spread) for part in parts]
-    outputs = "attention array<double>, pooled array<double>"
-    return compute(samples, keep, weights, interest_inputs(parts), tables, outputs, attend)
+    selected = samples.select(*keep, *input_columns(interest_inputs(parts)))
+    return compute(selected, keep, weights, tables, "attention array<double>, pooled array<double>", attend)
 
 
 def gated_interests(
@@ -125,4 +136,5 @@ def gated_interests(
 
     tables = [interest.table(model.spread) for interest in model.interests]
     outputs = "interests array<double>" + (", gates array<double>" if with_gates else "")
-    return compute(samples, keep, weights, interest_inputs(model.interests), tables, outputs, attend)
+    selected = samples.select(*keep, *input_columns(interest_inputs(model.interests)))
+    return compute(selected, keep, weights, tables, outputs, attend)

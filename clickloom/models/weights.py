@@ -31,11 +31,12 @@ class Weights:
         tensors = draw_layers(networks, seed)
         architecture.start(tensors, base_logit)
         dense = {name: tensors.pop(name) for name in _dense_names(networks)}
-        return cls(networks, dense, IdTables(spark.createDataFrame(table_from_tensors(tensors))))
+        sizes = {name: tensor.weights.nbytes for name, tensor in tensors.items()}
+        return cls(networks, dense, IdTables(spark.createDataFrame(table_from_tensors(tensors)), sizes))
 
     @classmethod
     def from_table(cls, networks: Networks, table: DataFrame, id_tensors: Iterable[str]) -> Weights:
-        """Weights from their table form. Only the dense layers are collected."""
+        """Weights from their table form. Only the dense layers are collected, never the ``id_tensors``."""
         dense = table.where(F.col("tensor").isin(_dense_names(networks))).toArrow() if networks else None
         vectors = table.where(F.col("tensor").isin(list(id_tensors)))
         return cls(networks, tensors_from_table(dense) if networks else {}, IdTables(vectors))
@@ -66,7 +67,8 @@ class Weights:
     def to_table(self) -> DataFrame:
         """The table form, without optimizer state. A kernel has one row per input."""
         vectors = self.vectors.table.select(_COLUMNS)
-        return vectors.union(vectors.sparkSession.createDataFrame(table_from_tensors(self.dense).select(_COLUMNS)))
+        dense = vectors.sparkSession.createDataFrame(table_from_tensors(self.dense).select(_COLUMNS))
+        return vectors.union(dense.coalesce(1))
 
     def by_layer(self) -> DataFrame:
         """Like :meth:`to_table`, but with one flat row per layer under ``<network>.<part>``, as publishers expect."""

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.categories import Embedded, Indexed, known_slot
-from clickloom.functions.scores import sigmoid
 from clickloom.models.architecture import Architecture, IdTable
 from clickloom.models.layers import Layer, Networks, Pass, Step, stack
 from clickloom.models.tensors import Tensor
@@ -88,7 +87,7 @@ class WideDeep(Architecture):
         bias = vectors.where((F.col("tensor") == BIAS_TENSOR) & (F.col("row_id") == 0)).first()
         terms = embed_categories(rows, self.wide, vectors, "terms")
         logit = sum((F.col("terms")[place] for place in range(len(self.wide))), F.lit(bias.weights[0] if bias else 0.0))
-        return terms.select(*rows.columns, sigmoid(logit).alias("probability"))
+        return terms.select(*rows.columns, (1.0 / (1.0 + F.exp(-logit))).alias("probability"))
 
     @property
     def _linear_terms(self) -> tuple[Embedded, ...]:

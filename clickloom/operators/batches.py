@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.ordering import number_rows
-from clickloom.runtime import task_count
 
 
 def epoch_batches(
@@ -15,13 +14,11 @@ def epoch_batches(
     """One row per epoch and sample with its fixed ``shard_no`` and that epoch's ``order_no`` and ``batch_no``.
 
     The order is that of a hash of seed, epoch and the unique ``key``, so it does not depend on how the samples
-    arrive. The hash's top bits cut an epoch into even ranges that are numbered in parallel. ``steps`` keeps only the
-    first batches of each epoch.
+    arrive, and an epoch of any size is numbered in parallel. ``steps`` keeps only the first batches of each epoch.
     """
-    range_bits = (8 * task_count(samples.sparkSession)).bit_length()
     drawn = samples.select(F.explode(F.lit(list(range(1, epochs + 1))).cast("array<int>")).alias("epoch_no"), key)
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "epoch_no", key))
-    ordered = number_rows(drawn, ["epoch_no"], ["draw", key], "order_no", F.shiftright("draw", 64 - range_bits))
+    ordered = number_rows(drawn, ["epoch_no"], ["draw", key], "order_no")
     schedule = ordered.select(
         "epoch_no",
         key,

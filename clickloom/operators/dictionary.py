@@ -76,7 +76,7 @@ class FeatureDictionary:
             next_id += value_count + 1
         if fields:
             log.info("the dictionary has %d ids in %d fields", next_id, len(fields))
-        entries = small_table(rows.sparkSession, _entries_without_data(fields), _ENTRY_SCHEMA)
+        entries = small_table(rows.sparkSession, _entries_without_data(fields), _ENTRY_SCHEMA).coalesce(1)
         return cls(tuple(fields), entries.unionByName(_value_entries(values, fields)) if sparse else entries)
 
     @property

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.categories import Category, Embedded, known_slot
 from clickloom.functions.history import PADDING_ID
 from clickloom.functions.onehot import indicator, zeros
-from clickloom.operators.lookup import Keyed, lookup, row_bytes
+from clickloom.operators.lookup import Keyed, lookup, measure_bytes_by
 
 
 def embedding_lookup(rows: DataFrame, tables: Mapping[str, DataFrame], widths: Mapping[str, int]) -> DataFrame:
@@ -76,7 +76,7 @@ def fm_terms(samples: DataFrame, key: str, vectors: DataFrame, width: int) -> Da
 def embed_categories(rows: DataFrame, embedded: Sequence[Embedded], vectors: DataFrame, output: str) -> DataFrame:
     """Add the vectors of several categories, joined in order, from a table of ``(tensor, row_id, weights)``."""
     wanted = vectors.where(F.col("tensor").isin([entry.tensor for entry in embedded]))
-    sizes = dict(wanted.groupBy("tensor").agg(F.sum(row_bytes(wanted.schema))).collect())
+    sizes = measure_bytes_by(wanted, "tensor")
     slots, tables, found = {}, [], []
     for no, entry in enumerate(embedded):
         slot, vector = f"_slot_{no}", f"_vector_{no}"

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom.functions.quoting import identifier
+from clickloom.runtime import concurrently
+
 BROADCAST_SETTING = "spark.clickloom.broadcastBytes"
 HOT_KEY_SETTING = "spark.clickloom.rowsPerKey"
 DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -18,6 +23,8 @@ DEFAULT_ROWS_PER_KEY = 250_000
 _MAX_SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 16
 
+Name = TypeVar("Name", bound=Hashable)
+
 
 @dataclass(frozen=True)
 class Keyed:
@@ -27,51 +34,72 @@ class Keyed:
     key: Sequence[str]
     size_bytes: int | None = None
 
+    def measured(self) -> Keyed:
+        """This table with its size, for one that is looked up again and again."""
+        return self if self.size_bytes is not None else replace(self, size_bytes=measure_bytes(self.table))
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
+def lookup(rows: DataFrame, *tables: Keyed) -> DataFrame:
+    """Add the other columns of each table to ``rows``; they are null where a key is null or has no row.
 
-def row_bytes(schema: T.StructType) -> Column:
-    """The uncompressed size of a row of scalars, text and lists of numbers."""
-    total = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            total += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType):
-            entry_bytes = 4 if isinstance(field.dataType.elementType, (T.FloatType, T.IntegerType)) else 8
-            total += F.coalesce(F.array_size(field.name), F.lit(0)) * entry_bytes
-    return total
+    The tables that fit the broadcast limit together are broadcast, so the rows do not move for them. The others are
+    joined by shuffle with their frequent keys salted, and go first, while the rows are still narrow.
+    """
+    spark = rows.sparkSession
+    if any(keyed.size_bytes is None for keyed in tables):
+        tables = concurrently(spark, *(keyed.measured for keyed in tables))
+    small = fit_for_broadcast(spark, {no: keyed.size_bytes for no, keyed in enumerate(tables)})
+    joined = rows
+    for no, keyed in enumerate(tables):
+        if no not in small:
+            joined = _salted_join(joined, keyed, _frequent_keys(rows, keyed.key))
+    for no in sorted(small):
+        joined = joined.join(F.broadcast(tables[no].table), list(tables[no].key), "left")
+    return joined
+
+
+def fit_for_broadcast(spark: SparkSession, sizes: Mapping[Name, int]) -> list[Name]:
+    """Of tables with the given sizes in bytes, as many of the smallest as stay within the limit together."""
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    ascending = sorted(sizes, key=lambda name: (sizes[name], name))
+    return [name for name, total in zip(ascending, accumulate(map(sizes.get, ascending))) if total <= limit]
 
 
 def measure_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0
+    """The uncompressed size of a table."""
+    return table.agg(F.sum(row_bytes(table.schema))).collect()[0][0] or 0
 
 
-def lookup(rows: DataFrame, *tables: Keyed) -> DataFrame:
-    """Add the other columns of each table to ``rows``; they are null where a key is null or has no row.
+def measure_bytes_by(table: DataFrame, column: str) -> dict[str, int]:
+    """The uncompressed size of each part of a table, for a ``column`` that names a few parts."""
+    return dict(table.groupBy(column).agg(F.sum(row_bytes(table.schema))).collect())
 
-    A table within the broadcast limit is broadcast, so the rows do not move. A larger one is joined by shuffle with
-    its frequent keys salted.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    joined = rows
-    for keyed in tables:
-        key = list(keyed.key)
-        size_bytes = measure_bytes(keyed.table) if keyed.size_bytes is None else keyed.size_bytes
-        if size_bytes <= limit:
-            joined = joined.join(F.broadcast(keyed.table), key, "left")
-        else:
-            joined = _salted_join(joined, keyed.table, key, _frequent_keys(rows, key))
-    return joined
 
+def row_bytes(schema: T.StructType) -> Column:
+    """The uncompressed size of a row of scalars, text, lists of numbers and structs of those."""
+    return F.expr(f"{_ROW_OVERHEAD_BYTES}L + {_fields_bytes(schema, prefix='')}")
 
-def _fingerprint(key: list[str]) -> Column:
+
+def _fields_bytes(schema: T.StructType, prefix: str) -> str:
+    terms = [str(8 * len(schema))]
+    for field in schema:
+        value, kind = prefix + identifier(field.name), field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            terms.append(f"coalesce(octet_length({value}), 0)")
+        elif isinstance(kind, T.ArrayType):
+            entry_bytes = 4 if isinstance(kind.elementType, (T.FloatType, T.IntegerType)) else 8
+            terms.append(f"coalesce(array_size({value}), 0) * {entry_bytes}L")
+        elif isinstance(kind, T.StructType):
+            terms.append(_fields_bytes(kind, f"{value}."))
+    return " + ".join(terms)
+
+
+def _fingerprint(key: Sequence[str]) -> Column:
     # Hashed as text, so that an int on one side of a join matches a bigint on the other.
     return F.xxhash64(*[F.col(name).cast("string") for name in key])
 
 
-def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+def _frequent_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Fingerprints of the keys (null included) with too many rows for one task, and how many tasks each needs."""
     spark = rows.sparkSession
     rows_per_key = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
@@ -85,13 +113,13 @@ def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     return spark.createDataFrame(frequent.toArrow())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], frequent: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, keyed: Keyed, frequent: DataFrame) -> DataFrame:
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_fingerprint", _fingerprint(key)).join(F.broadcast(frequent), "_fingerprint", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        marked = side.withColumn("_fingerprint", _fingerprint(keyed.key))
+        return marked.join(F.broadcast(frequent), "_fingerprint", "left").select(*side.columns, salt.alias("_salt"))
 
     # The input partition as the salt separates even identical rows, and a retried task chooses the same salt again.
     salts = F.coalesce("_salts", F.lit(1))
     left = salted(rows, F.spark_partition_id() % salts)
-    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right.hint("merge"), [*key, "_salt"], "left").drop("_salt")
+    right = salted(keyed.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right.hint("merge"), [*keyed.key, "_salt"], "left").drop("_salt")

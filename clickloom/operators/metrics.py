@@ -8,166 +8,154 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.scores import clipped_logit, cross_entropy, highest_threshold_reached, inner_thresholds_passed
+from clickloom.functions.quoting import double_literal, identifier
 from clickloom.operators.lookup import Keyed, lookup
-from clickloom.operators.ordering import running_totals
+from clickloom.operators.ordering import RANGE, in_ranges
 from clickloom.runtime import checkpoint
 
+# Probabilities are kept this far from 0 and 1 before a logarithm is taken.
+EPSILON = 1e-7
 # The largest shortfall of a positive's logit that the ranking loss charges for.
 MAX_SHORTFALL = 100.0
 
+_CLIPPED = f"least(greatest(probability, {EPSILON}D), 1 - {EPSILON}D)"
+_LOGIT = f"ln({_CLIPPED} / (1 - {_CLIPPED}))"
+_LOG_LOSS = f"-ln(if(label = 1, {_CLIPPED}, 1 - {_CLIPPED}))"
+_SQUARED_ERROR = "(label - probability) * (label - probability)"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def usable(scores: DataFrame) -> DataFrame:
     """Rows with label 0 or 1 and a probability in [0, 1]. Every metric ignores the others."""
-    return scores.where(F.col("label").isin(0, 1) & F.col("probability").between(0.0, 1.0))
+    return scores.where("label IN (0, 1) AND probability >= 0 AND probability <= 1")
 
 
 def threshold_rates(scores: DataFrame, by: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:
     """The shares of positives and of negatives whose probability reaches ``threshold``."""
-    flagged = (F.col("probability") >= threshold).cast("double")
-    return (
-        usable(scores)
-        .groupBy(*by)
-        .agg(
-            *_class_sizes(),
-            F.avg(F.when(F.col("label") == 1, flagged)).alias("true_positive_rate"),
-            F.avg(F.when(F.col("label") == 0, flagged)).alias("false_positive_rate"),
-        )
+    flagged = f"double(probability >= {double_literal(threshold)})"
+    return _aggregate(
+        usable(scores),
+        by,
+        **_class_sizes(),
+        true_positive_rate=f"avg({flagged}) FILTER (WHERE label = 1)",
+        false_positive_rate=f"avg({flagged}) FILTER (WHERE label = 0)",
     )
 
 
 def roc_curve(scores: DataFrame, by: Sequence[str] = (), thresholds: int = 1000) -> DataFrame:
     """True and false positive rates at each of ``thresholds`` evenly spaced thresholds from 0 to 1."""
-    histogram = _histogram(scores, by, highest_threshold_reached(F.col("probability"), thresholds))
-    ascending = _group(by).orderBy("bin")
+    group, upward, downward = _over(by), _over(by, "bin"), _over(by, "bin DESC")
     # An occupied bin stands for the empty ones below it, and the highest also for those above.
-    first = F.lag("bin", default=-1).over(ascending) + 1
-    last = F.when(F.lead("bin").over(ascending).isNull(), thresholds - 1).otherwise(F.col("bin"))
-    spans = histogram.select(
+    first, last = f"lag(bin, 1, -1) {upward} + 1", f"if(lead(bin) {upward} IS NULL, {thresholds - 1}, bin)"
+    spans = _histogram(scores, by, _highest_threshold_reached(thresholds)).select(
         *by,
         "bin",
-        F.sequence(first, last).alias("span"),
-        *[F.sum(name).over(_from_bin_up(by)).alias(name) for name in ("positives", "negatives")],
-        *[F.sum(name).over(_group(by)).alias(f"all_{name}") for name in ("positives", "negatives")],
+        F.expr(f"sequence({first}, {last}) AS span"),
+        F.expr(f"try_divide(sum(positives) {downward}, sum(positives) {group}) AS positives_from_bin"),
+        F.expr(f"try_divide(sum(negatives) {downward}, sum(negatives) {group}) AS negatives_from_bin"),
     )
-
-    def rate(name: str) -> Column:
-        return F.try_divide(F.when(F.col("threshold_no") <= F.col("bin"), F.col(name)).otherwise(0), f"all_{name}")
-
     return spans.withColumn("threshold_no", F.explode("span")).select(
         *by,
         "threshold_no",
-        (F.col("threshold_no") / float(thresholds - 1)).alias("threshold"),
-        rate("positives").alias("true_positive_rate"),
-        rate("negatives").alias("false_positive_rate"),
+        F.expr(f"threshold_no / {thresholds - 1}D AS threshold"),
+        F.expr("positives_from_bin * int(threshold_no <= bin) AS true_positive_rate"),
+        F.expr("negatives_from_bin * int(threshold_no <= bin) AS false_positive_rate"),
     )
 
 
 def auc_grid(scores: DataFrame, by: Sequence[str] = (), thresholds: int = 1000) -> DataFrame:
     """ROC area by rectangles: a positive and a negative between the same two thresholds earn nothing."""
-    histogram = _histogram(scores, by, highest_threshold_reached(F.col("probability"), thresholds))
-    return _roc_area(_with_negatives_before(histogram, by), by, tie_credit=0.0)
+    histogram = _histogram(scores, by, _highest_threshold_reached(thresholds))
+    return _as_area(_count_wins(histogram, by, wins_within="0"))
 
 
 def auc_roc(scores: DataFrame, by: Sequence[str] = (), thresholds: int = 200) -> DataFrame:
     """ROC area by trapezoids: a positive and a negative between the same two thresholds earn a half."""
-    histogram = _histogram(scores, by, inner_thresholds_passed(F.col("probability"), thresholds))
-    return _roc_area(_with_negatives_before(histogram, by), by, tie_credit=0.5)
+    return _as_area(_count_wins(_histogram(scores, by, _inner_thresholds_passed(thresholds)), by))
 
 
 def auc_weighted(scores: DataFrame, by: Sequence[str] = (), weight: str = "weight", thresholds: int = 200) -> DataFrame:
     """:func:`auc_roc` with a weight per row. Rows with a null, NaN or negative weight are ignored."""
-    weighted = scores.where((F.col(weight) >= 0) & ~F.isnan(weight))
-    bins = inner_thresholds_passed(F.col("probability"), thresholds)
-    histogram = _histogram(weighted, by, bins, F.col(weight).cast("double"))
-    area = _roc_area(_with_negatives_before(histogram, by), by, tie_credit=0.5)
+    amount = f"double({identifier(weight)})"
+    weighted = scores.where(f"{amount} >= 0 AND NOT isnan({amount})")
+    area = _as_area(_count_wins(_histogram(weighted, by, _inner_thresholds_passed(thresholds), amount), by))
     return area.withColumnsRenamed({"positives": "positive_weight", "negatives": "negative_weight"})
 
 
 def auc_exact(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """ROC area without thresholds. Ties are merged first and the distinct scores are ranked in parallel ranges."""
-    distinct = _histogram(scores, by, F.col("probability"))
-    return _roc_area(running_totals(distinct, by, ["bin"], ["negatives"]), by, tie_credit=0.5)
+    """ROC area without thresholds.
+
+    Ties are merged first, and the distinct scores are cut into ordered ranges. Pairs within a range are counted by
+    that range's task. Pairs across ranges need only each range's class sizes, so no group ever meets in one task.
+    """
+    distinct = in_ranges(_histogram(scores, by, "probability"), [*by, "bin"])
+    ranges = _count_wins(distinct, [*by, RANGE]).withColumnRenamed(RANGE, "bin")
+    return _as_area(_count_wins(ranges, by, wins_within="wins"))
 
 
 def mean_losses(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean log loss and mean squared error."""
-    return (
-        usable(scores)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg(_log_loss()).alias("log_loss"),
-            F.avg(_squared_error()).alias("mse"),
-        )
-    )
+    losses = {"log_loss": f"avg({_LOG_LOSS})", "mse": f"avg({_SQUARED_ERROR})"}
+    return _aggregate(usable(scores), by, row_count="count(*)", **losses)
 
 
 def ranking_log_loss(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Log loss, inflated by how far the logits of positives fall short of the group's highest negative."""
-    positive = F.col("label") == 1
-    rows = usable(scores).select(*by, _group_key(by), "label", "probability")
-    tops = rows.where(~positive).groupBy("_group").agg(clipped_logit(F.max("probability")).alias("top_negative"))
-    gap = F.col("top_negative") - clipped_logit(F.col("probability"))
-    shortfall = F.when(positive & (gap > 0), F.least(gap, F.lit(MAX_SHORTFALL))).otherwise(0.0)
-    return (
-        lookup(rows, Keyed(checkpoint(tops), ["_group"]))
-        .groupBy(*by)
-        .agg(
-            F.avg(_log_loss()).alias("log_loss"),
-            F.try_divide(F.sum(shortfall * shortfall), F.count_if(positive) + F.count("*")).alias("rank_penalty"),
-        )
-        .withColumn("ranking_loss", F.col("log_loss") * (1.0 + F.col("rank_penalty")))
+    # As a struct, the join key matches null group values too, and exists even without group columns.
+    rows = usable(scores).select(*by, "label", "probability", F.struct(F.lit(0), *by).alias("_group"))
+    tops = checkpoint(_aggregate(rows.where("label = 0"), ["_group"], top_negative=f"max({_LOGIT})"))
+    shortfall = f"if(label = 1, least(greatest(top_negative - {_LOGIT}, 0), {MAX_SHORTFALL}D), 0)"
+    losses = _aggregate(
+        lookup(rows, Keyed(tops, ["_group"])),
+        by,
+        log_loss=f"avg({_LOG_LOSS})",
+        rank_penalty=f"try_divide(sum(pow({shortfall}, 2)), count_if(label = 1) + count(*))",
     )
+    return losses.selectExpr("*", "log_loss * (1 + rank_penalty) AS ranking_loss")
 
 
 def tally(scores: DataFrame, by: Sequence[str] = (), threshold: float = 0.5, thresholds: int = 200) -> DataFrame:
     """Counts and sums per group and threshold bin. Being a plain aggregate, it works on a stream as well."""
-    probability = F.col("probability")
-    flagged = probability > threshold
-    return (
-        usable(scores)
-        .groupBy(*by, inner_thresholds_passed(probability, thresholds).alias("bin"))
-        .agg(
-            *_class_sizes(),
-            F.count_if(flagged & (F.col("label") == 1)).alias("true_positives"),
-            F.count_if(flagged & (F.col("label") == 0)).alias("false_positives"),
-            F.sum(probability).alias("probability_sum"),
-            F.sum(_log_loss()).alias("log_loss_sum"),
-            F.sum(_squared_error()).alias("squared_error_sum"),
-        )
+    flagged = f"probability > {double_literal(threshold)}"
+    return _histogram(
+        scores,
+        by,
+        _inner_thresholds_passed(thresholds),
+        true_positives=f"count_if({flagged} AND label = 1)",
+        false_positives=f"count_if({flagged} AND label = 0)",
+        probability_sum="sum(probability)",
+        log_loss_sum=f"sum({_LOG_LOSS})",
+        squared_error_sum=f"sum({_SQUARED_ERROR})",
     )
 
 
 def summarize(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every summary metric of each group, from its :func:`tally`."""
-    size = F.col("positives") + F.col("negatives")
-    precision_from_bin = F.sum("positives").over(_from_bin_up(by)) / F.sum(size).over(_from_bin_up(by))
-    rows, positives, negatives = F.sum(size), F.sum("positives"), F.sum("negatives")
-    hits, false_alarms = F.sum("true_positives"), F.sum("false_positives")
-    return (
-        _with_negatives_before(tallies, by)
-        .withColumn("precision_from_bin", precision_from_bin)
-        .groupBy(*by)
-        .agg(
-            F.coalesce(rows, F.lit(0)).alias("row_count"),
-            F.coalesce(positives, F.lit(0)).alias("positives"),
-            F.coalesce(negatives, F.lit(0)).alias("negatives"),
-            (F.sum("log_loss_sum") / rows).alias("log_loss"),
-            (F.sum("squared_error_sum") / rows).alias("mse"),
-            ((hits + negatives - false_alarms) / rows).alias("accuracy"),
-            (F.greatest(positives, negatives) / rows).alias("baseline_accuracy"),
-            F.try_divide(hits, hits + false_alarms).alias("precision_rate"),
-            F.try_divide(hits, positives).alias("recall_rate"),
-            _share_of_pairs_won(tie_credit=0.5).alias("auc_roc"),
-            F.try_divide(F.sum(F.col("positives") * F.col("precision_from_bin")), positives).alias("auc_pr"),
-            (positives / rows).alias("label_mean"),
-            (F.sum("probability_sum") / rows).alias("prediction_mean"),
-        )
+    downward, rows = _over(by, "bin DESC"), "sum(positives + negatives)"
+    ranked = tallies.selectExpr(
+        "*", f"sum(positives) {downward} AS positives_from_bin", f"{rows} {downward} AS rows_from_bin"
+    )
+    totals = _aggregate(
+        ranked,
+        by,
+        row_count=f"coalesce({rows}, 0)",
+        positives="coalesce(sum(positives), 0)",
+        negatives="coalesce(sum(negatives), 0)",
+        log_loss=f"sum(log_loss_sum) / {rows}",
+        mse=f"sum(squared_error_sum) / {rows}",
+        accuracy=f"sum(true_positives + negatives - false_positives) / {rows}",
+        baseline_accuracy=f"greatest(sum(positives), sum(negatives)) / {rows}",
+        precision_rate="try_divide(sum(true_positives), sum(true_positives + false_positives))",
+        recall_rate="try_divide(sum(true_positives), sum(positives))",
+        wins="sum(negatives * (positives_from_bin - positives / 2))",
+        auc_pr="try_divide(sum(positives * (positives_from_bin / rows_from_bin)), sum(positives))",
+        label_mean=f"sum(positives) / {rows}",
+        prediction_mean=f"sum(probability_sum) / {rows}",
     )
+    return _as_area(totals, "auc_roc")
 
 
 def binary_report(
@@ -188,71 +176,74 @@ def best_epoch(results: DataFrame, run: Sequence[str], metric: str, patience: in
 
     An epoch improves if it beats all earlier ones, and a run stops after ``patience`` epochs in a row that do not.
     """
-    ascending = _group(run).orderBy("epoch_no")
-    gain = F.col(metric) if maximize else -F.col(metric)
-    record = F.max(gain).over(ascending.rowsBetween(Window.unboundedPreceding, -1))
-    stalled_for = F.col("position") - F.max(F.when(F.col("improves"), F.col("position"))).over(ascending)
-    improving_epoch = F.when(F.col("improves"), F.col("epoch_no"))
-    return (
-        results.where(F.col(metric).isNotNull())
-        .withColumns({"position": F.row_number().over(ascending), "improves": record.isNull() | (gain > record)})
-        .withColumn("stops", stalled_for >= patience)
-        .withColumn("stop_epoch", F.min(F.when(F.col("stops"), F.col("epoch_no"))).over(_group(run)))
-        .where(F.col("stop_epoch").isNull() | (F.col("epoch_no") <= F.col("stop_epoch")))
-        .groupBy(*run)
-        .agg(
-            F.max(improving_epoch).alias("best_epoch"),
-            F.max_by(metric, improving_epoch).alias(f"best_{metric}"),
-            F.max("epoch_no").alias("last_epoch"),
-            F.bool_or("stops").alias("stopped_early"),
-        )
+    value = identifier(metric)
+    gain = value if maximize else f"-{value}"
+    so_far, earlier = _over(run, "epoch_no"), _over(run, f"epoch_no {_EARLIER}")
+    improves = f"coalesce({gain} > max({gain}) {earlier}, true)"
+    epochs_run = (
+        results.where(f"{value} IS NOT NULL")
+        .selectExpr("*", f"row_number() {so_far} AS place", f"{improves} AS improves")
+        .selectExpr("*", f"place - max(if(improves, place, NULL)) {so_far} >= {int(patience)} AS stops")
+        .selectExpr("*", f"coalesce(bool_or(stops) {earlier}, false) AS has_stopped")
+        .where("NOT has_stopped")
     )
+    best = _aggregate(
+        epochs_run,
+        run,
+        best_epoch="max(epoch_no) FILTER (WHERE improves)",
+        best_value=f"max_by({value}, epoch_no) FILTER (WHERE improves)",
+        last_epoch="max(epoch_no)",
+        stopped_early="bool_or(stops)",
+    )
+    return best.withColumnRenamed("best_value", f"best_{metric}")
 
 
-def _log_loss() -> Column:
-    return cross_entropy(F.col("label"), F.col("probability"))
-
+def _highest_threshold_reached(thresholds: int) -> str:
+    """The largest k with ``k / (thresholds - 1) <= probability``."""
+    nearest, threshold = _nearest_threshold(thresholds)
+    return f"{nearest} - int({threshold} > probability)"
 
-def _squared_error() -> Column:
-    error = F.col("label") - F.col("probability")
-    return error * error
 
+def _inner_thresholds_passed(thresholds: int) -> str:
+    """How many of the thresholds ``k / (thresholds - 1)`` inside (0, 1) lie strictly below the probability."""
+    nearest, threshold = _nearest_threshold(thresholds)
+    return f"greatest({nearest} - int({threshold} >= probability), 0)"
 
-def _class_sizes(weight: Column | int = 1) -> list[Column]:
-    return [
-        F.sum(F.when(F.col("label") == label, weight).otherwise(0)).alias(name)
-        for label, name in ((1, "positives"), (0, "negatives"))
-    ]
 
+def _nearest_threshold(thresholds: int) -> tuple[str, str]:
+    # Multiplying alone can land on the wrong side of a threshold, so callers compare with the threshold itself.
+    nearest = f"int(rint(probability * {thresholds - 1}D))"
+    return nearest, f"{nearest} / {thresholds - 1}D"
 
-def _histogram(scores: DataFrame, by: Sequence[str], bins: Column, weight: Column | int = 1) -> DataFrame:
-    return usable(scores).groupBy(*by, bins.alias("bin")).agg(*_class_sizes(weight))
 
+def _class_sizes(amount: str = "1") -> dict[str, str]:
+    return {"positives": f"sum(if(label = 1, {amount}, 0))", "negatives": f"sum(if(label = 0, {amount}, 0))"}
 
-def _group_key(by: Sequence[str]) -> Column:
-    """One join key that also matches null group values and exists when there are no group columns."""
-    return F.struct(F.lit(0), *by).alias("_group")
 
+def _histogram(scores: DataFrame, by: Sequence[str], bins: str, amount: str = "1", **further: str) -> DataFrame:
+    return _aggregate(usable(scores), [*by, F.expr(f"{bins} AS bin")], **_class_sizes(amount), **further)
 
-def _group(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by)
 
+def _count_wins(histogram: DataFrame, by: Sequence[str], wins_within: str = "positives * (negatives / 2)") -> DataFrame:
+    """Each group's class sizes and ``wins``: the pairs whose positive has the higher bin, plus ``wins_within`` per bin.
 
-def _from_bin_up(by: Sequence[str]) -> WindowSpec:
-    return _group(by).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    Pairs are counted in doubles, since there can be more of them than a bigint holds.
+    """
+    lower_bins = _over(by, f"bin {_EARLIER}")
+    ranked = histogram.selectExpr("*", f"coalesce(sum(negatives) {lower_bins}, 0D) AS negatives_below")
+    wins = f"sum(positives * negatives_below + {wins_within})"
+    return _aggregate(ranked, by, positives="sum(positives)", negatives="sum(negatives)", wins=wins)
 
 
-def _with_negatives_before(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    lower_bins = _group(by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    return histogram.withColumn("negatives_before", F.coalesce(F.sum("negatives").over(lower_bins), F.lit(0)))
+def _as_area(totals: DataFrame, name: str = "auc") -> DataFrame:
+    share = F.expr("try_divide(wins, double(positives) * negatives)")
+    return totals.withColumn("wins", share).withColumnRenamed("wins", name)
 
 
-def _share_of_pairs_won(tie_credit: float) -> Column:
-    # Pairs are counted in doubles, since there can be more of them than a bigint holds.
-    won = F.sum(F.col("positives") * (F.col("negatives_before") + F.col("negatives") * tie_credit))
-    return F.try_divide(won, F.sum("positives").cast("double") * F.sum("negatives"))
+def _aggregate(rows: DataFrame, by: Sequence[str | Column], **expressions: str) -> DataFrame:
+    return rows.groupBy(*by).agg(*[F.expr(f"{text} AS {name}") for name, text in expressions.items()])
 
 
-def _roc_area(ranked: DataFrame, by: Sequence[str], tie_credit: float) -> DataFrame:
-    sizes = [F.sum(name).alias(name) for name in ("positives", "negatives")]
-    return ranked.groupBy(*by).agg(*sizes, _share_of_pairs_won(tie_credit).alias("auc"))
+def _over(by: Sequence[str], order: str | None = None) -> str:
+    partition = f"PARTITION BY {', '.join(map(identifier, by))}" if by else ""
+    return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"

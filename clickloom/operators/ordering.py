@@ -1,17 +1,56 @@
-"""Running totals and gap-free numbers over groups of any size.
+"""Gap-free numbers and running totals over groups of any size.
 
-A plain window sends a whole group to one task. Here each group is cut into ordered ranges: a window runs inside each
-range, and a second one over the ranges' totals supplies the offsets.
+A plain window sends a whole group to one task. Here the rows are cut into ordered ranges instead. Each range is worked
+on by its own task, and the totals of the earlier ranges supply its offset. There is one offset per range and group.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.runtime import checkpoint
+from clickloom.operators.lookup import Keyed, lookup
+from clickloom.runtime import checkpoint, small_table
+
+RANGE = "_range_no"
+
+# number_rows keeps its offsets in memory. This leaves room for far more ranges than a cluster runs tasks.
+_MAX_OFFSETS = 1_000_000
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add RANGE, which never falls along ``order`` and takes each value for about equally many rows.
+
+    Spark draws the boundaries anew for every action, so checkpoint the result if it is used twice.
+    """
+    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+
+
+def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], output: str) -> DataFrame:
+    """Number each group's rows from 0 along ``order``, as a bigint, with a single shuffle.
+
+    This is for a few groups that may be huge, such as fields or epochs. For many small ones, use a plain window.
+    """
+    ordered = in_ranges(rows, [*groups, *order]).sortWithinPartitions(*groups, *order)
+    placed = checkpoint(ordered.withColumn("_position", F.monotonically_increasing_id()))
+    parts = placed.groupBy(RANGE, *groups).agg(F.count("*"), F.min("_position"))
+    found = parts.take(_MAX_OFFSETS + 1)
+    if len(found) > _MAX_OFFSETS:
+        raise ValueError(f"there are too many groups of {list(groups)}; number them with a window")
+
+    offsets, numbered = [], Counter()
+    for range_no, *group, size, first_position in sorted(found, key=lambda part: part[RANGE]):
+        offsets.append((range_no, *group, numbered[tuple(group)] - first_position))
+        numbered[tuple(group)] += size
+    table = small_table(rows.sparkSession, offsets, placed.select(RANGE, *groups).schema.add("_offset", "long"))
+    return (
+        placed.withColumn("_part", _part_key(groups))
+        .join(F.broadcast(table.select(_part_key(groups).alias("_part"), "_offset")), "_part", "left")
+        .select(*rows.columns, F.expr("_position + _offset").alias(output))
+    )
 
 
 def running_totals(
@@ -19,44 +58,43 @@ def running_totals(
     groups: Sequence[str],
     order: Sequence[str],
     amounts: Sequence[str],
-    range_no: Column | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``, the group's sum.
 
     Args:
         order: columns that no two rows of a group share.
-        range_no: a deterministic, evenly filled number that never falls along ``order``. Without it, Spark chooses
-            the ranges from the data, and a checkpoint pins that choice for both windows.
+        wanted: keeps only the rows that meet this condition on the amounts and the new columns. It is first asked
+            of whole ranges, as if each were one row, and only those that meet it are sorted. So it has to hold for
+            a range whenever it holds for one of its rows, as "covers the rank 500" does.
     """
-    columns = rows.columns
-    if range_no is None:
-        rows = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_range_no", F.spark_partition_id()))
-    else:
-        rows = rows.withColumn("_range_no", range_no)
-    # As a struct, the join key matches null group values too.
-    rows = rows.withColumn("_range", F.struct(F.struct(F.lit(0), *groups).alias("group"), "_range_no"))
-
-    group = Window.partitionBy("_range.group")
-    earlier_ranges = group.orderBy("_range._range_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy("_range")
+    ranged = checkpoint(in_ranges(rows, [*groups, *order]))
+    group = Window.partitionBy(*groups)
+    parts = (
+        ranged.groupBy(RANGE, *groups)
         .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            "_range",
-            *[F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"_{name}_offset") for name in amounts],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
-        )
+        .withColumns({f"{name}_before": sum_before(name, groups, [RANGE]) for name in amounts})
+        .withColumns({f"{name}_total": F.sum(name).over(group) for name in amounts})
+    )
+    wanted = F.lit(True) if wanted is None else wanted
+    added = [f"{name}_{suffix}" for suffix in ("before", "total") for name in amounts]
+    offsets = checkpoint(parts.where(wanted).select(_part_key(groups).alias("_part"), *added))
+    before = {f"{name}_before": F.col(f"{name}_before") + sum_before(name, [RANGE, *groups], order) for name in amounts}
+    return (
+        lookup(ranged.withColumn("_part", _part_key(groups)), Keyed(offsets, ["_part"]))
+        .where(F.col(added[0]).isNotNull())
+        .withColumns(before)
+        .where(wanted)
+        .select(*rows.columns, *added)
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = [
-        (F.col(f"_{name}_offset") + F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in amounts
-    ]
-    return rows.join(offsets, "_range", "left").select(*columns, *before, *[f"{name}_total" for name in amounts])
 
 
-def number_rows(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], output: str, range_no: Column | None = None
-) -> DataFrame:
-    """Number each group's rows from 0 along ``order``, as a bigint."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), groups, order, ["_one"], range_no)
-    return counted.select(*rows.columns, F.col("_one_before").alias(output))
+def sum_before(amount: str, groups: Sequence[str], order: Sequence[str]) -> Column:
+    """The sum over a group's earlier rows as a plain window, for groups that are known to be small."""
+    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(earlier) - F.col(amount)
+
+
+def _part_key(groups: Sequence[str]) -> Column:
+    """The join key of a group's part of a range. As a struct, it matches null group values too."""
+    return F.struct(RANGE, *groups)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.runtime import store
+
 PROBLEM = "problem"
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,16 @@ class Checked:
             marked.where(problem.isNull()).select(*rows), marked.where(problem.isNotNull()).select(*rejects, problem)
         )
 
+    @classmethod
+    def split_stored(cls, parsed: DataFrame, place: Sequence[str], evidence: str) -> Checked:
+        """:meth:`split` for the result of a costly parse, which is stored so that both sides come from one pass.
+
+        Only the rejects keep the raw ``evidence`` column, along with the ``place`` where they were found.
+        """
+        slim = parsed.withColumn(evidence, F.when(F.col(PROBLEM).isNotNull(), F.col(evidence)))
+        delivered = [name for name in parsed.columns if name not in (evidence, PROBLEM)]
+        return cls.split(store(slim, "parsed"), delivered, [*place, evidence])
+
     def quarantine(self, folder: str) -> DataFrame:
         """Overwrite ``folder`` with the rejects as Parquet, log how many have each problem, and return the rows."""
         self.rejects.write.mode("overwrite").parquet(folder)

@@ -8,9 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.missing import MISSING, fill_missing, missing_as, observed
+from clickloom.functions.quoting import identifier, text_literal
 
 Statistic = Mapping[str, float | None]
 
+# Merging partial sums can leave a constant field with a tiny deviation, which scaling would divide by. Hence the "if".
+_FIELD_STATISTICS = """struct(
+    {field} AS field,
+    count(*) AS row_count,
+    count(*) - count({value}) AS missing_count,
+    avg({zeroed}) AS mean_value,
+    if(count(*) > 1 AND min({zeroed}) = max({zeroed}), 0, stddev_samp({zeroed})) AS std_value,
+    avg({value}) AS observed_mean,
+    min({value}) AS min_value,
+    max({marked}) AS max_value
+)"""
+
 
 def feature_stats(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row of statistics per field, all from a single scan.
@@ -19,22 +32,13 @@ def feature_stats(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     ``min_value`` leave them out, and ``max_value`` counts them as the missing mark.
     """
 
-    def describe(name: str) -> Column:
-        value, zeroed = observed(name), missing_as(name, 0.0)
-        # Merging partial sums can leave a constant field with a tiny deviation, which scaling would divide by.
-        constant = (F.count("*") > 1) & (F.min(zeroed) == F.max(zeroed))
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("missing_count"),
-            F.avg(zeroed).alias("mean_value"),
-            F.when(constant, 0.0).otherwise(F.stddev_samp(zeroed)).alias("std_value"),
-            F.avg(value).alias("observed_mean"),
-            F.min(value).alias("min_value"),
-            F.max(missing_as(name, MISSING)).alias("max_value"),
-        )
-
-    return rows.agg(F.array(*map(describe, fields)).alias("fields")).select(F.inline("fields"))
+    def describe(name: str) -> str:
+        value = identifier(name)
+        zeroed, marked = f"coalesce({value}, 0)", f"coalesce({value}, {MISSING})"
+        return _FIELD_STATISTICS.format(field=text_literal(name), value=value, zeroed=zeroed, marked=marked)
+
+    values = rows.withColumns({name: observed(name) for name in fields})
+    return values.selectExpr(f"array({', '.join(map(describe, fields))}) AS fields").selectExpr("inline(fields)")
 
 
 def fit_statistics(rows: DataFrame, fields: Sequence[str], *statistics: str) -> list[Statistic]:

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.missing import fill_missing
+from clickloom.functions.quoting import identifier, text_literal
 from clickloom.operators.lookup import Keyed, lookup
 from clickloom.operators.ordering import number_rows
-from clickloom.runtime import MAX_SKETCH_TASKS
 
 ABSENT_ID = -1
 
+# The sketches of all scan tasks are merged in this many groups before one task merges those.
+_SKETCH_MERGERS = 1000
+
 
 def field_values(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(field, field_value)`` row per row and field, so that one scan serves any number of fields."""
@@ -37,26 +40,38 @@ def numbered_values(rows: DataFrame, field: str) -> DataFrame:
     return number_rows(values, [], [field], f"{field}_id").select(f"{field}_id", field)
 
 
-def index_values(rows: DataFrame, numbered: DataFrame, field: str) -> DataFrame:
-    """Add ``<field>_id``: the lowest id under which ``numbered`` lists the value, or -1."""
-    id_column = f"{field}_id"
-    lowest = numbered.groupBy(field).agg(F.min(id_column).alias(id_column))
-    return lookup(rows, Keyed(lowest, [field])).fillna(ABSENT_ID, [id_column])
+def lowest_ids(numbered: DataFrame, field: str) -> Keyed:
+    """A stored vocabulary ready for :func:`index_values`. Of several ids for one value, the lowest counts."""
+    return Keyed(numbered.groupBy(field).agg(F.min(f"{field}_id").alias(f"{field}_id")), [field]).measured()
+
+
+def index_values(rows: DataFrame, ids: Keyed) -> DataFrame:
+    """Add ``<field>_id``: the id of the row's value among :func:`lowest_ids`, or -1."""
+    (field,) = ids.key
+    return lookup(rows, ids).fillna(ABSENT_ID, [f"{field}_id"])
 
 
-def estimate_id_counts(rows: DataFrame, fields: Sequence[str], relative_error: float = 0.0125) -> DataFrame:
+def estimate_id_counts(rows: DataFrame, fields: Sequence[str], precision: int = 15) -> DataFrame:
     """How many ids each field would take in a dictionary, from HyperLogLog sketches instead of a shuffle of values.
 
-    ``relative_error`` is the standard error of ``id_count``; ``row_count`` is exact.
+    A sketch has ``2 ** precision`` registers; the default gives ``id_count`` a standard error of 0.6%. The number of
+    rows with a value, ``row_count``, is exact.
     """
-    sketch = F.approx_count_distinct("field_value", relative_error)
-    # A valueless row per field keeps the field in the report when there are no rows at all.
-    every_field = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(fields))).alias("field"))
+    per_task, merged = [], []
+    for no, name in enumerate(fields):
+        # Values are hashed first, because the sketch would ignore empty text.
+        value = f"if({identifier(name)} IS NULL, NULL, xxhash64({identifier(name)}))"
+        per_task += [f"count({value}) AS rows_{no}", f"hll_sketch_agg({value}, {precision}) AS sketch_{no}"]
+        # A sketch that was never merged remembers the order of its values. Merging it with itself forgets that.
+        estimate = f"hll_sketch_estimate(hll_union(hll_union_agg(sketch_{no}), hll_union_agg(sketch_{no})))"
+        counts = f"coalesce(sum(rows_{no}), 0) AS row_count, {estimate} + 1 AS id_count"
+        merged.append(f"struct({text_literal(name)} AS field, {counts})")
     return (
-        field_values(rows.coalesce(MAX_SKETCH_TASKS), fields)
-        .unionByName(every_field, allowMissingColumns=True)
-        .groupBy("field")
-        .agg(F.count("field_value").alias("row_count"), (sketch + 1).alias("id_count"))
+        fill_missing(rows, fields)
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(*map(F.expr, per_task))
+        .selectExpr(f"array({', '.join(merged)}) AS fields")
+        .selectExpr("inline(fields)")
     )
 
 

@@ -11,8 +11,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.buckets import edges_reached
-from clickloom.functions.missing import fill_missing, fill_text, observed
+from clickloom.functions.missing import fill_missing, fill_text
+from clickloom.operators.buckets import count_edges_reached, with_fitted_buckets
 from clickloom.operators.dictionary import CONTINUOUS, FeatureDictionary
 from clickloom.operators.encoding import hash_crosses, hash_features, pad_histories
 from clickloom.operators.splits import equal_width_splits, inner_edges, quantile_splits
@@ -102,8 +102,8 @@ class BucketedIndexEncoder(Encoder):
         return FeatureState(FeatureDictionary.fit(train, self.spec.categorical, bucketed=bucketed), edges=edges)
 
     def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
-        buckets = {f"bucket_{name}": edges_reached(observed(name), edges) for name, edges in state.edges.items()}
-        indexed = state.dictionary.with_feature_index(rows.withColumns(buckets)).drop(*buckets)
+        bucketed = with_fitted_buckets(rows, state.edges)
+        indexed = state.dictionary.with_feature_index(bucketed).select(*rows.columns, "feature_index")
         return indexed.withColumn("feature_value", F.array_repeat(F.lit(1.0), len(state.dictionary.fields)))
 
 
@@ -133,8 +133,7 @@ class InterestEncoder(HistoryEncoder):
         return FeatureState.of_numbers(train.sparkSession, edges={name: edges.get(name, ()) for name in fields})
 
     def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
-        buckets = {name: edges_reached(F.col(name), edges) for name, edges in state.edges.items()}
-        bucketed = self._filled_and_padded(rows).withColumns(buckets)
+        bucketed = count_edges_reached(self._filled_and_padded(rows), state.edges)
         return hash_crosses(hash_features(bucketed, self.spec.hashed), self.spec.crosses)
 
     @property

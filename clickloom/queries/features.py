@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import vectors
 from clickloom.functions.missing import fill_missing
 from clickloom.functions.onehot import onehot_by_value
-from clickloom.operators import batches, encoding, splits, statistics
+from clickloom.operators import batches, buckets, encoding, splits, statistics
 from clickloom.operators import vocabulary as vocabularies
 from clickloom.operators.dictionary import FeatureDictionary
 from clickloom.queries import rides
@@ -74,14 +74,14 @@ def bucketize(spark: SparkSession, sf_dir: str) -> DataFrame:
         "balance": (-999, 0, 500, 2000, math.inf),
     }
     rows = read_table(spark, sf_dir, "impressions").select("trace_id", *edges)
-    return splits.bucketize(rows, edges).report().drop(*edges)
+    return buckets.bucketize(rows, edges).quarantine(work_folder(spark, "quarantine")).drop(*edges)
 
 
 def bucket_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How train and test rows and their clicks fill the equal-width buckets, which exposes sparse or shifted ones."""
     impressions = read_table(spark, sf_dir, "impressions")
     fitted = splits.equal_width_splits(impressions.where(rides.TRAIN_DAYS.condition()), rides.CONTINUOUS)
-    return splits.bucket_occupancy(split_by_days(impressions, rides.SETS), splits.inner_edges(fitted), ["sample_set"])
+    return buckets.bucket_occupancy(split_by_days(impressions, rides.SETS), splits.inner_edges(fitted), ["sample_set"])
 
 
 def vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,8 +113,8 @@ def unknown_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vocab_table_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each impression's place looked up in the stored vocabulary."""
     rows = read_table(spark, sf_dir, "impressions").select("trace_id", "poi")
-    indexed = vocabularies.index_values(rows, read_table(spark, sf_dir, "poi_vocabulary"), "poi")
-    return indexed.select("trace_id", "poi", "poi_id")
+    places = vocabularies.lowest_ids(read_table(spark, sf_dir, "poi_vocabulary"), "poi")
+    return vocabularies.index_values(rows, places).select("trace_id", "poi", "poi_id")
 
 
 def hash_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,15 +145,16 @@ def wide_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
 def history_pad(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four text histories as fixed-length id lists with their lengths. Rows with bad tokens are reported."""
     rows = spread(read_table(spark, sf_dir, "impressions").select("trace_id", *rides.HISTORIES))
-    return encoding.pad_histories(rows, rides.HISTORIES, rides.HISTORY_LENGTH, keep_unreadable=True).report()
+    padded = encoding.pad_histories(rows, rides.HISTORIES, rides.HISTORY_LENGTH, keep_unreadable=True)
+    return padded.quarantine(work_folder(spark, "quarantine"))
 
 
 def onehot_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gender and weekday one-hot by value, and age by index. Ages out of range are reported."""
-    rows = read_table(spark, sf_dir, "impressions")
+    rows = read_table(spark, sf_dir, "impressions").select("trace_id", "gender", "day_of_week", "age_level")
     return (
         encoding.onehot_index(rows, "age_level", "age_onehot", width=6, first_index=1)
-        .report()
+        .quarantine(work_folder(spark, "quarantine"))
         .select(
             "trace_id",
             onehot_by_value(F.col("gender"), (-1, 1)).alias("gender_onehot"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from clickloom.models.deepfm import DeepFM
 from clickloom.models.din import Din, Interest
 from clickloom.models.wide_deep import WideDeep
 from clickloom.models.wide_din import WideDin
-from clickloom.sources.example import Feature
+from clickloom.plans.encoders import InterestEncoder, ScaledIndexEncoder, SoftmaxInterestEncoder, WideDeepEncoder
+from clickloom.plans.train import Recipe
 from clickloom.sources.tables import read_table
+from clickloom.sources.tfrecord import Feature
 from clickloom.sources.tsv import TsvLayout
 from clickloom.spec import Days, FeatureSpec
+from clickloom.training import options
+from clickloom.training.optimizers import Adam
 
 TRAIN_DAYS = Days("20191004", "20191017")
 TEST_DAYS = Days("20191018", "20191024")
@@ -106,6 +112,32 @@ WIDE_DIN = WideDin(
     ),
 )
 
+# The usual rate of 0.0003 suits thousands of steps per epoch. A shard takes 32 to 64, so it needs larger ones.
+WIDE_DIN_OPTIONS = replace(options.WIDE_DIN, optimizer=Adam(rate=0.003))
+
+RECIPES = {
+    "wide-deep": Recipe(
+        WideDeepEncoder(replace(WIDE_DEEP_SPEC, continuous=WIDE_DEEP.numeric), embedded=("poi",)),
+        WIDE_DEEP,
+        options.WIDE_DEEP,
+    ),
+    "deepfm": Recipe(
+        ScaledIndexEncoder(replace(DEEPFM_SPEC, continuous=VARYING)),
+        DEEPFM,
+        replace(options.DEEPFM, epochs=3),
+    ),
+    "din": Recipe(
+        SoftmaxInterestEncoder(DIN_SPEC),
+        replace(DIN, continuous_count=len(DIN_SPEC.continuous), side_columns=SoftmaxInterestEncoder.side_columns),
+        options.DIN,
+    ),
+    "wide-din": Recipe(
+        InterestEncoder(replace(WIDE_DIN_SPEC, continuous=("order_cnt",), hashed={})),
+        WIDE_DIN,
+        WIDE_DIN_OPTIONS,
+    ),
+}
+
 
 def training_impressions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "impressions").where(TRAIN_DAYS.condition())

@@ -13,8 +13,9 @@ from clickloom.functions.missing import fill_missing, fill_text
 from clickloom.models.architecture import Architecture
 from clickloom.models.model import Model
 from clickloom.models.weights import Weights, id_vectors
+from clickloom.operators.lookup import Keyed
 from clickloom.operators.statistics import scaled
-from clickloom.operators.vocabulary import index_values
+from clickloom.operators.vocabulary import index_values, lowest_ids
 from clickloom.queries.rides import WIDE_DEEP
 from clickloom.sources.tables import read_table
 
@@ -58,16 +59,16 @@ def with_wide_defaults(impressions: DataFrame) -> DataFrame:
 class WideDeepFeatures:
     """The vocabulary and the deviation that the stored wide-and-deep model was trained with."""
 
-    places: DataFrame
+    places: Keyed
     amount_std: float
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> WideDeepFeatures:
         amount_std = stored_vectors(spark, folder, ["amount_std"]).first().weights[0]
-        return cls(read_table(spark, folder, "poi_vocabulary"), amount_std)
+        return cls(lowest_ids(read_table(spark, folder, "poi_vocabulary"), "poi"), amount_std)
 
     def encode(self, impressions: DataFrame) -> DataFrame:
-        indexed = index_values(with_wide_defaults(impressions), self.places, "poi")
+        indexed = index_values(with_wide_defaults(impressions), self.places)
         return indexed.withColumn("amount", scaled("amount", self.amount_std))
 
 

@@ -9,20 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.models.architecture import Architecture
-from clickloom.models.deepfm import DeepFM
 from clickloom.models.model import Model
-from clickloom.plans.encoders import (
-    Encoder,
-    InterestEncoder,
-    ScaledIndexEncoder,
-    SoftmaxInterestEncoder,
-    WideDeepEncoder,
-)
-from clickloom.plans.train import ArchitectureFor, train_from_lines, train_from_raw, train_from_records
+from clickloom.plans.train import Recipe, train_from_lines, train_from_raw, train_from_records
 from clickloom.queries import rides
 from clickloom.queries.stored import stored_model, with_wide_defaults
 from clickloom.runtime import concurrently, spread, work_folder
-from clickloom.sources.state import FeatureState
 from clickloom.sources.tables import read_table
 from clickloom.training import options
 from clickloom.training.linear import count_patterns, fit_wide
@@ -32,9 +23,6 @@ from clickloom.training.options import TrainingOptions, Watch
 from clickloom.training.refresh import refresh_id_table
 from clickloom.training.trainer import Fit, fit
 
-# The usual rate of 0.0003 suits thousands of steps per epoch. A shard takes 32 to 64, so it needs larger ones.
-WIDE_DIN_OPTIONS = replace(options.WIDE_DIN, optimizer=Adam(rate=0.003))
-
 
 def train_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The linear model trained on the TSV sample files, and its scores for the test files."""
@@ -101,7 +89,7 @@ def warm_start_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
     # Without spread, an id that has no row starts from the zeros that the stored model scores it with.
     stored_model(spark, sf_dir, replace(rides.WIDE_DIN, spread=0.0)).save(folder)
     before = Model.load(spark, folder)
-    after = _fit_on_samples(spark, sf_dir, before, WIDE_DIN_OPTIONS.unwatched()).model
+    after = _fit_on_samples(spark, sf_dir, before, rides.WIDE_DIN_OPTIONS.unwatched()).model
 
     inputs = [feature.name for feature in rides.WIDE_DIN_SERVING_RECORD]
     scores = before.transform(_samples(spark, sf_dir, "test"), ["sample_id", "label", *inputs], "probability_before")
@@ -132,36 +120,22 @@ def refresh_fm_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def wide_deep_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw impressions to a saved wide-and-deep model and its scores for the test days."""
-    encoder = WideDeepEncoder(replace(rides.WIDE_DEEP_SPEC, continuous=rides.WIDE_DEEP.numeric), embedded=("poi",))
-    return _train_on_impressions(spark, sf_dir, encoder, lambda state: rides.WIDE_DEEP, options.WIDE_DEEP)
+    return _train_on_impressions(spark, sf_dir, rides.RECIPES["wide-deep"])
 
 
 def deepfm_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw impressions to a saved DeepFM, sized by the fitted dictionary, and its scores for the test days."""
-
-    def sized(state: FeatureState) -> DeepFM:
-        return DeepFM(field_count=len(state.dictionary.fields), id_count=state.dictionary.id_count)
-
-    encoder = ScaledIndexEncoder(replace(rides.DEEPFM_SPEC, continuous=rides.VARYING))
-    return _train_on_impressions(spark, sf_dir, encoder, sized, replace(options.DEEPFM, epochs=3))
+    return _train_on_impressions(spark, sf_dir, rides.RECIPES["deepfm"])
 
 
 def wide_din_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw impressions with text histories to a saved wide interest network and its scores for the test days."""
-    encoder = InterestEncoder(replace(rides.WIDE_DIN_SPEC, continuous=("order_cnt",), hashed={}))
-    return _train_on_impressions(spark, sf_dir, encoder, lambda state: rides.WIDE_DIN, WIDE_DIN_OPTIONS)
+    return _train_on_impressions(spark, sf_dir, rides.RECIPES["wide-din"])
 
 
 def din_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw impressions to a saved softmax-attention interest network and its scores for the test days."""
-    encoder, spec = SoftmaxInterestEncoder(rides.DIN_SPEC), rides.DIN_SPEC
-    architecture = replace(
-        rides.DIN,
-        field_count=len(spec.categorical),
-        continuous_count=len(spec.continuous),
-        side_columns=encoder.side_columns,
-    )
-    return _train_on_impressions(spark, sf_dir, encoder, lambda state: architecture, options.DIN)
+    return _train_on_impressions(spark, sf_dir, rides.RECIPES["din"])
 
 
 def _samples(spark: SparkSession, sf_dir: str, sample_set: str) -> DataFrame:
@@ -185,11 +159,11 @@ def _train_on_lines(spark: SparkSession, sf_dir: str, model_type: str) -> DataFr
 
 def _train_on_history_records(spark: SparkSession, sf_dir: str, architecture: Architecture) -> DataFrame:
     shards, folder = spread(read_table(spark, sf_dir, "record_files")), work_folder(spark, "wide-din")
-    return train_from_records(shards, rides.WIDE_DIN_RECORD, architecture, folder, WIDE_DIN_OPTIONS, prefix="din/")
+    return train_from_records(
+        shards, rides.WIDE_DIN_RECORD, architecture, folder, rides.WIDE_DIN_OPTIONS, prefix="din/"
+    )
 
 
-def _train_on_impressions(
-    spark: SparkSession, sf_dir: str, encoder: Encoder, architecture_for: ArchitectureFor, chosen: TrainingOptions
-) -> DataFrame:
+def _train_on_impressions(spark: SparkSession, sf_dir: str, recipe: Recipe) -> DataFrame:
     impressions, folder = read_table(spark, sf_dir, "impressions"), work_folder(spark, "predictor")
-    return train_from_raw(impressions, encoder, architecture_for, rides.TRAIN_DAYS, rides.TEST_DAYS, folder, chosen)
+    return train_from_raw(impressions, recipe, rides.TRAIN_DAYS, rides.TEST_DAYS, folder)

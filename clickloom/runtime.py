@@ -12,6 +12,8 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -22,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.sources import storage
+from clickloom import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# One task merges the sketches of all scan tasks, so a scan that feeds sketches is coalesced to at most this many.
-MAX_SKETCH_TASKS = 10_000
+
+Batches = Iterator[pa.RecordBatch]
 
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _setting_up = threading.RLock()
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="clickloom-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            folder = _temporary_folder()
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -55,19 +57,46 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`work_folder` for intermediate files, which the enclosing :func:`scratch_space`, if any, removes."""
+    folder = work_folder(spark, purpose)
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that were made inside the block when it ends. Nothing may read them afterwards."""
+    own_folders: list[str] = []
+    token = _scratch_folders.set(own_folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in own_folders:
+            storage.remove_own_folder(spark, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    """Compute a narrow table once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, for tables of samples: as Parquet they are far smaller, and readers can skip columns."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed when they do more work than the size of their input suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, before heavy per-row work. Larger scans are left alone.
+    """Repartition a scan that would leave most cores idle, before heavy per-row work. Larger scans are left alone.
 
     A stream does not know its ``files``, so it has to be given them.
     """
@@ -83,22 +112,18 @@ def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """The results of independent jobs, run side by side so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few known rows that Spark can read without starting Python tasks."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def map_batches(
-    rows: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions of this package, whether or not the executors have it installed."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
@@ -119,6 +144,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(spark.sparkContext)
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="clickloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -29,6 +29,15 @@ def to_plain(value: Any) -> Any:
     return value
 
 
+def overlay(plain: Any, changes: Any) -> Any:
+    """Plain settings with some entries replaced. A dataclass keeps its other fields unless its type is changed too."""
+    if not (isinstance(plain, dict) and isinstance(changes, dict) and _TYPE_KEY in plain):
+        return changes
+    if changes.get(_TYPE_KEY, plain[_TYPE_KEY]) != plain[_TYPE_KEY]:
+        return changes
+    return plain | {key: overlay(plain.get(key), change) for key, change in changes.items()}
+
+
 def from_plain(value: Any) -> Any:
     """The inverse of :func:`to_plain`; lists come back as tuples."""
     if isinstance(value, list):

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.sources import storage
+from clickloom import storage
 
 _SETTINGS_FILE = "_settings.json"
 

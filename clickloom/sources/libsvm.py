@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.quarantine import PROBLEM, Checked
-from clickloom.sources.lines import read_lines
+from clickloom.sources.lines import scan_lines
 from clickloom.sources.tsv import NUMBER
 
 # Possessive repeats keep the matcher from recursing, however long the line is.
@@ -39,7 +39,7 @@ def count_samples(lines: DataFrame, width: int) -> DataFrame:
 
 def count_folder(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """:func:`count_samples` for the files in a folder that have any line."""
-    return count_samples(read_lines(spark, folder), width)
+    return count_samples(scan_lines(spark, folder), width)
 
 
 def _is_ignored() -> Column:

@@ -1,48 +1,52 @@
-"""Text files as a table of numbered lines, the input of the TSV and LIBSVM parsers."""
+"""Text files as a table of lines, the input of the TSV and LIBSVM parsers."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.operators.lookup import Keyed, lookup
-from clickloom.runtime import checkpoint
-from clickloom.sources import storage
+from clickloom.operators.ordering import sum_before
+from clickloom.runtime import checkpoint, store
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
 
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` (relative to ``folder``) and ``line_text`` of the files at any depth, as a plain scan."""
+    return _scan(spark, folder).select(_relative_path(spark, folder), "line_text")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` (relative to ``folder``), ``line_no`` (from 1) and ``line_text`` of the files at any depth.
+    """:func:`scan_lines` with each line's ``line_no``, counted from 1.
 
     Large files stay split over many tasks, and the line counts of the earlier splits become the offset of the next.
-    Spark may split differently when executors come or go, so a checkpoint pins the splits for both steps.
+    Spark may split differently when executors come or go, so the lines are stored to pin the splits for both steps.
     """
-    root = re.sub(_SCHEME_AND_HOST, "", storage.qualify(spark, folder)).rstrip("/") + "/"
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        "value",
-    )
-    lines = checkpoint(scan)
-    earlier_splits = Window.partitionBy("uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("line_count").over(earlier_splits), F.lit(0))
-    path = F.url_decode(F.replace(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    lines = store(_scan(spark, folder).withColumn("position", F.monotonically_increasing_id()), "lines")
+    offset = sum_before("line_count", ["uri"], ["split_start"]) + 1 - F.col("first_position")
     splits = (
         lines.groupBy("uri", "split_start")
         .agg(F.count("*").alias("line_count"), F.min("position").alias("first_position"))
-        .select(
-            "uri",
-            "split_start",
-            F.substr(path, F.lit(len(root) + 1)).alias("file_path"),
-            (lines_before + 1 - F.col("first_position")).alias("offset"),
-        )
+        .select("uri", "split_start", _relative_path(spark, folder), offset.alias("offset"))
     )
-    return lookup(lines, Keyed(checkpoint(splits), ["uri", "split_start"])).select(
-        "file_path",
-        (F.col("position") + F.col("offset")).alias("line_no"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    numbered = lookup(lines, Keyed(checkpoint(splits), ["uri", "split_start"]))
+    return numbered.selectExpr("file_path", "position + offset AS line_no", "line_text")
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    root = re.sub(_SCHEME_AND_HOST, "", storage.qualify(spark, folder)).rstrip("/") + "/"
+    # A plus sign in a URI's path stands for itself, but url_decode would read it as a space.
+    path = F.url_decode(F.replace(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root) + 1)).alias("file_path")

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Any
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.operators.buckets import Edges
 from clickloom.operators.dictionary import FeatureDictionary
-from clickloom.operators.splits import Edges
 from clickloom.operators.statistics import Statistic
 from clickloom.runtime import small_table
 from clickloom.settings import from_plain, to_plain
 from clickloom.sources.bundle import load_bundle, save_bundle
 
+if TYPE_CHECKING:
+    from clickloom.plans.encoders import Encoder
+
 _ARTIFACT_SCHEMA = "artifact string, field string, entry_no bigint, text_value string, number_value double"
 
 
@@ -29,10 +32,10 @@ class FeatureState:
     means: Statistic = field(default_factory=dict)
     deviations: Statistic = field(default_factory=dict)
     edges: Edges = field(default_factory=dict)
-    fitted_by: Any = None
+    fitted_by: Encoder | None = None
 
     @classmethod
-    def of_numbers(cls, spark: SparkSession, **numbers) -> FeatureState:
+    def of_numbers(cls, spark: SparkSession, **numbers: Statistic | Edges) -> FeatureState:
         """State without a dictionary."""
         return cls(FeatureDictionary.empty(spark), **numbers)
 
@@ -48,6 +51,12 @@ class FeatureState:
         settings = from_plain(stored)
         return cls(FeatureDictionary(settings.pop("fields"), entries), **settings)
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Encode rows just as the training rows were, with the encoder that fitted this state."""
+        if self.fitted_by is None:
+            raise ValueError("this state was not fitted by an encoder")
+        return self.fitted_by.encode(rows, self)
+
     def artifacts(self) -> DataFrame:
         """Everything in the state as one table, for inspection or export to a serving system."""
         rows = [("mean", name, 0, None, value) for name, value in self.means.items()]

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom import storage
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The table as a stream of its files, at most ``files_per_batch`` of them in one micro-batch."""
-    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    """:func:`stream_parquet` for a table that may also be a single file."""
     # The file source takes a single file only when a glob names it.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}.parquet")
+    pattern = name if storage.is_folder(spark, f"{folder}/{name}.parquet") else f"{{{name}}}"
+    return stream_parquet(spark, f"{folder}/{pattern}.parquet", files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """The files that land in a folder, at most ``files_per_batch`` at a time. Those already there give the schema."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def scan_pieces(spark: SparkSession, uri: str) -> int:
     """About how many tasks can share the scan of a file, given as ``DataFrame.inputFiles`` names it."""
     system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
@@ -77,6 +83,12 @@ def arrow_location(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def open_in_task(qualified: str) -> NativeFile:
+    """Open a file from :func:`qualify` for reading at any position."""
+    system, path = arrow_location(qualified)
+    return system.open_input_file(path)
+
+
 def _resolve(spark: SparkSession, path):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

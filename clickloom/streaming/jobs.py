@@ -11,9 +11,9 @@ from clickloom.functions.missing import fill_missing
 from clickloom.models.model import Model
 from clickloom.operators.metrics import summarize, tally
 from clickloom.operators.statistics import label_counts
-from clickloom.plans.predict import predict_shards
-from clickloom.sources.example import Feature
+from clickloom.plans.predict import Predictor, predict_shards
 from clickloom.sources.state import FeatureState
+from clickloom.sources.tfrecord import Feature
 from clickloom.streaming.sinks import append_batches, batch_folder, keep_current
 
 
@@ -24,7 +24,7 @@ def encode_samples(
     state = FeatureState.load(samples.sparkSession, state_folder)
 
     def encode(batch: DataFrame, batch_no: int) -> DataFrame:
-        return state.fitted_by.encode(fill_missing(batch), state).select(*columns)
+        return state.encode(fill_missing(batch)).select(*columns)
 
     return append_batches(samples, folder, encode, every)
 
@@ -36,6 +36,18 @@ def score_samples(
     return append_batches(samples, folder, lambda batch, batch_no: score(batch), every)
 
 
+def predict_rows(
+    rows: DataFrame, predictor_folder: str, keep: Sequence[str], folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Score arriving raw rows with a saved predictor. Rows that it cannot encode go to ``quarantine/``."""
+    predictor = Predictor.load(rows.sparkSession, predictor_folder)
+
+    def predict(batch: DataFrame, batch_no: int) -> DataFrame:
+        return predictor.transform(batch, keep, batch_folder(f"{folder}/quarantine", batch_no))
+
+    return append_batches(rows, folder, predict, every)
+
+
 def predict_records(
     shards: DataFrame, features: Sequence[Feature], model_folder: str, folder: str, every: str | None = None
 ) -> StreamingQuery:

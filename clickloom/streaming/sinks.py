@@ -9,9 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickloom.runtime import scratch_space
+
 _BATCH_COLUMN = "batch_no"
+_SNAPSHOT_COLUMN = "snapshot"
 
 
 def append_batches(
@@ -24,7 +28,8 @@ def append_batches(
     """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        transform(batch, batch_no).write.mode("overwrite").parquet(batch_folder(f"{folder}/table", batch_no))
+        with scratch_space(batch.sparkSession):
+            transform(batch, batch_no).write.mode("overwrite").parquet(batch_folder(f"{folder}/table", batch_no))
 
     return _start(stream.writeStream.foreachBatch(write), folder, every)
 
@@ -32,10 +37,20 @@ def append_batches(
 def keep_current(
     aggregate: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table equal to ``finish`` of a small streaming aggregate. Without a watermark no row is too late."""
+    """Keep the table equal to ``finish`` of a small streaming aggregate. Without a watermark no row is too late.
+
+    The table is a single partition that is overwritten dynamically. Spark then swaps the new rows in only once all
+    of them are written, so a failing micro-batch leaves the earlier ones in place.
+    """
 
     def write(current: DataFrame, batch_no: int) -> None:
-        (finish(current) if finish else current).write.mode("overwrite").parquet(f"{folder}/table")
+        rows = finish(current) if finish else current
+        if batch_no == 0:
+            # There is nothing to protect yet, and only a plain write records the columns of a table without rows.
+            rows.write.mode("overwrite").parquet(f"{folder}/table/{_SNAPSHOT_COLUMN}=current")
+            return
+        writer = rows.withColumn(_SNAPSHOT_COLUMN, F.lit("current")).write.partitionBy(_SNAPSHOT_COLUMN)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/table")
 
     return _start(aggregate.writeStream.outputMode("complete").foreachBatch(write), folder, every)
 
@@ -46,7 +61,7 @@ def batch_folder(table_folder: str, batch_no: int) -> str:
 
 def read_result(spark: SparkSession, folder: str) -> DataFrame:
     """The table of either sink."""
-    return spark.read.parquet(f"{folder}/table").drop(_BATCH_COLUMN)
+    return spark.read.parquet(f"{folder}/table").drop(_BATCH_COLUMN, _SNAPSHOT_COLUMN)
 
 
 def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

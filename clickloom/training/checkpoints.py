@@ -8,10 +8,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.models.model import Model
 from clickloom.runtime import concurrently
 from clickloom.settings import from_plain, to_plain
-from clickloom.sources import storage
 from clickloom.sources.bundle import is_complete, load_bundle, save_bundle
 from clickloom.training.progress import Progress
 

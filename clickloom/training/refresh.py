@@ -10,15 +10,16 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.quoting import double_literal
 from clickloom.models.layers import TrainingPass, sigmoid, sum_by
 from clickloom.models.model import Model
 from clickloom.models.routing import IdTables, in_blocks
 from clickloom.models.scoring import input_arrays, input_columns, input_needs
 from clickloom.models.tensors import Tensor, to_arrow, to_numpy
-from clickloom.runtime import checkpoint
+from clickloom.runtime import checkpoint, scratch_space
 from clickloom.sources.samples import labelled
 from clickloom.training.optimizers import Adam
 
@@ -31,21 +32,23 @@ def refresh_id_table(model: Model, samples: DataFrame, steps: int, optimizer: Ad
     The objective is the mean log loss plus ``l2`` times the sum of squares of the whole table. In each step, every
     task sums its samples' gradients per id, so a frequent id reaches the shuffle once per block of samples.
     """
-    architecture = model.architecture
+    architecture, stored = model.architecture, model.weights.vectors
     (table,) = architecture.tables()
-    blocks = in_blocks(labelled(samples).select(*input_columns(architecture.inputs()), "label"))
-    sample_count = max(blocks.count(), 1)
-    zeros = F.array_repeat(F.lit(0.0), table.width)
-    state = model.weights.vectors.table.where(F.col("tensor") == table.name).select(
-        "row_id", F.col("weights").cast("array<double>"), zeros.alias("mean"), zeros.alias("square")
+    zeros = f"array_repeat(0D, {table.width})"
+    state = stored.table.where(F.col("tensor") == table.name).selectExpr(
+        "row_id", "CAST(weights AS array<double>)", f"{zeros} AS mean", f"{zeros} AS square"
     )
-    for step_no in range(1, steps + 1):
-        vectors = IdTables(state.select(F.lit(table.name).alias("tensor"), "row_id", "weights"))
-        sums = _loss_gradient_sums(replace(model, weights=replace(model.weights, vectors=vectors)), blocks)
-        gradient = F.zip_with(F.coalesce("sums", zeros), "weights", lambda total, w: total / sample_count + 2 * l2 * w)
-        with_gradient = state.join(sums, "row_id", "left").withColumn("gradient", gradient)
-        state = checkpoint(_adam_step(with_gradient, optimizer, step_no))
-        vectors.release()
+    with scratch_space(samples.sparkSession):
+        blocks = in_blocks(labelled(samples).select(*input_columns(architecture.inputs()), "label"))
+        slope = f"total / {max(blocks.count(), 1)} + {double_literal(2 * l2)} * weight"
+        gradient = F.expr(f"zip_with(coalesce(sums, {zeros}), weights, (total, weight) -> {slope})")
+        sizes = None
+        for step_no in range(1, steps + 1):
+            vectors = IdTables(state.select(F.lit(table.name).alias("tensor"), "row_id", "weights"), sizes)
+            sums = _loss_gradient_sums(replace(model, weights=replace(model.weights, vectors=vectors)), blocks)
+            with_gradient = state.join(sums, "row_id", "left").withColumn("gradient", gradient)
+            state, sizes = checkpoint(_adam_step(with_gradient, optimizer, step_no)), vectors.sizes
+            vectors.release()
     return state.select("row_id", "weights")
 
 
@@ -69,19 +72,18 @@ def _loss_gradient_sums(model: Model, blocks: DataFrame) -> DataFrame:
 
     schema = "row_id bigint, sums array<double>"
     per_block = model.weights.vectors.map_samples(blocks, input_needs([table]), block_sums, schema)
-    totals = F.array(*[F.sum(F.col("sums")[place]) for place in range(table.width)])
-    return per_block.groupBy("row_id").agg(totals.alias("sums"))
+    totals = ", ".join(f"sum(sums[{place}])" for place in range(table.width))
+    return per_block.groupBy("row_id").agg(F.expr(f"array({totals}) AS sums"))
 
 
 def _adam_step(state: DataFrame, adam: Adam, step_no: int) -> DataFrame:
-    def fall(mean: Column, square: Column) -> Column:
-        spread = F.sqrt(square / (1 - adam.beta2**step_no)) + adam.epsilon
-        return adam.rate_at(step_no) * (mean / (1 - adam.beta1**step_no)) / spread
-
-    moved = state.select(
+    rate, beta1, beta2, epsilon = map(double_literal, (adam.rate_at(step_no), adam.beta1, adam.beta2, adam.epsilon))
+    fall = f"{rate} * (m / (1 - pow({beta1}, {step_no}))) / (sqrt(v / (1 - pow({beta2}, {step_no}))) + {epsilon})"
+    moved = state.selectExpr(
         "row_id",
         "weights",
-        F.zip_with("mean", "gradient", lambda m, g: adam.beta1 * m + (1 - adam.beta1) * g).alias("mean"),
-        F.zip_with("square", "gradient", lambda v, g: adam.beta2 * v + (1 - adam.beta2) * g * g).alias("square"),
+        f"zip_with(mean, gradient, (m, g) -> {beta1} * m + (1 - {beta1}) * g) AS mean",
+        f"zip_with(square, gradient, (v, g) -> {beta2} * v + (1 - {beta2}) * g * g) AS square",
     )
-    return moved.withColumn("weights", F.zip_with("weights", F.zip_with("mean", "square", fall), lambda w, by: w - by))
+    falls = f"zip_with(mean, square, (m, v) -> {fall})"
+    return moved.withColumn("weights", F.expr(f"zip_with(weights, {falls}, (weight, fall) -> weight - fall)"))

@@ -1,11 +1,8 @@
-"""Distributed training by iterative parameter mixing (McDonald et al. 2010; Zinkevich et al. 2010).
+"""The training loop: epochs, validation, early stopping, exports and resuming.
 
-One Spark job per mini-batch would spend all its time on scheduling. Instead the samples are cut into slices, and each
-epoch deals every slice anew into shards of bounded size. The shards of a slice start from the same weights, take
-mini-batch steps side by side, and emit the rows that they changed. A ``groupBy`` averages those into the next weights.
-
-Each merge is written to the model folder with its optimizer state. That cuts the lineage, so a lost executor costs
-one slice at most, and it is where a stopped run resumes.
+The steps themselves are taken by parameter mixing (see ``mixing``). Each merge is written to the model folder with
+its optimizer state. That cuts the lineage, so a lost executor costs one slice at most, and it is where a stopped run
+resumes.
 """
 
 from __future__ import annotations
@@ -16,27 +13,21 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.models.architecture import Architecture
 from clickloom.models.model import Model, epoch_folder
-from clickloom.models.routing import BLOCK
-from clickloom.models.scoring import input_arrays, input_columns, input_needs
-from clickloom.models.tensors import TABLE_SCHEMA, Tensor, table_from_tensors, to_numpy
+from clickloom.models.routing import in_blocks
+from clickloom.models.scoring import input_columns, predict_inputs
 from clickloom.models.weights import Weights
 from clickloom.operators.metrics import binary_report
-from clickloom.runtime import checkpoint, small_table, work_folder
+from clickloom.runtime import concurrently, scratch_space, small_table
 from clickloom.settings import to_plain
-from clickloom.sources import storage
 from clickloom.sources.samples import labelled
-from clickloom.training.checkpoints import LOSS_TENSOR, Checkpoints
+from clickloom.training.checkpoints import Checkpoints
+from clickloom.training.mixing import cut_slices, stage_samples, train_slice
 from clickloom.training.options import TrainingOptions
 from clickloom.training.progress import Layout, Progress
-from clickloom.training.shard import ShardTrainer
 
 _CURVE_SCHEMA = "epoch_no int, train_loss double, test_loss double, test_auc double, is_best boolean"
 
@@ -52,6 +43,7 @@ class Fit:
     progress: Progress
 
     def learning_curve(self, spark: SparkSession) -> DataFrame:
+        """One row per epoch with its losses, its ROC area and whether its model is the one that was kept."""
         best = self.progress.best_epoch_no
         rows = [
             (e.epoch_no, e.train_loss, e.metrics.get("log_loss"), e.metrics.get("auc_roc"), e.epoch_no == best)
@@ -72,123 +64,77 @@ def fit(
     """Train a fresh architecture or warm-start a model, resuming from ``model_folder`` if a run has stopped there.
 
     Args:
-        validation: scored after every epoch and never learned from; pass a stored or checkpointed table.
+        train: the samples to learn from; those without label 0 or 1 are ignored.
+        validation: scored after every epoch and never learned from.
+        model_folder: gets ``checkpoints/``, and an ``epoch-<no>/`` for each exported model.
         key: columns that identify a sample. With them, the result does not depend on how the input is partitioned.
         extra_metrics: named aggregates over ``label`` and ``probability`` to report, or to watch.
     """
     if options.watch and validation is None:
         raise ValueError("watching a metric needs validation samples")
-    architecture = start.architecture if isinstance(start, Model) else start
-    draw = F.xxhash64(F.lit(options.seed), *(key or [F.monotonically_increasing_id()])).alias("draw")
-    samples = checkpoint(labelled(train).select(*input_columns(architecture.inputs()), "label", draw))
-    checkpoints = Checkpoints(train.sparkSession, model_folder)
-    model, progress = _starting_point(start, architecture, samples, checkpoints, options)
-    slices = _cut_slices(samples, progress.layout.slices)
-
-    while not progress.is_finished(options):
-        order = random.Random(f"{options.seed}/{progress.epoch_no}").sample(slices, len(slices))
-        for part in order[len(progress.slice_losses) :]:
-            outgrown = model
-            model, progress = checkpoints.save(_train_slice(model, part, progress, options), model, progress)
-            if outgrown is not start:
-                outgrown.weights.vectors.release()
-        progress = progress.after_epoch(_validate(model, validation, extra_metrics), options.watch)
-        epoch = progress.history[-1]
-        log.info("epoch %d: training loss %.5f, validation %s", epoch.epoch_no, epoch.train_loss, epoch.metrics)
-        if options.export_every_epoch or (epoch.improved if options.watch else progress.is_finished(options)):
-            model.export(model_folder, epoch.epoch_no)
+    spark, checkpoints = train.sparkSession, Checkpoints(train.sparkSession, model_folder)
+    inputs = input_columns(_architecture_of(start).inputs())
+
+    with scratch_space(spark):
+        samples, held_out = concurrently(
+            spark,
+            lambda: stage_samples(labelled(train), inputs, key, options.seed),
+            lambda: None if validation is None else in_blocks(labelled(validation).select("label", *inputs)),
+        )
+        model, progress = _starting_point(start, samples, checkpoints, options)
+        slices = cut_slices(samples, progress.layout)
+
+        while not progress.is_finished(options):
+            order = random.Random(f"{options.seed}/{progress.epoch_no}").sample(slices, len(slices))
+            for part in order[len(progress.slice_losses) :]:
+                outgrown = model
+                model, progress = checkpoints.save(train_slice(model, part, progress, options), model, progress)
+                _release(outgrown, unless=start)
+            progress = progress.after_epoch(_validate(model, held_out, extra_metrics), options.watch)
+            epoch = progress.history[-1]
+            log.info("epoch %d: training loss %.5f, validation %s", epoch.epoch_no, epoch.train_loss, epoch.metrics)
+            if options.export_every_epoch or (epoch.improved if options.watch else progress.is_finished(options)):
+                model.export(model_folder, epoch.epoch_no)
 
     if not progress.history:
         model.export(model_folder, 0)
+    _release(model, unless=start)
     folder = epoch_folder(model_folder, progress.best_epoch_no)
-    return Fit(Model.load(train.sparkSession, folder), folder, progress)
-
+    return Fit(Model.load(spark, folder), folder, progress)
 
-def merge_rows(earlier: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each row as the mean of the shards' versions of it, or as it was if no shard changed it.
 
-    A shard emits a row at most once, so however frequent an id is, its group is no larger than the worker count.
-    """
-    versions = changed.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-    numbers = F.concat("weights", F.coalesce("moments", F.array().cast("array<float>")))
-    grouped = versions.groupBy("tensor", "row_id").agg(
-        F.collect_list(F.when(F.col("is_new"), numbers)).alias("new"),
-        F.first(numbers).alias("any"),
-        F.first(F.size("weights")).alias("width"),
-    )
-    new, count, width = F.col("new"), F.size("new"), F.col("width")
-    total = F.aggregate(F.slice(new, 2, count - 1), new[0].cast("array<double>"), _add_entries)
-    mean = F.transform(total, lambda value: (value / count).cast("float"))
-    merged = F.when(count == 0, F.col("any")).when(count == 1, new[0]).otherwise(mean)
-    return grouped.select("tensor", "row_id", width, merged.alias("merged")).select(
-        "tensor",
-        "row_id",
-        F.slice("merged", 1, width).alias("weights"),
-        F.slice("merged", width + 1, F.size("merged") - width).alias("moments"),
-    )
-
-
-def _add_entries(sums: Column, numbers: Column) -> Column:
-    return F.zip_with(sums, numbers, lambda total, number: total + number)
+def _architecture_of(start: Architecture | Model) -> Architecture:
+    return start.architecture if isinstance(start, Model) else start
 
 
 def _starting_point(
-    start: Architecture | Model,
-    architecture: Architecture,
-    samples: DataFrame,
-    checkpoints: Checkpoints,
-    options: TrainingOptions,
+    start: Architecture | Model, samples: DataFrame, checkpoints: Checkpoints, options: TrainingOptions
 ) -> tuple[Model, Progress]:
-    spark = samples.sparkSession
-    sample_count, clicks = samples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    spark, architecture = samples.sparkSession, _architecture_of(start)
+    sample_count, clicks = samples.selectExpr("count(*)", "count_if(label = 1)").first()
     if resumed := checkpoints.latest():
         model, progress = resumed
         if to_plain(model.architecture) != to_plain(architecture) or progress.layout.sample_count != sample_count:
             raise ValueError("the model folder holds a run with another model or other samples; use a new folder")
         return resumed
     progress = Progress(Layout.choose(sample_count, options, spark.sparkContext.defaultParallelism))
+    log.info("training on %s", progress.layout)
     if isinstance(start, Model):
         return start, progress
     base_logit = math.log((clicks + 1) / (sample_count - clicks + 1))
     return Model(architecture, Weights.fresh(spark, architecture, options.seed, base_logit)), progress
 
 
-def _cut_slices(samples: DataFrame, count: int) -> list[DataFrame]:
-    """Random parts of the samples, stored apart so that reading one does not scan the others."""
-    if count == 1:
-        return [samples]
-    spark = samples.sparkSession
-    folder = work_folder(spark, "slices")
-    numbered = samples.withColumn("slice_no", F.pmod("draw", F.lit(count)))
-    numbered.hint("rebalance", "slice_no").write.partitionBy("slice_no").parquet(folder)
-    names = [name for name in storage.children(spark, folder) if name.startswith("slice_no=")]
-    return [spark.read.schema(samples.schema).parquet(f"{folder}/{name}") for name in names]
-
-
-def _train_slice(model: Model, samples: DataFrame, progress: Progress, options: TrainingOptions) -> DataFrame:
-    """The weight table after all shards of a slice have trained from ``model``."""
-    layout, weights = progress.layout, model.weights
-    steps_before = progress.merges * layout.steps
-    trainer = ShardTrainer(model.architecture, weights.networks, weights.dense, options, steps_before, layout.steps)
-
-    def train_shard(shard: pa.Table, vectors: Mapping[str, Tensor]) -> pa.Table:
-        shard = shard.take(np.argsort(to_numpy(shard["draw"])))
-        changed, loss = trainer.train(shard[BLOCK][0].as_py(), input_arrays(shard), to_numpy(shard["label"]), vectors)
-        return table_from_tensors(changed | {LOSS_TENSOR: Tensor.of([loss])})
-
-    shards = (
-        samples.withColumn("draw", F.xxhash64("draw", F.lit(f"epoch {progress.epoch_no}")))
-        .withColumn(BLOCK, F.pmod("draw", F.lit(layout.shards)).cast("int"))
-        .repartitionById(layout.shards, BLOCK)
-    )
-    needs = input_needs(model.architecture.tables())
-    changed = weights.vectors.map_blocks(shards, needs, train_shard, from_arrow_schema(TABLE_SCHEMA))
-    return merge_rows(weights.vectors.table, changed)
-
-
 def _validate(
-    model: Model, validation: DataFrame | None, extra_metrics: Mapping[str, Column] | None
+    model: Model, held_out: DataFrame | None, extra_metrics: Mapping[str, Column] | None
 ) -> dict[str, float | None]:
-    if validation is None:
+    if held_out is None:
         return {}
-    return binary_report(model.transform(labelled(validation), ["label"]), extra=extra_metrics).first().asDict()
+    scores = predict_inputs(held_out, ["label"], model.weights, {"probability": model.architecture})
+    return binary_report(scores, extra=extra_metrics).first().asDict()
+
+
+def _release(model: Model, unless: Architecture | Model) -> None:
+    """Free a model's broadcast, unless it is the caller's, who may still have results planned with it."""
+    if model is not unless:
+        model.weights.vectors.release()

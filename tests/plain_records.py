@@ -9,7 +9,7 @@ from functools import cache
 from google.protobuf import descriptor_pb2, message_factory, text_format
 from google.protobuf.message import DecodeError
 
-from clickloom.sources.example import Feature
+from clickloom.sources.tfrecord import Feature
 
 _SCHEMA = """
 name: "example.proto" syntax: "proto3"

@@ -10,11 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
-from clickloom.functions.buckets import edges_reached
 from clickloom.functions.hashing import cross_text
 from clickloom.functions.missing import fill_missing
 from clickloom.functions.vectors import with_dense_vector
-from clickloom.operators import encoding, splits, statistics
+from clickloom.operators import buckets, encoding, splits, statistics
 from clickloom.operators.batches import epoch_batches
 from clickloom.operators.dictionary import FeatureDictionary
 from clickloom.operators.vocabulary import estimate_id_counts, vocabulary
@@ -50,7 +49,8 @@ def test_scaling_agrees_with_the_standard_scaler(table):
 
 @pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 51])
 def test_binary_search_counts_the_edges_reached(count, spark):
-    found = spark.range(-2, 2 * count + 2).select("id", edges_reached(F.col("id") / 2, range(count)))
+    halves = spark.range(-2, 2 * count + 2).withColumn("half", F.col("id") / 2)
+    found = buckets.count_edges_reached(halves, {"half": range(count)})
     assert all(reached == sum(edge <= value / 2 for edge in range(count)) for value, reached in found.collect())
 
 
@@ -58,7 +58,7 @@ def test_bucketize_agrees_with_the_bucketizer_and_rejects_overflow(table):
     edges = [-999.0, 0.0, 5.0, 10.0]
     rows = table("x double", *[(x,) for x in (-999.0, -3.0, 0.0, 5.0, 7.0, 10.0, math.nan, None)])
     theirs = Bucketizer(splits=edges, inputCol="x", outputCol="bucket", handleInvalid="skip").transform(rows)
-    checked = splits.bucketize(rows.union(table("x double", (10.5,))), {"x": edges})
+    checked = buckets.bucketize(rows.union(table("x double", (10.5,))), {"x": edges})
     assert_same_rows(checked.rows, theirs.collect())
     assert_same_rows(checked.rejects, [(10.5, "x lies above its last edge")])
 

@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickloom.sources.example import UNPARSABLE, Feature, decode_examples, encode_examples
-from clickloom.sources.framing import DamagedFile, crc32c, frame, read_frames
+from clickloom.sources.tfrecord.example import UNPARSABLE, Feature, decode_examples, encode_examples
+from clickloom.sources.tfrecord.framing import DamagedFile, crc32c, frame, read_frames
 from tests.helpers import assert_same_rows
 from tests.plain_records import framed, parse, serialize
 

@@ -13,7 +13,7 @@ from clickloom.plans.predict import predict_folder
 from clickloom.queries import files, rides, scoring, streams
 from clickloom.queries.stored import stored_model
 from clickloom.sources import tfrecord
-from clickloom.sources.example import Feature
+from clickloom.sources.tfrecord import Feature
 from tests.helpers import assert_same_rows
 from tests.plain_records import framed, parse, payloads_of, serialize
 

@@ -11,6 +11,7 @@ from clickloom.models import DeepFM, Model
 from clickloom.operators.metrics import auc_roc
 from clickloom.training import trainer
 from clickloom.training.checkpoints import Checkpoints
+from clickloom.training.mixing import merge_rows
 from clickloom.training.optimizers import Adam, GradientDescent
 from clickloom.training.options import TrainingOptions, Watch
 from clickloom.training.progress import Layout, Progress
@@ -126,7 +127,7 @@ def test_an_id_beyond_the_dictionary_is_an_error(test, sliced_fit):
 def test_merging_averages_changed_rows_and_keeps_the_others(table):
     earlier = table("tensor string, row_id bigint, weights array<float>", ("t", 1, [9.0]), ("t", 2, [7.0]))
     changed = table(f"{earlier.schema.toDDL()}, moments array<float>", *[("t", 1, [w], [w, 0.0]) for w in (1.0, 2.0)])
-    assert_same_rows(trainer.merge_rows(earlier, changed), [("t", 1, [1.5], [1.5, 0.0]), ("t", 2, [7.0], [])])
+    assert_same_rows(merge_rows(earlier, changed), [("t", 1, [1.5], [1.5, 0.0]), ("t", 2, [7.0], [])])
 
 
 @pytest.mark.parametrize("sample_count", [1, 10**4, 10**7, 10**11])
