@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.models.architecture import Architecture
+from clickloom.models.routing import IdTables
 from clickloom.models.scoring import predict
 from clickloom.models.weights import Weights
 from clickloom.settings import from_plain, to_plain
@@ -17,6 +18,8 @@ from clickloom.sources.bundle import load_bundle, save_bundle
 
 @dataclass(frozen=True)
 class Model:
+    """Saved, a model is a Parquet table of its weights with a JSON file of its architecture and layer settings."""
+
     architecture: Architecture
     weights: Weights
 
@@ -27,6 +30,14 @@ class Model:
         kept = samples.columns if keep is None else keep
         return predict(samples, kept, self.weights, {output: self.architecture})
 
+    def with_sizes(self, sizes: Mapping[str, int]) -> Model:
+        """This model with the already measured bytes of its tensors, which decide what may be broadcast."""
+        own = {entry.name: sizes[entry.name] for entry in self.architecture.tables() if entry.name in sizes}
+        return self.with_id_tables(IdTables(self.weights.vectors.table, own))
+
+    def with_id_tables(self, vectors: IdTables) -> Model:
+        return replace(self, weights=replace(self.weights, vectors=vectors))
+
     def describe(self) -> dict[str, Any]:
         """The architecture and layer settings, ready for JSON."""
         return to_plain({"architecture": self.architecture, "networks": dict(self.weights.networks)})
@@ -43,6 +54,7 @@ class Model:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:
+        """Read a saved model. A missing or half-written one raises FileNotFoundError."""
         return cls.from_bundle(*load_bundle(spark, folder))
 
     @classmethod

@@ -16,7 +16,7 @@ from clickloom.runtime import concurrently
 
 BROADCAST_SETTING = "spark.clickloom.broadcastBytes"
 HOT_KEY_SETTING = "spark.clickloom.rowsPerKey"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 DEFAULT_ROWS_PER_KEY = 250_000
 
 # Bounds the broadcast list of salted keys. Keys beyond it are joined unsalted, with the same result.

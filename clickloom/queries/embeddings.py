@@ -17,7 +17,10 @@ from clickloom.sources.tables import read_table
 
 
 def assemble_wide_deep_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sparse wide input and the dense deep input of the wide-and-deep model, from raw impressions."""
+    """The sparse wide input and the dense deep input of the wide-and-deep model, from raw impressions.
+
+    ``wide_ids`` lists the places that hold a one; ``deep_input`` is the scaled amount and the place's embedding.
+    """
     rows = WideDeepFeatures.load(spark, sf_dir).encode(spread(read_table(spark, sf_dir, "impressions")))
     vectors = stored_vectors(spark, sf_dir, [entry.tensor for entry in WIDE_DEEP.embedded])
     return WIDE_DEEP.assemble(rows, vectors).select("trace_id", "wide_ids", "deep_input")
@@ -30,14 +33,20 @@ def assemble_wide_din_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embedding_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every impression with the stored vectors of its goods and category, and the goods' bias."""
+    """Every impression with the stored vectors of its goods and category, and the goods' bias.
+
+    A null id and an id without a row give zeros, so no impression is lost.
+    """
     rows = read_table(spark, sf_dir, "impressions").select("trace_id", "goods_id", "cate_id")
     found = _with_din_vectors(rows, sf_dir, "goods_bias")
     return found.select(*rows.columns, "goods_vector", "cate_vector", "goods_bias")
 
 
 def sequence_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The joined goods and category vector of each candidate and of each real place of its history."""
+    """The joined goods and category vector of each candidate and of each real place of its history.
+
+    Position 0 is the candidate. Candidates and histories share their tables, so that they can be compared.
+    """
     histories = {part.candidate: part.history for part in (DIN.item, DIN.category)}
     positions = embeddings.sequence_positions(_samples(spark, sf_dir), ["sample_id"], histories)
     embedded = F.concat("goods_vector", "cate_vector").alias("embedded")
@@ -45,13 +54,19 @@ def sequence_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def masked_sum_pool(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each sample's clicked goods summed into one vector, leaving out padding."""
+    """Each sample's clicked goods summed into one vector, leaving out padding.
+
+    This is the plain pooling that attention replaces: it is the same whatever the candidate.
+    """
     vectors = read_table(spark, sf_dir, "goods_vectors").select("goods_id", "din_vector").toDF("id", "vector")
     return embeddings.masked_sum_pool(_samples(spark, sf_dir), "sample_id", "hist_goods", vectors, DIN.item.width)
 
 
 def fm_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored factorization machine's linear and pairwise term for every sample."""
+    """The stored factorization machine's linear and pairwise term for every sample.
+
+    The pairwise term sums the dot products of all pairs of fields, without ever forming those pairs.
+    """
     stored = read_table(spark, sf_dir, "feature_vectors").select("feature_id", "fm_weight", "fm_vector")
     vectors = stored.toDF("id", "weight", "vector")
     return embeddings.fm_terms(_samples(spark, sf_dir), "sample_id", vectors, DEEPFM.width)
@@ -64,13 +79,19 @@ def weighted_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def attention_softmax(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each clicked history pooled with softmax weights that depend on the candidate."""
+    """Each clicked history pooled with softmax weights that depend on the candidate.
+
+    The weights of the real places sum to 1. Padding gets none, and an empty history pools to zeros.
+    """
     weights = stored_weights(spark, sf_dir, [DIN.item.tensor, DIN.category.tensor], ["din_attention"])
     return scoring.softmax_attention(_samples(spark, sf_dir), ["sample_id"], weights, DIN)
 
 
 def attention_sigmoid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each clicked goods history pooled with independent sigmoid gates, followed by the candidate."""
+    """Each clicked goods history pooled with independent sigmoid gates, followed by the candidate.
+
+    The gates are not normalised, so a long history of related goods pools to a stronger vector than a short one.
+    """
     pooled = _gated_interests(spark, sf_dir, replace(WIDE_DIN, interests=WIDE_DIN.interests[:1]), with_gates=True)
     return pooled.select("sample_id", "gates", F.col("interests").alias("interest"))
 

@@ -21,12 +21,18 @@ def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def auc_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """ROC area by rectangles over 1,000 thresholds."""
+    """ROC area by rectangles over 1,000 thresholds.
+
+    Ties earn nothing, so a run that scores a constant gets 0 and stands out.
+    """
     return metrics.auc_grid(_scores(spark, sf_dir), PER_EPOCH)
 
 
 def auc_roc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """ROC area by trapezoids over 200 thresholds."""
+    """ROC area by trapezoids over 200 thresholds.
+
+    Ties earn a half. This is the area that the trainer reports and watches.
+    """
     return metrics.auc_roc(_scores(spark, sf_dir), PER_EPOCH)
 
 
@@ -46,17 +52,26 @@ def mean_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ranking_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Log loss inflated by how far positives score below the best-scoring negative."""
+    """Log loss inflated by how far positives score below the best-scoring negative.
+
+    It prefers, of two equally well calibrated runs, the one that ranks clicks above the rest.
+    """
     return metrics.ranking_log_loss(_scores(spark, sf_dir), PER_EPOCH)
 
 
 def binary_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The evaluation summary that a trainer reports after each epoch."""
+    """The evaluation summary that a trainer reports after each epoch.
+
+    It has the loss, accuracy beside its baseline, precision, recall, two areas, and the mean label and score.
+    """
     return metrics.binary_report(_scores(spark, sf_dir), PER_EPOCH).drop("row_count", "positives", "negatives", "mse")
 
 
 def best_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each run should have stopped with a patience of two epochs, and which checkpoint to keep."""
+    """Where each run should have stopped with a patience of two epochs, and which checkpoint to keep.
+
+    Epochs are compared by their ROC area over 1,000 thresholds; those that lack a class are skipped.
+    """
     return metrics.best_epoch(auc_grid(spark, sf_dir), ["run_name"], "auc", patience=2)
 
 

@@ -13,6 +13,7 @@ from clickloom.functions.onehot import onehot_by_value
 from clickloom.operators import batches, buckets, encoding, splits, statistics
 from clickloom.operators import vocabulary as vocabularies
 from clickloom.operators.dictionary import FeatureDictionary
+from clickloom.plans.encoders import ScaledIndexEncoder
 from clickloom.queries import rides
 from clickloom.queries.rides import training_impressions
 from clickloom.queries.stored import with_wide_defaults
@@ -20,28 +21,40 @@ from clickloom.runtime import spread, work_folder
 from clickloom.sources.samples import scan_samples, split_by_days
 from clickloom.sources.state import FeatureState
 from clickloom.sources.tables import read_table
-from clickloom.spec import Cross
+from clickloom.spec import Cross, FeatureSpec
 
 
 def sample_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The declared columns of the training days with missing numbers marked, as every preparation job begins."""
+    """The declared columns of the training days with missing numbers marked, as every preparation job begins.
+
+    Null and NaN become -999 in every numeric column, because sample files cannot hold them. Text is untouched.
+    """
     query = "SELECT * FROM {impressions} WHERE dt BETWEEN :start_date AND :end_date"
     columns = ["trace_id", "dt", "label", "passenger_id", *rides.CONTEXT, *rides.CANDIDATES, *rides.VARYING]
     return scan_samples(spark, query, columns, rides.TRAIN_DAYS, impressions=read_table(spark, sf_dir, "impressions"))
 
 
 def label_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The class balance of the train and the test set."""
+    """The class balance of the train and the test set.
+
+    Unknown labels are counted as -999, so a set's counts add up to its size.
+    """
     return statistics.label_counts(split_by_days(read_table(spark, sf_dir, "impressions"), rides.SETS), ["sample_set"])
 
 
 def feature_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mean, deviation and range of every continuous feature on the training days."""
+    """Mean, deviation and range of every continuous feature on the training days.
+
+    These are the numbers that scaling, imputation and equal-width buckets are fitted from.
+    """
     return statistics.feature_stats(training_impressions(spark, sf_dir), rides.CONTINUOUS)
 
 
 def impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train and test rows with the saved training mean in place of missing continuous values."""
+    """Train and test rows with the saved training mean in place of missing continuous values.
+
+    The mean counts missing values as 0, and test rows never influence it.
+    """
     fields, folder = (*rides.VARYING, "wait_time"), work_folder(spark, "means")
     impressions = read_table(spark, sf_dir, "impressions")
     means = statistics.fit_means(impressions.where(rides.TRAIN_DAYS.condition()), fields)
@@ -50,24 +63,46 @@ def impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     return statistics.impute_mean(rows, FeatureState.load(spark, folder).means)
 
 
+def scale_std(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every impression's continuous features divided by their deviation on the training days.
+
+    Nothing is centred, so a missing value, which counts as 0, stays 0. The inputs stay as ``<field>_original``.
+    """
+    impressions = read_table(spark, sf_dir, "impressions")
+    deviations = statistics.fit_deviations(impressions.where(rides.TRAIN_DAYS.condition()), rides.CONTINUOUS)
+    return statistics.scale(fill_missing(impressions.select("trace_id", "dt", *rides.CONTINUOUS)), deviations)
+
+
 def equal_width_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Equal-width bucket edges of the continuous features that vary on the training days."""
+    """Equal-width bucket edges of the continuous features that vary on the training days.
+
+    A rate gets 10 bins and anything else 50, between a bucket for missing values and one for overflow.
+    """
     return splits.equal_width_splits(training_impressions(spark, sf_dir), rides.CONTINUOUS)
 
 
 def quantile_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges of 20 buckets of about equal frequency for every continuous feature."""
+    """Edges of 20 buckets of about equal frequency for every continuous feature.
+
+    They suit skewed features, which would leave most equal-width buckets empty. Ranks may be off by 1%.
+    """
     return splits.quantile_splits(spread(training_impressions(spark, sf_dir)), rides.CONTINUOUS)
 
 
 def quantile_splits_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact 20-quantile edges, with missing values included and without them."""
+    """Exact 20-quantile edges, with missing values included and without them.
+
+    Unlike sketched edges, these come out the same on every run.
+    """
     rows = training_impressions(spark, sf_dir)
     return splits.exact_quantile_splits(rows, rides.CONTINUOUS, with_missing=(True, False))
 
 
 def bucketize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Buckets of three continuous features under given edges. Values above the last edge are reported."""
+    """Buckets of three continuous features under given edges.
+
+    Rows with a null or NaN are skipped, and those with a value above the last edge are quarantined.
+    """
     edges = {
         "amount": (-999, 0, 10, 20, 50, 100, math.inf),
         "click_rate": (-999, 0, 0.25, 0.5, 0.75, 1),
@@ -85,25 +120,46 @@ def bucket_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The distinct training values of every categorical feature, with their frequencies."""
+    """The distinct training values of every categorical feature, with their frequencies.
+
+    Text is compared exactly, and no value is dropped for being rare.
+    """
     return vocabularies.vocabulary(training_impressions(spark, sf_dir), rides.CATEGORICAL)
 
 
 def feature_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One dense global id for every field value, as saved."""
+    """One dense global id for every field value, as saved.
+
+    A sparse field ends with an id for unknown values, and a continuous field takes a single id. The ids are the row
+    numbers of an index/value model's embedding table.
+    """
     folder = work_folder(spark, "dictionary")
     fitted = FeatureDictionary.fit(training_impressions(spark, sf_dir), rides.CATEGORICAL, rides.CONTINUOUS)
     FeatureState(fitted).save(folder)
     return FeatureState.load(spark, folder).dictionary.entries.drop("entry_no")
 
 
+def encode_index_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every impression as an index/value sample, with the passenger as one more sparse field.
+
+    The passengers grow with the data, so this is the encoding for a dictionary that outgrows any broadcast.
+    """
+    spec = FeatureSpec(continuous=rides.CONTINUOUS, categorical=rides.CATEGORICAL)
+    state = ScaledIndexEncoder(spec).fit_and_save(training_impressions(spark, sf_dir), work_folder(spark, "state"))
+    encoded = state.encode(fill_missing(read_table(spark, sf_dir, "impressions")))
+    return encoded.select("trace_id", "feature_index", "feature_value", "label")
+
+
 def feature_size_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many ids each sparse field needs, to size tables and choose what to hash."""
     return vocabularies.estimate_id_counts(training_impressions(spark, sf_dir), rides.CATEGORICAL)
 
 
 def unknown_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Day by day, how many later rows fall into each field's unknown id, to tell when to refit the dictionary."""
+    """Day by day, how many later rows fall into each field's unknown id, to tell when to refit the dictionary.
+
+    ``new_value_count`` tells many new values from a few frequent ones.
+    """
     impressions = read_table(spark, sf_dir, "impressions")
     known = vocabularies.vocabulary(impressions.where(rides.TRAIN_DAYS.condition()), rides.CATEGORICAL)
     later = impressions.where(F.col("dt") > rides.TRAIN_DAYS.end)
@@ -111,20 +167,29 @@ def unknown_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def vocab_table_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each impression's place looked up in the stored vocabulary."""
+    """Each impression's place looked up in the stored vocabulary.
+
+    A name that stands on several lines counts with its lowest id, and an unlisted place gets -1.
+    """
     rows = read_table(spark, sf_dir, "impressions").select("trace_id", "poi")
     places = vocabularies.lowest_ids(read_table(spark, sf_dir, "poi_vocabulary"), "poi")
     return vocabularies.index_values(rows, places).select("trace_id", "poi", "poi_id")
 
 
 def hash_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Passenger and place hashed into a fixed number of slots that every run agrees on."""
+    """Passenger and place hashed into a fixed number of slots that every run agrees on.
+
+    Hashing needs no vocabulary, so it also serves values that first occur after training.
+    """
     rows = fill_missing(read_table(spark, sf_dir, "impressions").select("trace_id", "passenger_id", "poi"))
     return encoding.hash_features(rows, {"passenger_id": 1_000_000, "poi": 600_000})
 
 
 def cross_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three hashed crosses of two features each."""
+    """Three hashed crosses of two features each.
+
+    A cross lets a linear model give a combination of values its own weight.
+    """
     crosses = [
         Cross(("day_of_week", "poi"), 5000),
         Cross(("age_level", "gender"), 100),
@@ -143,14 +208,20 @@ def wide_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def history_pad(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The four text histories as fixed-length id lists with their lengths. Rows with bad tokens are reported."""
+    """The four text histories as lists of their latest 20 ids, left-padded with 0, with their true lengths.
+
+    A history with a token that is no id becomes null, and its row is also written to the quarantine.
+    """
     rows = spread(read_table(spark, sf_dir, "impressions").select("trace_id", *rides.HISTORIES))
     padded = encoding.pad_histories(rows, rides.HISTORIES, rides.HISTORY_LENGTH, keep_unreadable=True)
     return padded.quarantine(work_folder(spark, "quarantine"))
 
 
 def onehot_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gender and weekday one-hot by value, and age by index. Ages out of range are reported."""
+    """Gender and weekday one-hot by value, and age by index.
+
+    An age out of range gets null instead of wrapping around, and its row is also written to the quarantine.
+    """
     rows = read_table(spark, sf_dir, "impressions").select("trace_id", "gender", "day_of_week", "age_level")
     return (
         encoding.onehot_index(rows, "age_level", "age_onehot", width=6, first_index=1)
@@ -174,6 +245,9 @@ def pack_dense_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def epoch_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training samples spread over 100 shards, and reshuffled into batches of 1,024 for each of three epochs."""
+    """The training samples spread over 100 shards, and reshuffled into batches of 1,024 for each of three epochs.
+
+    The schedule depends only on the seed and the sample ids, so an outside trainer can repeat a run exactly.
+    """
     train = read_table(spark, sf_dir, "encoded_samples").where(F.col("sample_set") == "train")
     return batches.epoch_batches(train, "sample_id", epochs=3, shards=100, batch_size=1024, seed=1234)

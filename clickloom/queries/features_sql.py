@@ -18,6 +18,7 @@ from clickloom.queries.shared_sql import (
     observed,
     padded,
     readable,
+    scaled,
     slot,
     text_or_zero,
     zeroed,
@@ -135,3 +136,30 @@ SELECT sample_id, d AS dense_features, d[1] AS order_cnt, d[2] AS age_level, d[3
 FROM (SELECT sample_id,
              [if(v = -999, 0, v) FOR v IN list_concat([order_cnt, age_level, gender]::DOUBLE[], continuous_value)] AS d
       FROM encoded_samples)"""
+
+SCALE_STD = f"""
+SELECT trace_id, dt, {each(lambda name: f"{filled(name)} AS {name}_original", CONTINUOUS)},
+       {each(lambda name: f"{scaled(name)} AS {name}", CONTINUOUS)}
+FROM impressions"""
+
+
+def _closing_id(name: str) -> str:
+    return f"(SELECT feature_id FROM ids WHERE field = '{name}' AND field_value IS NULL)"
+
+
+def sparse_id(name: str) -> str:
+    """The id of a row's value in the dictionary ``ids``, or its field's unknown id."""
+    known = f"(SELECT feature_id FROM ids WHERE field = '{name}' AND field_value = {as_text(name)})"
+    return f"coalesce({known}, {_closing_id(name)})"
+
+
+def scaled_index_values(source: str, keep: str, value_type: str, sparse: tuple[str, ...] = SPARSE) -> str:
+    return f"""
+WITH ids AS MATERIALIZED ({dictionary(sparse, CONTINUOUS)})
+SELECT {keep}, [{each(sparse_id, sparse)}, {each(_closing_id, CONTINUOUS)}] AS feature_index,
+       [{"1, " * len(sparse)} {each(scaled, CONTINUOUS)}]::{value_type}[] AS feature_value,
+       coalesce(label, -999) AS label
+FROM {source}"""
+
+
+ENCODE_INDEX_VALUE = scaled_index_values("impressions", "trace_id", "DOUBLE", _CATEGORICAL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.missing import fill_missing
 from clickloom.models.model import Model
 from clickloom.operators.dictionary import FeatureDictionary
 from clickloom.operators.splits import exact_quantile_splits, inner_edges
@@ -19,13 +20,30 @@ from clickloom.sources.tables import read_table
 
 
 def tsv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Typed training rows from tab-separated files with or without headers. Malformed lines are quarantined."""
+    """Typed training rows from tab-separated files with or without headers. Malformed lines are quarantined.
+
+    Each file is read by its own header. An empty number reads as 0 and empty text as '0'.
+    """
     checked = tsv.parse_samples(spread(read_table(spark, sf_dir, "tsv_lines")), rides.TSV_LAYOUT)
     return checked.quarantine(work_folder(spark, "quarantine"))
 
 
+def tsv_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every impression written to tab-separated files with headers and read back.
+
+    Tabs, quotes and line breaks survive. A missing number comes back as -999 and missing text as '0'.
+    """
+    columns = ["trace_id", "label", "passenger_id", "poi", "amount", "hist_goods"]
+    rows, folder = fill_missing(read_table(spark, sf_dir, "impressions").select(columns)), work_folder(spark, "tsv")
+    tsv.write_tsv(rows, folder)
+    return tsv.read_tsv(spark, folder, rows.schema)
+
+
 def libsvm_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The samples, entries and rejected lines of each LIBSVM file."""
+    """The samples, entries and rejected lines of each LIBSVM file.
+
+    A line is rejected unless its indexes rise within the declared width. Blank and comment lines are ignored.
+    """
     return libsvm.count_samples(spread(read_table(spark, sf_dir, "libsvm_lines")), rides.LIBSVM_WIDTH)
 
 
@@ -36,12 +54,26 @@ def libsvm_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tfrecord_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number of records in each shard and whether it is intact, to size epochs and find damage."""
+    """The number of records in each shard and whether it is intact, to size epochs and find damage.
+
+    A shard's records end at its first frame that is cut off or fails its check.
+    """
     return tfrecord.count_records(spread(read_table(spark, sf_dir, "record_files")))
 
 
+def tfrecord_read_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The serialized records of all shards, for a serving system that parses them itself.
+
+    A damaged shard ends with a row that has a ``problem`` instead of a payload.
+    """
+    return tfrecord.read_records(spread(read_table(spark, sf_dir, "record_files")))
+
+
 def tfrecord_read_deepfm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The well-formed index/value records. Malformed records and damaged files are quarantined."""
+    """The well-formed index/value records. Malformed records and damaged files are quarantined.
+
+    ``record_no`` counts malformed records too, so it always finds the record in its file.
+    """
     checked = tfrecord.read_examples(spread(rides.shards_under(spark, sf_dir, "deepfm/")), rides.DEEPFM_RECORD)
     rows = checked.quarantine(work_folder(spark, "quarantine"))
     return rows.withColumn("feature_index", F.col("feature_index").try_cast("array<bigint>"))
@@ -54,7 +86,10 @@ def tfrecord_read_din(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tfrecord_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every impression written to 100 TFRecord shards and read back."""
+    """Every impression written to 100 TFRecord shards and read back.
+
+    Numbers with a fraction are stored as 32-bit floats, and a null as an absent feature.
+    """
     columns = ["trace_id", "label", "passenger_id", "gender", "goods_id", "poi", "amount", "balance", "hist_goods"]
     rows, folder = read_table(spark, sf_dir, "impressions").select(columns), work_folder(spark, "records")
     tfrecord.write_examples(rows, folder)
@@ -62,14 +97,20 @@ def tfrecord_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def vocabulary_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training days' places published as a single TSV file and read back."""
+    """The training days' places published as a single TSV file and read back.
+
+    Ids follow the UTF-8 byte order of the names, so the same places always get the same ids.
+    """
     folder = work_folder(spark, "poi-vocabulary")
     tsv.write_vocabulary(numbered_values(rides.training_impressions(spark, sf_dir), "poi"), "poi", folder)
     return tsv.read_vocabulary(spark, "poi", folder)
 
 
 def state_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Means, deviations, quantile edges, vocabularies and field order as a fresh load finds them after saving."""
+    """Means, deviations, quantile edges, vocabularies and field order as a fresh load finds them after saving.
+
+    This is what test and serving runs start from; they never see the training rows.
+    """
     train, folder = rides.training_impressions(spark, sf_dir), work_folder(spark, "state")
     (means, deviations), edges, dictionary = concurrently(
         spark,
@@ -82,6 +123,9 @@ def state_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored wide interest network's weights as a fresh load finds them after a versioned export."""
+    """The stored wide interest network's weights as a fresh load finds them after a versioned export.
+
+    Each epoch has its own folder, so exporting a later one leaves the earlier ones loadable.
+    """
     folder = stored_model(spark, sf_dir, rides.WIDE_DIN).export(work_folder(spark, "wide-din"), epoch_no=1)
     return Model.load(spark, folder).weights.by_layer()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from clickloom.queries.features_sql import FEATURE_STATS, QUANTILE_SPLITS_EXACT, VOCABULARY
-from clickloom.queries.shared_sql import TRAIN, VARYING, each, text_or_zero
+from clickloom.queries.shared_sql import TRAIN, VARYING, each, filled, text_or_zero
 
 _NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 _TSV_COLUMNS = ["trace_id", "label", "age_level", "day_of_week", "poi", "amount"]
@@ -23,6 +23,12 @@ SELECT file_path, line_no, {text_or_zero("trace_id")} AS trace_id, try_cast({tex
 FROM picked
 WHERE regexp_full_match(picked.label, '({_NUMBER})?') AND regexp_full_match(picked.amount, '({_NUMBER})?')"""
 
+TSV_WRITE = f"""
+SELECT {text_or_zero("trace_id")} AS trace_id, coalesce(label, -999) AS label,
+       coalesce(passenger_id, -999) AS passenger_id, {text_or_zero("poi")} AS poi, {filled("amount")} AS amount,
+       {text_or_zero("hist_goods")} AS hist_goods
+FROM impressions"""
+
 _LIBSVM_TOKENS = f"""(
 SELECT file_path, line_no, trim(line_text, ' ') AS line, line = '' OR line LIKE '#%' AS ignored,
        regexp_split_to_array(line, ' +') AS tokens, tokens[2:] AS pairs

@@ -13,7 +13,10 @@ from clickloom.sources.tables import read_table
 
 
 def prepare_wide_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Scaled train and test samples, as read back from the TSV folders written for the wide-and-deep trainer."""
+    """Scaled train and test samples, as read back from the TSV folders written for the wide-and-deep trainer.
+
+    The training run saves the deviations and publishes the place vocabulary. The test run only loads.
+    """
     impressions = _impressions(spark, sf_dir).withColumn("age_level", F.col("age_level").cast("bigint"))
     folder = work_folder(spark, "wide-deep-samples")
     return stack_sets(
@@ -25,23 +28,35 @@ def prepare_wide_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prepare_deepfm_scaled(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Index/value samples with scaled continuous fields, as read back from the TFRecord shards written for DeepFM."""
+    """Index/value samples with scaled continuous fields, as read back from the TFRecord shards written for DeepFM.
+
+    Dictionary and deviations come from the training days, so a later value gets its field's unknown id.
+    """
     return _prepare_deepfm(spark, sf_dir, bucketed=False)
 
 
 def prepare_deepfm_bucketed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All-sparse index/value samples, as read back from the TFRecord shards written for DeepFM."""
+    """All-sparse index/value samples, as read back from the TFRecord shards written for DeepFM.
+
+    Continuous fields are cut into equal-width buckets, and those that never vary are dropped.
+    """
     return _prepare_deepfm(spark, sf_dir, bucketed=True)
 
 
 def prepare_din(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The wide interest network's samples: quantile buckets, a hashed passenger id and four padded histories."""
+    """The wide interest network's samples: quantile buckets, a hashed passenger id and four padded histories.
+
+    Both sets are written as TFRecord shards. Rows with a history token that is no id are quarantined.
+    """
     impressions, folder = _impressions(spark, sf_dir), work_folder(spark, "wide-din-samples")
     return prepare.prepare_din(impressions, rides.WIDE_DIN_SPEC, rides.TRAIN_DAYS, rides.TEST_DAYS, folder)
 
 
 def prepare_din_softmax(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The softmax interest network's samples: indexed and scaled side features, candidate and clicked history."""
+    """The softmax interest network's samples: indexed and scaled side features, candidate and clicked history.
+
+    Dictionary and deviations are saved. Rows with a history token that is no id are quarantined.
+    """
     impressions, folder = _impressions(spark, sf_dir), work_folder(spark, "din-samples")
     return prepare.prepare_din_softmax(impressions, rides.DIN_SPEC, rides.TRAIN_DAYS, rides.TEST_DAYS, folder)
 

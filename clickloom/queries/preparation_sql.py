@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from clickloom.queries.features_sql import EQUAL_WIDTH_EDGES, dictionary
+from clickloom.queries.features_sql import EQUAL_WIDTH_EDGES, dictionary, scaled_index_values, sparse_id
 from clickloom.queries.shared_sql import (
     BOTH_SETS,
     CONTINUOUS,
     SPARSE,
     VARYING,
-    as_text,
     each,
     filled,
     kept_tokens,
@@ -19,22 +18,6 @@ from clickloom.queries.shared_sql import (
     text_or_zero,
 )
 
-
-def _feature_id(name: str) -> str:
-    closing = f"(SELECT feature_id FROM ids WHERE field = '{name}' AND field_value IS NULL)"
-    if name not in SPARSE:
-        return closing
-    return f"coalesce((SELECT feature_id FROM ids WHERE field = '{name}' AND field_value = {as_text(name)}), {closing})"
-
-
-def scaled_index_values(source: str, keep: str, value_type: str) -> str:
-    return f"""
-WITH ids AS MATERIALIZED ({dictionary(SPARSE, CONTINUOUS)})
-SELECT {keep}, [{each(_feature_id, (*SPARSE, *CONTINUOUS))}] AS feature_index,
-       [1, 1, 1, 1, 1, 1, {each(scaled, CONTINUOUS)}]::{value_type}[] AS feature_value, coalesce(label, -999) AS label
-FROM {source}"""
-
-
 PREPARE_WIDE_DEEP = f"""
 SELECT sample_set, trace_id, coalesce(label, -999) AS label, coalesce(age_level, -999)::BIGINT AS age_level,
        {text_or_zero("day_of_week")} AS day_of_week, {text_or_zero("poi")} AS poi,
@@ -53,7 +36,7 @@ ids AS MATERIALIZED (
     FROM ({dictionary(SPARSE)})),
 samples AS (
     SELECT sample_set, trace_id, label, [{each(observed, CONTINUOUS)}] AS numbers,
-           [{each(_feature_id, SPARSE)}] AS others,
+           [{each(sparse_id, SPARSE)}] AS others,
            (SELECT coalesce(list(b ORDER BY field_no), []) FROM buckets b) AS fields
     FROM {BOTH_SETS}),
 indexed AS (
@@ -65,7 +48,7 @@ FROM indexed"""
 
 PREPARE_DIN_SOFTMAX = f"""
 WITH ids AS MATERIALIZED ({dictionary(SPARSE[:4])})
-SELECT sample_set, trace_id, coalesce(label, -999) AS label, [{each(_feature_id, SPARSE[:4])}] AS deep_feat_index,
+SELECT sample_set, trace_id, coalesce(label, -999) AS label, [{each(sparse_id, SPARSE[:4])}] AS deep_feat_index,
        [1, 1, 1, 1]::DOUBLE[] AS deep_feat_value, [{each(scaled, VARYING)}] AS continuous_feature_value,
        coalesce(goods_id, -999) AS goods_id, coalesce(cate_id, -999) AS cate_id, {padded("hist_goods")} AS hist_goods,
        {padded("hist_cates")} AS hist_cates, len({kept_tokens("s.hist_goods")})::INTEGER AS hist_len

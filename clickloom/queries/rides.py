@@ -12,7 +12,13 @@ from clickloom.models.deepfm import DeepFM
 from clickloom.models.din import Din, Interest
 from clickloom.models.wide_deep import WideDeep
 from clickloom.models.wide_din import WideDin
-from clickloom.plans.encoders import InterestEncoder, ScaledIndexEncoder, SoftmaxInterestEncoder, WideDeepEncoder
+from clickloom.plans.encoders import (
+    BucketedIndexEncoder,
+    InterestEncoder,
+    ScaledIndexEncoder,
+    SoftmaxInterestEncoder,
+    WideDeepEncoder,
+)
 from clickloom.plans.train import Recipe
 from clickloom.sources.tables import read_table
 from clickloom.sources.tfrecord import Feature
@@ -126,6 +132,11 @@ RECIPES = {
         DEEPFM,
         replace(options.DEEPFM, epochs=3),
     ),
+    "deepfm-bucketed": Recipe(
+        BucketedIndexEncoder(DEEPFM_SPEC),
+        DEEPFM,
+        replace(options.DEEPFM, epochs=3),
+    ),
     "din": Recipe(
         SoftmaxInterestEncoder(DIN_SPEC),
         replace(DIN, continuous_count=len(DIN_SPEC.continuous), side_columns=SoftmaxInterestEncoder.side_columns),

@@ -20,7 +20,10 @@ from clickloom.sources.tables import read_table
 
 
 def score_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every impression's probability under the stored linear model."""
+    """Every impression's probability under the stored linear model.
+
+    The model has a weight for the age, the weekday, and the weekday crossed with the place.
+    """
     model = WIDE_DEEP.form("wide")
     vectors = stored_vectors(spark, sf_dir, [table.name for table in model.tables()])
     rows = with_wide_defaults(spread(read_table(spark, sf_dir, "impressions")))
@@ -28,17 +31,26 @@ def score_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every impression's probability under the stored feed-forward model."""
+    """Every impression's probability under the stored feed-forward model.
+
+    The network sees the amount, scaled with the stored deviation, and the place's embedding.
+    """
     return _score_impressions(read_table(spark, sf_dir, "impressions"), sf_dir, "deep", ["trace_id"])
 
 
 def score_wide_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every impression's probability under the stored wide-and-deep model."""
+    """Every impression's probability under the stored wide-and-deep model.
+
+    Its logit is the sum of those of the linear and the feed-forward model.
+    """
     return _score_impressions(read_table(spark, sf_dir, "impressions"), sf_dir, "wide_deep", ["trace_id"])
 
 
 def evaluate_wide_deep_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored wide-and-deep model's quality and calibration, day by day."""
+    """The stored wide-and-deep model's quality and calibration, day by day.
+
+    A falling ``auc``, or a ``prediction_mean`` that drifts from ``label_mean``, is the sign to retrain.
+    """
     impressions = labelled(read_table(spark, sf_dir, "impressions"))
     scores = _score_impressions(impressions, sf_dir, "wide_deep", ["dt", "label"])
     report = binary_report(scores, ["dt"]).withColumnRenamed("auc_roc", "auc")
@@ -64,7 +76,10 @@ def score_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_without_attention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every sample's probability under the history-free form of the stored wide interest network."""
+    """Every sample's probability under the history-free form of the stored wide interest network.
+
+    It serves as a baseline, and as the fallback when histories are not available.
+    """
     return _score_samples(spark, sf_dir, WIDE_DIN.without_attention())
 
 
@@ -84,7 +99,10 @@ def compare_stored_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batch_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored behaviour-history record's probability under the saved wide interest network."""
+    """Every stored behaviour-history record's probability under the saved wide interest network.
+
+    No label is needed. Damaged files and records that lack an input are quarantined.
+    """
     folder = work_folder(spark, "prediction")
     stored_model(spark, sf_dir, WIDE_DIN).save(f"{folder}/model")
     shards, model = spread(shards_under(spark, sf_dir, "din/")), Model.load(spark, f"{folder}/model")

@@ -16,7 +16,10 @@ from clickloom.streaming.sinks import read_result
 
 
 def stream_encode_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Arriving impressions as index/value samples, encoded with state frozen on the training days."""
+    """Arriving impressions as index/value samples, encoded with state frozen on the training days.
+
+    The stream never refits anything, so serving sees exactly the ids and scales that training saw.
+    """
     folder = work_folder(spark, "encoded-stream")
     ScaledIndexEncoder(rides.DEEPFM_SPEC).fit_and_save(rides.training_impressions(spark, sf_dir), f"{folder}/state")
     arriving = _spread_stream(spark, sf_dir, "impressions").select("dt", *rides.DEEPFM_SPEC.columns)
@@ -39,7 +42,10 @@ def stream_score_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_predict_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Landing TFRecord shards scored with the saved wide interest network, each exactly once."""
+    """Landing TFRecord shards scored with the saved wide interest network, each exactly once.
+
+    Damaged files and unusable records are quarantined and do not stop the stream.
+    """
     folder = work_folder(spark, "predicted-stream")
     stored_model(spark, sf_dir, rides.WIDE_DIN).save(f"{folder}/model")
     shards = _spread_stream(spark, sf_dir, "record_files").where(F.col("file_path").startswith("din/"))
@@ -55,7 +61,10 @@ def stream_label_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every run's and epoch's loss and ROC area, kept current while validation scores arrive."""
+    """Every run's and epoch's loss and ROC area, kept current while validation scores arrive.
+
+    The stream keeps a histogram per run and epoch, not the scores, and no score is ever too late.
+    """
     folder = work_folder(spark, "evaluation")
     jobs.evaluate(stream_table(spark, sf_dir, "score_log"), PER_EPOCH, folder).awaitTermination()
     report = read_result(spark, folder).withColumnRenamed("auc_roc", "auc")

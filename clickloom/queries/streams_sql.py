@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from clickloom.queries.evaluation_sql import AUC_ROC, MEAN_LOSSES
-from clickloom.queries.preparation_sql import scaled_index_values
+from clickloom.queries.features_sql import scaled_index_values
 from clickloom.queries.scoring_sql import SCORED_IMPRESSIONS
 
 STREAM_ENCODE_SAMPLES = scaled_index_values("impressions", "trace_id, dt", "DOUBLE")

@@ -35,12 +35,19 @@ def train_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_wide_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The combined wide-and-deep model trained on the TSV sample files, and its scores for the test files."""
+    """The combined wide-and-deep model trained on the TSV sample files, and its scores for the test files.
+
+    FTRL fits the wide part and Adam the deep one. The test loss is reported after each epoch and stops the run when it
+    stalls.
+    """
     return _train_on_lines(spark, sf_dir, "wide_deep")
 
 
 def train_deepfm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """DeepFM trained on the index/value shards, and its best epoch's scores for the test shards."""
+    """DeepFM trained on the index/value shards, and its best epoch's scores for the test shards.
+
+    A model is saved only when the test ROC area improves, and the scores come from that saved model.
+    """
     shards, folder = spread(read_table(spark, sf_dir, "record_files")), work_folder(spark, "deepfm")
     return train_from_records(
         shards, rides.DEEPFM_RECORD, rides.DEEPFM, folder, options.DEEPFM, keep=["trace_id"], prefix="deepfm/"
@@ -48,7 +55,10 @@ def train_deepfm(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The wide interest network trained on the behaviour-history shards, and its scores for the test shards."""
+    """The wide interest network trained on the behaviour-history shards, and its scores for the test shards.
+
+    Every epoch is evaluated and exported to its own folder.
+    """
     return _train_on_history_records(spark, sf_dir, rides.WIDE_DIN)
 
 
@@ -58,15 +68,30 @@ def train_without_attention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_din(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The softmax-attention interest network trained on the encoded samples, and its test scores."""
+    """The softmax-attention interest network trained on the encoded samples, and its test scores.
+
+    The test samples are not looked at before the last epoch is done.
+    """
     return _test_scores(spark, sf_dir, _fit_on_samples(spark, sf_dir, rides.DIN, options.DIN))
 
 
 def train_fm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A factorization machine trained on the encoded samples, and its best epoch's test scores."""
+    """A factorization machine trained on the encoded samples, and its best epoch's test scores.
+
+    It is DeepFM without its network, and shows what that network adds.
+    """
     return _test_scores(spark, sf_dir, _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="fm"), options.DEEPFM))
 
 
+def train_deepfm_network(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """DeepFM's network alone, trained on the encoded samples, and its best epoch's test scores.
+
+    It is DeepFM without its factorization machine, and shows what that machine adds.
+    """
+    trained = _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="deep"), options.DEEPFM)
+    return _test_scores(spark, sf_dir, trained)
+
+
 def train_deepfm_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """DeepFM's test scores after training under each of its losses, to choose between them."""
 
@@ -84,7 +109,10 @@ def train_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def warm_start_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test scores of the stored wide interest network before and after further training on new samples."""
+    """The test scores of the stored wide interest network before and after further training on new samples.
+
+    The result is saved as a new model, and the stored one stays as it is.
+    """
     folder = work_folder(spark, "stored-wide-din")
     # Without spread, an id that has no row starts from the zeros that the stored model scores it with.
     stored_model(spark, sf_dir, replace(rides.WIDE_DIN, spread=0.0)).save(folder)
@@ -97,7 +125,10 @@ def warm_start_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_wide_regularized(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The wide model's weights at convergence under an L2 penalty, with and without a sparsifying L1 penalty."""
+    """The wide model's weights at convergence under an L2 penalty, with and without a sparsifying L1 penalty.
+
+    Being convex, this fit has one right answer, whatever the order of the samples.
+    """
     wide = rides.WIDE_DEEP.wide
     patterns = count_patterns(with_wide_defaults(spread(rides.training_impressions(spark, sf_dir))), wide)
 
@@ -108,7 +139,10 @@ def fit_wide_regularized(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refresh_fm_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored factorization machine's id table after five reproducible full-batch steps over the new samples."""
+    """The stored factorization machine's id table after five reproducible full-batch steps over the new samples.
+
+    Only ids that already have a row change, so the table can replace the stored one as it is.
+    """
     model = stored_model(spark, sf_dir, replace(rides.DEEPFM, form="fm"))
     rows = refresh_id_table(model, _samples(spark, sf_dir, "train"), steps=5, optimizer=Adam(0.01, decay=0.1), l2=0.01)
     return rows.select(
@@ -119,7 +153,10 @@ def refresh_fm_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def wide_deep_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From raw impressions to a saved wide-and-deep model and its scores for the test days."""
+    """From raw impressions to a saved wide-and-deep model and its scores for the test days.
+
+    Deviation, vocabulary and weights are saved together, and the test days are scored from that folder alone.
+    """
     return _train_on_impressions(spark, sf_dir, rides.RECIPES["wide-deep"])
 
 
@@ -128,8 +165,16 @@ def deepfm_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _train_on_impressions(spark, sf_dir, rides.RECIPES["deepfm"])
 
 
+def deepfm_bucketed_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From raw impressions to a saved DeepFM over bucketed numbers, and its scores for the test days."""
+    return _train_on_impressions(spark, sf_dir, rides.RECIPES["deepfm-bucketed"])
+
+
 def wide_din_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From raw impressions with text histories to a saved wide interest network and its scores for the test days."""
+    """From raw impressions with text histories to a saved wide interest network and its scores for the test days.
+
+    Rows with a history token that is no id are quarantined, and neither learned from nor scored.
+    """
     return _train_on_impressions(spark, sf_dir, rides.RECIPES["wide-din"])
 
 

@@ -38,13 +38,13 @@ _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A cluster must name one. Only a local session without the setting gets a temporary folder.
+    A cluster must name one. Without the setting, only a session on a single machine gets a temporary folder.
     """
     context = spark.sparkContext
     with _setting_up:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = _temporary_folder()
         if context.getCheckpointDir() is None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.quarantine import PROBLEM, Checked
-from clickloom.sources.lines import scan_lines
+from clickloom.sources.lines import PLACE, scan_lines
 from clickloom.sources.tsv import NUMBER
 
 # Possessive repeats keep the matcher from recursing, however long the line is.
@@ -22,7 +22,8 @@ def parse_samples(lines: DataFrame, width: int) -> Checked:
     label = F.substring_index(text, " ", 1).try_cast("double").alias("label")
     values = F.regexp_extract_all(text, F.lit(":([^ ]++)")).try_cast("array<double>").alias("values")
     marked = _with_problem(lines.where(~_is_ignored()), width)
-    return Checked.split(marked, ["file_path", "line_no", label, "indexes", values], lines.columns)
+    parsed = marked.select(*PLACE, label, "indexes", values, "line_text", PROBLEM)
+    return Checked.split_stored(parsed, PLACE, evidence="line_text")
 
 
 def count_samples(lines: DataFrame, width: int) -> DataFrame:

@@ -12,6 +12,8 @@ from clickloom.operators.lookup import Keyed, lookup
 from clickloom.operators.ordering import sum_before
 from clickloom.runtime import checkpoint, store
 
+PLACE = ("file_path", "line_no")
+
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
 

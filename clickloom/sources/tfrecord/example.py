@@ -14,13 +14,14 @@ from clickloom.settings import storable
 
 try:
     from google.protobuf import descriptor_pb2, message_factory, text_format
-    from google.protobuf.message import DecodeError, Message
+    from google.protobuf.message import DecodeError
 except ImportError:
     message_factory = None
 
 UNPARSABLE = "the record does not parse"
 
-# The Example message: a map from names to features, each a list of bytes, floats or integers.
+# The Example message holds a map from names to features, each a list of bytes, floats or integers. "Flattened" reads
+# the same bytes as "Features", but merges all entries into one list of names and one of still serialized features.
 _MESSAGES = """
 name: "example.proto" syntax: "proto3"
 message_type { name: "Example" field { name: "features" number: 1 type_name: ".Features" } }
@@ -42,6 +43,12 @@ message_type {
 message_type { name: "BytesList" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_BYTES } }
 message_type { name: "FloatList" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_FLOAT } }
 message_type { name: "Int64List" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_INT64 } }
+message_type { name: "Flattened" field { name: "entries" number: 1 type_name: ".Entries" } }
+message_type {
+  name: "Entries"
+  field { name: "names" number: 1 label: LABEL_REPEATED type: TYPE_BYTES }
+  field { name: "features" number: 2 label: LABEL_REPEATED type: TYPE_BYTES }
+}
 """
 # For each kind of value, the list that holds it in a feature, and its Arrow type.
 _KINDS = {
@@ -66,6 +73,10 @@ class Feature:
         if self.kind not in _KINDS:
             raise ValueError(f"{self.name} has the kind {self.kind!r}, which is none of {sorted(_KINDS)}")
 
+    @property
+    def value_count(self) -> int:
+        return 1 if self.length is None else self.length
+
     @property
     def arrow_type(self) -> pa.DataType:
         value_type = _KINDS[self.kind][1]
@@ -74,19 +85,16 @@ class Feature:
 
 def decode_examples(payloads: pa.Array, features: Sequence[Feature]) -> tuple[list[pa.Array], pa.Array]:
     """One column per feature, and per record the first way in which it departs from the declaration, or null."""
-    parse = _messages()["Example"].FromString
-    builders = [_ColumnBuilder(feature) for feature in features]
-    unparsable = np.zeros(len(payloads), bool)
-    for record, payload in enumerate(payloads.fill_null(b"").to_numpy(zero_copy_only=False)):
-        try:
-            stored = parse(payload).features.feature
-        except DecodeError:
-            stored, unparsable[record] = {}, True
-        for builder in builders:
-            builder.add(stored.get(builder.name))
-    finished = [builder.finish() for builder in builders]
-    problem = pc.coalesce(_problem_where(unparsable, UNPARSABLE), *(problems for _, problems in finished))
-    return [column for column, _ in finished], problem
+    entries, unparsable = _parse_entries(payloads)
+    columns, problems = [], [pc.if_else(unparsable, UNPARSABLE, None)]
+    for feature in features:
+        named = entries.filter(pc.equal(entries["name"], feature.name.encode()))
+        fitting = named.filter(_fits(feature, named["feature"]))
+        present, fits = (np.bincount(rows["record"], minlength=len(payloads)) > 0 for rows in (named, fitting))
+        columns.append(_values(feature, fitting["feature"]).take(pa.array(np.cumsum(fits) - 1, mask=~fits)))
+        problems.append(pc.if_else(~present & feature.required, f"{feature.name} is absent", None))
+        problems.append(pc.if_else(present & ~fits, f"{feature.name} has the wrong kind or length", None))
+    return columns, pc.coalesce(*problems)
 
 
 def encode_examples(batch: pa.RecordBatch) -> pa.Array:
@@ -105,45 +113,65 @@ def _messages() -> dict[str, type]:
     return message_factory.GetMessages([text_format.Parse(_MESSAGES, descriptor_pb2.FileDescriptorProto())])
 
 
-class _ColumnBuilder:
-    """Merges one feature of many records into a single list, so that no value becomes a Python object."""
-
-    def __init__(self, feature: Feature) -> None:
-        self.name, self._feature = feature.name, feature
-        self._list_name, self._value_type = _KINDS[feature.kind]
-        merged = getattr(_messages()["Feature"](), self._list_name)
-        self._merge, self._values = merged.MergeFrom, merged.value
-        self._ends: list[int] = []
-        self._absent: list[int] = []
-
-    def add(self, stored: Message | None) -> None:
-        if stored is None:
-            self._absent.append(len(self._ends))
-        else:
-            self._merge(getattr(stored, self._list_name))
-        self._ends.append(len(self._values))
-
-    def finish(self) -> tuple[pa.Array, pa.Array]:
-        """The column, with null wherever a record does not hold the declared values, and those records' problems."""
-        length, offsets = self._feature.length, np.array([0, *self._ends], np.int32)
-        misfit = np.diff(offsets) != (1 if length is None else length)
-        records = np.arange(len(misfit))
-        absent = np.isin(records, self._absent)
-        lists = pa.ListArray.from_arrays(offsets, self._all_values()).take(pa.array(records, mask=misfit))
-        problems = pc.coalesce(
-            _problem_where(absent & self._feature.required, f"{self.name} is absent"),
-            _problem_where(misfit & ~absent, f"{self.name} has the wrong kind or length"),
-        )
-        return pc.list_element(lists, 0) if length is None else lists, problems
-
-    def _all_values(self) -> pa.Array:
-        if self._feature.kind == "text":
-            return pa.array([value.decode(errors="replace") for value in self._values[:]], self._value_type)
-        return pa.array(self._values[:] if self._feature.kind == "bytes" else np.array(self._values), self._value_type)
-
-
-def _problem_where(condition: np.ndarray, problem: str) -> pa.Array:
-    return pc.if_else(condition, problem, None)
+def _parse_entries(payloads: pa.Array) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One ``(record, name, feature)`` row per feature of the batch, and which records do not parse.
+
+    Each record is parsed and serialized again. That checks it, and leaves every list in the one usual encoding, so
+    that all later steps can work on whole columns.
+    """
+    parse, maps, sizes = _messages()["Example"].FromString, [], []
+    for payload in payloads.fill_null(b"").to_numpy(zero_copy_only=False):
+        try:
+            features = parse(payload).features
+        except DecodeError:
+            sizes.append(-1)
+            continue
+        features.DiscardUnknownFields()
+        maps.append(features.SerializeToString())
+        sizes.append(len(features.feature))
+    entries, sizes = _messages()["Flattened"].FromString(b"".join(maps)).entries, np.array(sizes, np.int64)
+    columns = {
+        "record": np.repeat(np.arange(len(sizes)), np.maximum(sizes, 0)),
+        "name": pa.array(entries.names[:], pa.binary()),
+        "feature": pa.array(entries.features[:], pa.large_binary()),
+    }
+    return pa.record_batch(columns), sizes < 0
+
+
+def _fits(feature: Feature, serialized: pa.Array) -> np.ndarray:
+    """Which of the serialized features hold the declared kind and number of values."""
+    message, list_name, count = _messages()["Feature"], _KINDS[feature.kind][0], feature.value_count
+    if list_name == "bytes_list":
+        stored = map(message.FromString, serialized.to_numpy(zero_copy_only=False))
+        return np.array([len(found.bytes_list.value) == count for found in stored], bool)
+    # Lists of numbers are compared with one of zeros. The first byte names the kind. Floats have a fixed size, and
+    # each integer ends in its only byte below 0x80, as do the tags and lengths in front of them.
+    zeros = message(**{list_name: {"value": [0] * count}}).SerializeToString()
+    same_kind = pc.starts_with(serialized, zeros[:1]).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(serialized).to_numpy()
+    if list_name == "float_list":
+        return same_kind & (sizes == len(zeros))
+    ends_before = _offsets(np.frombuffer(_run_together(serialized), np.uint8) < 0x80)
+    return same_kind & (np.diff(ends_before[_offsets(sizes)]) == sum(byte < 0x80 for byte in zeros))
+
+
+def _values(feature: Feature, serialized: pa.Array) -> pa.Array:
+    """The values of features that fit the declaration. Run together, they parse as one feature with all values."""
+    list_name, value_type = _KINDS[feature.kind]
+    found = getattr(_messages()["Feature"].FromString(_run_together(serialized)), list_name).value
+    if list_name != "bytes_list":
+        values = pa.array(np.array(found, value_type.to_pandas_dtype()))
+    elif feature.kind == "text":
+        values = pa.array([value.decode(errors="replace") for value in found[:]], value_type)
+    else:
+        values = pa.array(found[:], value_type)
+    if feature.length is None:
+        return values
+    return pa.ListArray.from_arrays(np.arange(len(serialized) + 1, dtype=np.int32) * feature.length, values)
+
+
+def _run_together(pieces: pa.Array) -> bytes:
+    return pc.binary_join(pa.LargeListArray.from_arrays([0, len(pieces)], pieces), _bytes(b""))[0].as_py()
 
 
 def _map_entries(name: str, column: pa.Array) -> pa.Array:

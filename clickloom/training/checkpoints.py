@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.models.model import Model
+from clickloom.operators.lookup import measure_bytes_by
 from clickloom.runtime import concurrently
 from clickloom.settings import from_plain, to_plain
 from clickloom.sources.bundle import is_complete, load_bundle, save_bundle
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 
 class Checkpoints:
+    """The ``checkpoints/`` of a model folder, with one numbered subfolder per merge."""
+
     def __init__(self, spark: SparkSession, model_folder: str) -> None:
         self._spark, self._root = spark, f"{model_folder}/checkpoints"
         self._written_last: str | None = None
@@ -50,7 +53,12 @@ class Checkpoints:
     def _load(self, folder: str) -> tuple[Model, Progress]:
         table, settings = load_bundle(self._spark, folder)
         losses = table.where(F.col("tensor") == LOSS_TENSOR).select(F.col("weights")[0])
-        model, ((loss,),) = concurrently(self._spark, lambda: Model.from_bundle(table, settings), losses.collect)
+        model, sizes, ((loss,),) = concurrently(
+            self._spark,
+            lambda: Model.from_bundle(table, settings),
+            lambda: measure_bytes_by(table, "tensor"),
+            losses.collect,
+        )
         if not math.isfinite(loss):
             raise FloatingPointError("training diverged; check the samples for huge values, or lower the rate")
-        return model, from_plain(settings["progress"]).after_slice(loss)
+        return model.with_sizes(sizes), from_plain(settings["progress"]).after_slice(loss)

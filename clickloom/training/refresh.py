@@ -6,7 +6,6 @@ Unlike mini-batch training this involves no randomness, and it runs in double pr
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +44,7 @@ def refresh_id_table(model: Model, samples: DataFrame, steps: int, optimizer: Ad
         sizes = None
         for step_no in range(1, steps + 1):
             vectors = IdTables(state.select(F.lit(table.name).alias("tensor"), "row_id", "weights"), sizes)
-            sums = _loss_gradient_sums(replace(model, weights=replace(model.weights, vectors=vectors)), blocks)
+            sums = _loss_gradient_sums(model.with_id_tables(vectors), blocks)
             with_gradient = state.join(sums, "row_id", "left").withColumn("gradient", gradient)
             state, sizes = checkpoint(_adam_step(with_gradient, optimizer, step_no)), vectors.sizes
             vectors.release()

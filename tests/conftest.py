@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from clickloom.operators.lookup import BROADCAST_SETTING, HOT_KEY_SETTING
 from clickloom.runtime import small_table
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.planted import write_planted_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -22,6 +23,9 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        # Tests run many short jobs, whose time would otherwise go into recompiling plans and capturing call sites.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -50,6 +54,11 @@ def empty_tables(tiny_tables, tmp_path_factory) -> str:
     return write_empty_tables(tiny_tables, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def planted_tables(tmp_path_factory) -> str:
+    return write_planted_tables(tmp_path_factory.mktemp("planted"))
+
+
 @pytest.fixture
 def table(spark) -> Callable:
     """Builds a DataFrame from a DDL schema and rows."""

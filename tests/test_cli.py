@@ -7,7 +7,8 @@ import json
 import pytest
 
 from clickloom.cli import main
-from tests.helpers import roc_area
+from clickloom.streaming.sinks import read_result
+from tests.helpers import assert_same_rows, roc_area
 
 DAYS = {"train": "--start 20191004 --end 20191017", "test": "--start 20191018 --end 20191024"}
 
@@ -64,6 +65,44 @@ def test_wide_interest_network(spark, run, train, tmp_path):
     assert both.probability_x.tolist() == pytest.approx(both.probability_y.tolist())
 
 
+def test_an_end_to_end_model_scores_alike_in_training_in_batch_and_in_a_stream(spark, run, planted_tables, tmp_path):
+    raw = f"{planted_tables}/impressions.parquet"
+    (tmp_path / "config.json").write_text('{"recipe": {"options": {"epochs": 1}}}')
+    days = "--train-days 20191004 20191017 --test-days 20191018 20191024"
+    run(f"din-end-to-end {raw} {days} " + "--model-folder {out}/model --config {out}/config.json --output {out}/scores")
+    assert [path.name for path in tmp_path.glob("model/training/epoch-*")] == ["epoch-0001"]
+
+    spark.read.parquet(raw).where("dt > '20191017'").write.parquet(f"{tmp_path}/new")
+    run("score {out}/new --predictor {out}/model --keep trace_id label --quarantine {out}/bad --output {out}/batch")
+    run("stream-score {out}/new --predictor {out}/model --keep trace_id label --into {out}/stream")
+    for served in (spark.read.parquet(f"{tmp_path}/batch"), read_result(spark, f"{tmp_path}/stream")):
+        assert_same_rows(served, spark.read.parquet(f"{tmp_path}/scores"))
+    for rejects in ("bad", "stream/quarantine"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{rejects}").select("trace_id"), [("broken history",)])
+
+    run("evaluate {out}/scores --output {out}/report")
+    run("stream-evaluate {out}/scores --into {out}/monitor")
+    assert_same_rows(read_result(spark, f"{tmp_path}/monitor"), spark.read.parquet(f"{tmp_path}/report"))
+
+
+def test_samples_from_a_query_are_prepared_and_later_ones_encoded_as_they_land(spark, run, planted_tables, tmp_path):
+    spark.read.parquet(f"{planted_tables}/impressions.parquet").write.partitionBy("dt").parquet(f"{tmp_path}/log")
+    query = f"SELECT * FROM parquet.`{tmp_path}/log` WHERE dt >= :start_date"
+    main(["prepare-deepfm", f"{tmp_path}/samples", "--query", query, *DAYS["train"].split()])
+    run("stream-encode {out}/log --state {out}/samples/state --into {out}/encoded")
+    run("stream-labels {out}/log --by --into {out}/labels")
+    encoded = read_result(spark, f"{tmp_path}/encoded")
+    assert encoded.count() == spark.read.parquet(f"{tmp_path}/log").count()
+    assert_same_rows(read_result(spark, f"{tmp_path}/labels"), encoded.groupBy("label").count())
+
+
+def test_exported_shards_are_listed(spark, run, tmp_path):
+    run("export-tfrecords {out}/shards --parquet {impressions} --columns trace_id amount --shards 3")
+    run("list-files {out}/shards --pattern 0000[12] --output {out}/listed")
+    listed = spark.read.parquet(f"{tmp_path}/listed").select("file_path")
+    assert_same_rows(listed, [("part-00001.tfrecord",), ("part-00002.tfrecord",)])
+
+
 def test_an_unknown_setting_is_refused(run, tmp_path):
     (tmp_path / "config.json").write_text('{"epochs": 1}')
     with pytest.raises(SystemExit, match="has no settings"):

@@ -54,6 +54,14 @@ def test_binary_search_counts_the_edges_reached(count, spark):
     assert all(reached == sum(edge <= value / 2 for edge in range(count)) for value, reached in found.collect())
 
 
+def test_repeated_edges_each_count_and_odd_values_have_a_bucket(table):
+    values = [None, math.nan, -math.inf, -0.0, 0.5, 1.0, math.inf]
+    found = buckets.count_edges_reached(table("no int, x double", *enumerate(values)), {"x": [0.0, 1.0, 1.0]})
+    assert_same_rows(found, enumerate([0, 0, 0, 1, 1, 3, 3]))
+    with pytest.raises(ValueError, match="ascending"):
+        buckets.count_edges_reached(found, {"x": [2.0, 1.0]})
+
+
 def test_bucketize_agrees_with_the_bucketizer_and_rejects_overflow(table):
     edges = [-999.0, 0.0, 5.0, 10.0]
     rows = table("x double", *[(x,) for x in (-999.0, -3.0, 0.0, 5.0, 7.0, 10.0, math.nan, None)])

@@ -39,7 +39,9 @@ def test_constant_scores_and_a_single_class(table):
     assert_same_rows(metrics.auc_exact(rows, ["run"]).select("run", "auc"), [("flat", 0.5), (None, None)])
 
 
-def test_the_exact_area_agrees_with_mllib_on_tightly_packed_scores(spark):
+@pytest.mark.parametrize("one_range", [True, False])
+def test_the_exact_area_agrees_with_mllib_on_tightly_packed_scores(one_range, spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", one_range)
     label = (F.rand(1) < 0.3).cast("double")
     rows = spark.range(20_000).select(label.alias("label"))
     rows = rows.withColumn("probability", 0.5 + F.floor(F.rand(2) * 5000 + 900 * F.col("label")) * 1e-12)

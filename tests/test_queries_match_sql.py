@@ -36,6 +36,8 @@ def test_on_awkward_rows(name, spark, awkward_tables):
     "name",
     [
         "vocab_table_index",
+        "encode_index_value",
+        "quantile_splits_exact",
         "tsv_read",
         "prepare_din_softmax",
         "sequence_embedding",

@@ -36,6 +36,13 @@ def test_a_table_is_broadcast_only_within_the_limit(skewed, squares, setting):
     assert "SortMergeJoin" in plan_of(lookup(skewed, Keyed(squares, ["key"])))
 
 
+def test_the_limit_holds_for_all_tables_of_a_lookup_together(skewed, squares, setting):
+    setting(BROADCAST_SETTING, 250)
+    sizes = {"a": 200, "b": 100, "c": 150}
+    plan = plan_of(lookup(skewed, *[Keyed(squares.toDF("key", name), ["key"], size) for name, size in sizes.items()]))
+    assert plan.count("SortMergeJoin") == 1
+
+
 def test_measured_size_includes_text_and_lists(table):
     assert measure_bytes(table("name string, vector array<float>", ("é" * 500, [0.0] * 250))) > 2000
 
@@ -64,6 +71,19 @@ def test_one_group_is_numbered_across_many_ranges(spark, setting):
     assert numbered.where(F.col("no") >= 0).select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_each_group_is_numbered_from_zero_even_the_null_one(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000).select("id", F.nullif(F.col("id") % 3, F.lit(0)).alias("group"))
+    assert_same_rows(number_rows(rows, ["group"], ["id"], "no").drop("group"), [(no, no // 3) for no in range(3000)])
+
+
+def test_running_totals_can_be_limited_to_wanted_rows(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    covers_median = F.expr("n_before < n_total / 2 AND n_total / 2 <= n_before + n")
+    found = running_totals(spark.range(5000).withColumn("n", F.lit(3)), [], ["id"], ["n"], covers_median)
+    assert_same_rows(found, [(2499, 3, 7497, 15_000)])
+
+
 def test_copies_of_one_row_fall_into_bounded_blocks(spark):
     copies = spark.range(100_000, numPartitions=1).select(F.lit(1).alias("same"))
     assert max(size for _, size in in_blocks(copies).groupBy(BLOCK).count().collect()) <= 1 << 15

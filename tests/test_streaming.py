@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickloom.functions.missing import fill_missing
 from clickloom.operators.metrics import binary_report
@@ -12,11 +15,14 @@ from clickloom.operators.statistics import label_counts
 from clickloom.plans.encoders import ScaledIndexEncoder
 from clickloom.queries import rides, scoring
 from clickloom.queries.stored import stored_model
-from clickloom.sources.tables import read_table, stream_table
+from clickloom.runtime import shared_folder
+from clickloom.sources.tables import read_table, stream_parquet, stream_table
+from clickloom.sources.tfrecord import stream_shards
 from clickloom.spec import FeatureSpec
 from clickloom.streaming import jobs
-from clickloom.streaming.sinks import append_batches, batch_folder, read_result
+from clickloom.streaming.sinks import append_batches, batch_folder, keep_current, read_result
 from tests.helpers import assert_same_rows
+from tests.plain_records import framed, serialize
 
 
 @pytest.fixture
@@ -79,3 +85,35 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, tiny_t
     jobs.score_samples(stream, lambda batch: batch, str(tmp_path)).awaitTermination()
     expected = read_table(spark, tiny_tables, "impressions").select("trace_id")
     assert_same_rows(read_result(spark, str(tmp_path)), expected)
+
+
+def test_a_failing_batch_leaves_the_current_table_readable(spark, tmp_path):
+    def run(finish=None):
+        counts = stream_parquet(spark, f"{tmp_path}/landing").groupBy("id").count()
+        keep_current(counts, f"{tmp_path}/out", finish).awaitTermination()
+        return read_result(spark, f"{tmp_path}/out")
+
+    spark.range(2).write.parquet(f"{tmp_path}/landing")
+    run()
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    with pytest.raises(StreamingQueryException):
+        run(lambda counts: counts.withColumn("count", F.raise_error("made-up failure").cast("long")))
+    assert_same_rows(read_result(spark, f"{tmp_path}/out"), [(0, 1), (1, 1)])
+    assert_same_rows(run(), [(0, 2), (1, 1)])
+
+
+def test_shards_that_land_in_a_folder_are_scored_once_and_leave_no_scratch_files(spark, tiny_tables, tmp_path):
+    features, shared = rides.WIDE_DIN_SERVING_RECORD, Path(shared_folder(spark))
+    record = serialize(**{feature.name: [1] * feature.value_count for feature in features})
+    stored_model(spark, tiny_tables, rides.WIDE_DIN).save(f"{tmp_path}/model")
+    scratch_before = set(shared.glob("parsed-*"))
+    for day in ("monday", "tuesday"):
+        (tmp_path / "landing" / day).mkdir(parents=True)
+        # The unparsable first record is made up for the test.
+        (tmp_path / "landing" / day / "shard").write_bytes(framed(b"\xff", record))
+        landing = stream_shards(spark, f"{tmp_path}/landing")
+        jobs.predict_records(landing, features, f"{tmp_path}/model", f"{tmp_path}/out").awaitTermination()
+    scores = read_result(spark, f"{tmp_path}/out")
+    assert_same_rows(scores.drop("probability"), [("monday/shard", 2), ("tuesday/shard", 2)])
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2
+    assert set(shared.glob("parsed-*")) == scratch_before

@@ -14,7 +14,7 @@ from clickloom.queries import files, rides, scoring, streams
 from clickloom.queries.stored import stored_model
 from clickloom.sources import tfrecord
 from clickloom.sources.tfrecord import Feature
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.plain_records import framed, parse, payloads_of, serialize
 
 ID = [Feature("id", "int")]
@@ -46,6 +46,14 @@ def test_counts(spark, tables, shards):
     assert_same_rows(files.tfrecord_count(spark, tables), expected)
 
 
+def test_raw_records(spark, tables, shards):
+    rows = files.tfrecord_read_raw(spark, tables)
+    expected = [(path, no, payload) for path, (_, found) in shards.items() for no, payload in enumerate(found, 1)]
+    damage = [(path, len(found) + 1, None) for path, (content, found) in shards.items() if framed(*found) != content]
+    assert_same_rows(rows.where("problem IS NULL").drop("problem"), expected)
+    assert_same_rows(rows.where("problem IS NOT NULL").drop("problem"), damage)
+
+
 def test_reading_history_records(spark, tables, shards):
     assert_same_rows(files.tfrecord_read_din(spark, tables), well_formed(shards, "din/", rides.WIDE_DIN_RECORD))
 
@@ -102,7 +110,42 @@ def test_one_huge_shard_is_parsed_by_many_tasks(table):
     assert max(size for _, size in sizes) < 5_000
 
 
-def test_a_second_export_replaces_the_first(spark, tmp_path):
+def test_one_huge_file_is_read_by_many_tasks_without_a_shuffle_of_records(spark, tmp_path):
+    (tmp_path / "huge").write_bytes(framed(*(serialize(id=[no]) for no in range(1, 20_001))))
+    parsed = tfrecord.parse_records(tfrecord.shards_in(spark, str(tmp_path), part_bytes=10_000), ID)
+    assert_same_rows(parsed.select("record_no", "id"), [(no, no) for no in range(1, 20_001)])
+    assert max(size for _, size in parsed.groupBy(F.spark_partition_id()).count().collect()) < 5_000
+    assert "payload" not in plan_of(parsed).split("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize("part_bytes", [37, 1000])
+def test_cutting_a_file_into_parts_never_changes_its_records(part_bytes, spark, tmp_path):
+    sound = framed(*(b"record %d" % no for no in range(200)))
+    contents = {
+        "sound": sound,
+        "cut off": sound[:-3],
+        "flipped": sound[:2500] + bytes([sound[2500] ^ 1]) + sound[2501:],
+        "bytes lost": sound[:2500] + sound[2510:],
+        "bad start": b"junk" + sound,
+        "zeros at the end": sound + bytes(3000),
+        "frames inside a payload": sound + framed(sound) + sound,
+        "long and empty records": framed(b"", b"x" * 5000, *[b""] * 100, b"last"),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    found = {name: list(payloads_of(content)) for name, content in contents.items()}
+
+    shards = tfrecord.shards_in(spark, str(tmp_path), part_bytes=part_bytes)
+    counts = [(name, len(payloads), framed(*payloads) == contents[name]) for name, payloads in found.items()]
+    assert_same_rows(tfrecord.count_records(shards), counts)
+    records = [(name, no, payload) for name, payloads in found.items() for no, payload in enumerate(payloads, 1)]
+    damage = [(name, count + 1, None) for name, count, is_intact in counts if not is_intact]
+    assert_same_rows(tfrecord.read_records(shards).drop("problem"), records + damage)
+
+
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_a_second_export_replaces_the_first(session_mode, spark, tmp_path, setting):
+    setting("spark.sql.sources.partitionOverwriteMode", session_mode)
     tfrecord.write_examples(spark.range(100, 200), str(tmp_path), shards=7)
     tfrecord.write_examples(spark.range(50), str(tmp_path), shards=3)
     visible = sorted(file.name for file in tmp_path.glob("[!.]*"))
