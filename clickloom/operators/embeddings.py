@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.categories import Category, Embedded, known_slot
 from clickloom.functions.history import PADDING_ID
 from clickloom.functions.onehot import indicator, zeros
-from clickloom.operators.lookup import Keyed, lookup, measure_bytes_by
+from clickloom.operators.lookup import Keyed, lookup, lookup_mostly_frequent, measure_bytes_by
 
 
 def embedding_lookup(rows: DataFrame, tables: Mapping[str, DataFrame], widths: Mapping[str, int]) -> DataFrame:
@@ -47,7 +47,7 @@ def masked_sum_pool(samples: DataFrame, key: str, history: str, vectors: DataFra
     places = samples.select(key, F.explode_outer(F.array_remove(history, PADDING_ID)).alias("id"))
     sums = [F.coalesce(F.sum(F.col("vector")[place]), F.lit(0.0)) for place in range(width)]
     return (
-        lookup(places, Keyed(vectors, ["id"]))
+        lookup_mostly_frequent(places, Keyed(vectors, ["id"]))
         .groupBy(key)
         .agg(F.count("id").cast("int").alias("position_count"), F.array(*sums).alias("pooled"))
     )
@@ -64,7 +64,7 @@ def fm_terms(samples: DataFrame, key: str, vectors: DataFrame, width: int) -> Da
     squared_sum = reduce(add, [F.sum(entry) * F.sum(entry) for entry in entries])
     sum_of_squares = F.sum(reduce(add, [entry * entry for entry in entries]))
     return (
-        lookup(fields, Keyed(vectors, ["id"]))
+        lookup_mostly_frequent(fields, Keyed(vectors, ["id"]))
         .groupBy(key)
         .agg(
             F.coalesce(F.sum(F.col("weight") * value), F.lit(0.0)).alias("first_order"),

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickloom.functions.quoting import identifier
-from clickloom.runtime import concurrently
+from clickloom.runtime import checkpoint, concurrently
 
 BROADCAST_SETTING = "spark.clickloom.broadcastBytes"
 HOT_KEY_SETTING = "spark.clickloom.rowsPerKey"
 DEFAULT_BROADCAST_BYTES = 64 << 20
-DEFAULT_ROWS_PER_KEY = 250_000
+DEFAULT_ROWS_PER_KEY = 100_000
 
 # Bounds the broadcast list of salted keys. Keys beyond it are joined unsalted, with the same result.
 _MAX_SALTED_KEYS = 100_000
@@ -58,6 +58,25 @@ def lookup(rows: DataFrame, *tables: Keyed) -> DataFrame:
     return joined
 
 
+def lookup_mostly_frequent(rows: DataFrame, keyed: Keyed) -> DataFrame:
+    """:func:`lookup` for rows of which most have one of a few keys, such as the exploded ids of samples.
+
+    If the table is too large to broadcast, its rows for the frequent keys are looked up on their own, which usually
+    is a broadcast. That reads ``rows`` a second time, but only those with rare keys are shuffled.
+    """
+    keyed = keyed.measured()
+    if fit_for_broadcast(rows.sparkSession, {"table": keyed.size_bytes}):
+        return lookup(rows, keyed)
+    frequent = F.broadcast(_frequent_keys(rows, keyed.key))
+
+    def part(side: DataFrame, how: str) -> DataFrame:
+        return side.join(frequent, _fingerprint(side, keyed.key) == F.col("_fingerprint"), how)
+
+    common = lookup(part(rows, "left_semi"), Keyed(checkpoint(part(keyed.table, "left_semi")), keyed.key))
+    rare = part(rows, "left_anti").join(keyed.table.hint("merge"), list(keyed.key), "left")
+    return common.unionByName(rare)
+
+
 def fit_for_broadcast(spark: SparkSession, sizes: Mapping[Name, int]) -> list[Name]:
     """Of tables with the given sizes in bytes, as many of the smallest as stay within the limit together."""
     limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -94,9 +113,11 @@ def _fields_bytes(schema: T.StructType, prefix: str) -> str:
     return " + ".join(terms)
 
 
-def _fingerprint(key: Sequence[str]) -> Column:
-    # Hashed as text, so that an int on one side of a join matches a bigint on the other.
-    return F.xxhash64(*[F.col(name).cast("string") for name in key])
+def _fingerprint(side: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key, so that the list of frequent keys stays small however long they are."""
+    # An int on one side of a join has to hash like the bigint on the other.
+    is_integer = {name: isinstance(side.schema[name].dataType, T.IntegralType) for name in key}
+    return F.xxhash64(*[F.col(name).cast("bigint") if is_integer[name] else name for name in key])
 
 
 def _frequent_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -104,7 +125,7 @@ def _frequent_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     rows_per_key = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
     frequent = (
-        rows.groupBy(_fingerprint(key).alias("_fingerprint"))
+        rows.groupBy(_fingerprint(rows, key).alias("_fingerprint"))
         .agg(F.ceil(F.count("*") / rows_per_key).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
@@ -115,7 +136,7 @@ def _frequent_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _salted_join(rows: DataFrame, keyed: Keyed, frequent: DataFrame) -> DataFrame:
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_fingerprint", _fingerprint(keyed.key))
+        marked = side.withColumn("_fingerprint", _fingerprint(side, keyed.key))
         return marked.join(F.broadcast(frequent), "_fingerprint", "left").select(*side.columns, salt.alias("_salt"))
 
     # The input partition as the salt separates even identical rows, and a retried task chooses the same salt again.

@@ -41,6 +41,7 @@ def test_on_awkward_rows(name, spark, awkward_tables):
         "tsv_read",
         "prepare_din_softmax",
         "sequence_embedding",
+        "masked_sum_pool",
         "fm_terms",
         "score_wide_deep",
         "score_deepfm",

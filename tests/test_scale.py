@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.models.routing import BLOCK, in_blocks
-from clickloom.operators.lookup import BROADCAST_SETTING, HOT_KEY_SETTING, Keyed, lookup, measure_bytes
+from clickloom.operators.lookup import (
+    BROADCAST_SETTING,
+    HOT_KEY_SETTING,
+    Keyed,
+    lookup,
+    lookup_mostly_frequent,
+    measure_bytes,
+)
 from clickloom.operators.ordering import number_rows, running_totals
 from clickloom.queries import embeddings, evaluation, features, scoring
 from tests.helpers import assert_same_rows, plan_of
@@ -56,6 +63,16 @@ def test_salting_spreads_frequent_and_null_keys_and_loses_nothing(skewed, square
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 4
 
 
+def test_rows_with_frequent_keys_can_stay_out_of_the_shuffle(skewed, squares, setting):
+    setting(BROADCAST_SETTING, 1000)
+    setting(HOT_KEY_SETTING, 500)
+    setting("spark.sql.adaptive.enabled", "false")
+    joined = lookup_mostly_frequent(skewed.withColumn("origin", F.spark_partition_id()), Keyed(squares, ["key"]))
+    assert_same_rows(joined.drop("origin"), skewed.join(squares, "key", "left").collect())
+    placed = joined.withColumn("now", F.spark_partition_id()).collect()
+    assert all(row.now == row.origin for row in placed if not row.key)
+
+
 def test_running_totals_equal_a_plain_window(spark):
     group = F.when(F.col("id") % 3 == 0, "large").when(F.col("id") % 3 == 1, (F.col("id") % 50).cast("string"))
     rows = spark.range(5000).select("id", group.alias("group"), (F.col("id") % 7).alias("n"))
