@@ -12,15 +12,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from clickloom.cli import files, predict, prepare, streams, train
+from clickloom.cli import files, predict, prepare, ready_made, streams, train
 from clickloom.cli.commands import Commands, configured_settings
 from clickloom.runtime import scratch_space
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names, by default the process's arguments."""
     parser = argparse.ArgumentParser(prog="clickloom", description=__doc__)
     commands = Commands(parser)
-    for module in (prepare, train, predict, streams, files):
+    for module in (prepare, train, predict, streams, files, ready_made):
         module.add_commands(commands)
     args = parser.parse_args(argv)
     args.settings = configured_settings(args)

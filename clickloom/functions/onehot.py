@@ -20,21 +20,21 @@ def onehot_by_value(value: Column, values: Sequence) -> Column:
 
 def onehot_by_index(index: Column, width: int, first_index: int = 0) -> Column:
     """1.0 at place ``index - first_index``; null if the index is null or outside the range."""
-    return F.when(index_in_range(index, width, first_index), _single_one(index.cast("int") - first_index, width))
+    return F.when(index_in_range(index, width, first_index), indicator(index.cast("int") - first_index, width))
 
 
 def index_in_range(index: Column, width: int, first_index: int = 0) -> Column:
+    """Whether :func:`onehot_by_index` has a place for the index."""
     return (index >= first_index) & (index < first_index + width)
 
 
 def indicator(index: Column, width: int) -> Column:
-    """1.0 at place ``index``; all zeros for the index -1 of an unlisted value."""
-    return F.coalesce(onehot_by_index(index, width), zeros(width))
+    """1.0 at place ``index``; all zeros for any index outside the vector, such as the -1 of an unlisted value."""
+    # The vector is a window on one constant list, so the index, which may be a costly hash, is computed only once.
+    one_amid_zeros = F.concat(zeros(width), F.array(F.lit(1.0).cast("float")), zeros(width))
+    place = F.least(F.greatest(index, F.lit(-1)), F.lit(width))
+    return F.slice(one_amid_zeros, width + 1 - place, width)
 
 
-def zeros(width: Column | int) -> Column:
+def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0).cast("float"), width)
-
-
-def _single_one(place: Column, width: int) -> Column:
-    return F.concat(zeros(place), F.array(F.lit(1.0).cast("float")), zeros(width - 1 - place))

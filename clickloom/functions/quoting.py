@@ -9,6 +9,7 @@ def identifier(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
+    """Exactly this text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

@@ -31,6 +31,7 @@ class Interest:
 
 
 def interest_inputs(interests: tuple[Interest, ...]) -> dict[str, Column]:
+    """The candidate and history columns that the interests read."""
     return id_inputs([interest.candidate for interest in interests], [interest.history for interest in interests])
 
 

@@ -45,10 +45,12 @@ Networks = Mapping[str, Sequence[Layer]]
 
 
 def stack(in_width: int, widths: Sequence[int], activation: str, norm_at: str = "none") -> tuple[Layer, ...]:
+    """Layers of the given widths, each feeding the next."""
     return tuple(Layer(*shape, activation, norm_at) for shape in zip([in_width, *widths], widths))
 
 
 def numbered_layers(networks: Networks) -> Iterator[tuple[str, int, Layer]]:
+    """Every layer with its network's name and its number, from 1."""
     for name, layers in networks.items():
         for layer_no, layer in enumerate(layers, 1):
             yield name, layer_no, layer

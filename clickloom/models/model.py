@@ -64,4 +64,5 @@ class Model:
 
 
 def epoch_folder(model_folder: str, epoch_no: int) -> str:
+    """Where :meth:`Model.export` puts an epoch's model."""
     return f"{model_folder}/epoch-{epoch_no:04d}"

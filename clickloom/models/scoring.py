@@ -27,10 +27,12 @@ _PASS_ROWS = 256
 
 
 def input_columns(inputs: Mapping[str, Column]) -> list[Column]:
+    """A model's inputs under the names by which tasks recognise them."""
     return [column.alias(_INPUT_PREFIX + name) for name, column in inputs.items()]
 
 
 def input_needs(tables: Iterable[IdTable]) -> Needs:
+    """For each id table, the :func:`input_columns` whose ids it has to serve."""
     needs: dict[str, list[str]] = {}
     for table in tables:
         needs[table.name] = sorted({*needs.get(table.name, ()), *(_INPUT_PREFIX + name for name in table.inputs)})
@@ -38,6 +40,7 @@ def input_needs(tables: Iterable[IdTable]) -> Needs:
 
 
 def input_arrays(block: pa.Table) -> dict[str, np.ndarray]:
+    """Inside a task, the :func:`input_columns` of some samples under their plain names."""
     names = [name for name in block.schema.names if name.startswith(_INPUT_PREFIX)]
     return {name.removeprefix(_INPUT_PREFIX): to_numpy(block[name]) for name in names}
 
@@ -103,7 +106,10 @@ def predict_deepfm_forms(
 
 
 def weighted_embedding(samples: DataFrame, keep: Sequence[str], weights: Weights, model: DeepFM) -> DataFrame:
-    """``embedded``: every field's embedding times the field's value, joined in field order."""
+    """``embedded``: every field's embedding times the field's value, joined in field order.
+
+    Joins and an aggregate could do this too, but would shuffle the result, which is many times the size of the input.
+    """
 
     def embedded(run: Pass) -> list[np.ndarray]:
         return [model.field_vectors(run)[0][:, :, 1:].reshape(len(run), -1)]

@@ -60,6 +60,7 @@ def to_arrow(values: np.ndarray) -> pa.Array:
 
 
 def tensors_from_table(table: pa.Table) -> dict[str, Tensor]:
+    """The tensors in some rows of the table form, which may come in any order."""
     tensors = {}
     for name in pc.unique(table["tensor"]).to_pylist():
         rows = table.filter(pc.equal(table["tensor"], name))
@@ -69,6 +70,7 @@ def tensors_from_table(table: pa.Table) -> dict[str, Tensor]:
 
 
 def table_from_tensors(tensors: Mapping[str, Tensor]) -> pa.Table:
+    """The inverse of :func:`tensors_from_table`."""
     batches = [
         pa.record_batch(
             [pa.repeat(name, len(tensor.ids)), *map(to_arrow, (tensor.ids, tensor.weights, tensor.moments))],

@@ -20,6 +20,8 @@ _COLUMNS = ["tensor", "row_id", "weights"]
 
 @dataclass(frozen=True)
 class Weights:
+    """The layer settings, the layers' tensors in memory, and the id tables as a DataFrame."""
+
     networks: Networks
     dense: Mapping[str, Tensor]
     vectors: IdTables

@@ -95,6 +95,7 @@ class WideDeep(Architecture):
 
 
 def category_tables(embedded: tuple[Embedded, ...], spread: float) -> list[IdTable]:
+    """The id tables that :func:`embed_all` reads."""
     return [IdTable(entry.tensor, entry.width, (entry.category.name,), spread) for entry in embedded]
 
 

@@ -48,10 +48,12 @@ def fit_statistics(rows: DataFrame, fields: Sequence[str], *statistics: str) ->
 
 
 def fit_means(rows: DataFrame, fields: Sequence[str], observed_only: bool = False) -> Statistic:
+    """Each field's mean with missing values counted as 0, or with ``observed_only`` left out."""
     return fit_statistics(rows, fields, "observed_mean" if observed_only else "mean_value")[0]
 
 
 def fit_deviations(rows: DataFrame, fields: Sequence[str]) -> Statistic:
+    """Each field's sample standard deviation with missing values counted as 0; None for fewer than two rows."""
     return fit_statistics(rows, fields, "std_value")[0]
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.missing import fill_missing, fill_text
@@ -18,7 +18,7 @@ from clickloom.operators.encoding import hash_crosses, hash_features, pad_histor
 from clickloom.operators.splits import equal_width_splits, inner_edges, quantile_splits
 from clickloom.operators.statistics import fit_deviations, scale, scaled
 from clickloom.runtime import concurrently
-from clickloom.settings import storable
+from clickloom.settings import storable, to_plain
 from clickloom.sources.state import FeatureState
 from clickloom.spec import FeatureSpec
 
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Encoder(ABC):
+    """An encoder holds settings only. What it learns is a :class:`FeatureState`, which is saved along with it."""
+
     spec: FeatureSpec
 
     @abstractmethod
@@ -42,6 +44,13 @@ class Encoder(ABC):
         replace(self.fit(train), fitted_by=self).save(folder)
         return FeatureState.load(train.sparkSession, folder)
 
+    def load_state(self, spark: SparkSession, folder: str) -> FeatureState:
+        """The state that :meth:`fit_and_save` left in ``folder``. None there, or another encoder's, is an error."""
+        state = FeatureState.load(spark, folder)
+        if to_plain(state.fitted_by) != to_plain(self):
+            raise ValueError(f"the state in {folder} was fitted by {state.fitted_by}, not by {self}")
+        return state
+
     def quarantine(self, rows: DataFrame, folder: str) -> None:
         """Write the rows that :meth:`encode` leaves out to ``folder``. Most encoders leave none out."""
 

@@ -151,8 +151,10 @@ RECIPES = {
 
 
 def training_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The impressions that features are fitted on."""
     return read_table(spark, folder, "impressions").where(TRAIN_DAYS.condition())
 
 
 def shards_under(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """The stored TFRecord files whose path begins with ``prefix``."""
     return read_table(spark, folder, "record_files").where(F.col("file_path").startswith(prefix))

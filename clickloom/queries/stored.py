@@ -35,6 +35,7 @@ def stored_vectors(spark: SparkSession, folder: str, tensors: Sequence[str]) ->
 
 
 def stored_weights(spark: SparkSession, folder: str, tensors: Sequence[str], networks: Sequence[str]) -> Weights:
+    """Just the named id tables and networks."""
     layers = read_table(spark, folder, "dense_layers")
     return Weights.from_layer_table(layers, networks, stored_vectors(spark, folder, tensors))
 
@@ -47,6 +48,7 @@ def weights_for(spark: SparkSession, folder: str, *architectures: Architecture)
 
 
 def stored_model(spark: SparkSession, folder: str, architecture: Architecture) -> Model:
+    """The architecture with the weights that were published for it."""
     return Model(architecture, weights_for(spark, folder, architecture))
 
 

@@ -22,6 +22,7 @@ def save_bundle(folder: str, table: DataFrame, settings: dict[str, Any]) -> None
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`save_bundle` has run to its end in ``folder``."""
     return storage.exists(spark, f"{folder}/{_SETTINGS_FILE}")
 
 

@@ -56,6 +56,7 @@ def keep_current(
 
 
 def batch_folder(table_folder: str, batch_no: int) -> str:
+    """The partition of a table that belongs to one micro-batch."""
     return f"{table_folder}/{_BATCH_COLUMN}={batch_no}"
 
 

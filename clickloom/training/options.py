@@ -13,18 +13,20 @@ from clickloom.training.optimizers import Adam, Ftrl, GradientDescent, Optimizer
 @storable
 @dataclass(frozen=True)
 class Watch:
-    """The validation metric that picks the best epoch.
+    """The validation metric that stops a run when it stalls.
 
     Attributes:
         metric: a column of the binary report, or one of the extra metrics given to the trainer.
         patience: training stops after this many epochs in a row without a gain; None never stops early.
         min_gain: smaller gains still make an epoch the best, but do not keep training going.
+        keep_best: whether the result is the best epoch's model rather than the last one's.
     """
 
     metric: str = "log_loss"
     maximize: bool = False
     patience: int | None = 2
     min_gain: float = 0.0
+    keep_best: bool = True
 
     def __post_init__(self) -> None:
         if self.patience is not None and self.patience < 1:
@@ -56,8 +58,8 @@ class TrainingOptions:
         table_l2: penalty on the squares of the embedding rows that a batch uses.
         kernel_l2: penalty on the squares of the networks' kernels.
         norm_momentum: how much of the moving statistics a step keeps. At 1 they stay frozen and are used as they are.
-        watch: chooses the epoch whose model is the result; without it that is the last epoch.
-        export_every_epoch: whether epochs that do not improve are exported too.
+        watch: stops the run early and may choose its result. Without it all epochs run, and the last is the result.
+        export_every_epoch: whether to export the epochs that cannot become the result, too.
         min_steps: batches shrink below ``batch_size`` where a shard would otherwise take fewer steps than this.
         shard_rows: the most samples that a task is meant to hold.
         min_shard_rows: small inputs are cut into fewer shards rather than into shards smaller than this.
@@ -90,12 +92,18 @@ class TrainingOptions:
         if self.epochs < 0 or min(sizes) < 1:
             raise ValueError("epochs must not be negative, and sizes and counts must be positive")
 
+    @property
+    def keeps_best(self) -> bool:
+        return self.watch is not None and self.watch.keep_best
+
     def unwatched(self) -> TrainingOptions:
         """These options for a run without validation samples, of which only the last epoch matters."""
         return replace(self, watch=None, export_every_epoch=False)
 
 
-WIDE_DEEP = TrainingOptions(watch=Watch("log_loss"))
+_UNTIL_LOSS_STALLS = Watch("log_loss", keep_best=False)
+
+WIDE_DEEP = TrainingOptions(watch=_UNTIL_LOSS_STALLS)
 DEEPFM = TrainingOptions(
     Adam(rate=0.01, decay=0.1),
     epochs=100,
@@ -104,4 +112,4 @@ DEEPFM = TrainingOptions(
     watch=Watch("auc_roc", maximize=True, min_gain=0.002),
 )
 DIN = TrainingOptions(GradientDescent(rate=1.0, decay=0.01), dropout=0.2, table_l2=0.01, kernel_l2=0.01)
-WIDE_DIN = TrainingOptions(Adam(rate=0.0003), dropout=0.25, watch=Watch("log_loss"), export_every_epoch=True)
+WIDE_DIN = TrainingOptions(Adam(rate=0.0003), dropout=0.25, watch=_UNTIL_LOSS_STALLS, export_every_epoch=True)

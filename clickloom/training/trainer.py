@@ -43,7 +43,7 @@ class Fit:
     progress: Progress
 
     def learning_curve(self, spark: SparkSession) -> DataFrame:
-        """One row per epoch with its losses, its ROC area and whether its model is the one that was kept."""
+        """One row per epoch with its losses, its ROC area and whether it is the best."""
         best = self.progress.best_epoch_no
         rows = [
             (e.epoch_no, e.train_loss, e.metrics.get("log_loss"), e.metrics.get("auc_roc"), e.epoch_no == best)
@@ -93,13 +93,13 @@ def fit(
             progress = progress.after_epoch(_validate(model, held_out, extra_metrics), options.watch)
             epoch = progress.history[-1]
             log.info("epoch %d: training loss %.5f, validation %s", epoch.epoch_no, epoch.train_loss, epoch.metrics)
-            if options.export_every_epoch or (epoch.improved if options.watch else progress.is_finished(options)):
+            if options.export_every_epoch or (epoch.improved if options.keeps_best else progress.is_finished(options)):
                 model.export(model_folder, epoch.epoch_no)
 
     if not progress.history:
         model.export(model_folder, 0)
     _release(model, unless=start)
-    folder = epoch_folder(model_folder, progress.best_epoch_no)
+    folder = epoch_folder(model_folder, progress.best_epoch_no if options.keeps_best else len(progress.history))
     return Fit(Model.load(spark, folder), folder, progress)
 
 

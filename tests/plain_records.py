@@ -1,4 +1,4 @@
-"""A slow, record-by-record TFRecord implementation on the protobuf runtime, to check the vectorised one against."""
+"""A slow, record-by-record TFRecord implementation on the protobuf runtime, to check the columnar one against."""
 
 from __future__ import annotations
 

@@ -38,6 +38,7 @@ def train(spark, run, tmp_path, capsys):
     return command
 
 
+@pytest.mark.slow
 def test_wide_and_deep(run, train):
     for mode, days in DAYS.items():
         run(f"prepare-wide-deep {{out}}/samples --parquet {{impressions}} --mode {mode} {days}")
@@ -45,6 +46,7 @@ def test_wide_and_deep(run, train):
     assert roc_area(scores.label, scores.probability) > 0.6
 
 
+@pytest.mark.slow
 def test_deepfm(run, train, capsys):
     for mode, days in DAYS.items():
         run(f"prepare-deepfm {{out}}/samples --parquet {{impressions}} --bucketed --shards 2 --mode {mode} {days}")
@@ -54,6 +56,7 @@ def test_deepfm(run, train, capsys):
     assert "part-00001.tfrecord" in capsys.readouterr().out
 
 
+@pytest.mark.slow
 def test_wide_interest_network(spark, run, train, tmp_path):
     days = "--train-days 20191004 20191017 --test-days 20191018 20191024"
     run("prepare-din {out}/samples --parquet {impressions} " + days)
@@ -65,6 +68,7 @@ def test_wide_interest_network(spark, run, train, tmp_path):
     assert both.probability_x.tolist() == pytest.approx(both.probability_y.tolist())
 
 
+@pytest.mark.slow
 def test_an_end_to_end_model_scores_alike_in_training_in_batch_and_in_a_stream(spark, run, planted_tables, tmp_path):
     raw = f"{planted_tables}/impressions.parquet"
     (tmp_path / "config.json").write_text('{"recipe": {"options": {"epochs": 1}}}')
@@ -103,6 +107,14 @@ def test_exported_shards_are_listed(spark, run, tmp_path):
     assert_same_rows(listed, [("part-00001.tfrecord",), ("part-00002.tfrecord",)])
 
 
+def test_ready_made_jobs_are_listed_and_run(run, tiny_tables, capsys):
+    with pytest.raises(SystemExit):
+        run("job --list")
+    assert "auc_exact\n    ROC area without thresholds" in capsys.readouterr().out
+    run(f"job {tiny_tables} label_counts")
+    assert "row_count" in capsys.readouterr().out
+
+
 def test_an_unknown_setting_is_refused(run, tmp_path):
     (tmp_path / "config.json").write_text('{"epochs": 1}')
     with pytest.raises(SystemExit, match="has no settings"):

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
-from clickloom.queries import training
+from clickloom.plans.predict import Predictor
+from clickloom.plans.train import train_from_raw
+from clickloom.queries import rides, training
+from clickloom.sources.tables import read_table
+from clickloom.training.options import TrainingOptions
 from tests.helpers import assert_same_rows, roc_area
 from tests.planted import TEST_COUNT, write_planted_tables
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.mark.parametrize(
     ("job", "odd_rows_scored", "least_area"),
@@ -39,3 +47,13 @@ def test_the_rule_is_found(job, odd_rows_scored, least_area, spark, planted_tabl
 def test_test_labels_never_reach_the_weights(spark, planted_tables, tmp_path):
     flipped = write_planted_tables(tmp_path, flip_test_labels=True)
     assert_same_rows(*(training.train_din(spark, folder).drop("label") for folder in (planted_tables, flipped)), 1e-6)
+
+
+def test_a_refused_run_on_other_days_leaves_the_saved_predictor_intact(spark, planted_tables, tmp_path):
+    impressions = read_table(spark, planted_tables, "impressions")
+    recipe = replace(rides.RECIPES["wide-deep"], options=TrainingOptions(epochs=1))
+    scores = train_from_raw(impressions, recipe, rides.TRAIN_DAYS, rides.TEST_DAYS, str(tmp_path))
+    with pytest.raises(ValueError, match="other samples"):
+        train_from_raw(impressions, recipe, rides.TEST_DAYS, rides.TEST_DAYS, str(tmp_path))
+    test = impressions.where(rides.TEST_DAYS.condition())
+    assert_same_rows(Predictor.load(spark, str(tmp_path)).transform(test, ["trace_id", "label"]), scores)

@@ -96,6 +96,12 @@ def test_only_improving_epochs_are_saved_and_the_best_is_returned(train, test, t
     assert auc_roc(fit.model.transform(test)).first().auc == first.metrics["auc_roc"]
 
 
+def test_a_watch_that_only_stops_the_run_returns_the_last_epoch(train, test, tmp_path):
+    watched = replace(OPTIONS, epochs=9, watch=Watch("confidence", maximize=False, patience=1, keep_best=False))
+    fit = trainer.fit(MODEL, train, test, str(tmp_path), watched, ["id"], {"confidence": F.stddev("probability")})
+    assert [str(path) for path in tmp_path.glob("epoch-*")] == [fit.folder] == [f"{tmp_path}/epoch-0002"]
+
+
 def test_a_warm_start_keeps_unseen_rows_and_every_export(spark, train, sliced_fit, tmp_path):
     few_ids = train.where(F.col("feature_index")[0] < 5)
     fit = trainer.fit(sliced_fit.model, few_ids, None, str(tmp_path), replace(OPTIONS, export_every_epoch=True))

@@ -13,6 +13,8 @@ from clickloom.queries.files_sql import TSV_READ
 from clickloom.queries.shared_sql import BOTH_SETS, HISTORIES, TRAIN, each, readable
 from tests.helpers import assert_same_rows, roc_area, run_sql
 
+pytestmark = pytest.mark.slow
+
 TEST_LINES = f"""
 SELECT file_path, line_no, trace_id, label FROM ({TSV_READ}) WHERE file_path LIKE 'test/%' AND label IN (0, 1)"""
 TEST_SAMPLES = "SELECT sample_id, label FROM encoded_samples WHERE sample_set = 'test'"
