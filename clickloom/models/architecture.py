@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickloom.functions.quoting import identifier
 from clickloom.models.layers import Networks, Pass, Step
 from clickloom.models.tensors import Tensor
 from clickloom.operators.dictionary import FeatureDictionary
@@ -63,4 +64,4 @@ class Architecture(ABC):
 def id_inputs(scalars: Iterable[str] = (), lists: Iterable[str] = ()) -> dict[str, Column]:
     """Inputs for columns that already hold ids."""
     types = dict.fromkeys(scalars, "bigint") | dict.fromkeys(lists, "array<bigint>")
-    return {name: F.col(name).cast(id_type) for name, id_type in types.items()}
+    return {name: F.expr(f"CAST({identifier(name)} AS {id_type})") for name, id_type in types.items()}

@@ -43,29 +43,6 @@ class Weights:
         vectors = table.where(F.col("tensor").isin(list(id_tensors)))
         return cls(networks, tensors_from_table(dense) if networks else {}, IdTables(vectors))
 
-    @classmethod
-    def from_layer_table(cls, layers: DataFrame, network_names: Iterable[str], vectors: DataFrame) -> Weights:
-        """Weights that were trained elsewhere and published as tables.
-
-        Args:
-            layers: one row per ``network`` and ``layer_no`` with the settings of a :class:`Layer`, a row-major
-                ``kernel``, a ``bias`` and a ``norm`` struct.
-            vectors: the id tables as ``(tensor, row_id, weights)``.
-        """
-        networks: dict[str, tuple[Layer, ...]] = dict.fromkeys(network_names, ())
-        rows = layers.where(F.col("network").isin(list(networks))).toArrow().to_pylist()
-        dense = {}
-        for row in sorted(rows, key=lambda row: row["layer_no"]):
-            name, layer = row["network"], Layer(row["in_width"], row["out_width"], row["activation"], row["norm_at"])
-            networks[name] += (layer,)
-            for part in layer.parts:
-                numbers = np.reshape((row | row["norm"])[part], (-1, layer.out_width))
-                dense[f"{name}.{len(networks[name])}.{part}"] = Tensor.of(numbers)
-        absent = [name for name, found in networks.items() if not found]
-        if absent:
-            raise ValueError(f"the layer table lacks the networks {absent}")
-        return cls(networks, dense, IdTables(vectors))
-
     def to_table(self) -> DataFrame:
         """The table form, without optimizer state. A kernel has one row per input."""
         vectors = self.vectors.table.select(_COLUMNS)
@@ -83,6 +60,27 @@ class Weights:
         return vectors.union(small_table(vectors.sparkSession, rows, vectors.schema.toDDL()))
 
 
+def read_layer_table(layers: DataFrame, network_names: Iterable[str]) -> tuple[Networks, dict[str, Tensor]]:
+    """The settings and tensors of networks that were trained elsewhere and published as a table.
+
+    ``layers`` has one row per ``network`` and ``layer_no`` with the settings of a :class:`Layer`, a row-major
+    ``kernel``, a ``bias`` and a ``norm`` struct.
+    """
+    networks: dict[str, tuple[Layer, ...]] = dict.fromkeys(network_names, ())
+    rows = layers.where(F.col("network").isin(list(networks))).toArrow().to_pylist()
+    dense = {}
+    for row in sorted(rows, key=lambda row: row["layer_no"]):
+        name, layer = row["network"], Layer(row["in_width"], row["out_width"], row["activation"], row["norm_at"])
+        networks[name] += (layer,)
+        for part in layer.parts:
+            numbers = np.reshape((row | row["norm"])[part], (-1, layer.out_width))
+            dense[f"{name}.{len(networks[name])}.{part}"] = Tensor.of(numbers)
+    absent = [name for name, found in networks.items() if not found]
+    if absent:
+        raise ValueError(f"the layer table lacks the networks {absent}")
+    return networks, dense
+
+
 def id_vectors(table: DataFrame, id_column: str, tensors: Mapping[str, Column]) -> DataFrame:
     """Vector expressions over a keyed table as ``(tensor, row_id, weights)`` rows, from a single scan."""
     entries = [F.struct(F.lit(name).alias("tensor"), vector.alias("weights")) for name, vector in tensors.items()]

@@ -38,7 +38,7 @@ class WideDin(Architecture):
         return replace(self, interests=())
 
     def inputs(self) -> dict[str, Column]:
-        categories = [*self.wide, *(entry.category for entry in self.embedded)]
+        categories = dict.fromkeys([*self.wide, *(entry.category for entry in self.embedded)])
         return {category.name: known_slot(category) for category in categories} | interest_inputs(self.interests)
 
     def tables(self) -> list[IdTable]:

@@ -6,10 +6,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clickloom.functions.missing import fill_missing
+from clickloom.functions.quoting import identifier, text_literal
 from clickloom.operators.lookup import Keyed, lookup, row_bytes
 from clickloom.operators.ordering import number_rows
 from clickloom.operators.vocabulary import ABSENT_ID, vocabulary
@@ -88,13 +90,13 @@ class FeatureDictionary:
 
         Each sparse field is looked up on its own, so that a huge field does not keep the others from being broadcast.
         """
-        ids = F.array(*map(_id_of, self.fields)).cast("array<bigint>")
+        ids = F.expr(f"CAST(array({', '.join(map(_id_of, self.fields))}) AS array<bigint>)")
         return self._with_sparse_ids(rows).select(*rows.columns, ids.alias(output))
 
     def with_value_ids(self, rows: DataFrame) -> DataFrame:
         """Add ``<field>_id`` for each sparse field: the value's number within the field, or -1 if it is unknown."""
         ids = [
-            F.coalesce(F.col(f"_{field.name}_id") - field.first_id, F.lit(ABSENT_ID)).alias(f"{field.name}_id")
+            F.expr(f"coalesce({_found_id(field)} - {field.first_id}, {ABSENT_ID})").alias(f"{field.name}_id")
             for field in self._sparse_fields
         ]
         return self._with_sparse_ids(rows).select(*rows.columns, *ids)
@@ -104,14 +106,19 @@ class FeatureDictionary:
         return [field for field in self.fields if field.kind == SPARSE]
 
     def _with_sparse_ids(self, rows: DataFrame) -> DataFrame:
-        keys = {f"_{field.name}_value": F.col(field.name) for field in self._sparse_fields}
-        keyed = fill_missing(rows.withColumns(keys), keys).withColumns({key: F.col(key).cast("string") for key in keys})
-        return lookup(keyed, *map(self._ids_by_value, self._sparse_fields))
-
-    def _ids_by_value(self, field: Field) -> Keyed:
-        key = f"_{field.name}_value"
-        entries = self.entries.where((F.col("field") == field.name) & ~F.col("is_unknown"))
-        table = entries.select(F.col("field_value").alias(key), F.col("feature_id").alias(f"_{field.name}_id"))
+        keys = {f"_{field.name}_value": field for field in self._sparse_fields}
+        copies = [f"{identifier(field.name)} AS {identifier(key)}" for key, field in keys.items()]
+        filled = fill_missing(rows.selectExpr("*", *copies), keys)
+        # Integers are joined as they are, which is much cheaper than spelling each of them out.
+        types = {key: "bigint" if isinstance(filled.schema[key].dataType, IntegralType) else "string" for key in keys}
+        keyed = filled.withColumns({key: F.expr(f"CAST({identifier(key)} AS {types[key]})") for key in keys})
+        return lookup(keyed, *(self._ids_by_value(field, key, types[key]) for key, field in keys.items()))
+
+    def _ids_by_value(self, field: Field, key: str, key_type: str) -> Keyed:
+        value = f"try_cast(field_value AS {key_type})"
+        # Only an entry that is spelled exactly like its key counts, so that '07' can never stand in for 7.
+        entries = self.entries.where(f"field = {text_literal(field.name)} AND string({value}) = field_value")
+        table = entries.selectExpr(f"{value} AS {identifier(key)}", f"feature_id AS {_found_id(field)}")
         return Keyed(table, [key], field.size_bytes)
 
 
@@ -122,12 +129,16 @@ def _sizes_by_field(values: DataFrame) -> dict[str, tuple[int, int]]:
     return {field: (value_count, size_bytes) for field, value_count, size_bytes in sizes.collect()}
 
 
-def _id_of(field: Field) -> Column:
+def _found_id(field: Field) -> str:
+    return identifier(f"_{field.name}_id")
+
+
+def _id_of(field: Field) -> str:
     if field.kind == SPARSE:
-        return F.coalesce(f"_{field.name}_id", F.lit(field.last_id))
+        return f"coalesce({_found_id(field)}, {field.last_id})"
     if field.kind == BUCKETED:
-        return F.col(field.name).cast("bigint") + field.first_id
-    return F.lit(field.first_id)
+        return f"{identifier(field.name)} + {field.first_id}L"
+    return str(field.first_id)
 
 
 def _entries_without_data(fields: Sequence[Field]) -> list[tuple]:

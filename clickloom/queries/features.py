@@ -17,7 +17,7 @@ from clickloom.plans.encoders import ScaledIndexEncoder
 from clickloom.queries import rides
 from clickloom.queries.rides import training_impressions
 from clickloom.queries.stored import with_wide_defaults
-from clickloom.runtime import spread, work_folder
+from clickloom.runtime import spread, spread_once, work_folder
 from clickloom.sources.samples import scan_samples, split_by_days
 from clickloom.sources.state import FeatureState
 from clickloom.sources.tables import read_table
@@ -212,7 +212,7 @@ def history_pad(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A history with a token that is no id becomes null, and its row is also written to the quarantine.
     """
-    rows = spread(read_table(spark, sf_dir, "impressions").select("trace_id", *rides.HISTORIES))
+    rows = spread_once(read_table(spark, sf_dir, "impressions").select("trace_id", *rides.HISTORIES))
     padded = encoding.pad_histories(rows, rides.HISTORIES, rides.HISTORY_LENGTH, keep_unreadable=True)
     return padded.quarantine(work_folder(spark, "quarantine"))
 

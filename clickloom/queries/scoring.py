@@ -14,7 +14,7 @@ from clickloom.operators.metrics import binary_report
 from clickloom.plans.predict import predict_shards
 from clickloom.queries.rides import DEEPFM, DIN, WIDE_DEEP, WIDE_DIN, WIDE_DIN_SERVING_RECORD, shards_under
 from clickloom.queries.stored import WideDeepFeatures, stored_model, stored_vectors, weights_for, with_wide_defaults
-from clickloom.runtime import spread, work_folder
+from clickloom.runtime import concurrently, spread, work_folder
 from clickloom.sources.samples import labelled
 from clickloom.sources.tables import read_table
 
@@ -111,8 +111,12 @@ def batch_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _score_impressions(impressions: DataFrame, sf_dir: str, model_type: str, keep: list[str]) -> DataFrame:
     spark = impressions.sparkSession
-    rows = WideDeepFeatures.load(spark, sf_dir).encode(spread(impressions))
-    return stored_model(spark, sf_dir, WIDE_DEEP.form(model_type)).transform(rows, keep)
+    features, model = concurrently(
+        spark,
+        lambda: WideDeepFeatures.load(spark, sf_dir),
+        lambda: stored_model(spark, sf_dir, WIDE_DEEP.form(model_type)),
+    )
+    return model.transform(features.encode(spread(impressions)), keep)
 
 
 def _score_samples(spark: SparkSession, sf_dir: str, architecture: Architecture) -> DataFrame:

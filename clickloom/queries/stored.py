@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from clickloom.functions.missing import fill_missing, fill_text
 from clickloom.models.architecture import Architecture
 from clickloom.models.model import Model
-from clickloom.models.weights import Weights, id_vectors
+from clickloom.models.routing import IdTables
+from clickloom.models.weights import Weights, id_vectors, read_layer_table
 from clickloom.operators.lookup import Keyed
 from clickloom.operators.statistics import scaled
 from clickloom.operators.vocabulary import index_values, lowest_ids
 from clickloom.queries.rides import WIDE_DEEP
+from clickloom.runtime import concurrently
 from clickloom.sources.tables import read_table
 
 
@@ -36,8 +38,12 @@ def stored_vectors(spark: SparkSession, folder: str, tensors: Sequence[str]) ->
 
 def stored_weights(spark: SparkSession, folder: str, tensors: Sequence[str], networks: Sequence[str]) -> Weights:
     """Just the named id tables and networks."""
-    layers = read_table(spark, folder, "dense_layers")
-    return Weights.from_layer_table(layers, networks, stored_vectors(spark, folder, tensors))
+    (found, dense), vectors = concurrently(
+        spark,
+        lambda: read_layer_table(read_table(spark, folder, "dense_layers"), networks),
+        lambda: stored_vectors(spark, folder, tensors),
+    )
+    return Weights(found, dense, IdTables(vectors))
 
 
 def weights_for(spark: SparkSession, folder: str, *architectures: Architecture) -> Weights:
@@ -66,10 +72,15 @@ class WideDeepFeatures:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> WideDeepFeatures:
-        amount_std = stored_vectors(spark, folder, ["amount_std"]).first().weights[0]
-        return cls(lowest_ids(read_table(spark, folder, "poi_vocabulary"), "poi"), amount_std)
+        places, deviation = concurrently(
+            spark,
+            lambda: lowest_ids(read_table(spark, folder, "poi_vocabulary"), "poi"),
+            lambda: stored_vectors(spark, folder, ["amount_std"]).first(),
+        )
+        return cls(places, deviation.weights[0])
 
     def encode(self, impressions: DataFrame) -> DataFrame:
+        """Fill the categories, add ``poi_id`` and scale the amount."""
         indexed = index_values(with_wide_defaults(impressions), self.places)
         return indexed.withColumn("amount", scaled("amount", self.amount_std))
 

@@ -109,6 +109,15 @@ def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     return rows.repartition(cores) if pieces else rows
 
 
+def spread_once(rows: DataFrame) -> DataFrame:
+    """:func:`spread` for rows that are read several times. Select the needed columns first.
+
+    If they are repartitioned, they are also checkpointed, or Spark would push costly filters back into the few tasks.
+    """
+    repartitioned = spread(rows)
+    return rows if repartitioned is rows else checkpoint(repartitioned)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """The results of independent jobs, run side by side so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -102,6 +102,12 @@ def test_dictionary_ids_are_dense_and_end_each_field_with_the_unknown_id(table):
     assert_same_rows(encoded.select("city", "feature_index"), [("z", [2, 3, 5]), ("b", [1, 4, 5])])
 
 
+def test_an_integer_matches_only_its_plain_decimal_text(table):
+    dictionary = FeatureDictionary.fit(table("shop string", ("07",), ("08",), ("7",), ("x",)), ["shop"])
+    encoded = dictionary.with_value_ids(table("shop int", (7,), (8,), (None,)))
+    assert_same_rows(encoded, [(7, 2), (8, -1), (None, -1)])
+
+
 def test_id_estimates_are_close_and_ignore_repeats(spark, tables, empty_tables):
     train = rides.training_impressions(spark, tables)
     exact = vocabulary(train, rides.CATEGORICAL).groupBy("field").agg(F.sum("row_count"), F.count("*") + 1).collect()
