@@ -13,7 +13,7 @@ from clickloom.models.model import Model
 from clickloom.operators.lookup import measure_bytes_by
 from clickloom.runtime import concurrently
 from clickloom.settings import from_plain, to_plain
-from clickloom.sources.bundle import is_complete, load_bundle, save_bundle
+from clickloom.sources.bundle import load_bundle, save_bundle
 from clickloom.training.progress import Progress
 
 # A shard reports its mean log loss as a tensor of this name, so that the merge averages it like any other.
@@ -43,11 +43,15 @@ class Checkpoints:
         return successors
 
     def latest(self) -> tuple[Model, Progress] | None:
-        """Where an earlier run got to. A merge that it left half-written is passed over."""
+        """Where an earlier run got to. A merge that it left half-written, or in which it diverged, is passed over."""
         for name in reversed(storage.children(self._spark, self._root)):
-            if is_complete(self._spark, f"{self._root}/{name}"):
+            try:
+                resumed = self._load(f"{self._root}/{name}")
+            except (FileNotFoundError, FloatingPointError) as problem:
+                log.warning("passing over %s/%s: %s", self._root, name, problem)
+            else:
                 log.info("resuming from %s/%s", self._root, name)
-                return self._load(f"{self._root}/{name}")
+                return resumed
         return None
 
     def _load(self, folder: str) -> tuple[Model, Progress]:

@@ -120,9 +120,12 @@ def test_without_training_samples_the_fresh_model_scores(train, test, tmp_path):
     assert_same_rows(fit.model.transform(test, []).distinct(), [(0.5,)])
 
 
-def test_divergence_is_an_error(train, tmp_path):
+def test_divergence_is_an_error_that_a_lower_rate_recovers_from(train, tmp_path):
     with pytest.raises(FloatingPointError):
         trainer.fit(MODEL, train, None, str(tmp_path), replace(OPTIONS, optimizer=GradientDescent(rate=1e30)))
+    gentle = replace(OPTIONS, optimizer=GradientDescent(rate=0.1), epochs=1)
+    (epoch,) = trainer.fit(MODEL, train, None, str(tmp_path), gentle).progress.history
+    assert epoch.train_loss < 1
 
 
 def test_an_id_beyond_the_dictionary_is_an_error(test, sliced_fit):
