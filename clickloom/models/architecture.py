@@ -24,6 +24,7 @@ class IdTable:
         inputs: the inputs whose ids are looked up in it.
         spread: a row that training meets for the first time starts uniformly within plus or minus this.
         is_wide: whether it belongs to a linear part, which may have an optimizer of its own.
+        linear_width: how many of a row's first numbers are linear weights rather than an embedding.
     """
 
     name: str
@@ -31,6 +32,7 @@ class IdTable:
     inputs: tuple[str, ...]
     spread: float = 0.0
     is_wide: bool = False
+    linear_width: int = 0
 
 
 class Architecture(ABC):

@@ -138,8 +138,8 @@ class Pass:
 
         return np.hstack([output for output, _ in steps]), backward
 
-    def drop(self, x: np.ndarray) -> Step:
-        """Dropout, which only a training pass applies."""
+    def drop(self, x: np.ndarray, are_terms: bool = False) -> Step:
+        """Dropout of units or of a factorization machine's terms, which only a training pass applies."""
         return x, lambda gradient: gradient
 
     def _record(self, name: str, positions: np.ndarray | None, gradient: np.ndarray) -> None:
@@ -192,16 +192,19 @@ class TrainingPass(Pass):
         dropout: float = 0.0,
         norm_momentum: float = 1.0,
         dtype: type = np.float32,
+        term_dropout: float | None = None,
     ) -> None:
         super().__init__(networks, tensors, inputs)
         self.dtype = dtype
         self._random, self._dropout, self._norm_momentum = random, dropout, norm_momentum
+        self._term_dropout = dropout if term_dropout is None else term_dropout
         self._recorded = defaultdict(list)
 
-    def drop(self, x: np.ndarray) -> Step:
-        if not self._dropout:
+    def drop(self, x: np.ndarray, are_terms: bool = False) -> Step:
+        share = self._term_dropout if are_terms else self._dropout
+        if not share:
             return super().drop(x)
-        kept = (self._random.random(x.shape, np.float32) >= self._dropout) / self.dtype(1 - self._dropout)
+        kept = (self._random.random(x.shape, np.float32) >= share) / self.dtype(1 - share)
         return x * kept, lambda gradient: gradient * kept
 
     def gradients(self) -> Iterator[tuple[str, np.ndarray | slice, np.ndarray]]:

@@ -54,12 +54,18 @@ class TrainingOptions:
     Attributes:
         optimizer: for networks and embeddings.
         wide_optimizer: for the weights of a linear part.
+        loss: 'logloss', 'mse' or 'ranking_logloss'.
+        epochs: the most passes over the samples.
+        batch_size: the samples per step of a shard.
         dropout: the share of units that is dropped.
+        term_dropout: the same for a factorization machine's linear and pairwise term, if it is to differ.
         table_l2: penalty on the squares of the embedding rows that a batch uses.
+        linear_l2: the same for a factorization machine's linear weights, if it is to differ.
         kernel_l2: penalty on the squares of the networks' kernels.
         norm_momentum: how much of the moving statistics a step keeps. At 1 they stay frozen and are used as they are.
         watch: stops the run early and may choose its result. Without it all epochs run, and the last is the result.
         export_every_epoch: whether to export the epochs that cannot become the result, too.
+        seed: decides the starting weights, the shuffles and the dropout.
         min_steps: batches shrink below ``batch_size`` where a shard would otherwise take fewer steps than this.
         shard_rows: the most samples that a task is meant to hold.
         min_shard_rows: small inputs are cut into fewer shards rather than into shards smaller than this.
@@ -72,7 +78,9 @@ class TrainingOptions:
     epochs: int = 3
     batch_size: int = 1024
     dropout: float = 0.0
+    term_dropout: float | None = None
     table_l2: float = 0.0
+    linear_l2: float | None = None
     kernel_l2: float = 0.0
     norm_momentum: float = 0.99
     watch: Watch | None = None
@@ -86,8 +94,9 @@ class TrainingOptions:
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"unknown loss {self.loss!r}; choose one of {list(LOSSES)}")
-        if not 0 <= self.dropout < 1:
-            raise ValueError(f"dropout must lie in [0, 1), not {self.dropout}")
+        for share in (self.dropout, self.term_dropout or 0.0):
+            if not 0 <= share < 1:
+                raise ValueError(f"dropout must lie in [0, 1), not {share}")
         sizes = (self.batch_size, self.min_steps, self.shard_rows, self.min_shard_rows, self.workers or 1)
         if self.epochs < 0 or min(sizes) < 1:
             raise ValueError("epochs must not be negative, and sizes and counts must be positive")

@@ -35,15 +35,13 @@ class ShardTrainer:
         tensors = {name: self._copy_dense(tensor) for name, tensor in self.dense.items()}
         tensors |= {name: self._copy_rows(table, inputs, vectors.get(name)) for name, table in tables.items()}
         changed = {name: np.full(len(tensor.ids), name in self.dense) for name, tensor in tensors.items()}
+        penalties = {name: np.array(self._penalty(name, tables.get(name)), np.float32) for name in tensors}
         random = np.random.default_rng([options.seed, self.steps_before, shard_no])
         bounds = np.unique(np.linspace(0, len(labels), self.steps + 1).astype(int))
         loss_sum = 0.0
 
         for step_no, batch in enumerate(map(slice, bounds, bounds[1:]), self.steps_before + 1):
-            # Early on the moving statistics forget quickly, so that they do not remember their arbitrary start.
-            momentum = 1 if options.norm_momentum == 1 else min(options.norm_momentum, step_no / (step_no + 10))
-            batch_inputs = {name: array[batch] for name, array in inputs.items()}
-            run = TrainingPass(self.networks, tensors, batch_inputs, random, options.dropout, momentum)
+            run = self._start_pass(tensors, {name: array[batch] for name, array in inputs.items()}, random, step_no)
             targets = labels[batch, None].astype(run.dtype)
             logits, backward = self.architecture.logits(run)
             backward(LOSSES[options.loss](logits, targets))
@@ -52,20 +50,35 @@ class ShardTrainer:
             for name, rows, gradient in run.gradients():
                 tensor = tensors[name]
                 weights, moments = tensor.weights[rows], tensor.moments[rows]
-                if penalty := self._penalty(name, tables.get(name)):
-                    gradient = gradient + 2 * penalty * weights
+                if penalties[name].any():
+                    gradient = gradient + 2 * penalties[name] * weights
                 self._optimizer(tables.get(name)).update(weights, moments, gradient, step_no, len(run))
                 if name in tables:
                     tensor.weights[rows], tensor.moments[rows], changed[name][rows] = weights, moments, True
         return {name: tensor.take(changed[name]) for name, tensor in tensors.items()}, loss_sum / len(labels)
 
+    def _start_pass(
+        self, tensors: Mapping[str, Tensor], batch: Mapping[str, np.ndarray], random: np.random.Generator, step_no: int
+    ) -> TrainingPass:
+        options = self.options
+        # Early on the moving statistics forget quickly, so that they do not remember their arbitrary start.
+        momentum = 1 if options.norm_momentum == 1 else min(options.norm_momentum, step_no / (step_no + 10))
+        return TrainingPass(
+            self.networks, tensors, batch, random, options.dropout, momentum, term_dropout=options.term_dropout
+        )
+
     def _optimizer(self, table: IdTable | None) -> Optimizer:
         return self.options.wide_optimizer if table and table.is_wide else self.options.optimizer
 
-    def _penalty(self, name: str, table: IdTable | None) -> float:
+    def _penalty(self, name: str, table: IdTable | None) -> float | list[float]:
+        """The L2 rate of a tensor, or of each of its columns."""
+        options = self.options
         if table is None:
-            return self.options.kernel_l2 if name.endswith(".kernel") else 0.0
-        return 0.0 if table.is_wide else self.options.table_l2
+            return options.kernel_l2 if name.endswith(".kernel") else 0.0
+        if table.is_wide:
+            return 0.0
+        linear_l2 = options.table_l2 if options.linear_l2 is None else options.linear_l2
+        return [linear_l2] * table.linear_width + [options.table_l2] * (table.width - table.linear_width)
 
     def _copy_dense(self, tensor: Tensor) -> Tensor:
         moments = np.zeros((len(tensor.ids), tensor.weights.shape[1] * self._optimizer(None).moment_count), np.float32)

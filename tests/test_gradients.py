@@ -13,8 +13,9 @@ from clickloom.models.tensors import NO_ID, Tensor
 from clickloom.models.weights import draw_layers
 from clickloom.queries import rides
 from clickloom.training.losses import LOSSES, mean_log_loss
-from clickloom.training.optimizers import Adam, Ftrl
-from clickloom.training.shard import starting_rows
+from clickloom.training.optimizers import Adam, Ftrl, GradientDescent
+from clickloom.training.options import TrainingOptions
+from clickloom.training.shard import ShardTrainer, starting_rows
 
 ROWS, IDS, STEP = 7, 5, 1e-6
 
@@ -114,6 +115,26 @@ def test_ftrl_is_adagrad_without_penalties_and_zeroes_weak_weights_with_them():
     assert (plain.item(), sparse.item()) == (pytest.approx(expected), 0.0)
 
 
+def rows_after_one_step(**options) -> np.ndarray:
+    """A factorization machine's two rows of ones after one plain step on equal samples."""
+    machine, chosen = DeepFM(2, form="fm", width=2), TrainingOptions(GradientDescent(rate=1.0), **options)
+    trainer = ShardTrainer(machine, machine.networks(), draw_layers(machine.networks(), seed=1), chosen, 0, steps=1)
+    inputs = {"feature_index": np.tile([0, 1], (ROWS, 1)), "feature_value": np.ones((ROWS, 2))}
+    changed, _ = trainer.train(0, inputs, np.zeros(ROWS), {machine.tensor: Tensor.of(np.ones((2, 3)))})
+    return changed[machine.tensor].weights
+
+
+@pytest.mark.parametrize(("linear_l2", "expected"), [(None, [0.2, 0.2, 0.2]), (0.0, [0.0, 0.2, 0.2])])
+def test_linear_weights_can_have_their_own_penalty(linear_l2, expected):
+    shrinkage = rows_after_one_step() - rows_after_one_step(table_l2=0.1, linear_l2=linear_l2)
+    assert shrinkage[0] == pytest.approx(expected, abs=1e-6)
+
+
+def test_terms_can_have_their_own_dropout():
+    assert (rows_after_one_step(dropout=0.5, term_dropout=0.0) == rows_after_one_step()).all()
+    assert (rows_after_one_step(dropout=0.5) != rows_after_one_step()).any()
+
+
 def test_a_new_id_starts_from_the_same_uniform_row_in_every_shard():
     table = rides.DIN.item.table(spread=0.05)
     rows = starting_rows(table, np.arange(-500, 500), seed=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import pytest
@@ -128,6 +129,12 @@ def test_divergence_is_an_error_that_a_lower_rate_recovers_from(train, tmp_path)
     assert epoch.train_loss < 1
 
 
+def test_an_infinite_input_is_an_error_and_no_model_is_exported(train, tmp_path):
+    with pytest.raises(FloatingPointError):
+        trainer.fit(MODEL, train.withColumn("feature_value", F.lit([1.0, math.inf])), None, str(tmp_path), OPTIONS)
+    assert not list(tmp_path.glob("epoch-*"))
+
+
 def test_an_id_beyond_the_dictionary_is_an_error(test, sliced_fit):
     with pytest.raises(Exception, match=r"outside 0\.\.19"):
         sliced_fit.model.transform(test.withColumn("feature_index", F.lit([1, 20]))).collect()
