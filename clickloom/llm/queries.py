@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import decontamination, licenses, sharding, tokenization
+from clickloom.llm import decontamination, html_extraction, licenses, sharding, substring_dedup, tokenization
+from clickloom.llm.language_id import LanguageModel
+from clickloom.llm.near_duplicates import NearDuplicates
+from clickloom.llm.nearest import VoronoiJoin, quantize
+from clickloom.llm.toxicity import THRESHOLD, ToxicityModel
 from clickloom.sources.tables import read_table
 
 
@@ -48,6 +52,55 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth id, the five other embeddings with the highest inner product after quantisation."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return VoronoiJoin(k=5).search(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document, linking those whose three-word shingles have a similarity of 0.85 or more."""
+    return NearDuplicates(shingle_words=3, threshold=0.85).groups(read_table(spark, sf_dir, "documents"))
+
+
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them restores its text."""
     return tokenization.encode(read_table(spark, sf_dir, "documents"), tokenizer_file(), verify=True)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of each document, by a network that has not seen the labels of a held-out third."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, folds=3)
+    scores = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The closest language of each document, learned without a held-out quarter, and whether it is too close a call."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, folds=4)
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return identified.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        F.col("margin").alias("score"),
+        (F.col("language") != F.col("closest")).alias("rejected"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to twenty-word runs that stand earlier, and a digest of the words left."""
+    cut = substring_dedup.cut_repeats(read_table(spark, sf_dir, "documents"), window=20)
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
