@@ -63,9 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SHA
     """``docs`` with the texts that :func:`cut_repeats` leaves. Documents that lose all their words go."""
     cuts = _with_cuts(docs, window, shard_words)
     emptied = (F.col("cut.n_removed") > 0) & (F.col("cut.n_removed") == F.col("cut.n_words"))
-    # A plain filter would have the texts cut twice, once for the condition and once for the result.
-    kept = F.when(~emptied, F.array(F.col("row").withField("text", F.col("cut.text"))))
-    return cuts.select(F.inline(kept))
+    return cuts.where(~emptied).withColumn("row", F.col("row").withField("text", F.col("cut.text"))).select("row.*")
 
 
 def _with_cuts(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -80,7 +78,8 @@ def _with_cuts(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
     )
     with scratch_space(spark):
         spans = checkpoint(_repeated_spans(keyed.select(*_DOCUMENT, "row.text"), window, shard_words))
-    cut = text_function(spark, _cut, "text string, n_words long, n_removed long")
+    # The mark keeps Spark from cutting each text a second time for a filter on the outcome.
+    cut = text_function(spark, _cut, "text string, n_words long, n_removed long").asNondeterministic()
     return (
         keyed.join(broadcast_if_small(spans), _DOCUMENT, "left")
         .select("row", F.coalesce("spans", F.array()).alias("spans"))
