@@ -74,10 +74,14 @@ class Reading:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The known features. Feature ``i`` has row ``i + 1``, and row 0 stands for all others."""
+    """The known features. Feature ``i`` has row ``i + 1``, and row 0 stands for all others.
+
+    ``evidence`` and ``share``, the part of the sampled texts that have a feature, are listed by row.
+    """
 
     features: np.ndarray
     evidence: np.ndarray
+    share: np.ndarray
 
     @classmethod
     def learn(cls, tokens: Tokens, toxic: np.ndarray, size: int) -> tuple[Lexicon, Reading]:
@@ -103,7 +107,8 @@ class Lexicon:
                 unseen[own_label, :, kind] = _evidence(other_hits, seen - 1, base_rate)[of_word]
 
         known = pd.concat(tables).sort_values(["evidence", "seen", "feature"], ascending=False).head(size)
-        lexicon = cls(known["feature"].to_numpy(), np.append(0, known["evidence"]).astype(np.float32))
+        by_row = np.pad([known["evidence"], known["seen"] / len(toxic)], ((0, 0), (1, 0))).astype(np.float32)
+        lexicon = cls(known["feature"].to_numpy(), *by_row)
         evidence = _strongest(unseen)[toxic[texts], words][pair_of_token]
         return lexicon, Reading(tokens.words, tokens.bounds, lexicon._rows(tokens), evidence)
 

@@ -40,7 +40,9 @@ class ToxicityOptions:
         sample_rows: training reads at most this many documents of each label.
         sample_bytes: and of those at most this much text for each label, plus one document.
         toxic_share: the part of each batch that comes from toxic texts.
-        dropout: the share of words whose embeddings a step hides, so that rare words are not learned by heart.
+        embedding_rate: the rate of a feature that all texts have. Rarer ones learn less, or they would learn texts by
+            heart.
+        dropout: the share of words whose embeddings a step hides.
     """
 
     window: int = 32
@@ -56,8 +58,8 @@ class ToxicityOptions:
     batch_size: int = 48
     toxic_share: float = 1 / 3
     rate: float = 0.01
-    embedding_rate: float = 0.0005
-    dropout: float = 0.5
+    embedding_rate: float = 0.01
+    dropout: float = 0.1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -103,7 +105,9 @@ class ToxicityModel:
             parameters["clean_odds"][:] = -np.inf
             return model
 
-        optimizer = _Adam(parameters, options)
+        rates = dict.fromkeys(parameters, options.rate)
+        rates["embeddings"] = options.embedding_rate * lexicon.share[:, None]
+        optimizer = _Adam(parameters, rates, options.rounds * options.steps_per_round)
         positives = round(options.batch_size * options.toxic_share)
         targets = (np.arange(options.batch_size) < positives).astype(np.float32)
         for round_no in range(options.rounds):
@@ -213,22 +217,21 @@ class _Windows:
 
 
 class _Adam:
-    """Updates parameters in place, at a rate that falls to zero over the run."""
+    """Updates parameters in place, at rates that fall to zero over the run."""
 
-    def __init__(self, parameters: dict[str, np.ndarray], options: ToxicityOptions) -> None:
-        self._parameters, self._options, self._steps = parameters, options, 0
+    def __init__(self, parameters: dict[str, np.ndarray], rates: dict[str, float | np.ndarray], steps: int) -> None:
+        self._parameters, self._rates, self._all_steps, self._steps = parameters, rates, steps, 0
         self._moments = {name: np.zeros((2, *values.shape), np.float32) for name, values in parameters.items()}
 
     def step(self, gradients: dict[str, np.ndarray]) -> None:
-        remaining = 1 - self._steps / (self._options.rounds * self._options.steps_per_round)
+        remaining = 1 - self._steps / self._all_steps
         self._steps += 1
         scale = remaining * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            rate = self._options.embedding_rate if name == "embeddings" else self._options.rate
-            self._parameters[name] -= rate * scale * mean / (np.sqrt(square) + 1e-6)
+            self._parameters[name] -= self._rates[name] * scale * mean / (np.sqrt(square) + 1e-6)
 
 
 def _inputs(embedded: np.ndarray, evidence: np.ndarray, present: np.ndarray) -> np.ndarray:

@@ -53,7 +53,7 @@ def test_unseen_forms_of_an_insult_are_caught_anywhere(table):
 
 def test_the_network_reads_words_in_their_order():
     def posts(numbers):
-        return pa.array([post(no, ["you", "grub"] if no % 2 else ["grub", "you"])[-400:] for no in numbers])
+        return pa.array([post(no, ["you", "grub"] if no % 2 else ["grub", "you"]) for no in numbers])
 
     short = [no for no in range(9000) if no % 90 < 10]
     model = ToxicityModel.train(posts(short[:800]), np.array(short[:800]) % 2, ToxicityOptions())
