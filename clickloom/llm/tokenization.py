@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable, Collection
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,13 +20,13 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from clickloom.llm.arrays import run_heads
 from clickloom.llm.tasks import pieces
-from clickloom.llm.viterbi import Segmenter, likeliest_path, merge_path
+from clickloom.llm.viterbi import Memo, Segmenter, likeliest_path, merge_path
 from clickloom.runtime import Batches, map_batches
 
 _Kind = ModelProto.SentencePiece
 _RULES = {TrainerSpec.UNIGRAM: likeliest_path, TrainerSpec.BPE: merge_path}
 _SPACE = "▁"
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED_WORD = 64
 
 
@@ -88,12 +89,13 @@ class Codec:
         for token_id, entry in enumerate(proto.pieces):
             by_kind[entry.type][entry.piece] = token_id
 
-        self._ids, self._reserved = by_kind[_Kind.NORMAL], by_kind[_Kind.USER_DEFINED]
+        self._reserved = by_kind[_Kind.USER_DEFINED]
+        self._ids = by_kind[_Kind.NORMAL] | self._reserved
         self._byte_ids = [token_id for _, token_id in sorted(by_kind[_Kind.BYTE].items())]
         (self._unknown_id,) = by_kind[_Kind.UNKNOWN].values()
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
         self._segmenter = Segmenter(scores, _RULES[proto.trainer_spec.model_type](scores))
-        self._word_ids = _WordIds(self._encode_word)
+        self._word_ids, self._piece_ids = _WordIds(self._encode_word), Memo(self._encode_piece).__getitem__
         self._split_reserved = _splitter(self._reserved)
         # Where no piece reaches across the start of a word, all paths converge there, so words can be remembered.
         spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in scores)
@@ -122,23 +124,19 @@ class Codec:
         return str(content, "utf-8", "replace")
 
     def _encode_word(self, word: str) -> bytes:
-        if word in self._reserved:
-            return array("i", [self._reserved[word]]).tobytes()
-        ids = array("i")
-        for piece in self._segmenter.segment(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            else:
-                ids.append(self._unknown_id)
-        return ids.tobytes()
+        runs = [[word]] if word in self._reserved else self._segmenter.segment(word)
+        return b"".join([b"".join(map(self._piece_ids, run)) for run in runs])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if piece in self._ids or not self._byte_ids:
+            return array("i", [self._ids.get(piece, self._unknown_id)]).tobytes()
+        return array("i", [self._byte_ids[byte] for byte in piece.encode()]).tobytes()
 
 
 class _WordIds(dict):
     """The packed ids of the words seen lately. It starts afresh when it is full."""
 
-    def __init__(self, encode_word) -> None:
+    def __init__(self, encode_word: Callable[[str], bytes]) -> None:
         self._encode_word = encode_word
 
     def __missing__(self, word: str) -> bytes:
@@ -155,7 +153,7 @@ def _load(model: bytes) -> Codec:
     return Codec(model)
 
 
-def _splitter(symbols):
+def _splitter(symbols: Collection[str]) -> Callable[[str], list[str]]:
     """Cuts a text before and after each of the symbols that the model's author has reserved."""
     if not symbols:
         return lambda text: [text]

@@ -7,20 +7,34 @@ boundary, everything before it is final, and is emitted and forgotten.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, islice, pairwise
 from math import inf
+from operator import getitem
 
 # The last piece of the best path to a boundary, and the score of that path.
 Step = tuple[str, float]
 # Chooses the next step from the pieces that end at a new boundary, longest first, given the steps before it.
 PathRule = Callable[[Sequence[str], Sequence[Step]], Step]
 
-_REMEMBERED = 1 << 17
+_REMEMBERED = 1 << 18
+_REMEMBERED_MOVES = 750_000
 _UNKNOWN_PENALTY = 10.0
 
 
+class Memo(dict):
+    """The results of a function by argument, at the price of a plain lookup. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable, capacity: int = _REMEMBERED) -> None:
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, argument: Hashable):
+        if len(self) >= self._capacity:
+            self.clear()
+        result = self[argument] = self._function(argument)
+        return result
+
+
 class Segmenter:
     """Cuts text into ``pieces`` by a rule. A character that no piece covers becomes a piece of its own."""
 
@@ -29,20 +43,33 @@ class Segmenter:
         self._prefixes = {piece[:size] for piece in self._pieces for size in range(len(piece))} | {""}
         self._longest = max(map(len, self._pieces), default=1)
         self._rule = rule
-        self._endings = lru_cache(_REMEMBERED)(self._find_endings)
-
-    def segment(self, characters: Iterable[str]) -> Iterator[str]:
-        window: list[Step] = [("", 0.0)]
-        unfinished, capacity, endings, rule = "", self._longest, self._endings, self._rule
-        for character in characters:
-            unfinished, candidates = endings(unfinished + character)
-            window.append(rule(candidates, window))
-            if len(window) > capacity:
-                boundary = _convergence(window, survivors=len(unfinished) + 1)
-                yield from _path_to(window, boundary)
-                del window[:boundary]
-                capacity = max(self._longest, 2 * len(window))
-        yield from _path_to(window, len(window) - 1)
+        self._endings = Memo(self._find_endings)
+        self._windows = Memo(lambda content: _Window(self, *content), _REMEMBERED_MOVES)
+        self._moves = 0
+        self._start = _Window(self, "", (("", 0.0),))
+
+    def segment(self, characters: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of a text, in runs that are emitted as soon as they are final."""
+        windows = accumulate(characters, getitem, initial=self._start)
+        trail = list(islice(windows, 2 * self._longest))
+        for following in windows:
+            boundary = _convergence(trail)
+            yield _path_to(trail, boundary)
+            trail = [*trail[boundary:], following, *islice(windows, max(self._longest, len(trail) - boundary))]
+        yield _path_to(trail, len(trail) - 1)
+
+    def advance(self, window: _Window, character: str) -> _Window:
+        """One step of the search. Scores are kept relative to the newest, so that equal situations are one window."""
+        unfinished, candidates = self._endings[window.unfinished + character]
+        steps = (*window.steps, self._rule(candidates, window.steps))[-len(unfinished) - 1 :]
+        if newest := steps[-1][1]:
+            steps = tuple((piece, score - newest) for piece, score in steps)
+        self._moves += 1
+        if self._moves % _REMEMBERED_MOVES == 0:
+            for known in (self._start, *self._windows.values()):
+                known.clear()
+            self._windows.clear()
+        return self._windows[unfinished, steps]
 
     def _find_endings(self, tail: str) -> tuple[str, tuple[str, ...]]:
         """The longest ending of ``tail`` that may yet grow into a piece, and the endings that are pieces."""
@@ -51,6 +78,22 @@ class Segmenter:
         return unfinished, tuple(ending for ending in endings if ending in self._pieces or len(ending) == 1)
 
 
+class _Window(dict):
+    """All that the search needs at a boundary: the text that may yet grow into a piece, and the steps within it.
+
+    As a mapping it gives the window that follows each character, and remembers it for the next time.
+    """
+
+    __slots__ = ("piece", "segmenter", "steps", "unfinished")
+
+    def __init__(self, segmenter: Segmenter, unfinished: str, steps: tuple[Step, ...]) -> None:
+        self.segmenter, self.unfinished, self.steps, self.piece = segmenter, unfinished, steps, steps[-1][0]
+
+    def __missing__(self, character: str) -> _Window:
+        following = self[character] = self.segmenter.advance(self, character)
+        return following
+
+
 def likeliest_path(scores: Mapping[str, float]) -> PathRule:
     """The rule of unigram models: the highest sum of scores wins, and on a tie the longer last piece."""
     unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
@@ -69,40 +112,41 @@ def merge_path(scores: Mapping[str, float]) -> PathRule:
     such transitions score 0, all others minus infinity, and one path to each boundary survives.
     """
 
-    @lru_cache(_REMEMBERED)
-    def may_follow(before: str, piece: str) -> bool:
-        parts = list(before + piece)
+    def stay_apart(neighbours: tuple[str, str]) -> bool:
+        parts = list("".join(neighbours))
         while len(parts) > 1:
             priorities = [scores.get(left + right, -inf) for left, right in pairwise(parts)]
             if (highest := max(priorities)) == -inf:
                 break
             at = priorities.index(highest)
             parts[at] += parts.pop(at + 1)
-        return parts[-1] == piece
+        return parts[-1] == neighbours[1]
+
+    may_follow, step_to = Memo(stay_apart), Memo(lambda piece: (piece, 0.0))
 
     def choose(candidates: Sequence[str], window: Sequence[Step]) -> Step:
         for piece in candidates:
-            if len(piece) == 1 or may_follow(window[-len(piece)][0], piece):
+            if len(piece) == 1 or may_follow[window[-len(piece)][0], piece]:
                 break
-        return piece, 0.0
+        return step_to[piece]
 
     return choose
 
 
-def _convergence(window: Sequence[Step], survivors: int) -> int:
-    """The last boundary that the paths to the newest ``survivors`` boundaries have in common."""
-    frontier = set(range(len(window) - survivors, len(window)))
+def _convergence(trail: Sequence[_Window]) -> int:
+    """The last boundary that the paths to all boundaries of the newest window have in common."""
+    frontier = set(range(len(trail) - len(trail[-1].steps), len(trail)))
     while len(frontier) > 1:
         latest = max(frontier)
         frontier.remove(latest)
-        frontier.add(latest - len(window[latest][0]))
+        frontier.add(latest - len(trail[latest].piece))
     return frontier.pop()
 
 
-def _path_to(window: Sequence[Step], boundary: int) -> list[str]:
+def _path_to(trail: Sequence[_Window], boundary: int) -> list[str]:
     path = []
     while boundary:
-        piece = window[boundary][0]
+        piece = trail[boundary].piece
         path.append(piece)
         boundary -= len(piece)
     return path[::-1]

@@ -54,7 +54,7 @@ def test_documents_match_the_library_with_and_without_spaces(kind, tiny_tables):
 def test_pieces_are_committed_while_the_text_still_streams():
     scores = {"a": -2.0, "b": -2.0, "c": -2.0, "ab": -3.0, "bc": -1.0}
     endless = Segmenter(scores, likeliest_path(scores)).segment(itertools.cycle("abc"))
-    assert list(itertools.islice(endless, 6)) == ["a", "bc"] * 3
+    assert list(itertools.islice(itertools.chain.from_iterable(endless), 6)) == ["a", "bc"] * 3
 
 
 def test_odd_rows_make_the_round_trip(table):
