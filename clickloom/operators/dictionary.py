@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from pyspark.sql.types import IntegralType
 
 from clickloom.functions.missing import fill_missing
 from clickloom.functions.quoting import identifier, text_literal
-from clickloom.operators.lookup import Keyed, lookup, row_bytes
+from clickloom.operators.lookup import Keyed, fit_for_broadcast, row_bytes, salted_join
 from clickloom.operators.ordering import number_rows
 from clickloom.operators.vocabulary import ABSENT_ID, vocabulary
-from clickloom.runtime import small_table
+from clickloom.runtime import checkpoint, small_table
 from clickloom.settings import storable
 
 BUCKETED, SPARSE, CONTINUOUS = "bucketed", "sparse", "continuous"
@@ -66,9 +67,30 @@ class FeatureDictionary:
         per field is collected. ``bucketed`` gives the number of bucket ids of each such field.
         """
         values = number_rows(vocabulary(rows, sparse), ["field"], ["field_value"], "entry_no") if sparse else None
+        return cls._laid_out(rows.sparkSession, values, sparse, continuous, bucketed or {})
+
+    @classmethod
+    def published(cls, vocabularies: Mapping[str, DataFrame]) -> FeatureDictionary:
+        """Sparse fields that keep the numbers of given tables of ``<field>_id`` and value. A value's lowest counts."""
+        parts = [
+            table.select(F.lit(name).alias("field"), F.col(name).alias("field_value"), F.col(f"{name}_id").alias("id"))
+            for name, table in vocabularies.items()
+        ]
+        values = reduce(DataFrame.union, parts).groupBy("field", "field_value").agg(F.min("id").alias("entry_no"))
+        return cls._laid_out(values.sparkSession, checkpoint(values), list(vocabularies), (), {})
+
+    @classmethod
+    def _laid_out(
+        cls,
+        spark: SparkSession,
+        values: DataFrame | None,
+        sparse: Sequence[str],
+        continuous: Sequence[str],
+        bucketed: Mapping[str, int],
+    ) -> FeatureDictionary:
         sizes = _sizes_by_field(values) if sparse else {}
         layout = [
-            *((name, BUCKETED, count, 0) for name, count in (bucketed or {}).items()),
+            *((name, BUCKETED, count, 0) for name, count in bucketed.items()),
             *((name, SPARSE, *sizes.get(name, (0, 0))) for name in sparse),
             *((name, CONTINUOUS, 0, 0) for name in continuous),
         ]
@@ -78,7 +100,7 @@ class FeatureDictionary:
             next_id += value_count + 1
         if fields:
             log.info("the dictionary has %d ids in %d fields", next_id, len(fields))
-        entries = small_table(rows.sparkSession, _entries_without_data(fields), _ENTRY_SCHEMA).coalesce(1)
+        entries = small_table(spark, _entries_without_data(fields), _ENTRY_SCHEMA).coalesce(1)
         return cls(tuple(fields), entries.unionByName(_value_entries(values, fields)) if sparse else entries)
 
     @property
@@ -88,7 +110,7 @@ class FeatureDictionary:
     def with_feature_index(self, rows: DataFrame, output: str = "feature_index") -> DataFrame:
         """Add the list of every field's id. A bucketed field's column has to hold its bucket number.
 
-        Each sparse field is looked up on its own, so that a huge field does not keep the others from being broadcast.
+        One broadcast serves all small sparse fields, and only the huge ones are joined by shuffle.
         """
         ids = F.expr(f"CAST(array({', '.join(map(_id_of, self.fields))}) AS array<bigint>)")
         return self._with_sparse_ids(rows).select(*rows.columns, ids.alias(output))
@@ -112,7 +134,22 @@ class FeatureDictionary:
         # Integers are joined as they are, which is much cheaper than spelling each of them out.
         types = {key: "bigint" if isinstance(filled.schema[key].dataType, IntegralType) else "string" for key in keys}
         keyed = filled.withColumns({key: F.expr(f"CAST({identifier(key)} AS {types[key]})") for key in keys})
-        return lookup(keyed, *(self._ids_by_value(field, key, types[key]) for key, field in keys.items()))
+        small = fit_for_broadcast(rows.sparkSession, {key: field.size_bytes for key, field in keys.items()})
+        large = [self._ids_by_value(field, key, types[key]) for key, field in keys.items() if key not in small]
+        joined = salted_join(keyed, *large) if large else keyed
+        return self._with_broadcast_ids(joined, {key: keys[key] for key in small})
+
+    def _with_broadcast_ids(self, rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+        """Joins the same table once per key column, so that Spark builds and ships it only once."""
+        entries = self.entries.where(F.col("field").isin([field.name for field in fields.values()]))
+        ids = F.broadcast(entries.selectExpr("concat(field_no, ':', field_value) AS entry", "feature_id"))
+        columns, joins = ["samples.*"], []
+        for key, field in fields.items():
+            no = self.fields.index(field)
+            columns.append(f"ids_{no}.feature_id AS {_found_id(field)}")
+            joins.append(f"LEFT JOIN {{ids}} ids_{no} ON ids_{no}.entry = concat('{no}:', samples.{identifier(key)})")
+        statement = f"SELECT {', '.join(columns)} FROM {{rows}} samples {' '.join(joins)}"
+        return rows.sparkSession.sql(statement, rows=rows, ids=ids) if fields else rows
 
     def _ids_by_value(self, field: Field, key: str, key_type: str) -> Keyed:
         value = f"try_cast(field_value AS {key_type})"
@@ -125,7 +162,7 @@ class FeatureDictionary:
 def _sizes_by_field(values: DataFrame) -> dict[str, tuple[int, int]]:
     """The number of values of each field, and the bytes that its lookup table takes."""
     entry_bytes = row_bytes(values.select("field_value", "entry_no").schema)
-    sizes = values.groupBy("field").agg(F.count("*"), F.sum(entry_bytes))
+    sizes = values.groupBy("field").agg(F.max("entry_no") + 1, F.sum(entry_bytes))
     return {field: (value_count, size_bytes) for field, value_count, size_bytes in sizes.collect()}
 
 

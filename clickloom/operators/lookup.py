@@ -22,6 +22,7 @@ DEFAULT_ROWS_PER_KEY = 100_000
 # Bounds the broadcast list of salted keys. Keys beyond it are joined unsalted, with the same result.
 _MAX_SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 16
+_HASHABLE = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType)
 
 Name = TypeVar("Name", bound=Hashable)
 
@@ -49,15 +50,35 @@ def lookup(rows: DataFrame, *tables: Keyed) -> DataFrame:
     if any(keyed.size_bytes is None for keyed in tables):
         tables = concurrently(spark, *(keyed.measured for keyed in tables))
     small = fit_for_broadcast(spark, {no: keyed.size_bytes for no, keyed in enumerate(tables)})
-    joined = rows
-    for no, keyed in enumerate(tables):
-        if no not in small:
-            joined = _salted_join(joined, keyed, _frequent_keys(rows, keyed.key))
+    large = [keyed for no, keyed in enumerate(tables) if no not in small]
+    joined = salted_join(rows, *large) if large else rows
     for no in sorted(small):
         joined = joined.join(F.broadcast(tables[no].table), list(tables[no].key), "left")
     return joined
 
 
+def salted_join(rows: DataFrame, *tables: Keyed) -> DataFrame:
+    """:func:`lookup` by shuffle alone. One pass over the rows finds the frequent keys for all tables.
+
+    The salt comes from a row's content and its input partition, so a retried task chooses it again. Only copies of one
+    row within one partition stay together.
+    """
+    frequent = F.broadcast(_frequent_keys(rows, [keyed.key for keyed in tables]))
+    plain = [identifier(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    joined = rows.withColumn("_draw", F.hash(F.lit(0), *plain).cast("bigint") + F.spark_partition_id())
+
+    def salted(side: DataFrame, key: Sequence[str], salt: Column) -> DataFrame:
+        marked = side.withColumn("_fingerprint", _fingerprint(side, key))
+        return marked.join(frequent, "_fingerprint", "left").select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    for keyed in tables:
+        left = salted(joined, keyed.key, F.pmod("_draw", salts).cast("int"))
+        right = salted(keyed.table, keyed.key, F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = left.join(right.hint("merge"), [*keyed.key, "_salt"], "left").drop("_salt")
+    return joined.drop("_draw")
+
+
 def lookup_mostly_frequent(rows: DataFrame, keyed: Keyed) -> DataFrame:
     """:func:`lookup` for rows of which most have one of a few keys, such as the exploded ids of samples.
 
@@ -67,7 +88,7 @@ def lookup_mostly_frequent(rows: DataFrame, keyed: Keyed) -> DataFrame:
     keyed = keyed.measured()
     if fit_for_broadcast(rows.sparkSession, {"table": keyed.size_bytes}):
         return lookup(rows, keyed)
-    frequent = F.broadcast(_frequent_keys(rows, keyed.key))
+    frequent = F.broadcast(_frequent_keys(rows, [keyed.key]))
 
     def part(side: DataFrame, how: str) -> DataFrame:
         return side.join(frequent, _fingerprint(side, keyed.key) == F.col("_fingerprint"), how)
@@ -95,7 +116,7 @@ def measure_bytes_by(table: DataFrame, column: str) -> dict[str, int]:
 
 
 def row_bytes(schema: T.StructType) -> Column:
-    """The uncompressed size of a row of scalars, text, lists of numbers and structs of those."""
+    """The uncompressed size of a row of scalars, text, structs, and lists of numbers or of structs of numbers."""
     return F.expr(f"{_ROW_OVERHEAD_BYTES}L + {_fields_bytes(schema, prefix='')}")
 
 
@@ -106,41 +127,35 @@ def _fields_bytes(schema: T.StructType, prefix: str) -> str:
         if isinstance(kind, (T.StringType, T.BinaryType)):
             terms.append(f"coalesce(octet_length({value}), 0)")
         elif isinstance(kind, T.ArrayType):
-            entry_bytes = 4 if isinstance(kind.elementType, (T.FloatType, T.IntegerType)) else 8
-            terms.append(f"coalesce(array_size({value}), 0) * {entry_bytes}L")
+            terms.append(f"coalesce(array_size({value}), 0) * {_entry_bytes(kind.elementType)}L")
         elif isinstance(kind, T.StructType):
             terms.append(_fields_bytes(kind, f"{value}."))
     return " + ".join(terms)
 
 
+def _entry_bytes(kind: T.DataType) -> int:
+    if isinstance(kind, T.StructType):
+        return _ROW_OVERHEAD_BYTES + 8 * len(kind)
+    return 4 if isinstance(kind, (T.FloatType, T.IntegerType)) else 8
+
+
 def _fingerprint(side: DataFrame, key: Sequence[str]) -> Column:
-    """A hash of the key, so that the list of frequent keys stays small however long they are."""
+    """A hash of the key and its name, so that the list of frequent keys stays small however long they are."""
     # An int on one side of a join has to hash like the bigint on the other.
     is_integer = {name: isinstance(side.schema[name].dataType, T.IntegralType) for name in key}
-    return F.xxhash64(*[F.col(name).cast("bigint") if is_integer[name] else name for name in key])
+    return F.xxhash64(F.lit(list(key)), *[F.col(name).cast("bigint") if is_integer[name] else name for name in key])
 
 
-def _frequent_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _frequent_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Fingerprints of the keys (null included) with too many rows for one task, and how many tasks each needs."""
     spark = rows.sparkSession
     rows_per_key = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
     frequent = (
-        rows.groupBy(_fingerprint(rows, key).alias("_fingerprint"))
+        rows.select(F.explode(F.array(*(_fingerprint(rows, key) for key in keys))).alias("_fingerprint"))
+        .groupBy("_fingerprint")
         .agg(F.ceil(F.count("*") / rows_per_key).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_SALTED_KEYS)
     )
     return spark.createDataFrame(frequent.toArrow())
-
-
-def _salted_join(rows: DataFrame, keyed: Keyed, frequent: DataFrame) -> DataFrame:
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_fingerprint", _fingerprint(side, keyed.key))
-        return marked.join(F.broadcast(frequent), "_fingerprint", "left").select(*side.columns, salt.alias("_salt"))
-
-    # The input partition as the salt separates even identical rows, and a retried task chooses the same salt again.
-    salts = F.coalesce("_salts", F.lit(1))
-    left = salted(rows, F.spark_partition_id() % salts)
-    right = salted(keyed.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right.hint("merge"), [*keyed.key, "_salt"], "left").drop("_salt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.models.routing import BLOCK, in_blocks
+from clickloom.operators import lookup as lookups
+from clickloom.operators.dictionary import FeatureDictionary
 from clickloom.operators.lookup import (
     BROADCAST_SETTING,
     HOT_KEY_SETTING,
@@ -63,6 +66,26 @@ def test_salting_spreads_frequent_and_null_keys_and_loses_nothing(skewed, square
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 4
 
 
+def test_a_frequent_key_of_a_single_partition_reaches_several_tasks(spark, squares, large_tables, setting):
+    large_tables()
+    setting("spark.sql.adaptive.enabled", "false")
+    joined = lookup(spark.range(4000, numPartitions=1).withColumn("key", F.lit(3)), Keyed(squares, ["key"]))
+    sizes = [size for _, size in joined.where("square = 9").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+@pytest.mark.parametrize("large_fields", [0, 3])
+def test_fifty_fields_take_one_broadcast_and_one_search_for_frequent_keys(spark, setting, monkeypatch, large_fields):
+    names, searches, search = [f"f{no}" for no in range(50)], [], lookups._frequent_keys
+    rows = spark.range(20).select("id", *[((F.col("id") + no) % 10).alias(name) for no, name in enumerate(names)])
+    dictionary = FeatureDictionary.fit(rows, names)
+    setting(BROADCAST_SETTING, (50 - large_fields) * dictionary.fields[0].size_bytes)
+    monkeypatch.setattr(lookups, "_frequent_keys", lambda *arguments: searches.append(1) or search(*arguments))
+    encoded = replace(dictionary, entries=runtime.store(dictionary.entries, "ids")).with_feature_index(rows)
+    assert all(row.feature_index == [11 * no + (row.id + no) % 10 for no in range(50)] for row in encoded.collect())
+    assert plan_of(encoded).count("ReusedExchange") >= 49 - large_fields and len(searches) == bool(large_fields)
+
+
 def test_rows_with_frequent_keys_can_stay_out_of_the_shuffle(skewed, squares, setting):
     setting(BROADCAST_SETTING, 1000)
     setting(HOT_KEY_SETTING, 500)
