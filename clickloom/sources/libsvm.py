@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.quarantine import PROBLEM, Checked
+from clickloom.runtime import checkpoint
 from clickloom.sources.lines import PLACE, scan_lines
+from clickloom.sources.listing import list_files
 from clickloom.sources.tsv import NUMBER
 
 # Possessive repeats keep the matcher from recursing, however long the line is.
@@ -39,8 +41,10 @@ def count_samples(lines: DataFrame, width: int) -> DataFrame:
 
 
 def count_folder(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """:func:`count_samples` for the files in a folder that have any line."""
-    return count_samples(scan_lines(spark, folder), width)
+    """:func:`count_samples` for every file at any depth of a folder. An empty file has counts of zero."""
+    files = checkpoint(list_files(spark, folder))
+    blank_lines = files.select("file_path", F.lit(""))
+    return count_samples(scan_lines(spark, folder, files).union(blank_lines), width)
 
 
 def _is_ignored() -> Column:

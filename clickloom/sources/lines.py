@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import io
 import re
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.operators.lookup import Keyed, lookup
 from clickloom.operators.ordering import sum_before
-from clickloom.runtime import checkpoint, store
+from clickloom.runtime import Batches, checkpoint, map_batches, store
+from clickloom.sources.listing import is_data_file, list_files
 
 PLACE = ("file_path", "line_no")
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+# The names of files and folders that Spark's own readers pass over.
+_HIDDEN = r"(\A|/)(\.|_[^/=]*\z|_(?!metadata|common_metadata)[^/=]*/)|\._COPYING_(/|\z)"
+_LINES = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
+_BATCH_BYTES = 1 << 20
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` (relative to ``folder``) and ``line_text`` of the files at any depth, as a plain scan."""
-    return _scan(spark, folder).select(_relative_path(spark, folder), "line_text")
+def scan_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """``file_path`` (relative to ``folder``) and ``line_text`` of all files that ``list_files`` finds.
+
+    Give that listing as ``files`` if it is at hand.
+    """
+    visible = _scan(spark, folder).select(_relative_path(spark, folder), "line_text").where(is_data_file())
+    return visible.union(_hidden_lines(spark, folder, files).drop("line_no"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +47,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.min("position").alias("first_position"))
         .select("uri", "split_start", _relative_path(spark, folder), offset.alias("offset"))
     )
-    numbered = lookup(lines, Keyed(checkpoint(splits), ["uri", "split_start"]))
-    return numbered.selectExpr("file_path", "position + offset AS line_no", "line_text")
+    numbered = lookup(lines, Keyed(checkpoint(splits), ["uri", "split_start"])).where(is_data_file())
+    hidden = store(_hidden_lines(spark, folder), "hidden-lines")
+    return numbered.selectExpr("file_path", "position + offset AS line_no", "line_text").union(hidden)
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +60,24 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _hidden_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """The numbered lines of the files that :func:`_scan` cannot see. A task streams each of them."""
+    hidden = (list_files(spark, folder) if files is None else files).where(F.col("file_path").rlike(_HIDDEN))
+    read = partial(_stream_lines, storage.qualify(spark, folder))
+    return map_batches(hidden, read, "file_path string, line_no long, line_text string")
+
+
+def _stream_lines(root: str, batches: Batches) -> Batches:
+    system, base = storage.arrow_location(root)
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        with io.TextIOWrapper(system.open_input_stream(f"{base}/{path}"), "utf-8-sig", "replace", "\n") as file:
+            first = 1
+            while lines := file.readlines(_BATCH_BYTES):
+                texts = [line.removesuffix("\n").removesuffix("\r") for line in lines]
+                yield pa.record_batch([[path] * len(texts), range(first, first + len(texts)), texts], schema=_LINES)
+                first += len(texts)
+
+
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     root = re.sub(_SCHEME_AND_HOST, "", storage.qualify(spark, folder)).rstrip("/") + "/"
     # A plus sign in a URI's path stands for itself, but url_decode would read it as a space.

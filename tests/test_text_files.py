@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from clickloom.queries.rides import TSV_LAYOUT
@@ -59,6 +61,22 @@ def test_libsvm_counts_of_a_folder(spark, tmp_path):
     assert_same_rows(libsvm.count_folder(spark, folder, width=5), [("x/a", 2, 2, 1), ("b", 0, 0, 0)])
 
 
+def test_the_folder_readers_account_for_every_listed_file(spark, tmp_path):
+    names = ["a.txt", "_b.txt", ".c", "_d/e", "f/.g/h", "_day=1/i", "_metadata", "j._COPYING_"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "1 1:1\r\nbad") | {"empty.txt": "", "_SUCCESS": "{}"})
+    assert_same_rows(libsvm.count_folder(spark, folder, 5), [("empty.txt", 0, 0, 0), *((n, 1, 1, 1) for n in names)])
+    assert_same_rows(read_lines(spark, folder), [(n, *line) for n in names for line in [(1, "1 1:1"), (2, "bad")]])
+
+
+def test_fields_can_have_another_separator(spark, table, tmp_path):
+    layout = replace(TSV_LAYOUT, columns=("poi", "label"), numeric=("label",), headerless={}, separator="|")
+    folder = write_files(tmp_path / "in", {"a": "label|poi\n1|tab\there\n"})
+    assert_same_rows(tsv.read_samples(spark, folder, layout).rows, [("a", 2, "tab\there", 1.0)])
+    tsv.write_tsv(table("a string, b string", ("x;y", "z")).coalesce(1), f"{tmp_path}/out", separator=";")
+    assert [file.read_text() for file in tmp_path.glob("out/part-*")] == ['a;b\n"x;y";z\n']
+    assert_same_rows(tsv.read_tsv(spark, f"{tmp_path}/out", separator=";"), [("x;y", "z")])
+
+
 def test_clean_libsvm_reads_as_with_sparks_own_source(spark, tmp_path):
     folder = write_files(tmp_path, {"a": "1 1:1.5 5:-2e1\n0 3:0\n-1\n"})
     theirs = spark.read.format("libsvm").option("numFeatures", 5).load(folder).collect()
