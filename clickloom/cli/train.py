@@ -6,20 +6,18 @@ from argparse import ArgumentParser
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.cli.commands import Arguments, Commands, Job, add_day_ranges
 from clickloom.models import Model
 from clickloom.models.wide_deep import MODEL_TYPES
-from clickloom.plans import prepare, train
+from clickloom.plans import train
 from clickloom.queries import rides
-from clickloom.sources import tfrecord, tsv
+from clickloom.sources import tfrecord
 from clickloom.sources.bundle import is_complete
 from clickloom.sources.lines import read_lines
 from clickloom.sources.state import FeatureState
 from clickloom.sources.tfrecord import Feature
 from clickloom.spec import Days
-from clickloom.training import options
 
 _PREPARED = "the folder that holds train/ and test/"
 
@@ -34,18 +32,22 @@ def add_commands(commands: Commands) -> None:
         "train-wide-deep",
         _wide_deep,
         architecture=rides.WIDE_DEEP,
-        options=options.WIDE_DEEP,
+        options=rides.WIDE_DEEP_OPTIONS,
         layout=rides.TSV_LAYOUT,
         keep=("trace_id",),
     )
     wide_deep.add_argument("--model-type", choices=MODEL_TYPES, default="wide_deep", help="which parts to train")
     wide_deep.add_argument("--unquoted", action="store_true", help="files from elsewhere, in which every tab separates")
 
-    deepfm = add("train-deepfm", _deepfm, architecture=rides.DEEPFM, options=options.DEEPFM)
+    deepfm = add("train-deepfm", _deepfm, architecture=rides.DEEPFM, options=rides.DEEPFM_OPTIONS)
     deepfm.add_argument("--float-ids", action="store_true", help="feature ids are stored as floats")
 
     wide_din = add(
-        "train-wide-din", _wide_din, architecture=rides.WIDE_DIN, options=options.WIDE_DIN, record=rides.WIDE_DIN_RECORD
+        "train-wide-din",
+        _wide_din,
+        architecture=rides.WIDE_DIN,
+        options=rides.WIDE_DIN_OPTIONS,
+        record=rides.WIDE_DIN_RECORD,
     )
     start = wide_din.add_mutually_exclusive_group()
     start.add_argument("--without-attention", action="store_true", help="train the history-free form")
@@ -61,9 +63,7 @@ def _wide_deep(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.unquoted:
         lines, layout = read_lines(spark, args.folder), args.settings["layout"]
         return train.train_from_lines(lines, layout, architecture, args.model_folder, chosen, args.settings["keep"])
-    sets = [tsv.read_tsv(spark, f"{args.folder}/{mode}") for mode in prepare.MODES]
-    learn, test = (rows.withColumn("label", F.col("label").cast("double")) for rows in sets)
-    return train.train_wide_deep(learn, test, architecture, args.model_folder, chosen, keep=args.settings["keep"])
+    return train.train_from_prepared(spark, args.folder, architecture, args.model_folder, chosen, args.settings["keep"])
 
 
 def _deepfm(spark: SparkSession, args: Arguments) -> DataFrame:

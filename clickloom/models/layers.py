@@ -116,7 +116,7 @@ class Pass:
             if layer.norm_at == "after":
                 x = advance(self._normalize(prefix, x))
             if dropout and layer.out_width > 1:
-                x = advance(self.drop(x))
+                x = advance(self.drop(x, layer_no))
 
         def backward(gradient: np.ndarray) -> np.ndarray:
             for step in reversed(backwards):
@@ -138,8 +138,8 @@ class Pass:
 
         return np.hstack([output for output, _ in steps]), backward
 
-    def drop(self, x: np.ndarray, are_terms: bool = False) -> Step:
-        """Dropout of units or of a factorization machine's terms, which only a training pass applies."""
+    def drop(self, x: np.ndarray, layer_no: int | None) -> Step:
+        """Dropout of a layer's units or, without a layer, of a factorization machine's terms. Scoring has none."""
         return x, lambda gradient: gradient
 
     def _record(self, name: str, positions: np.ndarray | None, gradient: np.ndarray) -> None:
@@ -189,21 +189,21 @@ class TrainingPass(Pass):
         tensors: Mapping[str, Tensor],
         inputs: Mapping[str, np.ndarray],
         random: np.random.Generator | None = None,
-        dropout: float = 0.0,
+        dropout: float | Sequence[float] = 0.0,
         norm_momentum: float = 1.0,
         dtype: type = np.float32,
-        term_dropout: float | None = None,
+        term_dropout: float | Sequence[float] | None = None,
     ) -> None:
         super().__init__(networks, tensors, inputs)
         self.dtype = dtype
-        self._random, self._dropout, self._norm_momentum = random, dropout, norm_momentum
-        self._term_dropout = dropout if term_dropout is None else term_dropout
+        self._random, self._dropout, self._norm_momentum = random, np.atleast_1d(dropout), norm_momentum
+        self._term_dropout = self._dropout[0] if term_dropout is None else np.array(term_dropout)
         self._recorded = defaultdict(list)
 
-    def drop(self, x: np.ndarray, are_terms: bool = False) -> Step:
-        share = self._term_dropout if are_terms else self._dropout
-        if not share:
-            return super().drop(x)
+    def drop(self, x: np.ndarray, layer_no: int | None) -> Step:
+        share = self._term_dropout if layer_no is None else self._dropout[:layer_no][-1]
+        if not share.any():
+            return super().drop(x, layer_no)
         kept = (self._random.random(x.shape, np.float32) >= share) / self.dtype(1 - share)
         return x * kept, lambda gradient: gradient * kept
 

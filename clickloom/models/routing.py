@@ -3,7 +3,7 @@
 Id tables grow with the data, so each is measured. Those that fit the broadcast limit together go to every task, and
 if that is all of them, the samples never move. For the others, the samples are cut into blocks of bounded size, each
 block asks for its distinct ids, a join serves those rows, and a cogroup hands a block and its rows to one task.
-However frequent an id is, it travels once per block.
+However frequent an id is, it travels once per block, and the requests for it are salted over several tasks.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from clickloom.models.tensors import Tensor, tensors_from_table
-from clickloom.operators.lookup import fit_for_broadcast, measure_bytes_by
-from clickloom.runtime import Batches, map_batches, ship_package, store
+from clickloom.models.tensors import VERSION, Tensor, tensors_from_table
+from clickloom.operators.lookup import Keyed, fit_for_broadcast, measure_bytes_by, salted_join
+from clickloom.runtime import Batches, checkpoint, map_batches, ship_package, store
 
 BLOCK = "_block_no"
 _BLOCK_BITS = 15
@@ -32,7 +32,7 @@ BlockFunction = Callable[[pa.Table, Mapping[str, Tensor]], pa.Table]
 
 
 class IdTables:
-    """A distributed table of ``(tensor, row_id, weights)``, optionally with ``moments``.
+    """A distributed table of ``(tensor, row_id, weights)``, optionally with ``moments`` and versions.
 
     Give the ``sizes`` of its tensors in bytes if they are known, to save measuring them.
     """
@@ -98,6 +98,14 @@ class IdTables:
         return paired.applyInArrow(lambda block, rows: function(block, shared.value | tensors_from_table(rows)), schema)
 
 
+def newest_rows(table: DataFrame) -> DataFrame:
+    """A weight table with only the highest version of each row."""
+    if VERSION not in table.columns:
+        return table
+    newest = F.max_by(F.struct(*table.drop("tensor", "row_id", VERSION).columns), VERSION)
+    return table.groupBy("tensor", "row_id").agg(newest.alias("newest")).select("tensor", "row_id", "newest.*")
+
+
 def in_blocks(samples: DataFrame) -> DataFrame:
     """Number runs of neighbouring rows, so that even copies of one row spread out. Storing them pins the numbers."""
     return store(samples.withColumn(BLOCK, F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)), "blocks")
@@ -115,4 +123,5 @@ def _serve(table: DataFrame, blocks: DataFrame, needs: Needs) -> DataFrame:
         .select("requester", "tensor", F.explode("ids").alias("row_id"))
         .distinct()
     )
-    return requests.join(table.where(F.col("tensor").isin(list(needs))).hint("merge"), ["tensor", "row_id"])
+    asked_of = Keyed(table.where(F.col("tensor").isin(list(needs))), ["tensor", "row_id"])
+    return salted_join(checkpoint(requests), asked_of).where(F.col("weights").isNotNull())

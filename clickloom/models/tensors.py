@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 # What a null id becomes in an integer array. No tensor has a row for it.
 NO_ID = np.iinfo(np.int64).min
+# A table with this column may hold several versions of a row, of which the highest counts.
+VERSION = "merge_no"
 
 TABLE_SCHEMA = pa.schema(
     {"tensor": pa.string(), "row_id": pa.int64(), "weights": pa.list_(pa.float32()), "moments": pa.list_(pa.float32())}
@@ -45,7 +47,8 @@ class Tensor:
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of numbers as a vector, or one of equally long lists as a matrix. Nulls become NO_ID or 0.0."""
     if not pa.types.is_list(column.type):
-        return np.asarray(column.fill_null(NO_ID if pa.types.is_integer(column.type) else 0.0))
+        is_integer = pa.types.is_integer(column.type)
+        return np.asarray(column.cast(pa.int64()).fill_null(NO_ID) if is_integer else column.fill_null(0.0))
     lengths = pc.unique(pc.list_value_length(column)).to_pylist() or [0]
     if len(lengths) > 1 or lengths == [None]:
         raise ValueError(f"expected lists of one length, but found the lengths {lengths[:5]}")
@@ -65,7 +68,11 @@ def tensors_from_table(table: pa.Table) -> dict[str, Tensor]:
     for name in pc.unique(table["tensor"]).to_pylist():
         rows = table.filter(pc.equal(table["tensor"], name))
         tensor = Tensor(to_numpy(rows["row_id"]), to_numpy(rows["weights"]), _moments(rows))
-        tensors[name] = tensor.take(np.argsort(tensor.ids))
+        if VERSION in rows.schema.names:
+            newest_first = np.argsort(-to_numpy(rows[VERSION]))
+            tensors[name] = tensor.take(newest_first[np.unique(tensor.ids[newest_first], return_index=True)[1]])
+        else:
+            tensors[name] = tensor.take(np.argsort(tensor.ids))
     return tensors
 
 
@@ -85,7 +92,7 @@ def _moments(rows: pa.Table) -> np.ndarray:
     """Optimizer state, with zeros for the rows of a warm-started table that training has not reached yet."""
     if "moments" not in rows.schema.names:
         return np.empty((len(rows), 0), np.float32)
-    reached = to_numpy(pc.list_value_length(rows["moments"]).cast(pa.int64())) > 0
+    reached = to_numpy(pc.list_value_length(rows["moments"])) > 0
     known = to_numpy(rows["moments"].filter(reached))
     moments = np.zeros((len(rows), known.shape[1]), np.float32)
     moments[reached] = known

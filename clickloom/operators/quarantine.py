@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.runtime import store
@@ -48,6 +48,15 @@ class Checked:
         _log_problems(written, f"set aside in {folder}")
         return self.rows
 
+    def where(self, condition: Column) -> Checked:
+        """The rows and the rejects that meet a condition on the columns that they share."""
+        return Checked(self.rows.where(condition), self.rejects.where(condition))
+
+    def require_survivors(self, what: str) -> None:
+        """Raise ValueError if there are rejects and nothing else, which points to a wrong declaration of the input."""
+        if self.rows.isEmpty() and (reject := self.rejects.select(PROBLEM).first()):
+            raise ValueError(f"all {what} were rejected, for example because {reject[PROBLEM]}")
+
     def report(self) -> DataFrame:
         """Log how many rejects have each problem, and return the rows."""
         _log_problems(self.rejects, "found")

@@ -118,29 +118,33 @@ WIDE_DIN = WideDin(
     ),
 )
 
-# The usual rate of 0.0003 suits thousands of steps per epoch. A shard takes 32 to 64, so it needs larger ones.
-WIDE_DIN_OPTIONS = replace(options.WIDE_DIN, optimizer=Adam(rate=0.003))
+# A new service has few samples to learn from, so these jobs take small batches. They do so at every size.
+_SCHEDULE = {"batch_size": 64, "shard_rows": 4096, "rounds": 2}
+WIDE_DEEP_OPTIONS = replace(options.WIDE_DEEP, **_SCHEDULE)
+DEEPFM_OPTIONS = replace(options.DEEPFM, **_SCHEDULE)
+DIN_OPTIONS = replace(options.DIN, **_SCHEDULE)
+WIDE_DIN_OPTIONS = replace(options.WIDE_DIN, optimizer=Adam(rate=0.002), **_SCHEDULE)
 
 RECIPES = {
     "wide-deep": Recipe(
         WideDeepEncoder(replace(WIDE_DEEP_SPEC, continuous=WIDE_DEEP.numeric), embedded=("poi",)),
         WIDE_DEEP,
-        options.WIDE_DEEP,
+        WIDE_DEEP_OPTIONS,
     ),
     "deepfm": Recipe(
         ScaledIndexEncoder(replace(DEEPFM_SPEC, continuous=VARYING)),
         DEEPFM,
-        replace(options.DEEPFM, epochs=3),
+        replace(DEEPFM_OPTIONS, epochs=3),
     ),
     "deepfm-bucketed": Recipe(
         BucketedIndexEncoder(DEEPFM_SPEC),
         DEEPFM,
-        replace(options.DEEPFM, epochs=3),
+        replace(DEEPFM_OPTIONS, epochs=3),
     ),
     "din": Recipe(
         SoftmaxInterestEncoder(DIN_SPEC),
         replace(DIN, continuous_count=len(DIN_SPEC.continuous), side_columns=SoftmaxInterestEncoder.side_columns),
-        options.DIN,
+        DIN_OPTIONS,
     ),
     "wide-din": Recipe(
         InterestEncoder(replace(WIDE_DIN_SPEC, continuous=("order_cnt",), hashed={})),

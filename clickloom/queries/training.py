@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from clickloom.models.architecture import Architecture
 from clickloom.models.model import Model
-from clickloom.plans.train import Recipe, train_from_lines, train_from_raw, train_from_records
+from clickloom.plans.prepare import prepare_wide_deep
+from clickloom.plans.train import Recipe, train_from_lines, train_from_prepared, train_from_raw, train_from_records
 from clickloom.queries import rides
 from clickloom.queries.stored import stored_model, with_wide_defaults
 from clickloom.runtime import concurrently, spread, work_folder
 from clickloom.sources.tables import read_table
-from clickloom.training import options
 from clickloom.training.linear import count_patterns, fit_wide
 from clickloom.training.losses import LOSSES
 from clickloom.training.optimizers import Adam
-from clickloom.training.options import TrainingOptions, Watch
+from clickloom.training.options import TrainingOptions
 from clickloom.training.refresh import refresh_id_table
 from clickloom.training.trainer import Fit, fit
 
@@ -43,6 +43,20 @@ def train_wide_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _train_on_lines(spark, sf_dir, "wide_deep")
 
 
+def train_from_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wide-and-deep model trained on freshly prepared TSV files, and its scores for the test days.
+
+    Its place embeddings are filed under the ids of the published vocabulary, so a serving system can use that file.
+    """
+    impressions, folder = read_table(spark, sf_dir, "impressions"), work_folder(spark, "wide-deep")
+    for mode, days in rides.SETS.items():
+        prepare_wide_deep(impressions, rides.WIDE_DEEP_SPEC, mode, days, f"{folder}/samples", vocabularies=["poi"])
+    scores = train_from_prepared(
+        spark, f"{folder}/samples", rides.WIDE_DEEP, f"{folder}/predictor", rides.WIDE_DEEP_OPTIONS, ["trace_id"]
+    )
+    return scores.withColumn("label", F.col("label").cast("bigint"))
+
+
 def train_deepfm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """DeepFM trained on the index/value shards, and its best epoch's scores for the test shards.
 
@@ -50,7 +64,7 @@ def train_deepfm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     shards, folder = spread(read_table(spark, sf_dir, "record_files")), work_folder(spark, "deepfm")
     return train_from_records(
-        shards, rides.DEEPFM_RECORD, rides.DEEPFM, folder, options.DEEPFM, keep=["trace_id"], prefix="deepfm/"
+        shards, rides.DEEPFM_RECORD, rides.DEEPFM, folder, rides.DEEPFM_OPTIONS, keep=["trace_id"], prefix="deepfm/"
     )
 
 
@@ -76,7 +90,7 @@ def train_din(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The test samples are not looked at before the last epoch is done.
     """
-    return _test_scores(spark, sf_dir, _fit_on_samples(spark, sf_dir, rides.DIN, options.DIN))
+    return _test_scores(spark, sf_dir, _fit_on_samples(spark, sf_dir, rides.DIN, rides.DIN_OPTIONS))
 
 
 def train_fm(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +98,8 @@ def train_fm(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     It is DeepFM without its network, and shows what that network adds.
     """
-    return _test_scores(spark, sf_dir, _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="fm"), options.DEEPFM))
+    trained = _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="fm"), rides.DEEPFM_OPTIONS)
+    return _test_scores(spark, sf_dir, trained)
 
 
 def train_deepfm_network(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +107,7 @@ def train_deepfm_network(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     It is DeepFM without its factorization machine, and shows what that machine adds.
     """
-    trained = _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="deep"), options.DEEPFM)
+    trained = _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="deep"), rides.DEEPFM_OPTIONS)
     return _test_scores(spark, sf_dir, trained)
 
 
@@ -100,7 +115,7 @@ def train_deepfm_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """DeepFM's test scores after training under each of its losses, to choose between them."""
 
     def scores(loss: str) -> DataFrame:
-        trained = _fit_on_samples(spark, sf_dir, rides.DEEPFM, replace(options.DEEPFM, loss=loss))
+        trained = _fit_on_samples(spark, sf_dir, rides.DEEPFM, replace(rides.DEEPFM_OPTIONS, loss=loss))
         return _test_scores(spark, sf_dir, trained).select(F.lit(loss).alias("loss_name"), "*")
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(scores, loss) for loss in LOSSES)))
@@ -108,8 +123,7 @@ def train_deepfm_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """DeepFM's learning curve, up to the second epoch in a row that does not improve the test ROC area."""
-    watched = replace(options.DEEPFM, watch=Watch("auc_roc", maximize=True, patience=2))
-    return _fit_on_samples(spark, sf_dir, rides.DEEPFM, watched).learning_curve(spark)
+    return _fit_on_samples(spark, sf_dir, rides.DEEPFM, rides.DEEPFM_OPTIONS).learning_curve(spark)
 
 
 def warm_start_wide_din(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -203,7 +217,7 @@ def _test_scores(spark: SparkSession, sf_dir: str, trained: Fit) -> DataFrame:
 def _train_on_lines(spark: SparkSession, sf_dir: str, model_type: str) -> DataFrame:
     lines, folder = spread(read_table(spark, sf_dir, "tsv_lines")), work_folder(spark, "wide-deep")
     architecture = rides.WIDE_DEEP_ON_TEXT.form(model_type)
-    return train_from_lines(lines, rides.TSV_LAYOUT, architecture, folder, options.WIDE_DEEP, ["trace_id"])
+    return train_from_lines(lines, rides.TSV_LAYOUT, architecture, folder, rides.WIDE_DEEP_OPTIONS, ["trace_id"])
 
 
 def _train_on_history_records(

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.models.model import Model
+from clickloom.models.routing import newest_rows
+from clickloom.models.tensors import VERSION
 from clickloom.operators.lookup import measure_bytes_by
 from clickloom.runtime import concurrently
 from clickloom.settings import from_plain, to_plain
@@ -23,23 +26,33 @@ log = logging.getLogger(__name__)
 
 
 class Checkpoints:
-    """The ``checkpoints/`` of a model folder, with one numbered subfolder per merge."""
+    """The ``checkpoints/`` of a model folder, with one numbered subfolder per merge.
 
-    def __init__(self, spark: SparkSession, model_folder: str) -> None:
-        self._spark, self._root = spark, f"{model_folder}/checkpoints"
-        self._written_last: str | None = None
+    A merge holds only the rows that it changed, and is read together with those before it back to the last *snapshot*,
+    which holds all rows.
+    """
 
-    def save(self, merged: DataFrame, model: Model, progress: Progress) -> tuple[Model, Progress]:
+    def __init__(self, spark: SparkSession, model_folder: str, merges_per_snapshot: int) -> None:
+        self._spark, self._root, self._merges_per_snapshot = spark, f"{model_folder}/checkpoints", merges_per_snapshot
+        self._snapshot_no = 0
+        self._written: list[str] = []
+
+    def save(self, changed: DataFrame, model: Model, progress: Progress) -> tuple[Model, Progress]:
         """Write the merge that follows ``model`` and ``progress``, and return their successors.
 
-        The merge before it is then removed, provided that this very run wrote it.
+        After a snapshot, the earlier merges that this very run wrote are removed.
         """
-        folder = f"{self._root}/merge-{progress.merges + 1:08d}"
-        save_bundle(folder, merged, model.describe() | {"progress": to_plain(progress)})
-        successors = self._load(folder)
-        if self._written_last:
-            storage.remove_own_folder(self._spark, self._written_last)
-        self._written_last = folder
+        merge_no = progress.merges + 1
+        if is_snapshot := merge_no == 1 or merge_no - self._snapshot_no >= self._merges_per_snapshot:
+            earlier = model.weights.vectors.table
+            both = changed.withColumn(VERSION, F.lit(merge_no)).unionByName(earlier, allowMissingColumns=True)
+            changed, self._snapshot_no = newest_rows(both.fillna(0, [VERSION])), merge_no
+        settings = model.describe() | {"progress": to_plain(progress), "snapshot_no": self._snapshot_no}
+        save_bundle(self._folder(merge_no), changed, settings)
+        successors = self._load(self._folder(merge_no))
+        while is_snapshot and self._written:
+            storage.remove_own_folder(self._spark, self._written.pop())
+        self._written.append(self._folder(merge_no))
         return successors
 
     def latest(self) -> tuple[Model, Progress] | None:
@@ -55,8 +68,12 @@ class Checkpoints:
         return None
 
     def _load(self, folder: str) -> tuple[Model, Progress]:
-        table, settings = load_bundle(self._spark, folder)
-        losses = table.where(F.col("tensor") == LOSS_TENSOR).select(F.col("weights")[0])
+        newest, settings = load_bundle(self._spark, folder)
+        before, self._snapshot_no = from_plain(settings["progress"]), settings["snapshot_no"]
+        reader, merge_nos = self._spark.read.schema(newest.schema), range(self._snapshot_no, before.merges + 2)
+        versions = [reader.parquet(self._folder(no)).withColumn(VERSION, F.lit(no)) for no in merge_nos]
+        table = newest if len(versions) == 1 else reduce(DataFrame.union, versions)
+        losses = newest.where(F.col("tensor") == LOSS_TENSOR).select(F.col("weights")[0])
         model, sizes, ((loss,),) = concurrently(
             self._spark,
             lambda: Model.from_bundle(table, settings),
@@ -65,4 +82,7 @@ class Checkpoints:
         )
         if not math.isfinite(loss):
             raise FloatingPointError("training diverged; check the samples for huge values, or lower the rate")
-        return model.with_sizes(sizes), from_plain(settings["progress"]).after_slice(loss)
+        return model.with_sizes(sizes), before.after_slice(loss)
+
+    def _folder(self, merge_no: int) -> str:
+        return f"{self._root}/merge-{merge_no:08d}"

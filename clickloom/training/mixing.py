@@ -2,14 +2,17 @@
 
 One Spark job per mini-batch would spend all its time on scheduling. Instead the samples are cut into *slices*, and
 each epoch shuffles every slice anew into *shards* of bounded size. The shards of a slice start from the same weights,
-take mini-batch steps side by side, and emit the rows that they changed. A ``groupBy`` *merges* those into the next
-weights.
+take mini-batch steps side by side, and emit the rows that they changed. A *merge* averages those. The average of many
+shards moves no further than one of them would, so block momentum (Chen and Huo 2016) carries each merge's change on
+until it has counted about once per shard.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,9 @@ from clickloom import storage
 from clickloom.models.model import Model
 from clickloom.models.routing import BLOCK
 from clickloom.models.scoring import input_arrays, input_needs
-from clickloom.models.tensors import TABLE_SCHEMA, Tensor, table_from_tensors, to_numpy
-from clickloom.runtime import scratch_folder, store, task_count
+from clickloom.models.tensors import TABLE_SCHEMA, Tensor, table_from_tensors, tensors_from_table, to_numpy
+from clickloom.operators.quarantine import PROBLEM, Checked
+from clickloom.runtime import Batches, map_batches, scratch_folder, store, task_count
 from clickloom.training.checkpoints import LOSS_TENSOR
 from clickloom.training.options import TrainingOptions
 from clickloom.training.progress import Layout, Progress
@@ -31,24 +35,38 @@ from clickloom.training.shard import ShardTrainer
 # A file of a slice holds at most this many shards' worth of samples, so that many tasks share the slice's scan.
 _SHARDS_PER_FILE = 8
 
-_MEAN_OF_NEW_VERSIONS = """CASE size(new_versions)
-    WHEN 0 THEN only_version
-    WHEN 1 THEN new_versions[0]
-    ELSE aggregate(
-        slice(new_versions, 2, size(new_versions) - 1),
-        CAST(new_versions[0] AS array<double>),
-        (sums, version) -> zip_with(sums, version, (total, number) -> total + number),
-        sums -> transform(sums, total -> float(total / size(new_versions))))
-END"""
+# One task numbers at most this many copies of a sample.
+_COPIES_PER_TASK = 1 << 16
 
 
-def stage_samples(samples: DataFrame, inputs: Sequence[Column], key: Sequence[str], seed: int) -> DataFrame:
+def stage_samples(
+    samples: DataFrame, inputs: Sequence[Column], key: Sequence[str], options: TrainingOptions
+) -> Checked:
     """Store the model's inputs and the label with a random ``draw``, from which slices and shards are derived.
 
-    Without a ``key`` the draw comes from the row's position, so that even copies of one row spread evenly.
+    Without a ``key``, the draw comes from a row's content and its number among the equal rows, so it does not depend
+    on the file layout and even copies of one row spread evenly. Samples with outsize numbers are the rejects.
     """
-    draw = F.xxhash64(F.lit(seed), *(key or [F.monotonically_increasing_id()]))
-    return store(samples.select(*inputs, "label", draw.alias("draw")), "samples")
+    selected = samples.select(*inputs, F.col("label").cast("bigint"), *key)
+    rows = selected if key else _with_copy_numbers(selected)
+    draw = F.xxhash64(F.lit(options.seed), *(key or rows.columns))
+    numbers = [
+        F.col(name).cast("array<double>") if kind.startswith("array") else F.array(F.col(name).cast("double"))
+        for name, kind in samples.select(*inputs).dtypes
+        if "float" in kind or "double" in kind
+    ]
+    outsize = F.exists(F.concat(F.array(F.lit(0.0)), *numbers), lambda number: F.abs(number) > options.largest_input)
+    marked = store(rows.withColumns({"draw": draw, PROBLEM: F.when(outsize, "a number is out of range")}), "samples")
+    return Checked.split(marked, [*selected.drop(*key).columns, "draw"], selected.columns)
+
+
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Counts equal rows and unfolds them again. A row with very many copies is unfolded by many tasks."""
+    counted = rows.groupBy(rows.columns).agg((F.count("*") - 1).alias("last"))
+    runs = counted.withColumn("first", F.explode(F.expr(f"sequence(0, last, {_COPIES_PER_TASK})")))
+    further = runs.where("first > 0").repartition(task_count(rows.sparkSession), "first", "last")
+    copy_no = F.explode(F.expr(f"sequence(first, least(last, first + {_COPIES_PER_TASK - 1}))"))
+    return counted.withColumn("first", F.lit(0)).union(further).select(*rows.columns, copy_no.alias("copy_no"))
 
 
 def cut_slices(staged: DataFrame, layout: Layout) -> list[DataFrame]:
@@ -64,39 +82,55 @@ def cut_slices(staged: DataFrame, layout: Layout) -> list[DataFrame]:
 
 
 def train_slice(model: Model, samples: DataFrame, progress: Progress, options: TrainingOptions) -> DataFrame:
-    """The weight table after all shards of a slice have trained from ``model``."""
+    """The rows of the weight table that change when all shards of a slice train from ``model``."""
     layout, weights = progress.layout, model.weights
     steps_before = progress.merges * layout.steps
-    trainer = ShardTrainer(model.architecture, weights.networks, weights.dense, options, steps_before, layout.steps)
+    trainer = ShardTrainer(model.architecture, weights.networks, weights.dense, options, steps_before)
 
     def train_shard(shard: pa.Table, vectors: Mapping[str, Tensor]) -> pa.Table:
         shard = shard.take(np.argsort(to_numpy(shard["draw"])))
         changed, loss = trainer.train(shard[BLOCK][0].as_py(), input_arrays(shard), to_numpy(shard["label"]), vectors)
-        return table_from_tensors(changed | {LOSS_TENSOR: Tensor.of([loss])})
+        at_rest = np.zeros((1, 2), np.float32)
+        return table_from_tensors(changed | {LOSS_TENSOR: replace(Tensor.of([loss]), moments=at_rest)})
 
     redrawn = samples.withColumn("draw", F.xxhash64("draw", F.lit(f"epoch {progress.epoch_no}")))
     sharded = redrawn.withColumn(BLOCK, F.expr(f"int(pmod(draw, {layout.shards}))"))
     needs, schema = input_needs(model.architecture.tables()), from_arrow_schema(TABLE_SCHEMA)
     changed = weights.vectors.map_shards(sharded, layout.shards, needs, train_shard, schema)
-    return merge_rows(weights.vectors.table, changed)
+    return merge_rows(changed, options.merge_momentum)
 
 
-def merge_rows(earlier: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each row as the mean of the shards' versions of it, or as it was if no shard changed it.
+def merge_rows(changed: DataFrame, most_momentum: float) -> DataFrame:
+    """The new weights and moments of the rows that shards have changed, from running sums over their versions.
 
-    A shard emits a row at most once, so however frequent an id is, its group is no larger than the worker count.
+    A row that ``n`` shards changed gets the momentum ``1 - 1 / n``, so the work of a single shard is taken as it is.
     """
-    versions = changed.selectExpr("*", "true AS is_new").unionByName(earlier, allowMissingColumns=True)
-    numbers = "concat(weights, coalesce(moments, array()))"
-    return (
-        versions.groupBy("tensor", "row_id")
-        .agg(
-            F.expr(f"collect_list({numbers}) FILTER (WHERE is_new) AS new_versions"),
-            F.expr(f"first({numbers}) FILTER (WHERE is_new IS NULL) AS only_version"),
-            F.expr("first(size(weights)) AS width"),
-        )
-        .selectExpr("tensor", "row_id", "width", f"{_MEAN_OF_NEW_VERSIONS} AS mean")
-        .selectExpr(
-            "tensor", "row_id", "slice(mean, 1, width) AS weights", "slice(mean, width + 1, size(mean)) AS moments"
-        )
-    )
+    in_order = changed.repartition("tensor", "row_id").sortWithinPartitions("tensor", "row_id")
+    return map_batches(in_order, partial(_merge, most_momentum), changed.schema)
+
+
+def _merge(most_momentum: float, batches: Batches) -> Batches:
+    for name, width, ids, sums in _row_sums(batches):
+        shards, momentum = sums[:, :1], np.minimum(1 - 1 / sums[:, :1], most_momentum)
+        weights, state, velocity, change = np.hsplit(sums[:, 1:] / shards, [width, -2 * width, -width])
+        velocity = momentum * velocity + change
+        merged = Tensor(ids, np.float32(weights + momentum * velocity), np.float32(np.hstack([state, velocity])))
+        yield from table_from_tensors({name: merged}).to_batches()
+
+
+def _row_sums(batches: Batches) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+    """Stretches of a tensor's rows as its name, its width, the ids, and for each id its count and summed numbers."""
+    held = None
+    for batch in batches:
+        for name, tensor in tensors_from_table(batch).items():
+            ids, starts = np.unique(tensor.ids, return_index=True)
+            sums = np.add.reduceat(np.column_stack([np.ones(len(tensor.ids)), tensor.weights, tensor.moments]), starts)
+            if held:
+                held_name, width, held_ids, held_sums = held
+                if (held_name, held_ids[-1]) == (name, ids[0]):
+                    sums[0] += held_sums[-1]
+                    held_ids, held_sums = held_ids[:-1], held_sums[:-1]
+                yield held_name, width, held_ids, held_sums
+            held = name, tensor.weights.shape[1], ids, sums
+    if held:
+        yield held

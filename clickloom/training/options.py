@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+
 from clickloom.settings import storable
 from clickloom.training.losses import LOSSES
 from clickloom.training.optimizers import Adam, Ftrl, GradientDescent, Optimizer
@@ -16,7 +18,7 @@ class Watch:
     """The validation metric that stops a run when it stalls.
 
     Attributes:
-        metric: a column of the binary report, or one of the extra metrics given to the trainer.
+        metric: a column of the binary report, 'auc_exact', 'auc_weighted', or an extra metric given to the trainer.
         patience: training stops after this many epochs in a row without a gain; None never stops early.
         min_gain: smaller gains still make an epoch the best, but do not keep training going.
         keep_best: whether the result is the best epoch's model rather than the last one's.
@@ -56,9 +58,9 @@ class TrainingOptions:
         wide_optimizer: for the weights of a linear part.
         loss: 'logloss', 'mse' or 'ranking_logloss'.
         epochs: the most passes over the samples.
-        batch_size: the samples per step of a shard.
-        dropout: the share of units that is dropped.
-        term_dropout: the same for a factorization machine's linear and pairwise term, if it is to differ.
+        batch_size: the samples per step of a shard. Only its last step may have fewer.
+        dropout: the share of units that is dropped, or one share per layer, of which the last serves further layers.
+        term_dropout: the same for a factorization machine's linear and pairwise term; by default the first layer's.
         table_l2: penalty on the squares of the embedding rows that a batch uses.
         linear_l2: the same for a factorization machine's linear weights, if it is to differ.
         kernel_l2: penalty on the squares of the networks' kernels.
@@ -66,10 +68,11 @@ class TrainingOptions:
         watch: stops the run early and may choose its result. Without it all epochs run, and the last is the result.
         export_every_epoch: whether to export the epochs that cannot become the result, too.
         seed: decides the starting weights, the shuffles and the dropout.
-        min_steps: batches shrink below ``batch_size`` where a shard would otherwise take fewer steps than this.
-        shard_rows: the most samples that a task is meant to hold.
-        min_shard_rows: small inputs are cut into fewer shards rather than into shards smaller than this.
-        workers: how many shards train side by side between two merges; by default one per core, at least 8.
+        shard_rows: about the most samples that one task trains on. The number of shards follows from it.
+        rounds: how often per epoch the shards' work is merged. With no more shards than that, they train in turn.
+        merge_momentum: the most momentum with which merges make up for the steps that averaging shards gives away.
+        merges_per_snapshot: every so many merges write the id tables whole. The others write the rows they touched.
+        largest_input: samples with a number of greater magnitude, or with NaN, are set aside.
     """
 
     optimizer: Optimizer = Adam()
@@ -77,8 +80,8 @@ class TrainingOptions:
     loss: str = "logloss"
     epochs: int = 3
     batch_size: int = 1024
-    dropout: float = 0.0
-    term_dropout: float | None = None
+    dropout: float | tuple[float, ...] = 0.0
+    term_dropout: float | tuple[float, float] | None = None
     table_l2: float = 0.0
     linear_l2: float | None = None
     kernel_l2: float = 0.0
@@ -86,18 +89,19 @@ class TrainingOptions:
     watch: Watch | None = None
     export_every_epoch: bool = False
     seed: int = 1234
-    min_steps: int = 32
     shard_rows: int = 65_536
-    min_shard_rows: int = 2048
-    workers: int | None = None
+    rounds: int = 16
+    merge_momentum: float = 0.9
+    merges_per_snapshot: int = 4
+    largest_input: float = 1e9
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"unknown loss {self.loss!r}; choose one of {list(LOSSES)}")
-        for share in (self.dropout, self.term_dropout or 0.0):
+        for share in np.hstack([self.dropout, self.term_dropout or 0.0, self.merge_momentum]):
             if not 0 <= share < 1:
-                raise ValueError(f"dropout must lie in [0, 1), not {share}")
-        sizes = (self.batch_size, self.min_steps, self.shard_rows, self.min_shard_rows, self.workers or 1)
+                raise ValueError(f"dropout and momentum must lie in [0, 1), not {share}")
+        sizes = (self.batch_size, self.shard_rows, self.rounds, self.merges_per_snapshot)
         if self.epochs < 0 or min(sizes) < 1:
             raise ValueError("epochs must not be negative, and sizes and counts must be positive")
 
@@ -110,13 +114,11 @@ class TrainingOptions:
         return replace(self, watch=None, export_every_epoch=False)
 
 
-WIDE_DEEP = TrainingOptions(watch=Watch("log_loss"))
+_LOSS_STALLS = Watch("log_loss", patience=1)
+
+WIDE_DEEP = TrainingOptions(watch=_LOSS_STALLS)
 DEEPFM = TrainingOptions(
-    Adam(rate=0.01, decay=0.1),
-    epochs=100,
-    dropout=0.1,
-    table_l2=0.01,
-    watch=Watch("auc_roc", maximize=True, min_gain=0.002),
+    Adam(rate=0.01, decay=0.1), epochs=100, dropout=0.1, table_l2=0.01, watch=Watch("auc_exact", maximize=True)
 )
 DIN = TrainingOptions(GradientDescent(rate=1.0, decay=0.01), dropout=0.2, table_l2=0.01, kernel_l2=0.01)
-WIDE_DIN = TrainingOptions(Adam(rate=0.0003), dropout=0.25, watch=Watch("log_loss"), export_every_epoch=True)
+WIDE_DIN = TrainingOptions(Adam(rate=0.0003), dropout=0.25, watch=_LOSS_STALLS, export_every_epoch=True)

@@ -10,14 +10,11 @@ from statistics import fmean
 from clickloom.settings import storable
 from clickloom.training.options import TrainingOptions, Watch
 
-# Fixing a lower limit makes a run come out the same on all small machines.
-_MIN_WORKERS = 8
-
 
 @storable
 @dataclass(frozen=True)
 class Layout:
-    """The slices per epoch, the shards per slice and the steps per shard."""
+    """The slices per epoch, the shards per slice and the steps of an average shard. The cluster has no say in them."""
 
     sample_count: int
     slices: int
@@ -25,12 +22,11 @@ class Layout:
     steps: int
 
     @classmethod
-    def choose(cls, sample_count: int, options: TrainingOptions, cores: int) -> Layout:
-        workers = options.workers or max(cores, _MIN_WORKERS)
-        slices = max(1, math.ceil(sample_count / (workers * options.shard_rows)))
-        shards = min(workers, max(2, sample_count // (slices * options.min_shard_rows)))
-        rows = sample_count / (slices * shards)
-        return cls(sample_count, slices, shards, max(math.ceil(rows / options.batch_size), options.min_steps))
+    def choose(cls, sample_count: int, options: TrainingOptions) -> Layout:
+        per_epoch = max(1, math.ceil(sample_count / options.shard_rows))
+        slices = min(options.rounds, per_epoch)
+        shards = math.ceil(per_epoch / slices)
+        return cls(sample_count, slices, shards, math.ceil(sample_count / (slices * shards * options.batch_size)))
 
 
 @storable
@@ -47,9 +43,13 @@ class Epoch:
 @storable
 @dataclass(frozen=True)
 class Progress:
-    """The finished epochs, the losses of the current epoch's finished slices, and the merges so far."""
+    """The finished epochs, the losses of the current epoch's finished slices, and the merges so far.
+
+    The ``fingerprint`` of the training samples does not depend on their order.
+    """
 
     layout: Layout
+    fingerprint: str = ""
     history: tuple[Epoch, ...] = ()
     slice_losses: tuple[float, ...] = ()
     merges: int = 0

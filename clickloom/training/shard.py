@@ -12,39 +12,46 @@ from clickloom.models.architecture import Architecture, IdTable
 from clickloom.models.layers import Networks, TrainingPass
 from clickloom.models.tensors import NO_ID, Tensor
 from clickloom.training.losses import LOSSES, mean_log_loss
-from clickloom.training.optimizers import Optimizer
+from clickloom.training.optimizers import Ftrl, Optimizer
 from clickloom.training.options import TrainingOptions
 
 
 @dataclass(frozen=True)
 class ShardTrainer:
-    """Takes ``steps`` steps from the given weights, after ``steps_before`` earlier ones."""
+    """Takes a step per batch from the given weights, after ``steps_before`` earlier ones.
+
+    The moments of a row are the optimizer's state, followed by the velocity that merges keep.
+    """
 
     architecture: Architecture
     networks: Networks
     dense: Mapping[str, Tensor]
     options: TrainingOptions
     steps_before: int
-    steps: int
 
     def train(
         self, shard_no: int, inputs: Mapping[str, np.ndarray], labels: np.ndarray, vectors: Mapping[str, Tensor]
     ) -> tuple[dict[str, Tensor], float]:
-        """Go through the samples once, in order. Returns the tensor rows that changed, and the mean log loss."""
+        """Go through the samples once, in order. Returns the tensor rows that changed, and the mean log loss.
+
+        The moments of those rows end with one more part: how far the gradient steps have moved the weights.
+        """
         options, tables = self.options, {table.name: table for table in self.architecture.tables()}
         tensors = {name: self._copy_dense(tensor) for name, tensor in self.dense.items()}
         tensors |= {name: self._copy_rows(table, inputs, vectors.get(name)) for name, table in tables.items()}
         changed = {name: np.full(len(tensor.ids), name in self.dense) for name, tensor in tensors.items()}
         penalties = {name: np.array(self._penalty(name, tables.get(name)), np.float32) for name in tensors}
         random = np.random.default_rng([options.seed, self.steps_before, shard_no])
-        bounds = np.unique(np.linspace(0, len(labels), self.steps + 1).astype(int))
-        loss_sum = 0.0
+        starts = {name: tensor.weights.copy() for name, tensor in tensors.items()}
+        bounds = [*range(0, len(labels), options.batch_size), len(labels)]
+        full_batch, loss_sum = bounds[1], 0.0
 
         for step_no, batch in enumerate(map(slice, bounds, bounds[1:]), self.steps_before + 1):
             run = self._start_pass(tensors, {name: array[batch] for name, array in inputs.items()}, random, step_no)
             targets = labels[batch, None].astype(run.dtype)
             logits, backward = self.architecture.logits(run)
-            backward(LOSSES[options.loss](logits, targets))
+            # A sample of a short last batch weighs no more than any other.
+            backward(LOSSES[options.loss](logits, targets) * (len(run) / full_batch))
             loss_sum += mean_log_loss(logits, targets) * len(run)
 
             for name, rows, gradient in run.gradients():
@@ -52,9 +59,15 @@ class ShardTrainer:
                 weights, moments = tensor.weights[rows], tensor.moments[rows]
                 if penalties[name].any():
                     gradient = gradient + 2 * penalties[name] * weights
-                self._optimizer(tables.get(name)).update(weights, moments, gradient, step_no, len(run))
+                state = moments[:, : -weights.shape[1]]
+                self._optimizer(tables.get(name)).update(weights, state, gradient, step_no, full_batch)
                 if name in tables:
                     tensor.weights[rows], tensor.moments[rows], changed[name][rows] = weights, moments, True
+
+        for name, tensor in tensors.items():
+            # FTRL derives its weights from its state, and moving statistics are no result of gradient steps.
+            is_derived = isinstance(self._optimizer(tables.get(name)), Ftrl) or ".moving_" in name
+            tensor.moments = np.hstack([tensor.moments, (tensor.weights - starts[name]) * (not is_derived)])
         return {name: tensor.take(changed[name]) for name, tensor in tensors.items()}, loss_sum / len(labels)
 
     def _start_pass(
@@ -80,8 +93,11 @@ class ShardTrainer:
         linear_l2 = options.table_l2 if options.linear_l2 is None else options.linear_l2
         return [linear_l2] * table.linear_width + [options.table_l2] * (table.width - table.linear_width)
 
+    def _no_moments(self, rows: int, width: int, table: IdTable | None) -> np.ndarray:
+        return np.zeros((rows, width * (self._optimizer(table).moment_count + 1)), np.float32)
+
     def _copy_dense(self, tensor: Tensor) -> Tensor:
-        moments = np.zeros((len(tensor.ids), tensor.weights.shape[1] * self._optimizer(None).moment_count), np.float32)
+        moments = self._no_moments(*tensor.weights.shape, None)
         if tensor.moments.size:
             moments[:] = tensor.moments
         return Tensor(tensor.ids, tensor.weights.copy(), moments)
@@ -91,8 +107,7 @@ class ShardTrainer:
         names = [name for entry in self.architecture.tables() if entry.name == table.name for name in entry.inputs]
         ids = np.unique(np.concatenate([inputs[name].ravel() for name in names]))
         ids = ids[ids != NO_ID]
-        moments = np.zeros((len(ids), table.width * self._optimizer(table).moment_count), np.float32)
-        rows = Tensor(ids, starting_rows(table, ids, self.options.seed), moments)
+        rows = Tensor(ids, starting_rows(table, ids, self.options.seed), self._no_moments(len(ids), table.width, table))
         if known is not None:
             positions, found = known.find(ids)
             rows.weights[found] = known.weights[positions[found]]

@@ -20,8 +20,9 @@ from clickloom.models.model import Model, epoch_folder
 from clickloom.models.routing import in_blocks
 from clickloom.models.scoring import input_columns, predict_inputs
 from clickloom.models.weights import Weights
-from clickloom.operators.metrics import binary_report
-from clickloom.runtime import concurrently, scratch_space, small_table
+from clickloom.operators.metrics import auc_exact, auc_weighted, binary_report
+from clickloom.operators.quarantine import Checked
+from clickloom.runtime import checkpoint, concurrently, scratch_space, small_table
 from clickloom.settings import to_plain
 from clickloom.sources.samples import labelled
 from clickloom.training.checkpoints import Checkpoints
@@ -46,7 +47,7 @@ class Fit:
         """One row per epoch with its losses, its ROC area and whether it is the best."""
         best = self.progress.best_epoch_no
         rows = [
-            (e.epoch_no, e.train_loss, e.metrics.get("log_loss"), e.metrics.get("auc_roc"), e.epoch_no == best)
+            (e.epoch_no, e.train_loss, e.metrics.get("log_loss"), e.metrics.get("auc_exact"), e.epoch_no == best)
             for e in self.progress.history
         ]
         return small_table(spark, rows, _CURVE_SCHEMA)
@@ -60,26 +61,30 @@ def fit(
     options: TrainingOptions,
     key: Sequence[str] = (),
     extra_metrics: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> Fit:
     """Train a fresh architecture or warm-start a model, resuming from ``model_folder`` if a run has stopped there.
 
     Args:
         train: the samples to learn from; those without label 0 or 1 are ignored.
         validation: scored after every epoch and never learned from.
-        model_folder: gets ``checkpoints/``, and an ``epoch-<no>/`` for each exported model.
-        key: columns that identify a sample. With them, the result does not depend on how the input is partitioned.
-        extra_metrics: named aggregates over ``label`` and ``probability`` to report, or to watch.
+        model_folder: gets ``checkpoints/``, an ``epoch-<no>/`` for each exported model, and ``out-of-range/`` if any
+            samples have outsize numbers. If all have, that is a ValueError.
+        key: columns that identify a sample. They save the shuffle that otherwise numbers equal samples.
+        extra_metrics: named aggregates over ``label``, ``probability`` and the weight to report, or to watch.
+        weight: a column of the validation samples. With it, the metrics include ``auc_weighted``.
     """
     if options.watch and validation is None:
         raise ValueError("watching a metric needs validation samples")
-    spark, checkpoints = train.sparkSession, Checkpoints(train.sparkSession, model_folder)
-    inputs = input_columns(_architecture_of(start).inputs())
+    spark, inputs = train.sparkSession, input_columns(_architecture_of(start).inputs())
+    checkpoints = Checkpoints(spark, model_folder, options.merges_per_snapshot)
+    judged_by = ["label", weight] if weight else ["label"]
 
     with scratch_space(spark):
         samples, held_out = concurrently(
             spark,
-            lambda: stage_samples(labelled(train), inputs, key, options.seed),
-            lambda: None if validation is None else in_blocks(labelled(validation).select("label", *inputs)),
+            lambda: _in_range(stage_samples(labelled(train), inputs, key, options), model_folder),
+            lambda: None if validation is None else in_blocks(labelled(validation).select(*judged_by, *inputs)),
         )
         model, progress = _starting_point(start, samples, checkpoints, options)
         slices = cut_slices(samples, progress.layout)
@@ -90,7 +95,7 @@ def fit(
                 outgrown = model
                 model, progress = checkpoints.save(train_slice(model, part, progress, options), model, progress)
                 _release(outgrown, unless=start)
-            progress = progress.after_epoch(_validate(model, held_out, extra_metrics), options.watch)
+            progress = progress.after_epoch(_validate(model, held_out, judged_by, extra_metrics), options.watch)
             epoch = progress.history[-1]
             log.info("epoch %d: training loss %.5f, validation %s", epoch.epoch_no, epoch.train_loss, epoch.metrics)
             if options.export_every_epoch or (epoch.improved if options.keeps_best else progress.is_finished(options)):
@@ -107,17 +112,25 @@ def _architecture_of(start: Architecture | Model) -> Architecture:
     return start.architecture if isinstance(start, Model) else start
 
 
+def _in_range(staged: Checked, model_folder: str) -> DataFrame:
+    if not staged.rejects.isEmpty():
+        staged.quarantine(f"{model_folder}/out-of-range")
+        staged.require_survivors("training samples")
+    return staged.rows
+
+
 def _starting_point(
     start: Architecture | Model, samples: DataFrame, checkpoints: Checkpoints, options: TrainingOptions
 ) -> tuple[Model, Progress]:
     spark, architecture = samples.sparkSession, _architecture_of(start)
-    sample_count, clicks = samples.selectExpr("count(*)", "count_if(label = 1)").first()
+    summed_hashes = "string(coalesce(sum(CAST(xxhash64(*) AS decimal(28, 0))), 0))"
+    sample_count, clicks, fingerprint = samples.selectExpr("count(*)", "count_if(label = 1)", summed_hashes).first()
     if resumed := checkpoints.latest():
         model, progress = resumed
-        if to_plain(model.architecture) != to_plain(architecture) or progress.layout.sample_count != sample_count:
+        if to_plain(model.architecture) != to_plain(architecture) or progress.fingerprint != fingerprint:
             raise ValueError("the model folder holds a run with another model or other samples; use a new folder")
         return resumed
-    progress = Progress(Layout.choose(sample_count, options, spark.sparkContext.defaultParallelism))
+    progress = Progress(Layout.choose(sample_count, options), fingerprint)
     log.info("training on %s", progress.layout)
     if isinstance(start, Model):
         return start, progress
@@ -126,12 +139,16 @@ def _starting_point(
 
 
 def _validate(
-    model: Model, held_out: DataFrame | None, extra_metrics: Mapping[str, Column] | None
+    model: Model, held_out: DataFrame | None, judged_by: Sequence[str], extra_metrics: Mapping[str, Column] | None
 ) -> dict[str, float | None]:
+    """The binary report and the exact ROC area, which the report's thresholds understate when clicks are rare."""
     if held_out is None:
         return {}
-    scores = predict_inputs(held_out, ["label"], model.weights, {"probability": model.architecture})
-    return binary_report(scores, extra=extra_metrics).first().asDict()
+    scores = checkpoint(predict_inputs(held_out, judged_by, model.weights, {"probability": model.architecture}))
+    reports = [binary_report(scores, extra=extra_metrics), auc_exact(scores).selectExpr("auc AS auc_exact")]
+    reports += [auc_weighted(scores, weight=weight).selectExpr("auc AS auc_weighted") for weight in judged_by[1:]]
+    rows = concurrently(scores.sparkSession, *(report.first for report in reports))
+    return {name: value for row in rows for name, value in row.asDict().items()}
 
 
 def _release(model: Model, unless: Architecture | Model) -> None:

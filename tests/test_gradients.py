@@ -118,7 +118,7 @@ def test_ftrl_is_adagrad_without_penalties_and_zeroes_weak_weights_with_them():
 def rows_after_one_step(**options) -> np.ndarray:
     """A factorization machine's two rows of ones after one plain step on equal samples."""
     machine, chosen = DeepFM(2, form="fm", width=2), TrainingOptions(GradientDescent(rate=1.0), **options)
-    trainer = ShardTrainer(machine, machine.networks(), draw_layers(machine.networks(), seed=1), chosen, 0, steps=1)
+    trainer = ShardTrainer(machine, machine.networks(), draw_layers(machine.networks(), seed=1), chosen, 0)
     inputs = {"feature_index": np.tile([0, 1], (ROWS, 1)), "feature_value": np.ones((ROWS, 2))}
     changed, _ = trainer.train(0, inputs, np.zeros(ROWS), {machine.tensor: Tensor.of(np.ones((2, 3)))})
     return changed[machine.tensor].weights
@@ -135,6 +135,20 @@ def test_terms_can_have_their_own_dropout():
     assert (rows_after_one_step(dropout=0.5) != rows_after_one_step()).any()
 
 
+def test_each_term_and_each_layer_can_have_its_own_dropout():
+    run = TrainingPass({}, {}, {}, np.random.default_rng(0), dropout=(0.0, 0.5), term_dropout=(0.25, 0.0))
+    dropped = [(run.drop(np.ones((4000, 2)), layer_no)[0] == 0).mean(axis=0) for layer_no in (1, 2, 3, None)]
+    assert np.concatenate(dropped) == pytest.approx([0, 0, 0.5, 0.5, 0.5, 0.5, 0.25, 0], abs=0.03)
+
+
+@pytest.mark.parametrize(("batch_size", "batches"), [(ROWS - 1, [ROWS - 1, 1]), (1, [1] * ROWS), (1024, [ROWS])])
+def test_the_batch_size_sets_the_batch(batch_size, batches, monkeypatch):
+    seen = []
+    monkeypatch.setitem(LOSSES, "logloss", lambda logits, labels: seen.append(len(labels)) or 0 * logits)
+    rows_after_one_step(batch_size=batch_size)
+    assert seen == batches
+
+
 def test_a_new_id_starts_from_the_same_uniform_row_in_every_shard():
     table = rides.DIN.item.table(spread=0.05)
     rows = starting_rows(table, np.arange(-500, 500), seed=1)

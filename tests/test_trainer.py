@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import replace
 
@@ -9,18 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.models import DeepFM, Model
-from clickloom.operators.metrics import auc_roc
+from clickloom.operators.metrics import auc_exact, auc_roc, auc_weighted
+from clickloom.queries import rides
 from clickloom.training import trainer
 from clickloom.training.checkpoints import Checkpoints
-from clickloom.training.mixing import merge_rows
+from clickloom.training.mixing import merge_rows, stage_samples
 from clickloom.training.optimizers import Adam, GradientDescent
 from clickloom.training.options import TrainingOptions, Watch
 from clickloom.training.progress import Layout, Progress
 from tests.helpers import assert_same_rows
 
 MODEL = DeepFM(field_count=2, id_count=20, width=4, hidden=(8,), spread=0.1)
-OPTIONS = TrainingOptions(Adam(rate=0.05), epochs=2, dropout=0.1, min_steps=8)
-SLICED = replace(OPTIONS, workers=3, shard_rows=200, min_shard_rows=100)
+OPTIONS = TrainingOptions(Adam(rate=0.05), epochs=2, dropout=0.1, batch_size=25)
+SLICED = replace(OPTIONS, shard_rows=200, rounds=2, merges_per_snapshot=2)
 
 
 def samples_between(spark, start: int, end: int, partitions: int = 2):
@@ -129,28 +131,103 @@ def test_divergence_is_an_error_that_a_lower_rate_recovers_from(train, tmp_path)
     assert epoch.train_loss < 1
 
 
-def test_an_infinite_input_is_an_error_and_no_model_is_exported(train, tmp_path):
-    with pytest.raises(FloatingPointError):
+def test_only_infinite_input_is_an_error_and_no_model_is_exported(train, tmp_path):
+    with pytest.raises(ValueError, match="all training samples were rejected"):
         trainer.fit(MODEL, train.withColumn("feature_value", F.lit([1.0, math.inf])), None, str(tmp_path), OPTIONS)
     assert not list(tmp_path.glob("epoch-*"))
 
 
+def test_samples_with_outsize_numbers_are_set_aside(spark, train, sliced_fit, tmp_path):
+    numbers = F.array(F.lit(1.0), F.lit([1e39, -1e20, math.nan])[(F.col("id") % 3).cast("int")])
+    outsize = samples_between(spark, 2001, 2004).withColumn("feature_value", numbers)
+    fit = trainer.fit(MODEL, train.union(outsize), None, str(tmp_path), SLICED, ["id"])
+    assert_same_rows(weights_of(fit), weights_of(sliced_fit), tolerance=1e-6)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out-of-range").select("id"), [(2001,), (2002,), (2003,)])
+
+
+def test_without_a_key_the_file_layout_changes_nothing_and_other_samples_are_refused(spark, tmp_path):
+    once = replace(SLICED, epochs=1)
+    one, six = (trainer.fit(MODEL, samples_between(spark, 0, 1200, n), None, f"{tmp_path}/{n}", once) for n in (1, 6))
+    assert_same_rows(weights_of(one), weights_of(six), tolerance=1e-6)
+    with pytest.raises(ValueError, match="other samples"):
+        trainer.fit(MODEL, samples_between(spark, 1200, 2400), None, f"{tmp_path}/1", once)
+
+
+def test_copies_of_one_sample_get_draws_of_their_own(spark):
+    copies = spark.range(150_000).select(F.lit(1.0).alias("x"), F.lit(1).alias("label"))
+    staged = stage_samples(copies, [F.col("x")], (), OPTIONS).rows
+    assert staged.agg(F.count("*"), F.count_distinct("draw")).first() == (150_000, 150_000)
+
+
+@pytest.mark.slow
+def test_few_and_many_shards_learn_an_interaction_of_hundreds_of_ids_equally_well(spark, tmp_path):
+    left, right = F.pmod(F.hash("id"), F.lit(200)), F.pmod(F.xxhash64("id"), F.lit(200))
+    label = (left + right + (F.pmod(F.hash("id", F.lit("noise")), F.lit(10)) < 3).cast("int")) % 2
+    rows = spark.range(120_000).withColumns(
+        {"feature_index": F.array(left, right + 200), "feature_value": F.lit([1.0, 1.0]), "label": label}
+    )
+    model, areas = DeepFM(2, hidden=(8,)), {}
+    for shards in (2, 32):
+        chosen = TrainingOptions(Adam(0.01), epochs=3, batch_size=128, rounds=4, shard_rows=-(-25_000 // shards))
+        fit = trainer.fit(model, rows.where("id < 100000"), None, f"{tmp_path}/{shards}", chosen, ["id"])
+        areas[fit.progress.layout.shards] = auc_exact(fit.model.transform(rows.where("id >= 100000"))).first().auc
+    assert min(areas.values()) > 0.68 and abs(areas[2] - areas[32]) < 0.02
+
+
+def test_a_merge_between_snapshots_writes_only_the_rows_it_touched(spark, train, sliced_fit, tmp_path):
+    trainer.fit(sliced_fit.model, train.where("feature_index[0] < 5"), None, str(tmp_path), OPTIONS, ["id"])
+    merges = [spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("checkpoints/*"))]
+    assert [rows.where("tensor = 'features'").count() for rows in merges] == [20, 15]
+
+
+def test_rare_clicks_are_judged_by_the_exact_area_which_is_logged_with_the_weighted_one(spark, tmp_path, caplog):
+    group = F.col("id") % 2
+    clicked = F.pmod(F.xxhash64("id"), F.lit(1000)) < 3 * group
+    columns = {"feature_index": F.array(group), "feature_value": F.lit([1.0]), "label": clicked.cast("int")}
+    rows = spark.range(20_000).withColumns(columns | {"weight": F.col("id") % 3})
+    chosen, extra = replace(rides.DEEPFM_OPTIONS, epochs=1, shard_rows=20_000), {"mass": F.sum("weight")}
+    with caplog.at_level(logging.INFO, "clickloom"):
+        fit = trainer.fit(DeepFM(1, form="fm"), rows, rows, str(tmp_path), chosen, ["id"], extra, "weight")
+    metrics = fit.progress.history[0].metrics
+    assert metrics[chosen.watch.metric] > 0.74 > 0.6 > metrics["auc_roc"]
+    assert (metrics["mass"], metrics["auc_weighted"]) == (19_999, auc_weighted(fit.model.transform(rows)).first().auc)
+    assert all(f"'{name}': {metrics[name]}" in caplog.text for name in ("log_loss", "auc_exact"))
+
+
 def test_an_id_beyond_the_dictionary_is_an_error(test, sliced_fit):
     with pytest.raises(Exception, match=r"outside 0\.\.19"):
         sliced_fit.model.transform(test.withColumn("feature_index", F.lit([1, 20]))).collect()
 
 
-def test_merging_averages_changed_rows_and_keeps_the_others(table):
-    earlier = table("tensor string, row_id bigint, weights array<float>", ("t", 1, [9.0]), ("t", 2, [7.0]))
-    changed = table(f"{earlier.schema.toDDL()}, moments array<float>", *[("t", 1, [w], [w, 0.0]) for w in (1.0, 2.0)])
-    assert_same_rows(merge_rows(earlier, changed), [("t", 1, [1.5], [1.5, 0.0]), ("t", 2, [7.0], [])])
+@pytest.mark.parametrize("batch_rows", [1, 100])
+def test_merging_averages_the_shards_and_adds_their_momentum(table, setting, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    # The moments are the optimizer's state, the velocity and the shard's change.
+    rows = [("t", 1, [1.0], [4.0, 1.0, 1.0]), ("t", 1, [2.0], [6.0, 1.0, 2.0]), ("t", 2, [7.0], [3.0, 9.0, 1.0])]
+    rows.append(("u", 2, [7.0], [3.0, 9.0, 1.0]))
+    changed = table("tensor string, row_id bigint, weights array<float>, moments array<float>", *rows)
+    expected = [("t", 1, [1.5 + 0.5 * 2.0], [5.0, 2.0]), ("t", 2, [7.0], [3.0, 1.0]), ("u", 2, [7.0], [3.0, 1.0])]
+    assert_same_rows(merge_rows(changed, 0.9), expected)
 
 
 @pytest.mark.parametrize("sample_count", [1, 10**4, 10**7, 10**11])
-def test_shards_stay_bounded_at_any_size(sample_count):
-    layout = Layout.choose(sample_count, TrainingOptions(), cores=8000)
-    assert sample_count / (layout.slices * layout.shards) <= TrainingOptions().shard_rows
-    assert 2 <= layout.shards <= 8000
+def test_shards_stay_bounded_and_keep_their_steps_at_any_size(sample_count):
+    options = TrainingOptions()
+    layout = Layout.choose(sample_count, options)
+    assert sample_count / (layout.slices * layout.shards) <= options.shard_rows
+    assert layout.slices * layout.steps >= 0.9 * min(sample_count, options.rounds * options.shard_rows) / 1024
+
+
+@pytest.mark.parametrize("options", [rides.WIDE_DEEP_OPTIONS, rides.WIDE_DIN_OPTIONS, rides.DEEPFM_OPTIONS])
+def test_the_jobs_stop_early_when_they_get_worse_but_not_while_they_improve(options):
+    def epochs_run(gain: float) -> int:
+        watch, progress = options.watch, Progress(Layout(100, 1, 1, 2))
+        while not progress.is_finished(options):
+            value = 0.5 + progress.epoch_no * (gain if watch.maximize else -gain)
+            progress = progress.after_slice(1.0).after_epoch({watch.metric: value}, watch)
+        return len(progress.history)
+
+    assert epochs_run(-0.01) < options.epochs == epochs_run(1e-6)
 
 
 @pytest.mark.parametrize(
