@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.missing import fill_missing, fill_text
 from clickloom.operators.buckets import count_edges_reached, with_fitted_buckets
 from clickloom.operators.dictionary import CONTINUOUS, FeatureDictionary
-from clickloom.operators.encoding import hash_crosses, hash_features, pad_histories
+from clickloom.operators.encoding import hash_crosses, hash_features, pad_and_mark, pad_histories
+from clickloom.operators.quarantine import PROBLEM, Checked
 from clickloom.operators.splits import equal_width_splits, inner_edges, quantile_splits
 from clickloom.operators.statistics import fit_deviations, scale, scaled
 from clickloom.runtime import concurrently
@@ -120,12 +121,23 @@ class BucketedIndexEncoder(Encoder):
 class HistoryEncoder(Encoder):
     """An encoder that pads histories, and so leaves out the rows whose kept tokens are not all ids."""
 
+    def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
+        filled = fill_missing(rows, self.spec.features)
+        return self._encode_padded(pad_histories(filled, self.spec.histories, self.spec.history_length).rows, state)
+
     def quarantine(self, rows: DataFrame, folder: str) -> None:
         pad_histories(rows, self.spec.histories, self.spec.history_length).quarantine(folder)
 
-    def _filled_and_padded(self, rows: DataFrame) -> DataFrame:
-        filled = fill_missing(rows, self.spec.features)
-        return pad_histories(filled, self.spec.histories, self.spec.history_length).rows
+    def encode_checked(self, rows: DataFrame, state: FeatureState) -> Checked:
+        """What :meth:`encode` delivers and what :meth:`quarantine` writes, stored from a single pass."""
+        filled = fill_missing(rows.withColumn("_raw", F.struct("*")), self.spec.features)
+        encoded = self._encode_padded(pad_and_mark(filled, self.spec.histories, self.spec.history_length), state)
+        stored = Checked.split_stored(encoded, place=(), evidence="_raw")
+        return replace(stored, rejects=stored.rejects.select("_raw.*", PROBLEM))
+
+    @abstractmethod
+    def _encode_padded(self, padded: DataFrame, state: FeatureState) -> DataFrame:
+        """The rest of the encoding, for filled rows with padded histories."""
 
 
 @storable
@@ -141,8 +153,8 @@ class InterestEncoder(HistoryEncoder):
         edges = inner_edges(quantile_splits(train, fields, self.buckets, self.relative_error)) if fields else {}
         return FeatureState.of_numbers(train.sparkSession, edges={name: edges.get(name, ()) for name in fields})
 
-    def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
-        bucketed = count_edges_reached(self._filled_and_padded(rows), state.edges)
+    def _encode_padded(self, padded: DataFrame, state: FeatureState) -> DataFrame:
+        bucketed = count_edges_reached(padded, state.edges)
         return hash_crosses(hash_features(bucketed, self.spec.hashed), self.spec.crosses)
 
     @property
@@ -163,9 +175,9 @@ class SoftmaxInterestEncoder(HistoryEncoder):
     def fit(self, train: DataFrame) -> FeatureState:
         return self._fit_ids_and_deviations(train, self.spec.categorical)
 
-    def encode(self, rows: DataFrame, state: FeatureState) -> DataFrame:
+    def _encode_padded(self, padded: DataFrame, state: FeatureState) -> DataFrame:
         numbers = [scaled(name, deviation) for name, deviation in state.deviations.items()]
-        return state.dictionary.with_feature_index(self._filled_and_padded(rows), "deep_feat_index").withColumns(
+        return state.dictionary.with_feature_index(padded, "deep_feat_index").withColumns(
             {
                 "deep_feat_value": F.array_repeat(F.lit(1.0), len(state.dictionary.fields)),
                 "continuous_feature_value": F.array(*numbers).cast("array<double>"),

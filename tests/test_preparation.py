@@ -1,17 +1,24 @@
 from __future__ import annotations
 
 import bisect
+import logging
 import re
 from dataclasses import replace
 
 import pytest
 
+from clickloom.functions.categories import Embedded, Indexed
+from clickloom.models import WideDeep
 from clickloom.plans import prepare
+from clickloom.plans.predict import Predictor
+from clickloom.plans.train import train_from_prepared
 from clickloom.queries import rides
+from clickloom.sources import tsv
 from clickloom.sources.samples import select_samples
 from clickloom.sources.state import FeatureState
 from clickloom.sources.tables import read_table
 from clickloom.spec import Cross, Days, FeatureSpec
+from clickloom.training.options import TrainingOptions
 from tests.helpers import assert_same_rows, hash_slot
 from tests.plain_records import parse, payloads_of
 
@@ -86,3 +93,26 @@ def test_interest_samples_equal_a_row_by_row_preparation(spark, awkward_tables,
         payloads = [payload for file in tmp_path.glob(f"{mode}/part-*") for payload in payloads_of(file.read_bytes())]
         written = [parse(payload, rides.WIDE_DIN_RECORD) for payload in payloads]
         assert_same_rows(own.select([feature.name for feature in rides.WIDE_DIN_RECORD]), written)
+
+
+def test_dictionary_sizes_and_label_counts_are_reported(samples, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "clickloom"):
+        prepare.prepare_deepfm(samples, SPEC, "train", FIRST, f"{tmp_path}/ids")
+        prepare.prepare_din(samples, FeatureSpec(continuous=("amount",)), FIRST, SECOND, f"{tmp_path}/histories")
+    assert "the dictionary has 4 ids in 2 fields" in caplog.messages
+    counts = [("train", -999), ("train", 0), ("train", 1), ("test", 1)]
+    assert {f"{name} has 1 rows with label {label}" for name, label in counts} <= set(caplog.messages)
+
+
+def test_a_model_trained_from_prepared_files_has_the_published_ids(spark, table, samples, tmp_path):
+    for mode, days in zip(prepare.MODES, (FIRST, SECOND)):
+        prepare.prepare_wide_deep(samples, SPEC, mode, days, f"{tmp_path}/samples")
+    published = table("city_id long, city string", (0, "closed"), (1, "y"), (2, "y"), (3, "x"))
+    tsv.write_vocabulary(published, "city", f"{tmp_path}/samples/city_vocabulary")
+    architecture = WideDeep(wide=(), numeric=("amount",), embedded=(Embedded("city", Indexed("city_id"), 2),))
+    train_from_prepared(spark, f"{tmp_path}/samples", architecture, f"{tmp_path}/model", TrainingOptions(epochs=1))
+
+    predictor = Predictor.load(spark, f"{tmp_path}/model")
+    assert_same_rows(predictor.model.weights.to_table().where("tensor = 'city'").select("row_id"), [(1,), (3,)])
+    encoded = predictor.state.encode(samples).select("trace_id", "city_id")
+    assert_same_rows(encoded, [("a", 3), ("b", 1), ("c", -1), ("d", -1)])
