@@ -11,12 +11,13 @@ from clickloom.models.architecture import Architecture
 from clickloom.models.model import Model
 from clickloom.models.scoring import predict, predict_deepfm_forms
 from clickloom.operators.metrics import binary_report
-from clickloom.plans.predict import predict_shards
+from clickloom.plans.predict import predict_examples, predict_shards
 from clickloom.queries.rides import DEEPFM, DIN, WIDE_DEEP, WIDE_DIN, WIDE_DIN_SERVING_RECORD, shards_under
 from clickloom.queries.stored import WideDeepFeatures, stored_model, stored_vectors, weights_for, with_wide_defaults
 from clickloom.runtime import concurrently, spread, work_folder
 from clickloom.sources.samples import labelled
 from clickloom.sources.tables import read_table
+from clickloom.sources.tfrecord import PLACE, read_records
 
 
 def score_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,6 +110,15 @@ def batch_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predict_shards(shards, WIDE_DIN_SERVING_RECORD, model, f"{folder}/quarantine")
 
 
+def score_serialized(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored wide interest network's probability for each row of a table of serialized requests.
+
+    The raw behaviour-history records stand for such a log. Requests that lack an input are quarantined.
+    """
+    requests, model = read_records(spread(shards_under(spark, sf_dir, "din/"))), stored_model(spark, sf_dir, WIDE_DIN)
+    return predict_examples(requests, PLACE, WIDE_DIN_SERVING_RECORD, model, work_folder(spark, "quarantine"))
+
+
 def _score_impressions(impressions: DataFrame, sf_dir: str, model_type: str, keep: list[str]) -> DataFrame:
     spark = impressions.sparkSession
     features, model = concurrently(

@@ -4,6 +4,7 @@ from clickloom.sources.tfrecord.example import Feature
 from clickloom.sources.tfrecord.reader import (
     PLACE,
     count_records,
+    parse_examples,
     parse_records,
     read_examples,
     read_export,
@@ -17,6 +18,7 @@ __all__ = [
     "Feature",
     "count_records",
     "features_of",
+    "parse_examples",
     "parse_records",
     "read_examples",
     "read_export",

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from clickloom.plans.predict import predict_folder
+from clickloom.plans.train import train_from_records
 from clickloom.queries import files, rides, scoring, streams
 from clickloom.queries.stored import stored_model
 from clickloom.sources import tfrecord
 from clickloom.sources.tfrecord import Feature
+from clickloom.sources.tfrecord.example import encode_examples
 from tests.helpers import assert_same_rows, plan_of
 from tests.plain_records import framed, parse, payloads_of, serialize
 
@@ -58,6 +61,26 @@ def test_reading_history_records(spark, tables, shards):
     assert_same_rows(files.tfrecord_read_din(spark, tables), well_formed(shards, "din/", rides.WIDE_DIN_RECORD))
 
 
+def test_only_the_records_of_large_files_leave_the_task_that_reads_them(table):
+    frame = framed(*encode_examples(pa.record_batch({"id": [1]})).to_pylist())
+    stored = table("file_path string, file_bytes binary", ("small", frame * 500), ("large", frame * 2000))
+    parsed = tfrecord.parse_records(stored, ID, large_file_bytes=len(frame) * 1000)
+    placed = parsed.withColumn("task", F.spark_partition_id()).groupBy("file_path")
+    summary = placed.agg(F.sum("id"), F.count_distinct("record_no"), F.count_distinct("task") > 1)
+    assert_same_rows(summary, [("small", 500, 500, False), ("large", 2000, 2000, True)])
+
+
+def test_serialized_examples_score_like_their_files(spark, tiny_tables):
+    assert_same_rows(scoring.score_serialized(spark, tiny_tables), scoring.batch_predict(spark, tiny_tables))
+
+
+def test_training_on_wrongly_declared_records_is_an_error(spark, tiny_tables, tmp_path):
+    stored, record = rides.shards_under(spark, tiny_tables, "din/"), rides.DEEPFM_RECORD
+    with pytest.raises(ValueError, match="all training samples were rejected"):
+        train_from_records(stored, record, rides.DEEPFM, str(tmp_path), rides.DEEPFM_OPTIONS, prefix="din/")
+    assert [path.name for path in tmp_path.iterdir()] == ["quarantine"]
+
+
 def test_reading_index_value_records(spark, tables, shards):
     rows = files.tfrecord_read_deepfm(spark, tables)
     assert dict(rows.dtypes)["feature_index"] == "array<bigint>"
