@@ -84,9 +84,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, for tables of samples: as Parquet they are far smaller, and readers can skip columns."""
+    """Like :func:`checkpoint`, for tables of samples: as Parquet they are far smaller, and readers can skip columns.
+
+    The files go with the enclosing :func:`scratch_space`, or else when the application ends.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    if _scratch_folders.get(None) is None:
+        storage.remove_own_folder_at_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

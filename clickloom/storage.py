@@ -75,6 +75,12 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
+def remove_own_folder_at_exit(spark: SparkSession, folder: str) -> None:
+    """:func:`remove_own_folder` once the application ends, for a folder that lazy results may still read."""
+    system, location = _resolve(spark, folder)
+    system.deleteOnExit(location)
+
+
 def arrow_location(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system for a path from :func:`qualify`, and the path within it."""
     scheme, _, rest = qualified.partition(":")
