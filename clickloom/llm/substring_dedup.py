@@ -110,8 +110,9 @@ def _suspect_starts(docs: DataFrame, window: int) -> DataFrame:
     """By document id, the ``starts`` of the passages whose anchor occurs more than once."""
     with scratch_space(docs.sparkSession):
         anchors = store(map_texts(docs.select("doc_order", "text"), partial(_anchors, window), _ANCHORS), "anchors")
-        repeated = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")
-        suspects = anchors.join(broadcast_if_small(repeated), "anchor", "left_semi")
+        # Ranges of the whole row let several tasks share a frequent anchor.
+        ranged = anchors.repartitionByRange(task_count(docs.sparkSession), "anchor", "doc_order", "start")
+        suspects = map_batches(ranged.sortWithinPartitions("anchor"), _with_repeated_anchor, _ANCHORS)
         return checkpoint(suspects.groupBy("doc_order").agg(F.collect_set("start").alias("starts")))
 
 
@@ -166,6 +167,14 @@ def _anchors(window: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc_order": docs["doc_order"].take(rows), "start": starts, "anchor": anchors})
 
 
+def _with_repeated_anchor(batches: Batches) -> Batches:
+    """Of rows sorted by anchor, those with an equal neighbour. A batch's outer rows may have one, so they stay too."""
+    for batch in batches:
+        anchors, stays = batch["anchor"].to_numpy(), np.ones(len(batch), bool)
+        stays[1:-1] = (anchors[1:-1] == anchors[:-2]) | (anchors[1:-1] == anchors[2:])
+        yield batch.filter(stays)
+
+
 def _suspect_passages(window: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.split(docs["text"], VERBATIM)
     passages = _Passages.of(words, window)
