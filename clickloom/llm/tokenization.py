@@ -7,8 +7,7 @@ Pieces are chosen by the streaming search of :mod:`clickloom.llm.viterbi`, for u
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,16 +17,16 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from clickloom.llm.arrays import run_heads
+from clickloom.llm.arrays import offsets_of, run_heads
 from clickloom.llm.tasks import pieces
-from clickloom.llm.viterbi import Memo, Segmenter, likeliest_path, merge_path
+from clickloom.llm.viterbi import Segmenter, likeliest_path, merge_path
 from clickloom.runtime import Batches, map_batches
 
 _Kind = ModelProto.SentencePiece
 _RULES = {TrainerSpec.UNIGRAM: likeliest_path, TrainerSpec.BPE: merge_path}
 _SPACE = "▁"
-_REMEMBERED_WORDS = 340_000
-_LONGEST_REMEMBERED_WORD = 64
+# The first code points that take two, three and four bytes.
+_UTF8_LIMITS = (0x80, 0x800, 0x10000)
 
 
 def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -47,7 +46,7 @@ def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch["text"]):
                 texts = batch["text"][piece].to_pylist()
-                ids = [None if text is None else codec.encode(text) for text in texts]
+                ids = [None if text is None else own for text, own in zip(texts, codec.encode(texts))]
                 columns = {"doc_id": batch["doc_id"][piece], "token_ids": pa.array(ids, pa.list_(pa.int32()))}
                 columns["n_tokens"] = columns["token_ids"].value_lengths().fill_null(0).cast(pa.int64())
                 if verify:
@@ -90,29 +89,22 @@ class Codec:
             by_kind[entry.type][entry.piece] = token_id
 
         self._reserved = by_kind[_Kind.USER_DEFINED]
-        self._ids = by_kind[_Kind.NORMAL] | self._reserved
-        self._byte_ids = [token_id for _, token_id in sorted(by_kind[_Kind.BYTE].items())]
+        self._byte_ids = np.array([token_id for _, token_id in sorted(by_kind[_Kind.BYTE].items())], np.int32)
         (self._unknown_id,) = by_kind[_Kind.UNKNOWN].values()
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
-        self._segmenter = Segmenter(scores, _RULES[proto.trainer_spec.model_type](scores))
-        self._word_ids, self._piece_ids = _WordIds(self._encode_word), Memo(self._encode_piece).__getitem__
+        self._segmenter = Segmenter(by_kind[_Kind.NORMAL], _RULES[proto.trainer_spec.model_type](scores))
         self._split_reserved = _splitter(self._reserved)
-        # Where no piece reaches across the start of a word, all paths converge there, so words can be remembered.
-        spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in scores)
-        self._split_words = re.compile("(?s).+" if spans_words else f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+").findall
 
         self._surfaces = pa.array([_surface(entry, proto.trainer_spec) for entry in proto.pieces], pa.large_binary())
         self._is_control = np.array([entry.type == _Kind.CONTROL for entry in proto.pieces])
         adds_space = proto.normalizer_spec.add_dummy_prefix
         self._added_spaces = [int(adds_space and entry.piece.startswith(_SPACE)) for entry in proto.pieces]
 
-    def encode(self, text: str) -> np.ndarray:
-        parts = []
-        for part in self._split_reserved(self._normalize(text)):
-            words = [part] if part in self._reserved else self._split_words(part)
-            parts.extend(map(self._word_ids.__getitem__, words))
-        ids = np.frombuffer(b"".join(parts), np.int32)
-        return ids if self._byte_ids else ids[run_heads(ids) | (ids != self._unknown_id)]
+    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        split = [self._split_reserved(self._normalize(text or "")) for text in texts]
+        ids, bounds = self._segmenter.segment([part for parts in split for part in parts])
+        of_parts = iter(np.split(*self._without_foreign_characters(ids, bounds[1:-1])))
+        return [np.concatenate([self._unless_reserved(part, next(of_parts)) for part in parts]) for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
@@ -123,29 +115,22 @@ class Codec:
         content = surfaces.buffers()[2][self._added_spaces[ids[0]] : surfaces.total_values_length]
         return str(content, "utf-8", "replace")
 
-    def _encode_word(self, word: str) -> bytes:
-        runs = [[word]] if word in self._reserved else self._segmenter.segment(word)
-        return b"".join([b"".join(map(self._piece_ids, run)) for run in runs])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        if piece in self._ids or not self._byte_ids:
-            return array("i", [self._ids.get(piece, self._unknown_id)]).tobytes()
-        return array("i", [self._byte_ids[byte] for byte in piece.encode()]).tobytes()
-
-
-class _WordIds(dict):
-    """The packed ids of the words seen lately. It starts afresh when it is full."""
-
-    def __init__(self, encode_word: Callable[[str], bytes]) -> None:
-        self._encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+    def _without_foreign_characters(self, ids: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Spells them as bytes, or gives each run of them the unknown id, and moves the cuts between texts along."""
+        foreign, counts = ids < 0, np.ones(len(ids), np.int64)
+        if len(self._byte_ids):
+            codes = (~ids[foreign]).astype("<u4")
+            counts[foreign] += np.searchsorted(_UTF8_LIMITS, codes, "right")
+            replacements = self._byte_ids[np.frombuffer(str(codes, "utf-32-le").encode(), np.uint8)]
+        else:
+            counts[foreign & ~run_heads(foreign)] = 0
+            counts[cuts[cuts < len(ids)]], replacements = 1, self._unknown_id
+        ids = np.repeat(ids, counts)
+        ids[ids < 0] = replacements
+        return ids, offsets_of(counts)[cuts]
+
+    def _unless_reserved(self, part: str, ids: np.ndarray) -> np.ndarray:
+        return np.int32([self._reserved[part]]) if part in self._reserved else ids
 
 
 @lru_cache(1)

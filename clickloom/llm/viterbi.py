@@ -3,95 +3,182 @@
 The search keeps one backpointer for each boundary between characters: the last piece of the best path that ends there.
 Only boundaries within one piece length of the newest can be extended. Whenever the paths to all of them run through one
 boundary, everything before it is final, and is emitted and forgotten.
+
+That is certain to happen between two characters that no piece has side by side, as before a word. The short runs
+between such places are searched in lockstep with NumPy, and longer ones are streamed one by one.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, chain, islice, pairwise
 from math import inf
-from operator import getitem
+from sys import intern
+
+import numpy as np
+import pandas as pd
+
+from clickloom.llm.arrays import mix, offsets_of
 
 # The last piece of the best path to a boundary, and the score of that path.
 Step = tuple[str, float]
 # Chooses the next step from the pieces that end at a new boundary, longest first, given the steps before it.
 PathRule = Callable[[Sequence[str], Sequence[Step]], Step]
+_Content = tuple[str, tuple[Step, ...]]
 
+_CODE_POINT_BITS = 21
+_SLOT_BITS = 21
 _REMEMBERED = 1 << 18
-_REMEMBERED_MOVES = 750_000
+_REMEMBERED_MOVES = 650_000
 _UNKNOWN_PENALTY = 10.0
+# The longest run that goes in lockstep, and the characters between two looks at whether a longer one has converged.
+_STRIDE = 64
 
 
-class Memo(dict):
+class _Memo(dict):
     """The results of a function by argument, at the price of a plain lookup. It starts afresh when it is full."""
 
-    def __init__(self, function: Callable, capacity: int = _REMEMBERED) -> None:
-        self._function, self._capacity = function, capacity
+    def __init__(self, function: Callable) -> None:
+        self._function = function
 
     def __missing__(self, argument: Hashable):
-        if len(self) >= self._capacity:
+        if len(self) >= _REMEMBERED:
             self.clear()
         result = self[argument] = self._function(argument)
         return result
 
 
 class Segmenter:
-    """Cuts text into ``pieces`` by a rule. A character that no piece covers becomes a piece of its own."""
-
-    def __init__(self, pieces: Iterable[str], rule: PathRule) -> None:
-        self._pieces = set(pieces)
-        self._prefixes = {piece[:size] for piece in self._pieces for size in range(len(piece))} | {""}
-        self._longest = max(map(len, self._pieces), default=1)
-        self._rule = rule
-        self._endings = Memo(self._find_endings)
-        self._windows = Memo(lambda content: _Window(self, *content), _REMEMBERED_MOVES)
-        self._moves = 0
-        self._start = _Window(self, "", (("", 0.0),))
-
-    def segment(self, characters: Iterable[str]) -> Iterator[list[str]]:
-        """The pieces of a text, in runs that are emitted as soon as they are final."""
-        windows = accumulate(characters, getitem, initial=self._start)
-        trail = list(islice(windows, 2 * self._longest))
+    """Cuts text into the pieces that ``ids`` numbers. A character outside them becomes the complement of its code."""
+
+    def __init__(self, ids: Mapping[str, int], rule: PathRule) -> None:
+        self._windows = _Windows(ids, rule)
+        pairs = {pair for piece in ids for pair in pairwise(map(ord, piece))}
+        self._joinable = pd.Index([left << _CODE_POINT_BITS | right for left, right in pairs], np.int64)
+
+    def segment(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts run together, and the offset at which those of each begin."""
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        origins, converged = offsets_of([len(text) for text in texts]), np.ones(len(codes) + 1, bool)
+        converged[1:-1] = self._joinable.get_indexer(codes[:-1] << _CODE_POINT_BITS | codes[1:]) < 0
+        converged[origins] = True
+        boundaries = np.flatnonzero(converged)
+        starts, sizes = boundaries[:-1], np.diff(boundaries)
+
+        # Each id is noted at some position of its own run, in order.
+        ids, noted = np.empty(len(codes), np.int32), np.zeros(len(codes), bool)
+        self._windows.forget_if_full()
+        for positions, found in self._lockstep(codes, starts[sizes <= _STRIDE], sizes[sizes <= _STRIDE]):
+            ids[positions], noted[positions] = found, True
+        for start, size in zip(starts[sizes > _STRIDE], sizes[sizes > _STRIDE]):
+            found = np.fromiter(chain.from_iterable(self.stream(codes[start : start + size].data)), np.int32)
+            ids[start : start + len(found)], noted[start : start + len(found)] = found, True
+        positions = np.flatnonzero(noted)
+        return ids[positions], np.searchsorted(positions, origins)
+
+    def stream(self, codes: Iterable[int]) -> Iterator[list[int]]:
+        """The ids for a stream of code points, in runs that are emitted once they are final."""
+        known = self._windows
+        windows = accumulate(codes, known.follow, initial=0)
+        trail = list(islice(windows, _STRIDE))
         for following in windows:
-            boundary = _convergence(trail)
-            yield _path_to(trail, boundary)
-            trail = [*trail[boundary:], following, *islice(windows, max(self._longest, len(trail) - boundary))]
-        yield _path_to(trail, len(trail) - 1)
-
-    def advance(self, window: _Window, character: str) -> _Window:
-        """One step of the search. Scores are kept relative to the newest, so that equal situations are one window."""
-        unfinished, candidates = self._endings[window.unfinished + character]
-        steps = (*window.steps, self._rule(candidates, window.steps))[-len(unfinished) - 1 :]
-        if newest := steps[-1][1]:
-            steps = tuple((piece, score - newest) for piece, score in steps)
-        self._moves += 1
-        if self._moves % _REMEMBERED_MOVES == 0:
-            for known in (self._start, *self._windows.values()):
-                known.clear()
-            self._windows.clear()
-        return self._windows[unfinished, steps]
+            boundary = known.convergence(trail)
+            yield known.path_to(trail, boundary)
+            trail = [*trail[boundary:], following, *islice(windows, max(_STRIDE, len(trail) - boundary))]
+        yield known.path_to(trail, len(trail) - 1)
+
+    def _lockstep(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Advances all runs a character at a time, then yields the last positions and ids of their pieces."""
+        known, trail = self._windows, np.empty(len(codes), np.int64)
+        by_size = np.argsort(sizes.astype(np.uint8), kind="stable")
+        starts, sizes, windows = starts[by_size], sizes[by_size], np.zeros(len(starts), np.int64)
+        for step in range(sizes.max(initial=0)):
+            positions = starts[np.searchsorted(sizes, step, "right") :] + step
+            trail[positions] = windows = known.follow_all(windows[-len(positions) :], codes[positions])
+        positions, last_ids, last_sizes = starts + sizes - 1, np.array(known.last_ids), np.array(known.last_sizes)
+        while len(positions):
+            windows = trail[positions]
+            yield positions, last_ids[windows]
+            positions = positions - last_sizes[windows]
+            positions, starts = positions[positions >= starts], starts[positions >= starts]
+
+
+class _Windows:
+    """Numbers the windows met so far, from 0 for the start of a run, and remembers the moves between them.
+
+    A window is all that the search needs at a boundary: the text that may yet grow into a piece, and the steps to the
+    boundaries within it. Their scores are relative to the newest, so that equal situations are one window.
+    """
+
+    def __init__(self, ids: Mapping[str, int], rule: PathRule) -> None:
+        self._ids, self._rule, self._endings = ids, rule, _Memo(self._find_endings)
+        self._prefixes = {piece[:size] for piece in ids for size in range(len(piece))} | {""}
+        self._begin()
+
+    def forget_if_full(self) -> None:
+        if len(self._moves) > _REMEMBERED_MOVES:
+            self._begin()
+
+    def follow(self, window: int, code: int) -> int:
+        move = window << _CODE_POINT_BITS | code
+        if move not in self._moves:
+            unfinished, steps = self._contents[window]
+            unfinished, candidates = self._endings[unfinished + chr(code)]
+            steps = (*steps, self._rule(candidates, steps))[-len(unfinished) - 1 :]
+            if newest := steps[-1][1]:
+                steps = tuple((piece, score - newest) for piece, score in steps)
+            self._moves[move] = self._number((unfinished, steps))
+        return self._moves[move]
+
+    def follow_all(self, windows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """:meth:`follow` for arrays, through a table in which each slot holds the latest move that fell into it."""
+        moves = windows << _CODE_POINT_BITS | codes
+        entries = self._slots.take(_slot(moves), axis=0)
+        missed = entries[:, 0] != moves
+        wanted, which = np.unique(moves[missed], return_inverse=True)
+        found = np.array([self.follow(*divmod(move, 1 << _CODE_POINT_BITS)) for move in wanted.tolist()], np.int64)
+        self._slots[_slot(wanted)], entries[missed, 1] = np.column_stack([wanted, found]), found[which]
+        return entries[:, 1]
+
+    def convergence(self, trail: Sequence[int]) -> int:
+        """The last boundary of a trail of windows that the paths to all boundaries of the newest have in common."""
+        frontier = set(range(len(trail) - len(self._contents[trail[-1]][1]), len(trail)))
+        while len(frontier) > 1:
+            latest = max(frontier)
+            frontier.remove(latest)
+            frontier.add(latest - self.last_sizes[trail[latest]])
+        return frontier.pop()
+
+    def path_to(self, trail: Sequence[int], boundary: int) -> list[int]:
+        path = []
+        while boundary:
+            path.append(self.last_ids[trail[boundary]])
+            boundary -= self.last_sizes[trail[boundary]]
+        return path[::-1]
+
+    def _begin(self) -> None:
+        self._moves: dict[int, int] = {}
+        self._numbers: dict[_Content, int] = {}
+        self._contents: list[_Content] = []
+        self._slots = np.full((1 << _SLOT_BITS, 2), -1)
+        self.last_ids, self.last_sizes = array("i"), array("i")
+        self._number(("", (("", 0.0),)))
+
+    def _number(self, content: _Content) -> int:
+        number = self._numbers.setdefault(content, len(self._contents))
+        if number == len(self._contents):
+            piece = content[1][-1][0]
+            self._contents.append(content)
+            self.last_ids.append(self._ids[piece] if piece in self._ids else ~ord(piece or "\0"))
+            self.last_sizes.append(len(piece))
+        return number
 
     def _find_endings(self, tail: str) -> tuple[str, tuple[str, ...]]:
         """The longest ending of ``tail`` that may yet grow into a piece, and the endings that are pieces."""
         endings = [tail[start:] for start in range(len(tail) + 1)]
         unfinished = next(ending for ending in endings if ending in self._prefixes)
-        return unfinished, tuple(ending for ending in endings if ending in self._pieces or len(ending) == 1)
-
-
-class _Window(dict):
-    """All that the search needs at a boundary: the text that may yet grow into a piece, and the steps within it.
-
-    As a mapping it gives the window that follows each character, and remembers it for the next time.
-    """
-
-    __slots__ = ("piece", "segmenter", "steps", "unfinished")
-
-    def __init__(self, segmenter: Segmenter, unfinished: str, steps: tuple[Step, ...]) -> None:
-        self.segmenter, self.unfinished, self.steps, self.piece = segmenter, unfinished, steps, steps[-1][0]
-
-    def __missing__(self, character: str) -> _Window:
-        following = self[character] = self.segmenter.advance(self, character)
-        return following
+        return intern(unfinished), tuple(intern(one) for one in endings if one in self._ids or len(one) == 1)
 
 
 def likeliest_path(scores: Mapping[str, float]) -> PathRule:
@@ -122,7 +209,7 @@ def merge_path(scores: Mapping[str, float]) -> PathRule:
             parts[at] += parts.pop(at + 1)
         return parts[-1] == neighbours[1]
 
-    may_follow, step_to = Memo(stay_apart), Memo(lambda piece: (piece, 0.0))
+    may_follow, step_to = _Memo(stay_apart), _Memo(lambda piece: (piece, 0.0))
 
     def choose(candidates: Sequence[str], window: Sequence[Step]) -> Step:
         for piece in candidates:
@@ -133,20 +220,5 @@ def merge_path(scores: Mapping[str, float]) -> PathRule:
     return choose
 
 
-def _convergence(trail: Sequence[_Window]) -> int:
-    """The last boundary that the paths to all boundaries of the newest window have in common."""
-    frontier = set(range(len(trail) - len(trail[-1].steps), len(trail)))
-    while len(frontier) > 1:
-        latest = max(frontier)
-        frontier.remove(latest)
-        frontier.add(latest - len(trail[latest].piece))
-    return frontier.pop()
-
-
-def _path_to(trail: Sequence[_Window], boundary: int) -> list[str]:
-    path = []
-    while boundary:
-        piece = trail[boundary].piece
-        path.append(piece)
-        boundary -= len(piece)
-    return path[::-1]
+def _slot(moves: np.ndarray) -> np.ndarray:
+    return (mix(moves.view(np.uint64)) >> 64 - _SLOT_BITS).view(np.int64)

@@ -35,26 +35,26 @@ fragments = st.sampled_from([" ", " " * 19, "the", "ing", "a" * 37, "=" * 23, "\
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(fragments | st.text(max_size=5)).map("".join))
-def test_ids_and_decoded_texts_are_those_of_the_library(kind, content):
+@given(st.lists(st.lists(fragments | st.text(max_size=5)).map("".join), min_size=1, max_size=3))
+def test_ids_and_decoded_texts_are_those_of_the_library(kind, contents):
     codec, library = codec_and_library(kind)
-    ids = codec.encode(content)
-    assert ids.tolist() == library.encode(content)
-    assert codec.decode(ids) == library.decode(ids.tolist())
+    for content, ids in zip(contents, codec.encode(contents), strict=True):
+        assert ids.tolist() == library.encode(content)
+        assert codec.decode(ids) == library.decode(ids.tolist())
 
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
 def test_documents_match_the_library_with_and_without_spaces(kind, tiny_tables):
     codec, library = codec_and_library(kind)
     contents = pq.read_table(f"{tiny_tables}/documents.parquet")["text"].to_pylist()
-    for content in contents + ["".join(content.split()) for content in contents[:40]]:
-        assert codec.encode(content).tolist() == library.encode(content)
+    contents += ["".join(filter(str.isalpha, content.lower())) for content in contents[:40]]
+    assert [ids.tolist() for ids in codec.encode(contents)] == library.encode(contents)
 
 
 def test_pieces_are_committed_while_the_text_still_streams():
     scores = {"a": -2.0, "b": -2.0, "c": -2.0, "ab": -3.0, "bc": -1.0}
-    endless = Segmenter(scores, likeliest_path(scores)).segment(itertools.cycle("abc"))
-    assert list(itertools.islice(itertools.chain.from_iterable(endless), 6)) == ["a", "bc"] * 3
+    endless = Segmenter(dict(zip(scores, range(5))), likeliest_path(scores)).stream(itertools.cycle(b"abc"))
+    assert list(itertools.islice(itertools.chain.from_iterable(endless), 6)) == [0, 4] * 3
 
 
 def test_odd_rows_make_the_round_trip(table):
