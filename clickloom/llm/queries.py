@@ -43,8 +43,8 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of each document in 40 shards of equal row counts, with the size and checksum of what arrived."""
     return sharding.shuffle_into_shards(read_table(spark, sf_dir, "documents"), shards=40).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.octet_length(_text()).cast("long") + 16).alias("size"),
+        F.crc32(_text().cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -98,9 +98,13 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to twenty-word runs that stand earlier, and a digest of the words left."""
     cut = substring_dedup.cut_repeats(read_table(spark, sf_dir, "documents"), window=20)
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(_text(), r"[\t-\r ]{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
