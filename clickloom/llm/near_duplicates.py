@@ -92,7 +92,7 @@ class NearDuplicates:
         linkable = sketches.where("n_shingles > 0 AND key.doc_id IS NOT NULL")
         by_set = linkable.groupBy("digest")
         firsts = by_set.agg(F.min("key.doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-        equal_sets = linkable.join(firsts, "digest").select("key.doc_id", "first")
+        equal_sets = linkable.join(broadcast_if_small(checkpoint(firsts)), "digest").select("key.doc_id", "first")
         with scratch_space(docs.sparkSession):
             leaves = self.forest.plant(by_set.agg(F.min(F.struct("key", "signature")).alias("one")).select("one.*"))
             candidates = broadcast_if_small(checkpoint(leaves.select("key").distinct()))
@@ -152,7 +152,8 @@ def _pools(regions: DataFrame, groups: DataFrame) -> DataFrame:
     largest = F.max_by("component_id", F.struct("count", F.bitwise_not("component_id")))
     by_region = members.groupBy("region", "component_id").count().groupBy("region")
     unsettled = by_region.agg(largest.alias("pool"), F.count("*").alias("groups")).where("groups > 1")
-    return members.join(unsettled, "region").select("pool", "key", "component_id").distinct()
+    pooled = members.join(broadcast_if_small(checkpoint(unsettled)), "region")
+    return pooled.select("pool", "key", "component_id").distinct()
 
 
 def _pool_tiles(pools: DataFrame, block_bytes: int) -> DataFrame:
@@ -164,7 +165,8 @@ def _pool_tiles(pools: DataFrame, block_bytes: int) -> DataFrame:
     load = F.greatest("bytes", F.lit(_SMALLEST_TEXT_BYTES))
     outer, inner = (F.ceil(F.sum(F.when(side, load).otherwise(0)) / block_bytes) for side in (outsider, ~outsider))
     blocks = F.when(F.sum(load) <= block_bytes, 1).otherwise(outer + inner)
-    sized = pools.join(pools.groupBy("pool").agg(outer.alias("outer"), blocks.alias("blocks")), "pool")
+    layouts = checkpoint(pools.groupBy("pool").agg(outer.alias("outer"), blocks.alias("blocks")))
+    sized = pools.join(broadcast_if_small(layouts), "pool")
 
     outer, blocks, own, other = F.col("outer"), F.col("blocks"), F.col("own"), F.col("other")
     draw = F.xxhash64("key")
