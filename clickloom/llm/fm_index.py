@@ -33,8 +33,8 @@ class FmIndex:
         interval = np.stack([rows, rows + self._size])
         for length in range(1, limit + 1):
             interval = self._tree.last_to_first(stream[stops[active] - length], interval)
-            matching = interval[1] - interval[0] >= occurrences
-            active, interval = active[matching], interval[:, matching]
+            matching = np.flatnonzero(interval[1] - interval[0] >= occurrences)
+            active, interval = active[matching], interval.take(matching, axis=1)
             lengths[active], rows[active] = length, interval[0]
         return lengths, rows
 
@@ -52,8 +52,9 @@ class WaveletTree:
             low, high = np.concatenate([low, splits]), np.concatenate([splits, high])
             sizes, inner = smaller[high] - smaller[low], high - low > 1
             shifts = np.where(inner, offsets_of(sizes * inner)[:-1], smaller[low]) - offsets_of(sizes)[:-1]
+            shifts[len(splits) :] += sizes[: len(splits)].sum()
             self._levels.append(_Level(_BitVector(right), splits, np.where(inner, np.cumsum(inner) - 1, -1), shifts))
-            sequence = np.concatenate([sequence[~right], sequence[right]])[np.repeat(inner, sizes)]
+            sequence = np.concatenate([sequence.compress(~right), sequence.compress(right)])[np.repeat(inner, sizes)]
             low, high = low[inner], high[inner]
 
     def last_to_first(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -63,13 +64,14 @@ class WaveletTree:
         for level in self._levels:
             if not len(active):
                 break
-            right, ones = symbols[active] >= level.splits[nodes], level.bits.rank(positions)
+            right, ones = symbols >= level.splits[nodes], level.bits.rank(positions)
             branches = nodes + right * len(level.splits)
-            positions = np.where(right, level.bits.zeros + ones, positions - ones) + level.shifts[branches]
+            positions = ones + (positions - 2 * ones) * ~right + level.shifts[branches]
             nodes = level.children[branches]
-            if (arrived := nodes < 0).any():
-                result[:, active[arrived]] = positions[:, arrived]
-                active, nodes, positions = active[~arrived], nodes[~arrived], positions[:, ~arrived]
+            if (arrived := np.flatnonzero(nodes < 0)).size:
+                result[:, active[arrived]] = positions.take(arrived, axis=1)
+                rest = np.flatnonzero(nodes >= 0)
+                active, symbols, nodes, positions = active[rest], symbols[rest], nodes[rest], positions.take(rest, 1)
         return result
 
 
@@ -79,17 +81,16 @@ class _BitVector:
     def __init__(self, bits: np.ndarray) -> None:
         self._words = np.packbits(np.append(bits, np.zeros(64 - len(bits) % 64, bool)), bitorder="little").view("<u8")
         self._ones_before = offsets_of(np.bitwise_count(self._words)).astype(np.int32)
-        self.zeros = len(bits) - int(self._ones_before[-1])
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         word, lower_bits = positions >> 6, ~(-1 << (positions & 63))
-        return self._ones_before[word] + np.bitwise_count(self._words[word] & lower_bits.astype(np.uint64))
+        return self._ones_before.take(word) + np.bitwise_count(self._words.take(word) & lower_bits.view(np.uint64))
 
 
 class _Level(NamedTuple):
     """The nodes of one depth, side by side. Their branches are listed left ones first.
 
-    A branch leads to a node of the next level, or to -1 for a single symbol, and shifts positions to where that lies.
+    A branch leads to a node of the next level, or to -1 for a single symbol, and shifts ranks to where that lies.
     """
 
     bits: _BitVector

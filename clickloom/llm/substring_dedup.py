@@ -5,8 +5,8 @@ Streaming all documents past all shards would take quadratic time, so shards are
 1. Of a window's runs of words that are two fifths as long, the one with the smallest hash is its anchor. Neighbouring
    windows with one anchor form a passage. Equal windows have equal anchors, so a passage whose anchor occurs once
    cannot hold a repeat.
-2. The other passages go to the shard of their anchor. Of equal passages only the earliest travels, and those of an
-   anchor that would crowd its shard are cut into single windows, which go by their own hash.
+2. The other passages go to the shard of their anchor. Those of an anchor that would crowd its shard are cut into single
+   windows first, of which only the earliest copy travels, and by its own hash.
 3. Each shard indexes its passages and streams them through the index. Where the matching statistic reaches the window
    length and the same words stand earlier, it reports the interval.
 
@@ -88,10 +88,15 @@ def _with_cuts(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """A window is a repeat if an earlier copy travelled in its place, or if its shard reports it."""
+    """A window is a repeat if its shard reports it, or if an earlier copy travelled in its place."""
     marked = docs.join(broadcast_if_small(_suspect_starts(docs, window)), "doc_order")
     suspects = store(map_texts(marked, partial(_suspect_passages, window), _PASSAGES), "passages")
-    indexed = _uncrowded(store(_earliest(suspects), "distinct"), window, int(shard_words * _CROWDING_SHARE))
+    by_anchor = suspects.groupBy("anchor").agg(F.sum(_word_count(window)).alias("words"))
+    frequent = by_anchor.where(F.col("words") > shard_words * _CROWDING_SHARE).select("anchor")
+    frequent = broadcast_if_small(checkpoint(frequent))
+    crowding = suspects.join(frequent, "anchor", "left_semi")
+    stand_ins = store(_earliest(_single_windows(_earliest(crowding), window)), "windows")
+    indexed = suspects.join(frequent, "anchor", "left_anti").unionByName(stand_ins)
 
     words = indexed.agg(F.sum(_word_count(window))).first()[0] or 0
     shards = max(task_count(docs.sparkSession), 1 + words // shard_words)
@@ -101,7 +106,7 @@ def _repeated_spans(docs: DataFrame, window: int, shard_words: int) -> DataFrame
     def weighted(intervals: DataFrame, weight: int) -> DataFrame:
         return intervals.select(*_DOCUMENT, F.struct("start", "stop", F.lit(weight).alias("weight")).alias("interval"))
 
-    intervals = weighted(suspects, 1).union(weighted(indexed, -1)).union(weighted(reported, 2))
+    intervals = weighted(crowding, 1).union(weighted(stand_ins, -1)).union(weighted(reported, 2))
     by_document = intervals.groupBy(*_DOCUMENT).agg(F.collect_set("interval").alias("intervals"))
     return map_batches(by_document, partial(_covered_words, window), f"doc_order long, variant long, spans {SPANS}")
 
@@ -121,17 +126,12 @@ def _earliest(passages: DataFrame) -> DataFrame:
     return passages.groupBy("text").agg(first).select("first.*", "text")
 
 
-def _uncrowded(passages: DataFrame, window: int, most_words: int) -> DataFrame:
-    """Replaces the passages of anchors with more than ``most_words`` by their distinct windows."""
-    by_anchor = passages.groupBy("anchor").agg(F.sum(_word_count(window)).alias("words"))
-    crowded = broadcast_if_small(checkpoint(by_anchor.where(F.col("words") > most_words).select("anchor")))
-    windows = (
-        passages.join(crowded, "anchor", "left_semi")
-        .withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
+def _single_windows(passages: DataFrame, window: int) -> DataFrame:
+    return (
+        passages.withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
         .withColumn("text", F.array_join(F.slice(F.split("text", " "), F.col("at") - F.col("start") + 1, window), " "))
         .withColumns({"start": F.col("at"), "stop": F.col("at") + 1, "anchor": F.xxhash64("text")})
     )
-    return passages.join(crowded, "anchor", "left_anti").unionByName(store(_earliest(windows), "windows"))
 
 
 def _word_count(window: int) -> Column:
@@ -189,9 +189,18 @@ def _suspect_passages(window: int, docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _search_shard(window: int, passages: pa.Table) -> pa.Table:
-    """The intervals of window starts whose words stand earlier in the shard."""
+    """The intervals of window starts whose words stand earlier in the shard. Equal passages are indexed only once."""
     passages = passages.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
-    words = Words.split(passages["text"].combine_chunks(), VERBATIM)
+    wordings = passages["text"].combine_chunks().dictionary_encode()
+    is_first = run_heads(np.maximum.accumulate(wordings.indices.to_numpy()))
+    places = passages.select([*_DOCUMENT, "start", "stop"])
+    found = _repeats_among(window, wordings.dictionary, places.filter(is_first))
+    is_new_place = np.any([run_heads(column.to_numpy()) for column in places.columns], axis=0)
+    return pa.concat_tables([found.cast(places.schema), places.filter(is_new_place & ~is_first)])
+
+
+def _repeats_among(window: int, texts: pa.Array, places: pa.Table) -> pa.Table:
+    words = Words.split(texts, VERBATIM)
     symbols = words.strings().dictionary_encode().indices.to_numpy() + 1
     index = FmIndex(np.insert(symbols, words.bounds[1:], 0))
 
@@ -201,9 +210,9 @@ def _search_shard(window: int, passages: pa.Table) -> pa.Table:
     repeats = np.delete(windows[matched], np.unique(index_rows[matched], return_index=True)[1])
 
     rows = np.searchsorted(words.bounds, repeats, "right") - 1
-    starts = repeats - words.bounds[rows] + passages["start"].to_numpy()[rows]
-    intervals = merged_spans(rows, starts, starts + 1, len(passages))
-    owners = passages.select(_DOCUMENT).take(intervals.value_parent_indices())
+    starts = repeats - words.bounds[rows] + places["start"].to_numpy()[rows]
+    intervals = merged_spans(rows, starts, starts + 1, len(places))
+    owners = places.select(_DOCUMENT).take(intervals.value_parent_indices())
     return pa.table([*owners.columns, *intervals.values.flatten()], [*_DOCUMENT, "start", "stop"])
 
 
