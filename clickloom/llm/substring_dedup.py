@@ -60,10 +60,17 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SHARD_
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """``docs`` with the texts that :func:`cut_repeats` leaves. Documents that lose all their words go."""
+    """``docs`` with the texts that :func:`cut_repeats` leaves. Documents that lose all their words go.
+
+    If there is a column ``n_chars``, it is recounted for the texts that were cut.
+    """
     cuts = _with_cuts(docs, window, shard_words)
     emptied = (F.col("cut.n_removed") > 0) & (F.col("cut.n_removed") == F.col("cut.n_words"))
-    return cuts.where(~emptied).withColumn("row", F.col("row").withField("text", F.col("cut.text"))).select("row.*")
+    row = F.col("row").withField("text", F.col("cut.text"))
+    if "n_chars" in docs.columns:
+        length = F.length("cut.text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("cut.n_removed") > 0, length).otherwise(F.col("row.n_chars")))
+    return cuts.where(~emptied).withColumn("row", row).select("row.*")
 
 
 def _with_cuts(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
