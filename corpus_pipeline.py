@@ -6,7 +6,6 @@ Each stage is a function of a session, the documents that the stage before it ke
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.llm import decontamination, substring_dedup, tokenization
 from clickloom.llm.near_duplicates import NearDuplicates
@@ -28,8 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of twenty words that stand earlier, drop documents that lose all their words, and recount n_chars."""
-    return substring_dedup.remove_repeats(docs, window=20).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut runs of twenty words that stand earlier, and drop documents that lose all words. Empty ones stay."""
+    return substring_dedup.remove_repeats(docs, window=20)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
