@@ -13,6 +13,7 @@ FIRST, SECOND, OTHER = (text(prose(seed, 60)) for seed in range(3))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 WANTED = f"Title\n\n{FIRST}\n\nShort.\n\n{SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">Another page</a>' * 6 + "</ul>"
+FRAGMENTS = "<p> </p> <div> </div> <article> <h1> <nav> <a\thref> </b> <td> x &# <! <![ < >".split(" ")
 
 
 @pytest.mark.parametrize(
@@ -38,7 +39,8 @@ def test_a_second_region_above_the_threshold_belongs_to_the_article():
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = "<article><p><b>A &amp;lt;\n &#x42;<br><p>un<i>broken</i><br>line<br> <br>next<ul><li>one<li><a href=x>tw</a>o"
+    page = "<article><p><b>A &amp;lt;\n &#x42;<br><p>un<i>broken</i><br>line<br> <br>next"
+    page += "<ul><li>one<li><a href=x>tw</a>o"
     assert main_text(page) == "A &lt; B\n\nunbroken line\n\nnext\n\none\n\ntwo"
 
 
@@ -48,7 +50,7 @@ def test_density_follows_the_formula():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <h1> <nav> <a\thref> </b> <td> x &# <! <![ < >".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block == block.strip() for block in main_text("".join(parts)).split("\n\n"))
 
@@ -59,5 +61,6 @@ def test_odd_pages(table):
     pages = table("page_id long, html string", *rows).selectExpr("*", "'old' AS text", "1 AS density")
     found = extract_main_text(pages)
     assert found.columns == ["page_id", "text", "density"]
-    assert [row.text for row in found.collect()] == ["", "", "", "", "plain", "deep", "\n\n".join(["many words"] * 20_000)]
+    expected = ["", "", "", "", "plain", "deep", "\n\n".join(["many words"] * 20_000)]
+    assert [row.text for row in found.collect()] == expected
     assert extract_main_text(pages.limit(0)).isEmpty()

@@ -29,7 +29,8 @@ def test_restyled_texts_are_recognised_and_reworded_ones_are_not(table):
 
 
 def test_notices_on_lines_and_odd_rows(table):
-    notices = "word " * 300_000 + "\nReleased under the MIT Licence.\nAll rights reserved.\nLicensed under CC BY-NC 4.0."
+    notices = "word " * 300_000
+    notices += "\nReleased under the MIT Licence.\nAll rights reserved.\nLicensed under CC BY-NC 4.0."
     rows = [(1, notices), (2, "Not released under the MIT License."), (3, None), (4, " .\n"), (4, ""), (None, "x")]
     found = scan_licenses(with_clashing_columns(table(DOCS, *rows))).orderBy("doc_id").collect()
     assert [(row.doc_id, row.digest is None, row.licenses) for row in found] == [
