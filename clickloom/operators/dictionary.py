@@ -142,14 +142,12 @@ class FeatureDictionary:
     def _with_broadcast_ids(self, rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
         """Joins the same table once per key column, so that Spark builds and ships it only once."""
         entries = self.entries.where(F.col("field").isin([field.name for field in fields.values()]))
-        ids = F.broadcast(entries.selectExpr("concat(field_no, ':', field_value) AS entry", "feature_id"))
-        columns, joins = ["samples.*"], []
+        ids = entries.selectExpr("concat(field_no, ':', field_value)", "feature_id")
         for key, field in fields.items():
             no = self.fields.index(field)
-            columns.append(f"ids_{no}.feature_id AS {_found_id(field)}")
-            joins.append(f"LEFT JOIN {{ids}} ids_{no} ON ids_{no}.entry = concat('{no}:', samples.{identifier(key)})")
-        statement = f"SELECT {', '.join(columns)} FROM {{rows}} samples {' '.join(joins)}"
-        return rows.sparkSession.sql(statement, rows=rows, ids=ids) if fields else rows
+            own = F.broadcast(ids.toDF(f"_entry_{no}", f"_{field.name}_id"))
+            rows = rows.join(own, F.expr(f"_entry_{no} = concat('{no}:', {identifier(key)})"), "left")
+        return rows
 
     def _ids_by_value(self, field: Field, key: str, key_type: str) -> Keyed:
         value = f"try_cast(field_value AS {key_type})"

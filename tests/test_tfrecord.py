@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -16,7 +15,6 @@ from clickloom.queries import files, rides, scoring, streams
 from clickloom.queries.stored import stored_model
 from clickloom.sources import tfrecord
 from clickloom.sources.tfrecord import Feature
-from clickloom.sources.tfrecord.example import encode_examples
 from tests.helpers import assert_same_rows, plan_of
 from tests.plain_records import framed, parse, payloads_of, serialize
 
@@ -62,7 +60,7 @@ def test_reading_history_records(spark, tables, shards):
 
 
 def test_only_the_records_of_large_files_leave_the_task_that_reads_them(table):
-    frame = framed(*encode_examples(pa.record_batch({"id": [1]})).to_pylist())
+    frame = framed(serialize(id=[1]))
     stored = table("file_path string, file_bytes binary", ("small", frame * 500), ("large", frame * 2000))
     parsed = tfrecord.parse_records(stored, ID, large_file_bytes=len(frame) * 1000)
     placed = parsed.withColumn("task", F.spark_partition_id()).groupBy("file_path")
@@ -127,7 +125,8 @@ def test_a_folder_is_read_at_any_depth_and_its_faults_are_quarantined(spark, tmp
 
 
 def test_one_huge_shard_is_parsed_by_many_tasks(table):
-    shard = table("file_path string, file_bytes binary", ("huge", framed(serialize(id=[1])) * 20_000))
+    frame = framed(serialize(id=[1], filler=[0] * 2000))
+    shard = table("file_path string, file_bytes binary", ("huge", frame * 20_000))
     sizes = tfrecord.read_examples(shard, ID).rows.groupBy(F.spark_partition_id()).count().collect()
     assert sum(size for _, size in sizes) == 20_000
     assert max(size for _, size in sizes) < 5_000
