@@ -29,6 +29,7 @@ from clickloom.runtime import Batches, checkpoint, map_batches, scratch_space, s
 
 # Counting every text as at least this long bounds the rows of a block, and with them the matrix of a tile.
 _SMALLEST_TEXT_BYTES = 2048
+_SMALLEST_BLOCK_BYTES = 64 * _SMALLEST_TEXT_BYTES
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class NearDuplicates:
 
     Attributes:
         forest: its defaults suit thresholds from 0.8 up. Lower ones need more trees or shorter roots.
-        block_bytes: about how much text lies on one side of a tile. It does not change the result.
+        block_bytes: about the most text on one side of a tile. It does not change the result.
         links_per_task: how many links a task contracts at once. It does not change the result.
     """
 
@@ -156,13 +157,15 @@ def _pools(regions: DataFrame, groups: DataFrame) -> DataFrame:
     return pooled.select("pool", "key", "component_id").distinct()
 
 
-def _pool_tiles(pools: DataFrame, block_bytes: int) -> DataFrame:
+def _pool_tiles(pools: DataFrame, most_bytes: int) -> DataFrame:
     """Cuts each pool into blocks, those of outsiders first. A tile is two blocks of which the first holds outsiders.
 
-    A pool that fits into one block is one tile.
+    Blocks shrink where that gives every task a tile. A pool that fits into the smallest block is one tile.
     """
     outsider = F.col("component_id") != F.col("pool")
     load = F.greatest("bytes", F.lit(_SMALLEST_TEXT_BYTES))
+    fair_share = F.sum(load) / (2 * task_count(pools.sparkSession)) ** 0.5
+    block_bytes = F.least(F.lit(most_bytes), F.greatest(fair_share, F.lit(_SMALLEST_BLOCK_BYTES)))
     outer, inner = (F.ceil(F.sum(F.when(side, load).otherwise(0)) / block_bytes) for side in (outsider, ~outsider))
     blocks = F.when(F.sum(load) <= block_bytes, 1).otherwise(outer + inner)
     layouts = checkpoint(pools.groupBy("pool").agg(outer.alias("outer"), blocks.alias("blocks")))
