@@ -7,8 +7,9 @@ Pieces are chosen by the streaming search of :mod:`clickloom.llm.viterbi`, for u
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Collection, Sequence
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,9 @@ _RULES = {TrainerSpec.UNIGRAM: likeliest_path, TrainerSpec.BPE: merge_path}
 _SPACE = "▁"
 # The first code points that take two, three and four bytes.
 _UTF8_LIMITS = (0x80, 0x800, 0x10000)
+_IDLE_SECONDS = 3
+
+_idle_codecs: dict[bytes, Codec] = {}
 
 
 def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -39,22 +43,9 @@ def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
         verify: decode the ids again and add ``round_trip``, which says whether that restores the text. It does not
             where the model normalises the text or lacks a character, or where the text holds the mark "▁" itself.
     """
-    model = Path(model_file).read_bytes()
-
-    def encode_batches(batches: Batches) -> Batches:
-        codec = _load(model)
-        for batch in batches:
-            for piece in pieces(batch["text"]):
-                texts = batch["text"][piece].to_pylist()
-                ids = [None if text is None else own for text, own in zip(texts, codec.encode(texts))]
-                columns = {"doc_id": batch["doc_id"][piece], "token_ids": pa.array(ids, pa.list_(pa.int32()))}
-                columns["n_tokens"] = columns["token_ids"].value_lengths().fill_null(0).cast(pa.int64())
-                if verify:
-                    columns["round_trip"] = [own is None or codec.decode(own) == text for own, text in zip(ids, texts)]
-                yield pa.record_batch(columns)
-
     schema = f"doc_id {_id_type(docs)}, token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify
-    return map_batches(docs.select("doc_id", "text"), encode_batches, schema)
+    task = partial(_with_codec, Path(model_file).read_bytes(), partial(_encode_batch, verify))
+    return map_batches(docs.select("doc_id", "text"), task, schema)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -63,17 +54,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     Null ids give a null text. Control tokens vanish, null entries and ids outside the vocabulary read as the unknown
     token, and bytes that are not UTF-8 as U+FFFD.
     """
-    model = Path(model_file).read_bytes()
-
-    def decode_batches(batches: Batches) -> Batches:
-        codec = _load(model)
-        for batch in batches:
-            rows = batch["token_ids"]
-            texts = [codec.decode(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None for ids in rows]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
-
-    schema = f"doc_id {_id_type(encoded)}, text string"
-    return map_batches(encoded.select("doc_id", "token_ids"), decode_batches, schema)
+    task = partial(_with_codec, Path(model_file).read_bytes(), _decode_batch)
+    return map_batches(encoded.select("doc_id", "token_ids"), task, f"doc_id {_id_type(encoded)}, text string")
 
 
 class Codec:
@@ -133,9 +115,31 @@ class Codec:
         return np.int32([self._reserved[part]]) if part in self._reserved else ids
 
 
-@lru_cache(1)
-def _load(model: bytes) -> Codec:
-    return Codec(model)
+def _with_codec(model: bytes, convert: Callable[[Codec, pa.RecordBatch], Batches], batches: Batches) -> Batches:
+    """A codec gets faster with use, so the worker keeps it for its next task, and frees it if none comes soon."""
+    codec = _idle_codecs.pop(model, None) or Codec(model)
+    for batch in batches:
+        yield from convert(codec, batch)
+    _idle_codecs[model] = codec
+    expiry = threading.Timer(_IDLE_SECONDS, _idle_codecs.clear)
+    expiry.daemon = True
+    expiry.start()
+
+
+def _encode_batch(verify: bool, codec: Codec, batch: pa.RecordBatch) -> Batches:
+    for piece in pieces(batch["text"]):
+        texts = batch["text"][piece].to_pylist()
+        ids = [None if text is None else own for text, own in zip(texts, codec.encode(texts))]
+        columns = {"doc_id": batch["doc_id"][piece], "token_ids": pa.array(ids, pa.list_(pa.int32()))}
+        columns["n_tokens"] = columns["token_ids"].value_lengths().fill_null(0).cast(pa.int64())
+        if verify:
+            columns["round_trip"] = [own is None or codec.decode(own) == text for own, text in zip(ids, texts)]
+        yield pa.record_batch(columns)
+
+
+def _decode_batch(codec: Codec, batch: pa.RecordBatch) -> Batches:
+    texts = [codec.decode(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None for ids in batch["token_ids"]]
+    yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
 
 
 def _splitter(symbols: Collection[str]) -> Callable[[str], list[str]]:
