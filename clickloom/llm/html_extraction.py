@@ -29,9 +29,10 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sidebar signup social sponsor sponsored subscribe widget""".split()
+    """ad adbox ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # Class names that describe the page or its topic rather than the element, such as "has-sidebar".
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+")
@@ -82,7 +83,7 @@ def _without_furniture(elements: Sequence[Element]) -> list[Element]:
 
     dropped, in_article = set(), set()
     for element in visible[1:]:
-        if element.parent.tag == "article" or element.parent in in_article:
+        if element.parent.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
         if _is_furniture(element) and not wraps_content(element):
             if element in in_article and "h1" in holds[element]:
@@ -137,9 +138,22 @@ def _densest_containers(elements: Sequence[Element]) -> dict[Element, Element]:
 
 
 def _dense_regions(elements: Sequence[Element], densest: dict[Element, Element], threshold: float) -> set[Element]:
-    """Walks down from the body through elements that reach the threshold, and takes the densest part of each."""
+    """Walks down from the body through elements that reach the threshold, and takes the densest part of each.
+
+    Any box without links reaches the threshold of a page that has many. So a part also has to be comparable to the
+    heart, of the same kind, or running text right beside it.
+    """
+    heart = densest[elements[0]]
+
+    def belongs(part: Element) -> bool:
+        if part.tag not in CONTAINERS:
+            return part.parent is heart.parent
+        kind = part.tag, part.attributes.get("class")
+        is_alike = kind == (heart.tag, heart.attributes.get("class")) and kind not in (("div", None), ("td", None))
+        return is_alike or 3 * part.density_sum >= heart.density_sum
+
     reached = _pruned(elements, {element for element in elements if element.density < threshold})
-    return {densest.get(element, element) for element in reached}
+    return set(filter(belongs, (densest.get(element, element) for element in reached)))
 
 
 def _declared_article(elements: Sequence[Element], heart: Element) -> Element | None:

@@ -20,6 +20,7 @@ FRAGMENTS = "<p> </p> <div> </div> <article> <h1> <nav> <a\thref> </b> <td> x &#
     "page",
     [
         f"<div>{LINKS}</div><div>Buy now</div><div>{STORY}</div><div><a href=/>Imprint</a> 2031</div>",
+        f"<div>{LINKS}</div><div>{OTHER[:150]}</div><div>{STORY}</div><div><div><b>Reader</b><p>{OTHER[:200]}</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Contact</table>",
         f"<div><h1>Title</h1><div>{STORY[14:]}<div>{LINKS}</div></div></div>",
         f"<header><h1>Site</h1></header><main>{STORY}<aside>{OTHER}</aside></main><footer>{OTHER}</footer>",
