@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickloom.llm.arrays import mix, offsets_of, run_heads
+from clickloom.llm.arrays import mix, run_heads
 from clickloom.llm.tasks import pieces
 from clickloom.llm.words import ALPHANUMERIC, Words
 
@@ -46,17 +46,23 @@ class Tokens:
         affixes = [words.packed(starts, sizes[size]) for size in _PREFIX_BYTES]
         affixes += [words.packed(stops - sizes[size], sizes[size]) for size in _SUFFIX_BYTES]
         features = mix(np.column_stack([hashes, *affixes])) + np.arange(len(affixes) + 1, dtype=np.uint64)
-        return cls(numbers, words.bounds, features)
+        return cls(numbers.astype(np.int32), words.bounds, features)
 
     @classmethod
     def of_sample(cls, texts: pa.Array) -> Tokens:
         """:meth:`of` for more text than should be split at once."""
-        parts = [cls.of(texts[piece]) for piece in pieces(texts)] or [cls.of(texts)]
-        features = np.concatenate([part.features for part in parts])
-        _, example, numbers = np.unique(features[:, 0], return_index=True, return_inverse=True)
-        firsts = offsets_of([len(part.features) for part in parts])
-        words = np.concatenate([numbers[first + part.words] for first, part in zip(firsts, parts)])
-        return cls(words, offsets_of(np.concatenate([np.diff(part.bounds) for part in parts])), features[example])
+        whole = cls.of(texts[:0])
+        for piece in pieces(texts):
+            part = cls.of(texts[piece])
+            numbers = pd.Index(whole.features[:, 0]).get_indexer(part.features[:, 0]).astype(np.int32)
+            new = np.flatnonzero(numbers < 0)
+            numbers[new] = len(whole.features) + np.arange(len(new))
+            whole = cls(
+                np.append(whole.words, numbers[part.words]),
+                np.append(whole.bounds, part.bounds[1:] + len(whole.words)),
+                np.concatenate([whole.features, part.features[new]]),
+            )
+        return whole
 
 
 @dataclass(frozen=True)
@@ -89,32 +95,29 @@ class Lexicon:
 
         A text's own label is left out of the evidence that it reads, so that it looks like a text not seen before.
         """
-        owners = np.repeat(np.arange(len(toxic)), np.diff(tokens.bounds))
-        pairs, pair_of_token = np.unique(owners << 32 | tokens.words, return_inverse=True)
-        texts, words = np.divmod(pairs, 1 << 32)
-        base_rate = (toxic[texts].sum() + 1) / (len(texts) + 2)
+        owners = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(tokens.bounds))
+        hits, seen = _count_texts(owners, tokens.words, toxic)
+        base_rate = (hits.sum() + 1) / (seen.sum() + 2)
 
-        tables, unseen = [], np.empty((2, *tokens.features.shape), np.float32)
+        known, unseen = None, np.zeros((2, len(tokens.features), 2), np.float32)
         for kind, column in enumerate(tokens.features.T):
             features, of_word = np.unique(column, return_inverse=True)
-            found = np.sort(texts << 32 | of_word[words])
-            text, feature = np.divmod(found[run_heads(found)], 1 << 32)
-            hits, seen = np.bincount(feature, toxic[text]), np.bincount(feature)
+            hits, seen = _count_texts(owners, of_word.astype(np.int32)[tokens.words], toxic)
             table = pd.DataFrame({"feature": features, "evidence": _evidence(hits, seen, base_rate), "seen": seen})
-            tables.append(table[seen > 1])
-            for own_label in (0, 1):
+            known = pd.concat([known, table[seen > 1]]).nlargest(size, ["evidence", "seen", "feature"])
+            for own_label, strongest in enumerate(unseen[:, :, min(kind, 1)]):
                 other_hits = np.clip(hits - own_label, 0, seen - 1)
-                unseen[own_label, :, kind] = _evidence(other_hits, seen - 1, base_rate)[of_word]
+                np.maximum(strongest, _evidence(other_hits, seen - 1, base_rate)[of_word], out=strongest)
 
-        known = pd.concat(tables).sort_values(["evidence", "seen", "feature"], ascending=False).head(size)
         by_row = np.pad([known["evidence"], known["seen"] / len(toxic)], ((0, 0), (1, 0))).astype(np.float32)
         lexicon = cls(known["feature"].to_numpy(), *by_row)
-        evidence = _strongest(unseen)[toxic[texts], words][pair_of_token]
+        evidence = unseen[toxic.astype(np.int8)[owners], tokens.words]
         return lexicon, Reading(tokens.words, tokens.bounds, lexicon._rows(tokens), evidence)
 
     def read(self, tokens: Tokens) -> Reading:
         rows = self._rows(tokens)
-        return Reading(tokens.words, tokens.bounds, rows, _strongest(self.evidence[rows]).take(tokens.words, axis=0))
+        evidence = np.column_stack([self.evidence[rows[:, 0]], self.evidence[rows[:, 1:]].max(axis=1)])
+        return Reading(tokens.words, tokens.bounds, rows, evidence.take(tokens.words, axis=0))
 
     def _rows(self, tokens: Tokens) -> np.ndarray:
         return self._index.get_indexer(tokens.features.ravel()).astype(np.int32).reshape(tokens.features.shape) + 1
@@ -131,5 +134,12 @@ def _evidence(hits: np.ndarray, seen: np.ndarray, base_rate: float) -> np.ndarra
     return np.minimum(np.log(share * (1 - base_rate) / ((1 - share) * base_rate)), _MOST_EVIDENCE) * (seen > 1)
 
 
-def _strongest(evidence: np.ndarray) -> np.ndarray:
-    return np.stack([evidence[..., 0], evidence[..., 1:].max(axis=-1)], axis=-1)
+def _count_texts(owners: np.ndarray, features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature number, how many toxic texts and how many texts in all have a token with it."""
+    pairs = owners.astype(np.int64)
+    pairs <<= 32
+    pairs |= features
+    pairs.sort()
+    feature, text = pairs[run_heads(pairs)].view("<i4").reshape(-1, 2).T
+    seen = np.bincount(feature)
+    return np.bincount(feature[(toxic == 1)[text]], minlength=len(seen)), seen
