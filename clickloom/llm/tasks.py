@@ -17,6 +17,8 @@ from clickloom.runtime import Batches, map_batches, ship_package
 
 PIECE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
@@ -38,6 +40,7 @@ def text_function(
                 yield kernel(*(column[piece] for column in columns))
 
     ship_package(spark)
+    _prefer_small_batches(spark)
     return F.arrow_udf(apply, returns)
 
 
@@ -49,6 +52,7 @@ def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch
             for piece in pieces(batch["text"]):
                 yield kernel(batch[piece])
 
+    _prefer_small_batches(rows.sparkSession)
     return map_batches(rows, apply, schema)
 
 
@@ -56,3 +60,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measures a stored table, and marks it for broadcast if it is within the limit and for a merge join if not."""
     fits = fit_for_broadcast(table.sparkSession, {"table": measure_bytes(table)})
     return F.broadcast(table) if fits else table.hint("merge")
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default batch of texts is held several times over in each task. A size that the session has set stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
