@@ -45,17 +45,16 @@ def stage_samples(
     """Store the model's inputs and the label with a random ``draw``, from which slices and shards are derived.
 
     Without a ``key``, the draw comes from a row's content and its number among the equal rows, so it does not depend
-    on the file layout and even copies of one row spread evenly. Samples with outsize numbers are the rejects.
+    on the file layout and even copies of one row spread evenly. Numbers are narrowed to the single precision of
+    training first, which also hides the last digits of fitted statistics. Samples with outsize numbers are the rejects.
     """
-    selected = samples.select(*inputs, F.col("label").cast("bigint"), *key)
+    kinds = {name: kind.replace("double", "float") for name, kind in samples.select(*inputs).dtypes}
+    singles = {name: F.col(name).cast(kind) for name, kind in kinds.items() if "float" in kind}
+    selected = samples.select(*inputs, F.col("label").cast("bigint"), *key).withColumns(singles)
     rows = selected if key else _with_copy_numbers(selected)
     draw = F.xxhash64(F.lit(options.seed), *(key or rows.columns))
-    numbers = [
-        F.col(name).cast("array<double>") if kind.startswith("array") else F.array(F.col(name).cast("double"))
-        for name, kind in samples.select(*inputs).dtypes
-        if "float" in kind or "double" in kind
-    ]
-    outsize = F.exists(F.concat(F.array(F.lit(0.0)), *numbers), lambda number: F.abs(number) > options.largest_input)
+    numbers = F.concat(F.lit([0.0]), *(F.array(name) if kinds[name] == "float" else name for name in singles))
+    outsize = F.exists(numbers, lambda number: F.abs(number) > options.largest_input)
     marked = store(rows.withColumns({"draw": draw, PROBLEM: F.when(outsize, "a number is out of range")}), "samples")
     return Checked.split(marked, [*selected.drop(*key).columns, "draw"], selected.columns)
 

@@ -49,6 +49,14 @@ def test_test_labels_never_reach_the_weights(spark, planted_tables, tmp_path):
     assert_same_rows(*(training.train_din(spark, folder).drop("label") for folder in (planted_tables, flipped)), 1e-6)
 
 
+def test_one_file_and_six_files_give_equal_scores(spark, planted_tables, tmp_path):
+    impressions, scores = read_table(spark, planted_tables, "impressions"), []
+    for count in (1, 6):
+        impressions.repartition(count).write.parquet(f"{tmp_path}/{count}/impressions.parquet")
+        scores.append(training.wide_deep_end_to_end(spark, f"{tmp_path}/{count}"))
+    assert_same_rows(*scores, tolerance=1e-6)
+
+
 def test_a_refused_run_on_other_days_leaves_the_saved_predictor_intact(spark, planted_tables, tmp_path):
     impressions = read_table(spark, planted_tables, "impressions")
     recipe = replace(rides.RECIPES["wide-deep"], options=TrainingOptions(epochs=1))
