@@ -96,9 +96,11 @@ def train_din(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_fm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A factorization machine trained on the encoded samples, and its best epoch's test scores.
 
-    It is DeepFM without its network, and shows what that network adds.
+    It is DeepFM without its network, and shows what that network adds. Its rate decays more slowly than DeepFM's, under
+    which it would creep on for dozens of epochs.
     """
-    trained = _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="fm"), rides.DEEPFM_OPTIONS)
+    chosen = replace(rides.DEEPFM_OPTIONS, optimizer=Adam(rate=0.01, decay=0.01))
+    trained = _fit_on_samples(spark, sf_dir, replace(rides.DEEPFM, form="fm"), chosen)
     return _test_scores(spark, sf_dir, trained)
 
 
