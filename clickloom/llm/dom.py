@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -45,6 +46,15 @@ class Element:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        """What elements made from one template have in common."""
+        return self.tag, self.attributes.get("class")
+
+    def own_chars(self) -> int:
+        """The characters of the text that stands directly in this element."""
+        return sum([len(child.strip()) for child in self.children if isinstance(child, str)])
+
     def path(self) -> list[Element]:
         """This element and its ancestors, up to the body."""
         path = [self]
@@ -62,6 +72,24 @@ def parse(html: str) -> list[Element]:
     return builder.elements
 
 
+def pruned(elements: Sequence[Element], dropped: set[Element]) -> list[Element]:
+    """The body, and the other ``elements`` that are neither dropped nor inside a dropped one."""
+    kept = {elements[0]: None}
+    for element in elements[1:]:
+        if element.parent in kept and element not in dropped:
+            kept[element] = None
+    return list(kept)
+
+
+def subtrees(elements: Sequence[Element], roots: set[Element]) -> set[Element]:
+    """The ``roots``, and those of the ``elements`` that lie inside one."""
+    inside = set(roots)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

@@ -2,42 +2,29 @@
 
 Every element gets a density: its characters per tag, weighted down by its share of links. The container whose children
 have the largest sum of densities is the heart of the article. The lowest density on the path from there to the body is
-the threshold that other parts of the page have to reach. What the markup itself declares to be page furniture is left
-out beforehand, and where it declares an article around the heart, that article's ends are respected.
+the threshold that other parts of the page have to reach. Page furniture and comment threads are left out beforehand. A
+lone title draws the search for the heart to its own box, and where the markup declares an article around the heart,
+that article's ends are respected.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Element, parse
+from clickloom.llm.dom import BLOCKS, CONTAINERS, Element, parse, pruned, subtrees
+from clickloom.llm.furniture import without_furniture
 from clickloom.llm.tasks import text_function
 
 _BOXES = CONTAINERS | {"ol", "ul"}
-# Elements that show no running text.
-_UNSEEN = frozenset(
-    "audio button canvas dialog iframe noscript object script select style svg template textarea title video".split()
-)
-# Elements, ARIA roles and words in class names or ids that mark page furniture.
-_FURNITURE = frozenset("aside footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad adbox ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-# Class names that describe the page or its topic rather than the element, such as "has-sidebar".
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_DECLARED = ("article", "main")
+# The box of the title holds the heart unless another part of the page has this many times its density sum.
+_TITLE_WEIGHT = 8
+# A part outside that box with a larger share of link text is a sidebar.
+_SIDEBAR_LINK_SHARE = 0.1
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -56,47 +43,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    elements = _without_furniture(parse(html))
+    elements = without_furniture(parse(html))
     _measure(elements)
     densest = _densest_containers(elements)
-    heart = densest[elements[0]]
+    story = _story(elements, densest)
+    heart = densest[story]
     threshold = min(element.density for element in heart.path())
     article = _declared_article(elements, heart)
-    chosen = {article} if article else _dense_regions(elements, densest, threshold) | _headline(elements, heart)
+    chosen = {article} if article else _dense_regions(elements, densest, story, threshold) | _headline(elements, heart)
     sparse = [element for element in elements if element.density < threshold and element.tag in _BOXES]
     link_lists = set(filter(_is_mostly_links, sparse))
     return _render(elements[0], chosen, set(elements) - link_lists)
 
 
-def _without_furniture(elements: Sequence[Element]) -> list[Element]:
-    """Drops furniture, except wrappers of the main content that only bear its name, and an article's own title."""
-    visible = _pruned(elements, {element for element in elements if _is_unseen(element)})
-    sizes = {element: _own_chars(element) for element in visible}
-    holds: dict[Element, set[str]] = {element: {element.tag} & {"h1", "main", "p"} for element in visible}
-    for element in visible[:0:-1]:
-        sizes[element.parent] += sizes[element]
-        holds[element.parent] |= holds[element]
-
-    def wraps_content(element: Element) -> bool:
-        is_large = 2 * sizes[element] > sizes[visible[0]] and element.tag not in _FURNITURE - {"form"}
-        return "main" in holds[element] or is_large and holds[element] >= {"h1", "p"}
-
-    dropped, in_article = set(), set()
-    for element in visible[1:]:
-        if element.parent.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        if _is_furniture(element) and not wraps_content(element):
-            if element in in_article and "h1" in holds[element]:
-                element.children = [child for child in element.children if child in holds]
-                dropped |= {child for child in element.children if "h1" not in holds[child]}
-            else:
-                dropped.add(element)
-    return _pruned(visible, dropped)
-
-
 def _measure(elements: Sequence[Element]) -> None:
     """Fills in counts and densities. Text that stands directly in an element counts as one more child."""
-    own_chars = [_own_chars(element) for element in elements]
+    own_chars = [element.own_chars() for element in elements]
     for element, chars in zip(elements[::-1], own_chars[::-1]):
         element.chars += chars
         is_link = element.tag == "a" and "href" in element.attributes
@@ -137,29 +99,53 @@ def _densest_containers(elements: Sequence[Element]) -> dict[Element, Element]:
     return densest
 
 
-def _dense_regions(elements: Sequence[Element], densest: dict[Element, Element], threshold: float) -> set[Element]:
+def _story(elements: Sequence[Element], densest: dict[Element, Element]) -> Element:
+    """The smallest box with running text around the only title, article or main element; failing that, the body."""
+    body = elements[0]
+    mark = _only(elements, "h1") or _only(elements, "article") or _only(elements, "main") or body
+    title_chars = mark.chars if mark.tag == "h1" else 0
+    for box in mark.path():
+        if box.tag in CONTAINERS and box.chars - box.link_chars > title_chars:
+            is_declared = box.tag == "main" or box.tag == "article" and title_chars > 0
+            beside_title = densest[box].density_sum - (mark.density if title_chars else 0)
+            if is_declared or _TITLE_WEIGHT * beside_title >= densest[body].density_sum and not _runs_on(box):
+                return box
+    return body
+
+
+def _runs_on(box: Element) -> bool:
+    """Whether more text follows in loose paragraphs than the box holds, as it does after a title with its lead."""
+    following = box.parent.children[box.parent.children.index(box) :] if box.parent else []
+    return sum(child.chars for child in following if isinstance(child, Element) and child.tag == "p") > box.chars
+
+
+def _dense_regions(
+    elements: Sequence[Element], densest: dict[Element, Element], story: Element, threshold: float
+) -> set[Element]:
     """Walks down from the body through elements that reach the threshold, and takes the densest part of each.
 
     Any box without links reaches the threshold of a page that has many. So a part also has to be comparable to the
-    heart, of the same kind, or running text right beside it.
+    heart, of the same kind, or running text right beside it. Outside an undeclared story, it has to be a sequel.
     """
-    heart = densest[elements[0]]
+    heart, inside = densest[story], subtrees(elements, {story})
+    later = set() if story.tag in _DECLARED else set(elements[elements.index(story) :])
 
     def belongs(part: Element) -> bool:
+        if part not in inside and (part not in later or part.link_chars > _SIDEBAR_LINK_SHARE * part.chars):
+            return False
         if part.tag not in CONTAINERS:
-            return part.parent is heart.parent
-        kind = part.tag, part.attributes.get("class")
-        is_alike = kind == (heart.tag, heart.attributes.get("class")) and kind not in (("div", None), ("td", None))
+            return part.parent in (heart.parent, story.parent)
+        is_alike = part.kind == heart.kind and part.kind not in (("div", None), ("td", None))
         return is_alike or 3 * part.density_sum >= heart.density_sum
 
-    reached = _pruned(elements, {element for element in elements if element.density < threshold})
+    reached = pruned(elements, {element for element in elements if element.density < threshold})
     return set(filter(belongs, (densest.get(element, element) for element in reached)))
 
 
 def _declared_article(elements: Sequence[Element], heart: Element) -> Element | None:
     """The article element around the heart, or else the only one among its children."""
     around = [element for element in heart.path() if element.tag == "article"]
-    inside = [element for element in elements if element.parent is heart and element.tag in ("article", "main")]
+    inside = [element for element in elements if element.parent is heart and element.tag in _DECLARED]
     if around:
         return around[0]
     titled = any(element.tag == "h1" and element.parent in inside for element in elements)
@@ -167,9 +153,14 @@ def _declared_article(elements: Sequence[Element], heart: Element) -> Element |
 
 
 def _headline(elements: Sequence[Element], heart: Element) -> set[Element]:
-    """A title just outside the heart, which is too short to reach any threshold."""
-    titles = [element for element in elements if element.tag == "h1" and not _is_mostly_links(element)]
-    return set(titles) if len(titles) == 1 and titles[0].parent in heart.path() else set()
+    """The only title, unless it follows the heart. It is too short to reach any threshold."""
+    title = _only(elements, "h1")
+    return {title} if title and elements.index(title) < elements.index(heart) else set()
+
+
+def _only(elements: Sequence[Element], tag: str) -> Element | None:
+    found = [element for element in elements if element.tag == tag and element.chars and not _is_mostly_links(element)]
+    return found[0] if len(found) == 1 else None
 
 
 def _render(body: Element, chosen: set[Element], kept: set[Element]) -> str:
@@ -193,33 +184,5 @@ def _render(body: Element, chosen: set[Element], kept: set[Element]) -> str:
     return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
-def _pruned(elements: Sequence[Element], dropped: set[Element]) -> list[Element]:
-    kept = {elements[0]: None}
-    for element in elements[1:]:
-        if element.parent in kept and element not in dropped:
-            kept[element] = None
-    return list(kept)
-
-
-def _own_chars(element: Element) -> int:
-    return sum([len(child.strip()) for child in element.children if isinstance(child, str)])
-
-
 def _is_mostly_links(element: Element) -> bool:
     return 2 * element.link_chars > element.chars
-
-
-def _is_unseen(element: Element) -> bool:
-    attributes = element.attributes
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return element.tag in _UNSEEN or hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-
-
-def _is_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    if element.tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if not attributes or element.tag in HEADINGS:
-        return False
-    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))

@@ -34,6 +34,53 @@ def test_the_article_is_found_in_different_layouts(page):
     assert main_text(page) == WANTED
 
 
+def thread(post: str, count: int = 8) -> str:
+    # The readers are made up for the test.
+    posts = "".join(post.format(name=f"reader{no}", words=text(prose(f"post{no}", 70))) for no in range(count))
+    return f"<div><h3>Responses</h3><div>{posts}</div></div>"
+
+
+@pytest.mark.parametrize("words", [12, 120, 900])
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<article>{title}{body}</article>",
+        "<div><main><article>{title}<div>{body}</div></article></main></div>",
+        "<div>{title}{body}</div>",
+        "<div><div>{title}</div><section>{body}</section></div>",
+        "<table><tr><td>{title}{body}</table>",
+    ],
+)
+def test_an_article_of_any_length_outweighs_unnamed_boxes_around_it(story, words):
+    body = text(prose("body", words))
+    story = story.format(title="<h1>Title</h1>", body=f"<p>{body}</p>")
+    pages = [
+        f"<div>{OTHER[:200]} <a href=/p>More</a></div>{story}",
+        f"{story}<div><h3>About</h3><p>{OTHER[:280]}</p>{LINKS}</div>",
+        story + thread("<div><a href=/u>{name}</a> <span>today</span><p>{words}</p></div>"),
+        story + thread("<article><div><b>{name}</b></div><div>{words}</div></article>"),
+    ]
+    assert [main_text(f"<div>{LINKS}</div>{page}") for page in pages] == [f"Title\n\n{body}"] * len(pages)
+
+
+def test_dated_posts_inside_the_article_go_and_its_own_lists_stay():
+    dated = thread("<div><cite>{name}</cite><time>today</time><p>{words}</p></div>")
+    assert main_text(f"<article>{STORY}{dated}</article>") == WANTED
+    entries = f"<li><a href=/a>One</a><p>{OTHER}</p><li><a href=/b>Two</a><p>{FIRST}</p>"
+    assert main_text(f"<div>{STORY}<ol>{entries}</ol></div>") == f"{WANTED}\n\nOne\n\n{OTHER}\n\nTwo\n\n{FIRST}"
+
+
+def test_a_page_of_nothing_but_posts_keeps_them():
+    assert text(prose("post1", 70)) in main_text(thread("<div><b>{name}</b><p>{words}</p></div>"))
+
+
+@pytest.mark.parametrize("box", ["<div>{}</div>", "{}"])
+def test_a_body_that_follows_the_box_of_title_and_lead_is_kept(box):
+    body = box.format(f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>")
+    page = f"<div>{LINKS}</div><div><div><h1>Title</h1><p>{OTHER[:209]}</p></div>{body}</div>"
+    assert main_text(page) == WANTED.replace("Title", f"Title\n\n{OTHER[:209]}")
+
+
 def test_a_second_region_above_the_threshold_belongs_to_the_article():
     page = f"<div>{LINKS}</div><div><p>{FIRST}<p>{OTHER}</div><div>{LINKS}</div><div><p>{SECOND}</div>"
     assert main_text(page) == f"{FIRST}\n\n{OTHER}\n\n{SECOND}"
