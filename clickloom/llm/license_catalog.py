@@ -1,4 +1,4 @@
-"""The licences known out of the box: short full texts, standard headers and one-line notices, under SPDX ids."""
+"""The licences known out of the box, under SPDX ids: short texts, headers and notices, and digests of long texts."""
 
 from __future__ import annotations
 
@@ -107,6 +107,54 @@ TEXTS = {
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# Digests of the canonical wording of long licences. One has several if it is also published without its appendix, or
+# if its usual line breaks put something that reads like a list number or a copyright line first on a line.
+_DIGESTS = {
+    "Apache-2.0": (
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+    ),
+    "Artistic-1.0-Perl": ("e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",),
+    "CC0-1.0": ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
+    "GFDL-1.2": ("addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",),
+    "GFDL-1.3": (
+        "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",
+        "01ec3873ddc8f40c2b3117d3ffe2de0cab035e8aaaa7c2313b9227e86969239b",
+    ),
+    "GPL-1.0": (
+        "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+        "a915ada760c09db8d8aabd434228bd2c8b2f56198b5d4cf843318e2176402074",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+        "d3f01adbe321d7d5151351a82dfddb5a7cef0519564d1468f3776a5f3df85dc0",
+    ),
+    "GPL-2.0": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "59ee3749c932f6779716a29783989632cfc9d7230254cdbcab08149b1e1db1d6",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+        "9f7a2ef323cec625ac8e7c24c82c00be680e9d7deb53973019c6922cbc85e4b1",
+    ),
+    "GPL-3.0": (
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        "3524de49f507a5b434654557b07bee76019a08de52d2be070c5bb47ac2fb97b2",
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+        "dabfb75de39b6221c11ecab13ecad48206556c606662276024c30cceebfcfa91",
+    ),
+    "LGPL-2.0": (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ),
+    "LGPL-2.1": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    "LGPL-3.0": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": (
+        "0d31d602d1413323cad3dba30efdb924abbe723f9bd8c72245146ddbdbf3270b",
+        "4afe7ddb8fd6907283dfd542c26953b77c559b0871bd65292588fc967f6dfedd",
+    ),
+    "MPL-2.0": ("86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",),
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Rows of ``license_id`` and ``text``: each text with and without a title, and each wording of a notice."""
@@ -121,6 +169,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return _table(spark, [*TEXTS.items(), *titled, *tags]).union(notices)
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """Rows of ``license_id`` and ``digest`` for the licences that are too long to list in words."""
+    entries = [(key, digest) for key, digests in _DIGESTS.items() for digest in digests]
+    return _table(spark, entries).toDF("license_id", "digest")
+
+
 def _table(spark: SparkSession, entries: Iterable[tuple[str, str]]) -> DataFrame:
     columns = [F.lit(list(values)) for values in zip(*entries)]
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF("license_id", "text")

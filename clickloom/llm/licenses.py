@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.license_catalog import known_licenses
+from clickloom.llm.license_catalog import known_digests, known_licenses
 from clickloom.llm.tasks import broadcast_if_small
 from clickloom.runtime import checkpoint
 
@@ -75,12 +75,14 @@ def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     count from 1, have a row if they are a known text by themselves.
 
     Args:
-        catalog: rows of ``license_id`` and ``text``; by default :func:`known_licenses`. Where several ids share a
-            wording, the smallest counts.
+        catalog: rows of ``license_id`` and ``text``; by default :func:`known_licenses` and :func:`known_digests`.
+            Where several ids share a wording, the smallest counts.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    known = _canonical(catalog, "license_id").groupBy(F.col("text_digest").alias("digest"))
-    known = checkpoint(known.agg(F.min("license_id").alias("license_id")))
+    if catalog is None:
+        known = digest_catalog(known_licenses(docs.sparkSession)).union(known_digests(docs.sparkSession))
+    else:
+        known = digest_catalog(catalog)
+    known = checkpoint(known.groupBy("digest").agg(F.min("license_id").alias("license_id")))
     line_digests = F.transform(F.split("lines", "\n"), _digest)
     digests = F.posexplode_outer(F.concat(F.array("text_digest"), F.coalesce(line_digests, F.array())))
     return (
@@ -92,6 +94,11 @@ def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
+def digest_catalog(catalog: DataFrame) -> DataFrame:
+    """For rows of ``license_id`` and ``text``, the id and the ``digest`` of the canonical wording, if any."""
+    return _canonical(catalog, "license_id").select("license_id", F.col("text_digest").alias("digest"))
+
+
 def _canonical(rows: DataFrame, key: str) -> DataFrame:
     """The key, the canonical ``lines`` of the text, still divided by line feeds, and the ``text_digest`` of all."""
     stated = F.regexp_replace(_replace(_replace(F.lower("text"), "\r\n", "\n"), "\r", "\n"), _IGNORED, "")

@@ -1,12 +1,17 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from clickloom.llm.license_catalog import RIGHTS_RESERVED, TEXTS
 from clickloom.llm.licenses import find_licenses, scan_licenses
 from tests.helpers import plan_of
 from tests.llm.corpora import DOCS, with_clashing_columns
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def as_comment(content: str, width: int) -> str:
     return "\r\n".join(f" * {line}" for line in textwrap.wrap(content, width, break_long_words=False))
@@ -28,6 +33,21 @@ def test_restyled_texts_are_recognised_and_reworded_ones_are_not(table):
     assert [row.text_license for row in sorted(found.collect())] == list(cases.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian systems carry")
+def test_long_licences_are_known_by_their_digests(table):
+    apache, gnu, mozilla = ((SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    # The copyright holder is made up for the test.
+    cases = {
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Example Makers"): "Apache-2.0",
+        apache[: apache.index("APPENDIX")].replace("License", "Licence"): "Apache-2.0",
+        gnu.replace("https:", "http:").replace("\n", "\r\n# "): "GPL-3.0",
+        mozilla.upper(): "MPL-2.0",
+        apache.replace("royalty-free", "paid"): None,
+    }
+    found = scan_licenses(table(DOCS, *enumerate(cases)))
+    assert [row.text_license for row in sorted(found.collect())] == list(cases.values())
+
+
 def test_notices_on_lines_and_odd_rows(table):
     notices = "word " * 300_000
     notices += "\nReleased under the MIT Licence.\nAll rights reserved.\nLicensed under CC BY-NC 4.0."
