@@ -16,7 +16,7 @@ from clickloom.operators.buckets import count_edges_reached, with_fitted_buckets
 from clickloom.operators.dictionary import CONTINUOUS, FeatureDictionary
 from clickloom.operators.encoding import hash_crosses, hash_features, pad_and_mark, pad_histories
 from clickloom.operators.quarantine import PROBLEM, Checked
-from clickloom.operators.splits import equal_width_splits, inner_edges, quantile_splits
+from clickloom.operators.splits import equal_width_splits, exact_quantile_splits, inner_edges, quantile_splits
 from clickloom.operators.statistics import fit_deviations, scale, scaled
 from clickloom.runtime import concurrently
 from clickloom.settings import storable, to_plain
@@ -143,16 +143,25 @@ class HistoryEncoder(Encoder):
 @storable
 @dataclass(frozen=True)
 class InterestEncoder(HistoryEncoder):
-    """All-integer input of the wide interest network: quantile buckets, hashed ids and padded histories."""
+    """All-integer input of the wide interest network: quantile buckets, hashed ids and padded histories.
+
+    With a ``relative_error`` of 0 the edges are exact. That costs a shuffle of the distinct values, and in return they
+    do not depend on how the rows are divided among files.
+    """
 
     buckets: int = 20
     relative_error: float = 0.01
 
     def fit(self, train: DataFrame) -> FeatureState:
         fields = self.spec.continuous
-        edges = inner_edges(quantile_splits(train, fields, self.buckets, self.relative_error)) if fields else {}
+        edges = inner_edges(self._splits(train)) if fields else {}
         return FeatureState.of_numbers(train.sparkSession, edges={name: edges.get(name, ()) for name in fields})
 
+    def _splits(self, train: DataFrame) -> DataFrame:
+        if self.relative_error == 0:
+            return exact_quantile_splits(train, self.spec.continuous, self.buckets)
+        return quantile_splits(train, self.spec.continuous, self.buckets, self.relative_error)
+
     def _encode_padded(self, padded: DataFrame, state: FeatureState) -> DataFrame:
         bucketed = count_edges_reached(padded, state.edges)
         return hash_crosses(hash_features(bucketed, self.spec.hashed), self.spec.crosses)

@@ -147,7 +147,7 @@ RECIPES = {
         DIN_OPTIONS,
     ),
     "wide-din": Recipe(
-        InterestEncoder(replace(WIDE_DIN_SPEC, continuous=("order_cnt",), hashed={})),
+        InterestEncoder(replace(WIDE_DIN_SPEC, continuous=("order_cnt",), hashed={}), relative_error=0),
         WIDE_DIN,
         WIDE_DIN_OPTIONS,
     ),

@@ -70,6 +70,14 @@ def test_saving_state_replaces_all_of_the_earlier_state(spark, tmp_path):
     assert (loaded.means, loaded.deviations) == ({}, {"x": 0.1 + 0.2, "undefined": None})
 
 
+def test_the_edges_of_the_wide_interest_recipe_do_not_depend_on_the_partitions(spark):
+    encoder = rides.RECIPES["wide-din"].encoder
+    for partitions in (1, 7):
+        rows = spark.range(1, 100_001, numPartitions=partitions).toDF("order_cnt")
+        assert tuple(encoder.fit(rows).edges["order_cnt"]) == tuple(range(5000, 100_000, 5000))
+    assert not encoder.fit(rows.limit(0)).edges["order_cnt"]
+
+
 def test_interest_samples_equal_a_row_by_row_preparation(spark, awkward_tables, tmp_path):
     spec = replace(rides.WIDE_DIN_SPEC, crosses=(Cross(("amount", "gender"), 50),))
     impressions = read_table(spark, awkward_tables, "impressions")
