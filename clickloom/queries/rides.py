@@ -119,7 +119,7 @@ WIDE_DIN = WideDin(
 )
 
 # A new service has few samples to learn from, so these jobs take small batches. They do so at every size.
-_SCHEDULE = {"batch_size": 64, "shard_rows": 4096, "rounds": 2}
+_SCHEDULE = {"batch_size": 64, "shard_rows": 32_768, "rounds": 16}
 WIDE_DEEP_OPTIONS = replace(options.WIDE_DEEP, **_SCHEDULE)
 DEEPFM_OPTIONS = replace(options.DEEPFM, **_SCHEDULE)
 DIN_OPTIONS = replace(options.DIN, **_SCHEDULE)

@@ -218,6 +218,12 @@ def test_shards_stay_bounded_and_keep_their_steps_at_any_size(sample_count):
     assert layout.slices * layout.steps >= 0.9 * min(sample_count, options.rounds * options.shard_rows) / 1024
 
 
+@pytest.mark.parametrize("recipe", rides.RECIPES.values(), ids=rides.RECIPES)
+def test_the_ride_jobs_take_thousands_of_successive_steps_on_large_inputs(recipe):
+    layout = Layout.choose(10**9, recipe.options)
+    assert layout.slices * layout.steps > 8000 and layout.shards > 1000
+
+
 @pytest.mark.parametrize("options", [rides.WIDE_DEEP_OPTIONS, rides.WIDE_DIN_OPTIONS, rides.DEEPFM_OPTIONS])
 def test_the_jobs_stop_early_when_they_get_worse_but_not_while_they_improve(options):
     def epochs_run(gain: float) -> int:
