@@ -4,7 +4,8 @@ Streaming all documents past all shards would take quadratic time, so shards are
 
 1. Of a window's runs of words that are two fifths as long, the one with the smallest hash is its anchor. Neighbouring
    windows with one anchor form a passage. Equal windows have equal anchors, so a passage whose anchor occurs once
-   cannot hold a repeat.
+   cannot hold a repeat. A Bloom filter of the repeated anchors tells them apart without moving the documents. If it
+   is too large to broadcast, a join does.
 2. The other passages go to the shard of their anchor. Those of an anchor that would crowd its shard are cut into single
    windows first, of which only the earliest copy travels, and by its own hash.
 3. Each shard indexes its passages and streams them through the index. Where the matching statistic reaches the window
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import SPANS, lists, merged_spans, offsets_of, ranges, records, run_heads
 from clickloom.llm.fm_index import FmIndex
+from clickloom.llm.repeat_filter import RepeatFilter
 from clickloom.llm.tasks import broadcast_if_small, map_texts, text_function
 from clickloom.llm.words import VERBATIM, Words, gram_hashes
 from clickloom.runtime import Batches, checkpoint, map_batches, scratch_space, store, task_count
@@ -96,8 +98,7 @@ def _with_cuts(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
 
 def _repeated_spans(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
     """A window is a repeat if its shard reports it, or if an earlier copy travelled in its place."""
-    marked = docs.join(broadcast_if_small(_suspect_starts(docs, window)), "doc_order")
-    suspects = store(map_texts(marked, partial(_suspect_passages, window), _PASSAGES), "passages")
+    suspects = store(_suspects(docs, window), "passages")
     by_anchor = suspects.groupBy("anchor").agg(F.sum(_word_count(window)).alias("words"))
     frequent = by_anchor.where(F.col("words") > shard_words * _CROWDING_SHARE).select("anchor")
     frequent = broadcast_if_small(checkpoint(frequent))
@@ -118,6 +119,15 @@ def _repeated_spans(docs: DataFrame, window: int, shard_words: int) -> DataFrame
     return map_batches(by_document, partial(_covered_words, window), f"doc_order long, variant long, spans {SPANS}")
 
 
+def _suspects(docs: DataFrame, window: int) -> DataFrame:
+    """All passages whose anchor occurs more than once, and a few others."""
+    if repeated := RepeatFilter.fit(docs, lambda texts: _Passages.of(Words.split(texts, VERBATIM), window).anchors):
+        shared = docs.sparkSession.sparkContext.broadcast(repeated)
+        return map_texts(docs, lambda piece: _filtered_passages(window, shared.value, piece), _PASSAGES)
+    marked = docs.join(broadcast_if_small(_suspect_starts(docs, window)), "doc_order")
+    return map_texts(marked, partial(_marked_passages, window), _PASSAGES)
+
+
 def _suspect_starts(docs: DataFrame, window: int) -> DataFrame:
     """By document id, the ``starts`` of the passages whose anchor occurs more than once."""
     with scratch_space(docs.sparkSession):
@@ -182,11 +192,23 @@ def _with_repeated_anchor(batches: Batches) -> Batches:
         yield batch.filter(stays)
 
 
-def _suspect_passages(window: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+def _filtered_passages(window: int, repeated: RepeatFilter, docs: pa.RecordBatch) -> pa.RecordBatch:
+    words = Words.split(docs["text"], VERBATIM)
+    passages = _Passages.of(words, window)
+    return _spelled_out(window, docs, words, passages, repeated.may_repeat(passages.anchors))
+
+
+def _marked_passages(window: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.split(docs["text"], VERBATIM)
     passages = _Passages.of(words, window)
     marks = docs["starts"].value_parent_indices().to_numpy() << 32 | docs["starts"].flatten().to_numpy()
     suspect = np.isin(passages.rows << 32 | passages.starts, marks, assume_unique=True)
+    return _spelled_out(window, docs, words, passages, suspect)
+
+
+def _spelled_out(
+    window: int, docs: pa.RecordBatch, words: Words, passages: _Passages, suspect: np.ndarray
+) -> pa.RecordBatch:
     rows, starts, sizes, anchors = (column[suspect] for column in passages)
     lengths = sizes + window - 1
     wording = lists(words.strings().take(ranges(words.bounds[rows] + starts, lengths)), offsets_of(lengths))
