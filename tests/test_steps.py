@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from clickloom.models import DeepFM
+from clickloom.models.layers import NORM_EPSILON, Layer, TrainingPass
 from clickloom.models.weights import draw_layers
 from clickloom.training.optimizers import Adam
 from clickloom.training.options import TrainingOptions
@@ -25,3 +26,20 @@ def calls_in_three_steps(monkeypatch, owner, name: str) -> int:
 
 def test_a_step_calls_the_optimizer_once_for_the_id_table_and_once_for_all_layers(monkeypatch):
     assert calls_in_three_steps(monkeypatch, Adam, "update") == 6
+
+
+def test_normalisation_centres_a_batch_only_once():
+    class Counting(np.ndarray):
+        def __array_ufunc__(self, function, method, *given, **named):
+            used.append(function)
+            return getattr(function, method)(*map(np.asarray, given), **named)
+
+        def __array_function__(self, function, types, given, named):
+            return function(*(x if isinstance(entry, Counting) else entry for entry in given), **named)
+
+    networks, used = {"net": (Layer(3, 3, "linear", "before"),)}, []
+    x = np.random.default_rng(0).random((64, 3), np.float32)
+    run = TrainingPass(networks, draw_layers(networks, 0), {}, norm_momentum=0.5)
+    standard, _ = run._standardize("net.1", x.view(Counting))
+    assert used.count(np.subtract) == 1
+    assert np.array_equal(standard, (x - x.mean(axis=0)) * (1 / np.sqrt(x.var(axis=0) + NORM_EPSILON)))
