@@ -43,3 +43,7 @@ def test_normalisation_centres_a_batch_only_once():
     standard, _ = run._standardize("net.1", x.view(Counting))
     assert used.count(np.subtract) == 1
     assert np.array_equal(standard, (x - x.mean(axis=0)) * (1 / np.sqrt(x.var(axis=0) + NORM_EPSILON)))
+
+
+def test_gradients_are_summed_per_id_without_a_sort_in_every_step(monkeypatch):
+    assert calls_in_three_steps(monkeypatch, np, "unique") <= 1
