@@ -47,3 +47,7 @@ def test_normalisation_centres_a_batch_only_once():
 
 def test_gradients_are_summed_per_id_without_a_sort_in_every_step(monkeypatch):
     assert calls_in_three_steps(monkeypatch, np, "unique") <= 1
+
+
+def test_the_many_ids_of_a_batch_are_found_without_bisection(monkeypatch):
+    assert calls_in_three_steps(monkeypatch, np, "searchsorted") == 0
