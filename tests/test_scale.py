@@ -86,6 +86,15 @@ def test_fifty_fields_take_one_broadcast_and_one_search_for_frequent_keys(spark,
     assert plan_of(encoded).count("ReusedExchange") >= 49 - large_fields and len(searches) == bool(large_fields)
 
 
+def test_a_field_of_many_values_is_not_part_of_the_broadcast_that_the_small_ones_share(spark):
+    rows = spark.range(20, numPartitions=1).selectExpr("id % 10 AS user", "id % 2 AS a", "string(id % 3) AS b")
+    dictionary = FeatureDictionary.fit(rows.where("user < 9"), rows.columns)
+    fields = (replace(dictionary.fields[0], size_bytes=10 << 20), *dictionary.fields[1:])
+    encoded = FeatureDictionary(fields, runtime.store(dictionary.entries, "ids")).with_feature_index(rows)
+    assert all(row.feature_index == [row.user, 10 + row.a, 13 + int(row.b)] for row in encoded.collect())
+    assert plan_of(encoded).count("ReusedExchange") == 1 and "SortMergeJoin" not in plan_of(encoded)
+
+
 def test_rows_with_frequent_keys_can_stay_out_of_the_shuffle(skewed, squares, setting):
     setting(BROADCAST_SETTING, 1000)
     setting(HOT_KEY_SETTING, 500)
