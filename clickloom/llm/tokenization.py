@@ -29,6 +29,8 @@ _SPACE = "▁"
 # The first code points that take two, three and four bytes.
 _UTF8_LIMITS = (0x80, 0x800, 0x10000)
 _IDLE_SECONDS = 3
+# In a unigram model a reserved symbol competes with the other pieces, with this score per byte after its first.
+_RESERVED_BONUS = np.float32(0.1)
 
 _idle_codecs: dict[bytes, Codec] = {}
 
@@ -70,11 +72,14 @@ class Codec:
         for token_id, entry in enumerate(proto.pieces):
             by_kind[entry.type][entry.piece] = token_id
 
-        self._reserved = by_kind[_Kind.USER_DEFINED]
+        searched, self._reserved = by_kind[_Kind.NORMAL], by_kind[_Kind.USER_DEFINED]
+        if proto.trainer_spec.model_type == TrainerSpec.UNIGRAM:
+            scores |= {symbol: float(_RESERVED_BONUS * (len(symbol.encode()) - 1)) for symbol in self._reserved}
+            searched, self._reserved = searched | self._reserved, {}
         self._byte_ids = np.array([token_id for _, token_id in sorted(by_kind[_Kind.BYTE].items())], np.int32)
         (self._unknown_id,) = by_kind[_Kind.UNKNOWN].values()
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
-        self._segmenter = Segmenter(by_kind[_Kind.NORMAL], _RULES[proto.trainer_spec.model_type](scores))
+        self._segmenter = Segmenter(searched, _RULES[proto.trainer_spec.model_type](scores))
         self._split_reserved = _splitter(self._reserved)
 
         self._surfaces = pa.array([_surface(entry, proto.trainer_spec) for entry in proto.pieces], pa.large_binary())
