@@ -41,7 +41,8 @@ def test_small_tensors_are_broadcast_while_large_ones_are_joined(spark, tiny_tab
     setting("spark.sql.maxMetadataStringLength", 1000)
     mixed = stored_model(spark, tiny_tables, rides.WIDE_DIN).transform(samples, ["sample_id"])
     largest = max(sizes, key=lambda name: (sizes[name], name))
-    assert f"= {largest})" in plan_of(mixed) and "SortMergeJoin" in plan_of(mixed)
+    assert f"= {largest})" in plan_of(mixed) and "BroadcastHashJoin" in plan_of(mixed)
+    assert "SortMergeJoin" not in plan_of(mixed)
     assert_same_rows(mixed, expected)
 
 
