@@ -7,12 +7,13 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.models import DeepFM, Model
-from clickloom.models.routing import IdTables
+from clickloom.models.routing import BLOCK, IdTables
 from clickloom.models.scoring import input_columns
 from clickloom.models.weights import Weights
 from clickloom.operators.key_filter import KeyFilter
@@ -88,3 +89,20 @@ def test_a_cache_goes_with_its_scratch_space(spark):
         rows = cache(spark.range(7))
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
+
+
+def test_samples_are_shuffled_only_once_to_meet_their_rows(spark, setting):
+    setting(BROADCAST_SETTING, LIMIT)
+    ids = "transform(sequence(1, 50), no -> pmod(xxhash64(id, no), 200)) AS ids"
+    samples = spark.range(20_000, numPartitions=2).selectExpr(f"int(id % 3) AS {BLOCK}", ids)
+
+    def count(shard, vectors):
+        return pa.table({"samples": [len(shard)], "served": [len(vectors["features"].ids)]})
+
+    with traffic(spark) as once:
+        samples.repartitionById(3, BLOCK).toArrow()
+    with traffic(spark) as moved:
+        vectors, needs = IdTables(random_rows(spark, 300, 0)), {"features": ["ids"]}
+        counts = vectors.map_shards(samples, 3, needs, count, "samples bigint, served bigint").collect()
+    assert_same_rows(counts, [(6667, 200), (6667, 200), (6666, 200)])
+    assert moved["shuffled"] < 1.2 * once["shuffled"]
