@@ -7,9 +7,10 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.models import DeepFM, Model
@@ -56,12 +57,12 @@ def model_with(rows: DataFrame) -> Model:
     return Model(MODEL, Weights.fresh(rows.sparkSession, MODEL, 0)).with_id_tables(IdTables(rows))
 
 
-def one_round(spark) -> DataFrame:
+def one_round(spark, **state: Column) -> DataFrame:
     """Three shards train on 2,000 ids that only one of them uses, and on ten that all do."""
     columns = {"feature_index": F.expr("array(id + 10, id % 10)"), "feature_value": F.lit([1.0, 1.0])}
     rows = spark.range(2000).withColumns(columns | {"label": F.col("id") % 2, "draw": F.col("id")})
     samples = rows.select(*input_columns(MODEL.inputs()), "label", "draw")
-    model = model_with(random_rows(spark, 1500, 0))
+    model = model_with(random_rows(spark, 1500, 0).withColumns(state))
     return train_slice(model, samples, Progress(Layout(2000, 1, 3, 1)), TrainingOptions())
 
 
@@ -106,3 +107,11 @@ def test_samples_are_shuffled_only_once_to_meet_their_rows(spark, setting):
         counts = vectors.map_shards(samples, 3, needs, count, "samples bigint, served bigint").collect()
     assert_same_rows(counts, [(6667, 200), (6667, 200), (6666, 200)])
     assert moved["shuffled"] < 1.2 * once["shuffled"]
+
+
+def test_optimizer_state_travels_as_bytes_and_state_in_lists_resumes_to_the_same_numbers(spark):
+    state = np.linspace(0, 1, 3 * WIDTH, dtype="<f4")
+    packed = one_round(spark, moments=F.lit(state.tobytes())).collect()
+    listed = one_round(spark, moments=F.lit(state.tolist()).cast("array<float>")).collect()
+    assert ("moments", "binary") in one_round(spark).dtypes
+    assert sorted((*row[:3], np.frombuffer(row.moments, "<f4").tolist()) for row in packed) == sorted(listed)
