@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.models import DeepFM, Model
-from clickloom.models.routing import BLOCK, IdTables
+from clickloom.models.routing import BLOCK, IdTables, _serve
 from clickloom.models.scoring import input_columns
 from clickloom.models.weights import Weights
 from clickloom.operators.key_filter import KeyFilter
@@ -115,3 +115,12 @@ def test_optimizer_state_travels_as_bytes_and_state_in_lists_resumes_to_the_same
     listed = one_round(spark, moments=F.lit(state.tolist()).cast("array<float>")).collect()
     assert ("moments", "binary") in one_round(spark).dtypes
     assert sorted((*row[:3], np.frombuffer(row.moments, "<f4").tolist()) for row in packed) == sorted(listed)
+
+
+def test_rows_that_nobody_asks_for_stay_in_place_however_many_requests_there_are(spark, setting):
+    setting(BROADCAST_SETTING, LIMIT)
+    rows, blocks = random_rows(spark, 20_000, 0), spark.range(2000).withColumn(BLOCK, F.expr("id DIV 1000"))
+    with traffic(spark) as moved:
+        served = _serve(rows, blocks, {"features": ["id"]}).select(rows.columns).collect()
+    assert sorted(served) == sorted(rows.where("row_id < 2000").collect())
+    assert 0 < moved["shuffled"] < 1.5 * 2000 * ROW_BYTES
