@@ -6,6 +6,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.models import DeepFM, Model
-from clickloom.models.routing import BLOCK, IdTables, _serve
+from clickloom.models.routing import BLOCK, IdTables, _serve, drop_outdated
 from clickloom.models.scoring import input_columns
+from clickloom.models.tensors import VERSION
 from clickloom.models.weights import Weights
 from clickloom.operators.key_filter import KeyFilter
 from clickloom.operators.lookup import BROADCAST_SETTING
@@ -53,6 +55,13 @@ def random_rows(spark, count: int, seed: int, tensor: str = "features") -> DataF
     return spark.range(count, numPartitions=2).selectExpr(f"'{tensor}' AS tensor", "id AS row_id", numbers)
 
 
+def three_versions(spark) -> tuple[DataFrame, list]:
+    """A table in which 3,000 of 4,000 rows were rewritten twice, and its newest rows."""
+    first, second, third = (random_rows(spark, count, no) for no, count in enumerate([4000, 3000, 3000]))
+    versions = [rows.withColumn(VERSION, F.lit(no)) for no, rows in enumerate([first, second, third])]
+    return reduce(DataFrame.union, versions), sorted(third.union(first.where("row_id >= 3000")).collect())
+
+
 def model_with(rows: DataFrame) -> Model:
     return Model(MODEL, Weights.fresh(rows.sparkSession, MODEL, 0)).with_id_tables(IdTables(rows))
 
@@ -124,3 +133,12 @@ def test_rows_that_nobody_asks_for_stay_in_place_however_many_requests_there_are
         served = _serve(rows, blocks, {"features": ["id"]}).select(rows.columns).collect()
     assert sorted(served) == sorted(rows.where("row_id < 2000").collect())
     assert 0 < moved["shuffled"] < 1.5 * 2000 * ROW_BYTES
+
+
+@pytest.mark.parametrize(("limit", "most_rows"), [(100 * LIMIT, 1000), (LIMIT, 2000), (-1, 12_000)])
+def test_outdated_rows_are_dropped_in_place_unless_nothing_may_be_broadcast(spark, setting, limit, most_rows):
+    setting(BROADCAST_SETTING, limit)
+    versions, expected = three_versions(spark)
+    with traffic(spark) as moved:
+        assert sorted(drop_outdated(versions).collect()) == expected
+    assert 0 < moved["shuffled"] < most_rows * ROW_BYTES
