@@ -22,6 +22,7 @@ from clickloom.models.weights import Weights
 from clickloom.operators.key_filter import KeyFilter
 from clickloom.operators.lookup import BROADCAST_SETTING
 from clickloom.runtime import cache, scratch_space
+from clickloom.training.checkpoints import LOSS_TENSOR, Checkpoints
 from clickloom.training.mixing import train_slice
 from clickloom.training.options import TrainingOptions
 from clickloom.training.progress import Layout, Progress
@@ -142,3 +143,13 @@ def test_outdated_rows_are_dropped_in_place_unless_nothing_may_be_broadcast(spar
     with traffic(spark) as moved:
         assert sorted(drop_outdated(versions).collect()) == expected
     assert 0 < moved["shuffled"] < most_rows * ROW_BYTES
+
+
+def test_a_snapshot_writes_the_changed_rows_only_once(spark, setting, tmp_path):
+    setting(BROADCAST_SETTING, LIMIT)
+    model = Model(MODEL, Weights({}, {}, IdTables(random_rows(spark, 4000, 0))))
+    changed = random_rows(spark, 3000, 1).union(random_rows(spark, 1, 1, LOSS_TENSOR))
+    with traffic(spark) as moved:
+        saved, _ = Checkpoints(spark, str(tmp_path), 4).save(changed, model, Progress(Layout(1, 1, 1, 1)))
+    assert saved.weights.vectors.table.count() == 4000
+    assert 0 < moved["written"] < 1.25 * 4000 * ROW_BYTES
