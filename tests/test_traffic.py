@@ -153,3 +153,12 @@ def test_a_snapshot_writes_the_changed_rows_only_once(spark, setting, tmp_path):
         saved, _ = Checkpoints(spark, str(tmp_path), 4).save(changed, model, Progress(Layout(1, 1, 1, 1)))
     assert saved.weights.vectors.table.count() == 4000
     assert 0 < moved["written"] < 1.25 * 4000 * ROW_BYTES
+
+
+def test_an_export_does_not_shuffle_the_weights(spark, setting, tmp_path):
+    setting(BROADCAST_SETTING, LIMIT)
+    versions, expected = three_versions(spark)
+    with traffic(spark) as moved:
+        folder = model_with(versions).export(str(tmp_path), 1)
+    assert sorted(Model.load(spark, folder).weights.vectors.table.collect()) == expected
+    assert 0 < moved["shuffled"] < 2000 * ROW_BYTES
