@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from clickloom.models.tensors import VERSION
 from clickloom.models.weights import Weights
 from clickloom.operators.key_filter import KeyFilter
 from clickloom.operators.lookup import BROADCAST_SETTING
+from clickloom.queries import rides
 from clickloom.runtime import cache, scratch_space
 from clickloom.training.checkpoints import LOSS_TENSOR, Checkpoints
 from clickloom.training.mixing import train_slice
@@ -36,19 +39,26 @@ MODEL = DeepFM(field_count=2, form="fm", width=WIDTH - 1)
 
 @contextmanager
 def traffic(spark) -> Iterator[Counter[str]]:
-    """Once the block has ended, the bytes that its jobs have ``shuffled`` and ``written``."""
-    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        with scratch_space(spark):
-            yield totals
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    for stage_no in {no for job in tracker.getJobIdsForGroup(group) for no in tracker.getJobInfo(job).stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_no)
-        totals.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+    """Once the block has ended, the bytes that its jobs have ``shuffled`` and ``written``, from an event log."""
+    context, jvm, totals = spark._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            with scratch_space(spark):
+                yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if task := event.get("Task Metrics"):
+                totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                totals["written"] += task["Output Metrics"]["Bytes Written"]
 
 
 def random_rows(spark, count: int, seed: int, tensor: str = "features") -> DataFrame:
@@ -162,3 +172,23 @@ def test_an_export_does_not_shuffle_the_weights(spark, setting, tmp_path):
         folder = model_with(versions).export(str(tmp_path), 1)
     assert sorted(Model.load(spark, folder).weights.vectors.table.collect()) == expected
     assert 0 < moved["shuffled"] < 2000 * ROW_BYTES
+
+
+@pytest.mark.parametrize("form", ["deep", "wide_deep"])
+def test_place_embeddings_are_shuffled_once_in_a_round_and_come_out_the_same(spark, setting, form):
+    architecture = rides.WIDE_DEEP.form(form)
+    places = max(architecture.tables(), key=lambda table: table.width)
+    known = random_rows(spark, 4000, 0, places.name).withColumn("weights", F.slice("weights", 1, places.width))
+    context = ["int(id % 6 + 1) AS age_level", "string(id % 7) AS day_of_week", "'depot' AS poi", "1D AS amount"]
+    rows = spark.range(6000).selectExpr("id AS poi_id", *context, "id % 2 AS label", "id AS draw")
+    samples = rows.select(*input_columns(architecture.inputs()), "label", "draw")
+
+    def merged() -> list:
+        model = Model(architecture, Weights.fresh(spark, architecture, 0)).with_id_tables(IdTables(known))
+        return sorted(train_slice(model, samples, Progress(Layout(6000, 1, 3, 2)), TrainingOptions()).collect())
+
+    expected = merged()
+    setting(BROADCAST_SETTING, 8 * LIMIT)
+    with traffic(spark) as moved:
+        assert merged() == expected
+    assert 0 < moved["shuffled"] < 3 * 6000 * 4 * places.width
