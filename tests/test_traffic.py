@@ -192,3 +192,31 @@ def test_place_embeddings_are_shuffled_once_in_a_round_and_come_out_the_same(spa
     with traffic(spark) as moved:
         assert merged() == expected
     assert 0 < moved["shuffled"] < 3 * 6000 * 4 * places.width
+
+
+def test_the_rows_in_most_demand_are_broadcast_within_the_limit_and_the_others_served(spark, setting):
+    setting(BROADCAST_SETTING, LIMIT)
+    rows = random_rows(spark, 1000, 0)
+    shards = spark.range(900).selectExpr(f"int(id % 3) AS {BLOCK}", "array(id % 50, id + 50) AS ids")
+    with scratch_space(spark):
+        supply = IdTables(rows).supply(shards, {"features": ["ids"]}, {"features": ROW_BYTES})
+        common, served = supply.common.value["features"], supply.served.select("row_id", "weights").collect()
+    assert set(range(50)) <= set(common.ids) and common.weights.nbytes <= LIMIT
+    both = [*zip(common.ids.tolist(), common.weights.tolist()), *served]
+    assert sorted(both) == sorted(rows.where("row_id < 950").select("row_id", "weights").collect())
+
+
+def test_rows_that_all_shards_want_reach_them_without_a_shuffle(spark, setting):
+    setting(BROADCAST_SETTING, 10 * LIMIT)
+    versions, newest = three_versions(spark)
+    shards = spark.range(6000, numPartitions=2).selectExpr(f"int(id DIV 1000) AS {BLOCK}", "id % 1000 + 2500 AS id")
+
+    def seen(shard, vectors):
+        return pa.table({"weights": [vectors["features"].weights.ravel()]})
+
+    with traffic(spark) as moved:
+        vectors, needs = IdTables(versions), {"features": ["id"]}
+        supply = vectors.supply(shards, needs, {"features": ROW_BYTES})
+        results = vectors.map_shards(shards, 6, needs, seen, "weights array<float>", supply).collect()
+    assert [row.weights for row in results] == [[number for row in newest[2500:3500] for number in row.weights]] * 6
+    assert 0 < moved["shuffled"] < 1000 * ROW_BYTES
