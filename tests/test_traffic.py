@@ -220,3 +220,17 @@ def test_rows_that_all_shards_want_reach_them_without_a_shuffle(spark, setting):
         results = vectors.map_shards(shards, 6, needs, seen, "weights array<float>", supply).collect()
     assert [row.weights for row in results] == [[number for row in newest[2500:3500] for number in row.weights]] * 6
     assert 0 < moved["shuffled"] < 1000 * ROW_BYTES
+
+
+@pytest.mark.parametrize("limit", [40 * LIMIT, 1000 * LIMIT], ids=["large table", "small table"])
+def test_a_row_that_took_one_step_reaches_the_merge_as_its_gradient(spark, setting, limit):
+    setting(BROADCAST_SETTING, limit)
+    ids = F.expr("array(pmod(xxhash64(id), 500), pmod(xxhash64(id, 1), 500) + 500)")
+    columns = {"feature_index": ids, "feature_value": F.lit([1.0, 1.0]), "label": F.col("id") % 2, "draw": F.col("id")}
+    samples = spark.range(1500).withColumns(columns).select(*input_columns(MODEL.inputs()), "label", "draw")
+    with traffic(spark) as moved:
+        model, progress = model_with(random_rows(spark, 6000, 0)), Progress(Layout(1500, 1, 6, 1))
+        merged = train_slice(model, samples, progress, TrainingOptions()).collect()
+    assert sum(row.tensor == "features" for row in merged) > 900
+    # In full, each of the about 2,400 changed rows would take five times ROW_BYTES.
+    assert 0 < moved["shuffled"] < 1.5 * 2400 * ROW_BYTES
